@@ -1,0 +1 @@
+"""Queries that tell what a store holds."""

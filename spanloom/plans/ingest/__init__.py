@@ -1,0 +1 @@
+"""Queries that turn raw input into table rows."""

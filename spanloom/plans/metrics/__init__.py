@@ -1,0 +1 @@
+"""Queries over the five metric tables."""

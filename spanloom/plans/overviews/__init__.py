@@ -1,0 +1 @@
+"""Queries that compute whole dashboards."""

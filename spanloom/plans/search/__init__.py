@@ -1,0 +1 @@
+"""Queries that return raw rows."""

@@ -1,0 +1 @@
+"""Queries that move recordings in time."""

@@ -1,0 +1 @@
+"""Queries that follow the links between spans and logs."""

@@ -1,0 +1 @@
+"""Queries over stored web access logs."""
