@@ -1,28 +1,40 @@
 """Loading folders of raw telemetry into a store.
 
 A load is a stream that stops when it has caught up. Spark's log of the files it has read is kept in the
-store, so running a load again picks up new files only, and finishes an interrupted batch first.
+store, so running a load again finishes an interrupted batch and then picks up new files only.
 """
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from spanloom.schemas import WEB_SERVICE
 from spanloom.sources.archives import archive_lines, stream_archives
+from spanloom.sources.files import qualified
 from spanloom.sources.lines import PAYLOAD_SIGNALS, chosen_signals, stream_lines
-from spanloom.streaming.ingest import store_payloads
+from spanloom.streaming.ingest import store_access_log, store_payloads
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace
 
+# A batch is cached while its tables are written, so it must fit the cluster whatever the backlog.
+_TEXT_BYTES_PER_CORE = 2**30
+_ARCHIVE_BYTES_PER_CORE = 2**27
 
-def _batch_limit(spark: SparkSession, megabytes_per_core: int) -> dict[str, int]:
-    """A batch is cached while its tables are written, so it must fit the cluster whatever the backlog."""
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * megabytes_per_core * 2**20}
+
+def _source_options(spark: SparkSession, bytes_per_core: int) -> dict[str, int | str]:
+    # By default Spark passes over files that are a week older than the newest, such as a restored recording.
+    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * bytes_per_core, "maxFileAge": "36500d"}
+
+
+def _feed(spark: SparkSession, kind: str, folder: str) -> str:
+    """Each input folder has its own log of files, so that several can feed one store."""
+    return f"{kind}-{hashlib.sha256(qualified(spark, folder).encode()).hexdigest()[:12]}"
 
 
 def load_archive_folder(spark: SparkSession, folder: str, store: str) -> None:
     """Store the payloads of all new archives. Unreadable archives and bad lines go to the table `rejected`."""
-    lines = archive_lines(stream_archives(spark, folder, **_batch_limit(spark, 128)))
-    store_payloads(lines, store, feed="archives").awaitTermination()
+    archives = stream_archives(spark, folder, **_source_options(spark, _ARCHIVE_BYTES_PER_CORE))
+    store_payloads(archive_lines(archives), store, _feed(spark, "archives", folder)).awaitTermination()
 
 
 def load_payload_folder(
@@ -30,9 +42,17 @@ def load_payload_folder(
 ) -> None:
     """Store the payloads of all new files named after `signals`. Bad lines go to the table `rejected`.
 
-    Each choice of signals keeps its own record of files, so signals can be loaded one after another;
-    choices that overlap would store the shared signal twice.
+    Each choice of signals keeps its own log of files, so signals can be loaded one after another; two
+    choices that overlap would both store the signal they share.
     """
     signals = chosen_signals(signals, PAYLOAD_SIGNALS)
-    lines = stream_lines(spark, folder, **_batch_limit(spark, 1024))
-    store_payloads(lines, store, "-".join(signals), signals, pace).awaitTermination()
+    lines = stream_lines(spark, folder, **_source_options(spark, _TEXT_BYTES_PER_CORE))
+    store_payloads(lines, store, _feed(spark, "-".join(signals), folder), signals, pace).awaitTermination()
+
+
+def load_access_folder(
+    spark: SparkSession, folder: str, store: str, service: str = WEB_SERVICE, pace: Pace = UNTIL_CAUGHT_UP
+) -> None:
+    """Store the lines of all new access log files as logs. Unusable lines go to the table `rejected`."""
+    lines = stream_lines(spark, folder, **_source_options(spark, _TEXT_BYTES_PER_CORE))
+    store_access_log(lines, store, _feed(spark, "access", folder), service, pace).awaitTermination()

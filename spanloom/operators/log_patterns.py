@@ -25,7 +25,7 @@ _DELIMITERS = r'\s=,"{}\[\]'
 # Patterns and their replacements, in order: values inside JSON, words with a digit, runs of equal lines
 # such as the masked frames of a stack trace, and runs of white space.
 _MASKS = (
-    (r'":\s*+(?:"(?:[^"\\]++|\\.)*+"|true|false|null)', f'":{WILDCARD}'),
+    (r'":\s*+(?:"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*+|true|false|null)', f'":{WILDCARD}'),
     (rf"(?<![^{_DELIMITERS}])[^{_DELIMITERS}0-9]*+[0-9][^{_DELIMITERS}]*+", WILDCARD),
     (r"(\n[^\n]*+)(?:\1(?![^\n]))++", "$1"),
     (r"\s++", " "),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import labels, sorted_entries
 from spanloom.functions.numbers import quotient
-from spanloom.functions.times import MINUTE, from_nanos, nanos
+from spanloom.functions.times import MINUTE, nanos
 from spanloom.operators.skew import Skew, look_back
 
 _MAPS = ("resource_attributes", "point_attributes")
@@ -37,8 +37,7 @@ def with_previous(points: DataFrame, identity: Sequence[str], values: Sequence[s
     of arrival matter. To chart a period, pass points from before it too and filter the result: a series'
     first point has no predecessor.
     """
-    keyed = points.select(series_key(*identity), "ts_ns", F.struct("ts_ns", *values).alias("point"))
+    keyed = points.select(series_key(*identity), "ts_ns", F.struct("ts_ns", *values, "ts").alias("point"))
     minute = quotient(F.col("ts_ns"), nanos(MINUTE))
     walked = look_back(keyed, Skew.of(keyed, ["series"]), "ts_ns", "point", slice_by=minute)
-    paired = walked.select("series", "point.*", F.col("earlier").alias("previous"))
-    return unpack_series(paired).withColumn("ts", from_nanos("ts_ns"))
+    return unpack_series(walked.select("series", "point.*", F.col("earlier").alias("previous")))

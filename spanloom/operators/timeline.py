@@ -12,9 +12,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.numbers import quotient
+from spanloom.functions.numbers import floor_quotient, quotient
 from spanloom.functions.payload_times import cut_at_times, join_shifted
-from spanloom.functions.times import from_nanos, nanos
+from spanloom.functions.times import nanos
 from spanloom.operators.combine import stacked
 from spanloom.operators.order_statistics import values_at
 from spanloom.operators.ranking import Order, number_rows
@@ -100,20 +100,21 @@ def retime_payloads(payloads: DataFrame, timeline: Timeline, cycle: Cycle, cycle
     )
     copies = prepared.withColumn("cycle_no", F.explode(F.sequence(F.lit(0), F.lit(cycles - 1))))
     send_ns = F.col("send_ns") + F.col("cycle_no").cast("bigint") * nanos(cycle.length)
-    offset = send_ns - F.col("clamped_ns")
-    moved = {"payload": join_shifted("payload", offset), "new_anchor_ns": F.col("anchor_ns") + offset}
-    return copies.withColumns({**moved, "send_ns": send_ns})
+    placed = copies.withColumn("send_ns", send_ns).withColumn("_offset", F.expr("send_ns - clamped_ns"))
+    moved = {"payload": join_shifted("payload", F.col("_offset")), "new_anchor_ns": F.expr("anchor_ns + _offset")}
+    return placed.withColumns(moved).drop("_offset")
 
 
 def _moved(rows: DataFrame, timeline: Timeline, cycle: Cycle) -> DataFrame:
     """Move a stored row's own time, its arrival and its events, keeping the old time as `original_ts_ns`."""
     new_ns = F.col("ts_ns") + timeline.offset(F.coalesce("anchor_ns", "ts_ns"), cycle)
-    placed = rows.withColumns({"original_ts_ns": F.col("ts_ns"), "ts_ns": new_ns})
+    placed = rows.withColumn("original_ts_ns", F.col("ts_ns")).withColumn("ts_ns", new_ns)
+    shift = floor_quotient(F.col("ts_ns"), 1000) - floor_quotient(F.col("original_ts_ns"), 1000)
 
     def along(ts: Column | str) -> Column:
-        return F.timestamp_micros(F.unix_micros(ts) + F.unix_micros(from_nanos("ts_ns")) - F.unix_micros("ts"))
+        return F.timestamp_micros(F.unix_micros(ts) + shift)
 
-    times = {"ts": from_nanos("ts_ns"), "received_at": along("received_at")}
+    times = {name: along(name) for name in ("ts", "received_at")}
     if "span_events" in rows.columns:
         times["span_events"] = F.transform("span_events", lambda e: e.withField("event_ts", along(e["event_ts"])))
     return placed.withColumns(times).drop("anchor_ns")

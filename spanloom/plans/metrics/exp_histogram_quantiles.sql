@@ -44,7 +44,8 @@ WITH kept AS (
     FROM (SELECT *, unnest([50, 95, 99]) AS percent FROM buckets)
 )
 SELECT g.metric_name, g.service_name, g.merged_scale, total::BIGINT AS total,
-    min(value) FILTER (percent = 50) AS p50, min(value) FILTER (percent = 95) AS p95,
-    min(value) FILTER (percent = 99) AS p99
+    arg_min(value, running) FILTER (percent = 50) AS p50,
+    arg_min(value, running) FILTER (percent = 95) AS p95,
+    arg_min(value, running) FILTER (percent = 99) AS p99
 FROM reached
 GROUP BY ALL

@@ -73,9 +73,9 @@ def histogram_quantiles(spark: SparkSession, store: str) -> DataFrame:
 
 
 def histogram_quantiles_by_service(spark: SparkSession, store: str) -> DataFrame:
-    """The mean and percentiles of every bucketed histogram per reporting service, over all time."""
+    """The percentiles of every bucketed histogram per reporting service, over all time."""
     merged = merge_histograms(interval_counts(read_table(spark, store, "metrics_histogram")), _METRIC)
-    return bucket_quantiles(merged, LEVELS).drop("bucket_counts")
+    return bucket_quantiles(merged, LEVELS).drop("bucket_counts", "mean")
 
 
 def exp_histogram_quantiles(spark: SparkSession, store: str) -> DataFrame:

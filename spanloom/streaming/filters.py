@@ -29,12 +29,14 @@ def store_spans_once(
 ) -> list[StreamingQuery]:
     """Fill a new store's table `spans` with one row per span id and time.
 
-    Rows whose time is more than `limit` from their arrival are set aside. Any other row is then at most
-    twice the limit older than the newest, so ids need to be remembered only that long, and none is late.
+    Rows whose time is more than `limit` from their arrival are set aside, so copies arrive at most twice
+    the limit apart. That is how long an id is remembered: until the watermark, which trails the arrivals
+    by the limit, has passed its first copy by the limit again.
     """
     dated, is_timely = spans.withColumn(DATE, utc_date()), arrived_within(limit)
-    timely = dated.where(is_timely).withWatermark("ts", interval_text(2 * limit + SECOND))
+    timely = dated.where(is_timely).withWatermark("received_at", interval_text(limit + SECOND))
+    first_copies = timely.dropDuplicatesWithinWatermark([*SPAN_KEY, "ts_ns"])
     return [
-        append_to_files(timely.dropDuplicates([*SPAN_KEY, "ts_ns", "ts"]), store, "spans.parquet", pace, (DATE,)),
+        append_to_files(first_copies, store, "spans.parquet", pace, (DATE,)),
         append_to_files(spans.where(~is_timely), store, SET_ASIDE, pace),
     ]

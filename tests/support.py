@@ -1,10 +1,13 @@
-"""Comparing results."""
+"""Comparing results and looking at plans."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from types import ModuleType
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +78,21 @@ def assert_matches_sql(result: DataFrame, sql: str, store: Path) -> None:
         expected = connection.sql(sql)
         assert result.columns == list(expected.columns)
         assert_rows(result, expected.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def failing(module: ModuleType, function: str, when: str = ""):
+    """A block in which a function that writes to a path fails, for the paths that contain `when`."""
+    original = getattr(module, function)
+
+    def stand_in(first, path, *rest):
+        if when in path:
+            raise OSError(f"simulated failure while writing {path}")
+        return original(first, path, *rest)
+
+    return mock.patch.object(module, function, stand_in)
