@@ -1,19 +1,16 @@
 """Upserting deliveries of spans into a table that has one row per span.
 
-A span lives in the part of the day on which it was first merged. Resends come soon after the original, so
-a delivery adds its own day and rewrites a few recent ones; of all other days it reads only the key columns.
+A span lives in the part of the day on which it first arrived. Resends come soon after the original, so a
+delivery writes its own day and rewrites a few recent ones; of all other days it reads only a few columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.times import utc_date
-from spanloom.operators.combine import stacked
 from spanloom.operators.dedup import SPAN_KEY
-from spanloom.operators.sizing import materialize
-from spanloom.operators.skew import Lookup
 from spanloom.schemas import TABLES
-from spanloom.sources.versioned_table import PART, VersionedTable, parts_of
+from spanloom.sources.versioned_table import PART, VersionedTable
 
 # Of the rows of one span, the greatest by these wins. The hash of the whole row settles the last ties,
 # so that the order of deliveries never matters.
@@ -26,43 +23,29 @@ def merged_span_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    content = [name for name in rows.columns if name not in (*SPAN_KEY, "first_received", PART)]
+    content = [name for name in rows.columns if name not in (*SPAN_KEY, *_PRECEDENCE, "first_received")]
+    rank = F.struct(*_PRECEDENCE)
     best = rows.groupBy(*SPAN_KEY).agg(
-        F.max_by(F.struct(*content), F.struct(*_PRECEDENCE)).alias("row"),
-        F.min("first_received").alias("first_received"),
-        F.min(PART).alias(PART),
+        F.max_by(F.struct(*_PRECEDENCE, *content), rank).alias("row"), F.min("first_received").alias("first_received")
     )
-    return best.select(*SPAN_KEY, "row.*", "first_received", PART)
+    return best.select(*SPAN_KEY, "row.*", "first_received", utc_date("first_received").alias(PART))
 
 
-def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that are new, win, or were received earlier, each with the part of its span."""
+def _parts_to_rewrite(incoming: DataFrame, stored: DataFrame) -> list[str] | None:
+    """The parts that hold any incoming span, or None if no incoming row is new, wins or came earlier."""
     rank = F.struct(*_PRECEDENCE)
-    known = stored.select(*SPAN_KEY, F.struct(rank.alias("rank"), "first_received", PART).alias("stored"))
-    is_new = F.col("stored").isNull()
-    matters = is_new | (rank > F.col("stored.rank")) | (F.col("first_received") < F.col("stored.first_received"))
-    changes = incoming.join(known, SPAN_KEY, "left").where(matters)
-    return changes.withColumns({"is_new": is_new, PART: F.coalesce(f"stored.{PART}", PART)}).drop("stored")
+    offered = incoming.groupBy(*SPAN_KEY).agg(F.max(rank).alias("best"), F.min("received_at").alias("earliest"))
+    known = stored.select(*SPAN_KEY, rank.alias("rank"), "first_received", F.col(PART).cast("string"))
+    changes = F.expr("bool_or(rank IS NULL OR best > rank OR earliest < first_received)")
+    changed = dict(offered.join(known, SPAN_KEY, "left").groupBy(PART).agg(changes).collect())
+    return [part for part in changed if part is not None] if any(changed.values()) else None
 
 
 def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:
     """Insert new spans and replace older copies, as one atomic version. A repeat writes nothing at all."""
-    bookkeeping = {
-        "row_hash": F.xxhash64(F.struct(*delivery.columns).cast("string")),
-        "first_received": F.col("received_at"),
-        PART: utc_date("received_at"),
-    }
-    incoming = _winners(delivery.withColumns(bookkeeping))
+    incoming = delivery.selectExpr("*", "xxhash64(string(struct(*))) AS row_hash", "received_at AS first_received")
     version = table.latest_version()
-    if version < 0:
-        table.publish(incoming, 0, replace=True)
-        return
-
-    changes = materialize(_changes(incoming, table.read(version)))
-    parts = parts_of(changes)
-    if not parts:
-        return
-    inserts, updates = changes.where("is_new").drop("is_new"), changes.where("NOT is_new").drop("is_new")
-    touched, updated = table.read(version, parts), Lookup(updates.select(*SPAN_KEY), SPAN_KEY)
-    replacements = _winners(stacked([updated.join_to(touched, "left_semi"), updates]))
-    table.publish(stacked([updated.join_to(touched, "left_anti"), replacements, inserts]), version + 1, replace=True)
+    parts = _parts_to_rewrite(incoming, table.read(version)) if version >= 0 else []
+    if parts is not None:
+        merged = _winners(incoming.unionByName(table.read(version, parts).drop(PART)))
+        table.publish(merged, version + 1, replacing=parts)

@@ -13,7 +13,9 @@ SPAN_KEY = ["trace_id", "span_id"]
 
 def one_row_per_span(spans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ids of each span and its `columns`, from the row that is least by those columns, nulls first."""
-    least = spans.groupBy(*SPAN_KEY).agg(F.min(F.struct(*columns)).alias("_row"))
+    # Joins would add this filter to some uses of the result only, which then could not share one shuffle.
+    identified = spans.where("trace_id IS NOT NULL AND span_id IS NOT NULL")
+    least = identified.groupBy(*SPAN_KEY).agg(F.min(F.struct(*columns)).alias("_row"))
     return least.select(*SPAN_KEY, "_row.*")
 
 

@@ -20,7 +20,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether there are at most `spark.spanloom.taskRows` rows. The scan stops as soon as there are more."""
-    return rows.select().offset(task_rows(rows.sparkSession)).isEmpty()
+    return not rows.select().offset(task_rows(rows.sparkSession)).take(1)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -44,13 +44,13 @@ class VersionedTable:
         """Only the rows that one version wrote."""
         return self._scan([self._path(version)])
 
-    def publish(self, rows: DataFrame, version: int, replace: bool) -> None:
-        """Write the next version, in which `rows` replace or extend the parts that they belong to."""
-        current = self._current(version - 1)
+    def publish(self, rows: DataFrame, version: int, replacing: Collection[str] = ()) -> None:
+        """Write the next version: the one before, without the parts in `replacing`, and with `rows`."""
+        current = {part: held for part, held in self._current(version - 1).items() if part not in replacing}
         with files.publishing(self._spark, self._path(version)) as pending:
             rows.write.partitionBy(PART).parquet(pending)
             for part in files.partition_values(self._spark, pending, PART):
-                current[part] = [version] if replace else [*current.get(part, []), version]
+                current.setdefault(part, []).append(version)
             files.write_text(self._spark, f"{pending}/_current.json", json.dumps(current))
 
     def _path(self, version: int) -> str:

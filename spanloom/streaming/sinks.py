@@ -30,12 +30,13 @@ def fold_into(
     if table.has_version(batch_no):
         return
     if batch_no == 0:
-        table.publish(partials, batch_no, replace=True)
+        table.publish(partials, batch_no)
         return
     with cached(partials):
-        both = table.read(batch_no - 1, parts_of(partials)).unionByName(partials)
+        parts = parts_of(partials)
+        both = table.read(batch_no - 1, parts).unionByName(partials)
         figures = [F.call_function(fn, F.col(name)).alias(name) for name, fn in folds.items()]
-        table.publish(both.groupBy(*keys, PART).agg(*figures), batch_no, replace=True)
+        table.publish(both.groupBy(*keys, PART).agg(*figures), batch_no, replacing=parts)
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame, batch_no: int) -> DataFrame:
@@ -43,5 +44,5 @@ def append_unseen(table: VersionedTable, rows: DataFrame, batch_no: int) -> Data
     if not table.has_version(batch_no):
         with cached(rows.distinct()) as distinct:
             seen = table.read(batch_no - 1, parts_of(distinct) if batch_no else [])
-            table.publish(distinct.subtract(seen.select(*distinct.columns)), batch_no, replace=False)
+            table.publish(distinct.subtract(seen.select(*distinct.columns)), batch_no)
     return table.written_by(batch_no)
