@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import last_per_key
-from spanloom.functions.fields import Field, field
+from spanloom.functions.fields import Field, field, let
 
 WHITE_SPACE = " \t\r\n"
 
@@ -14,8 +14,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # before, so the scan always knows whether it is inside a string.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
-# Found in any text with a number that a JSON parser would spell differently: 0.040, 1e3 or -0.
-_RESPELLED_NUMBER = r":[ \t\r\n]*+(?:-|[0-9]++[.eE])"
+# What nearly every log line is: a flat object of unescaped strings, natural numbers and booleans. Such a
+# line is valid, and a parser respells nothing in it.
+_STRING = r'"[^"\\\x00-\x1f]*+"'
+_ENTRY = rf"{_STRING}: ?+(?:{_STRING}|[1-9][0-9]{{0,17}}+|0|true|false)"
+_SIMPLE_OBJECT = rf"\A\{{{_ENTRY}(?:, ?+{_ENTRY})*+\}}\z"
 
 
 def stripped(line: Field) -> Column:
@@ -37,14 +40,19 @@ def is_json_object(line: Field) -> Column:
     return parsed.cast("string").eqNullSafe(F.expr("string(array(struct(boolean(null)), struct(true)))"))
 
 
+def _without_repeats_or_nulls(parsed: Column) -> Column:
+    has_repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
+    distinct = F.when(has_repeats, F.map_from_entries(last_per_key(F.map_entries(parsed)))).otherwise(parsed)
+    return F.map_filter(distinct, lambda _, value: value.isNotNull())
+
+
 def object_entries(line: Field) -> Column:
-    """A JSON object as a map of text.
+    """A line as a map of text; null unless it is a JSON object.
 
-    Numbers and booleans keep their spelling, a repeated key keeps its last value, and a key whose value
-    is null is left out.
+    Numbers and booleans keep their spelling, where a parser would turn 0.040 into 0.04. A repeated key
+    keeps its last value, and a key whose value is null is left out.
     """
     text = field(line)
     numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    exact = F.when(text.rlike(_RESPELLED_NUMBER), numbers_quoted).otherwise(text)
-    entries = last_per_key(F.map_entries(F.from_json(exact, "map<string,string>")))
-    return F.map_from_entries(F.filter(entries, lambda entry: entry["value"].isNotNull()))
+    exact = F.when(text.rlike(_SIMPLE_OBJECT), text).when(is_json_object(text), numbers_quoted)
+    return let(F.from_json(exact, "map<string,string>"), _without_repeats_or_nulls)

@@ -11,20 +11,20 @@ from spanloom.sources.files import write_new
 from spanloom.sources.lines import syntax_fault
 
 
-def judge_for_replay(payload_lines: DataFrame, access_lines: DataFrame) -> DataFrame:
+def check_for_replay(payload_lines: DataFrame, access_lines: DataFrame) -> DataFrame:
     """Every line with its `source_table` and `reason`: blank, bad_json, no_time, bad_time, or null if good."""
     payload_fault = F.coalesce(syntax_fault(), F.when(~has_time("raw_line"), "no_time"))
-    judged = {
+    checked = {
         "otlp_lines": payload_lines.withColumn("reason", payload_fault),
         "access_lines": parse_access_lines(access_lines).select(*access_lines.columns, "reason"),
     }
-    return labelled(judged, "source_table")
+    return labelled(checked, "source_table")
 
 
 def split_lines(payload_lines: DataFrame, access_lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write all lines unchanged to `verdict=good` or `verdict=bad` in one pass, and give both back."""
     verdict = F.when(F.col("reason").isNull(), "good").otherwise("bad")
-    judged = judge_for_replay(payload_lines, access_lines).withColumn("verdict", verdict)
-    written = write_new(judged, output, ["verdict"])
+    checked = check_for_replay(payload_lines, access_lines).withColumn("verdict", verdict)
+    written = write_new(checked, output, ["verdict"])
     check_rows_add_up([payload_lines, access_lines], [written])
     return written.where("verdict = 'good'").drop("verdict", "reason"), written.where("verdict = 'bad'").drop("verdict")

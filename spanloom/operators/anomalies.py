@@ -52,5 +52,5 @@ def score_latency(spans: DataFrame, baselines: DataFrame, bucket: timedelta) ->
     error = F.col("spread") * _MEDIAN_ERROR * F.sqrt(1 / F.col("span_count") + 1 / F.col("training_spans"))
     factor = F.least(F.greatest(F.exp(error * STANDARD_ERRORS), F.lit(MIN_FACTOR)), F.lit(MAX_FACTOR))
     limited = medians.join(baselines, OPERATION).withColumn("limit_ns", F.col("expected_ns") * factor)
-    judged = limited.withColumn("unhealthy", F.col("median_ns") > F.col("limit_ns"))
-    return judged.drop("training_spans", "spread")
+    checked = limited.withColumn("unhealthy", F.col("median_ns") > F.col("limit_ns"))
+    return checked.drop("training_spans", "spread")

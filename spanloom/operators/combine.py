@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Tables = Mapping[str, DataFrame]
@@ -19,6 +19,11 @@ def labelled(tables: Tables, label: str) -> DataFrame:
     return stacked([rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()])
 
 
+def listed(spark: SparkSession, column: str, keys: Sequence[str | int]) -> DataFrame:
+    """One row per key. Stacked below an aggregation's input, they make their groups appear even if empty."""
+    return spark.range(0, 1, 1, numPartitions=1).select(F.explode(F.lit(list(keys))).alias(column))
+
+
 def side_by_side(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Line up results that have one row per key: a full outer join in one shuffle, where null keys match."""
     if len(parts) == 1:

@@ -10,8 +10,7 @@ from spanloom.functions.fields import Fields, aliased, field, named
 from spanloom.functions.numbers import is_plain_decimal
 from spanloom.functions.predicates import equals
 from spanloom.operators.aggregate import COUNT, Measure, aggregate
-from spanloom.operators.charts import kpi
-from spanloom.operators.combine import Tables, labelled, stacked
+from spanloom.operators.combine import Tables, labelled, listed, stacked
 from spanloom.operators.ranking import by_figure, first_rows_per_group, number_rows
 from spanloom.operators.skew import Lookup
 from spanloom.schemas import METRIC_TABLES, OWN_ATTRIBUTES, WEB_SERVICE
@@ -21,8 +20,14 @@ _FIRST_AND_LAST = {"first_ts": Measure("min", "ts"), "last_ts": Measure("max", "
 
 def table_inventory(tables: Tables) -> DataFrame:
     """Rows, services and time span of each table; an empty table has a row too."""
-    measures = {"row_count": COUNT, "services": Measure("count_distinct", "service_name"), **_FIRST_AND_LAST}
-    inventory = labelled({name: kpi(rows, **measures) for name, rows in tables.items()}, "table_name")
+    stored = labelled({name: rows.select("service_name", "ts") for name, rows in tables.items()}, "table_name")
+    inventory = aggregate(
+        stacked([stored, listed(stored.sparkSession, "table_name", list(tables))]),
+        ["table_name"],
+        row_count=Measure("count", where="ts IS NOT NULL"),
+        services=Measure("count_distinct", "service_name"),
+        **_FIRST_AND_LAST,
+    )
     return inventory.withColumn("loaded", F.col("row_count") > 0)
 
 

@@ -32,13 +32,13 @@ def interval_counts(points: DataFrame) -> DataFrame:
     is_delta = F.col("temporality") == DELTA
     paired = with_previous(well_formed, identity, values).where(is_delta | F.col("previous").isNotNull())
     rises = F.zip_with("bucket_counts", "previous.bucket_counts", lambda now, before: now - before)
-    judged = paired.withColumn("rises", rises).withColumn("was_reset", ~is_delta & (F.array_min("rises") < 0))
+    checked = paired.withColumn("rises", rises).withColumn("was_reset", ~is_delta & (F.array_min("rises") < 0))
     counts_whole, obs_sum = is_delta | F.col("was_reset"), F.col("obs_sum")
     deltas = {
         "delta_counts": F.when(counts_whole, F.col("bucket_counts")).otherwise(F.col("rises")),
         "delta_sum": F.when(counts_whole, obs_sum).otherwise(obs_sum - F.col("previous.obs_sum")),
     }
-    return judged.withColumns(deltas).drop("previous", "rises")
+    return checked.withColumns(deltas).drop("previous", "rises")
 
 
 def merge_histograms(deltas: DataFrame, by: Fields) -> DataFrame:

@@ -43,7 +43,9 @@ def _template(words: Column) -> Column:
     supports = F.sort_array(F.filter(words, lambda word: word["text"] != WILDCARD)["support"])
 
     def fill_in(middle: Column) -> Column:
-        return F.transform(words, lambda w: F.when(w["support"] * MIN_VARIANTS <= middle, WILDCARD).otherwise(w["text"]))
+        return F.transform(
+            words, lambda word: F.when(word["support"] * MIN_VARIANTS <= middle, WILDCARD).otherwise(word["text"])
+        )
 
     return F.array_join(let(F.get(supports, quotient(F.size(supports), 2).cast("int")), fill_in), " ")
 

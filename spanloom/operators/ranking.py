@@ -40,7 +40,8 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
     if fits_one_task(rows):
         return _numbered(rows, order, by).withColumn("place", F.col("place").cast("bigint"))
     in_ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    laid_out = materialize(in_ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    position = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    laid_out = materialize(in_ranges.withColumns(position))
     # One row per shuffle partition and one more per section, so the window and the broadcast are bounded.
     last_place = F.sum(F.count("*")).over(Window.partitionBy(*by).orderBy("_range"))
     shifts = laid_out.groupBy(*by, "_range").agg((last_place - F.max("_id")).alias("_shift"))

@@ -29,6 +29,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= broadcast_bytes(rows.sparkSession)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it would leave most of them idle. A large input is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. After `withColumn`, every filter on it would be given its own copy to compute."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -31,11 +31,12 @@ def _with_fragments(path: Path) -> str:
     return _INCLUDE.sub(lambda name: _with_fragments(_FOLDER / "fragments" / f"{name[1]}.sql"), path.read_text("utf-8"))
 
 
-def plain_sql(query: Query) -> str | None:
-    """The DuckDB statement that lies beside a query, or None if its result cannot be stated exactly.
+def plain_sql(query: Query, name: str | None = None) -> str | None:
+    """The DuckDB statement beside a query, or None if there is none.
 
-    It reads the store's tables as views, in the simplest way and with no thought for scale. `{{name}}`
-    stands for the shared text in `fragments/name.sql`.
+    A statement with the query's own name gives exactly its result. Estimates have one under another `name`
+    that gives the true figures. Statements read the store's tables as views, in the simplest way and with no
+    thought for scale. `{{name}}` stands for the shared text in `fragments/name.sql`.
     """
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    path = Path(inspect.getfile(query)).with_name(f"{name or query.__name__}.sql")
     return _with_fragments(path) if path.exists() else None

@@ -12,14 +12,14 @@ from spanloom.session import work_folder
 from spanloom.sources import otlp
 from spanloom.sources.access_log import log_payloads, parse_access_lines, short_logs
 from spanloom.sources.files import write_new
-from spanloom.sources.lines import accepted_payloads, judge_payload_lines, write_payload_files
+from spanloom.sources.lines import accepted_payloads, check_payload_lines, write_payload_files
 from spanloom.sources.tables import read_table
 
 _POINT = ("line_id", "metric_name", "service_name", "ts_ns", "labels")
 
 
 def _payloads(spark: SparkSession, store: str) -> DataFrame:
-    return accepted_payloads(judge_payload_lines(read_table(spark, store, "otlp_lines")))
+    return accepted_payloads(check_payload_lines(read_table(spark, store, "otlp_lines")))
 
 
 def _metrics(spark: SparkSession, store: str) -> DataFrame:

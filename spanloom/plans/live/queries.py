@@ -2,9 +2,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.fields import named
-from spanloom.functions.predicates import equals, is_error_log, wildcard
+from spanloom.functions.predicates import equals, is_error_log, is_failed_span, wildcard
 from spanloom.functions.times import HOUR, MINUTE, SECOND
-from spanloom.functions.web import CLIENT, STATUS
+from spanloom.functions.web import CLIENT, RESPONSE_TIME, STATUS, is_error_status
+from spanloom.operators import ingest_stats
 from spanloom.operators.aggregate import COUNT, Measure
 from spanloom.operators.charts import BUCKET, time_series
 from spanloom.operators.combine import labelled
@@ -14,15 +15,22 @@ from spanloom.operators.search import search
 from spanloom.plans.columns import by_hour
 from spanloom.schemas import WEB_SERVICE
 from spanloom.session import work_folder
+from spanloom.sources.access_log import parse_access_lines
+from spanloom.sources.lines import ACCESS_SIGNAL, signal_of_file
 from spanloom.sources.tables import read_table, read_tables, stream_table
 from spanloom.streaming.alerts import ErrorRateAlerts
-from spanloom.streaming.charts import IngestChart, ServiceChart, WebChart
+from spanloom.streaming.charts import LiveChart
 from spanloom.streaming.correlation import ErrorPairs
 from spanloom.streaming.counters import CounterIncreases
 from spanloom.streaming.filters import MATCHES, store_spans_once, tail
 from spanloom.streaming.ingest import store_access_log, store_payloads
 
 
+def _caught_up(chart: LiveChart) -> DataFrame:
+    chart.follow().awaitTermination()
+    return chart.read()
+
+
 def stream_payloads_to_tables(spark: SparkSession, store: str) -> DataFrame:
     """Fan arriving payload lines out to the signal tables, and count what each stored per hour."""
     output = work_folder(spark, "streamed-store")
@@ -51,23 +59,36 @@ def live_tail_errors(spark: SparkSession, store: str) -> DataFrame:
 
 def live_service_series(spark: SparkSession, store: str) -> DataFrame:
     """Requests, failures and latency per service and ten minutes, kept current while spans arrive."""
-    chart = ServiceChart(spark, work_folder(spark, "service-chart"), 10 * MINUTE)
-    chart.follow(stream_table(spark, store, "spans")).awaitTermination()
-    return chart.read().withColumnRenamed(BUCKET, "window_start")
+    measures = {
+        "span_count": COUNT,
+        "failed_spans": Measure("count", where=is_failed_span()),
+        "avg_ns": Measure("avg", "duration_ns"),
+        "max_ns": Measure("max", "duration_ns"),
+    }
+    spans, folder = stream_table(spark, store, "spans"), work_folder(spark, "service-chart")
+    chart = LiveChart(spans, folder, 10 * MINUTE, ["service_name"], **measures)
+    return _caught_up(chart).withColumnRenamed(BUCKET, "window_start")
 
 
 def live_web_kpis(spark: SparkSession, store: str) -> DataFrame:
     """Hourly web figures, kept current straight from the arriving raw access log."""
-    chart = WebChart(spark, work_folder(spark, "web-chart"), HOUR)
-    chart.follow(stream_table(spark, store, "access_lines")).awaitTermination()
-    return by_hour(chart.read())
+    measures = {
+        "requests": COUNT,
+        "errors": Measure("count", where=is_error_status()),
+        "unique_clients": Measure("count_distinct", CLIENT),
+        "avg_response": Measure("avg", RESPONSE_TIME),
+    }
+    requests = parse_access_lines(stream_table(spark, store, "access_lines")).where("ts IS NOT NULL")
+    return by_hour(_caught_up(LiveChart(requests, work_folder(spark, "web-chart"), HOUR, **measures)))
 
 
 def live_ingest_stats(spark: SparkSession, store: str) -> DataFrame:
     """Lines, errors and rate per signal for every ten seconds of arrival, with running totals."""
-    chart = IngestChart(spark, work_folder(spark, "ingest-chart"), 10 * SECOND)
-    chart.follow(*(stream_table(spark, store, name) for name in ("otlp_lines", "access_lines"))).awaitTermination()
-    return chart.read().withColumnRenamed(BUCKET, "window_start")
+    payload_lines = stream_table(spark, store, "otlp_lines").withColumn("signal_name", signal_of_file())
+    access_lines = stream_table(spark, store, "access_lines").withColumn("signal_name", F.lit(ACCESS_SIGNAL))
+    arrivals, bucket = ingest_stats.arrivals(payload_lines.unionByName(access_lines)), 10 * SECOND
+    chart = LiveChart(arrivals, work_folder(spark, "ingest-chart"), bucket, ["signal_name"], **ingest_stats.MEASURES)
+    return ingest_stats.with_rate_and_totals(_caught_up(chart), bucket).withColumnRenamed(BUCKET, "window_start")
 
 
 def live_counter_deltas(spark: SparkSession, store: str) -> DataFrame:

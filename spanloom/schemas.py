@@ -66,6 +66,7 @@ METRIC_TABLES = {
     "exponential histogram": "metrics_exp_histogram",
 }
 
+RAW_TABLES = ("otlp_lines", "access_lines", "otlp_archives")
 EVENT_TABLES = ("spans", "log_records")
 SIGNAL_TABLES = (*EVENT_TABLES, *METRIC_TABLES.values())
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import constant_map, to_key_values, with_entries
-from spanloom.functions.json_text import is_blank, is_json_object, object_entries, stripped
+from spanloom.functions.json_text import is_blank, object_entries, stripped
 from spanloom.functions.times import to_nanos
 from spanloom.functions.web import ACCESS_TIME_LAYOUT, access_time
 from spanloom.operators.sizing import computed_once
@@ -26,7 +26,7 @@ def parse_access_lines(lines: DataFrame, time_key: str = TIME_KEY, layout: str =
 
     The reason is blank, bad_json, no_time, bad_time or null. No line is dropped and none raises an error.
     """
-    parsed = computed_once(lines, "log_attributes", F.when(is_json_object("raw_line"), object_entries("raw_line")))
+    parsed = computed_once(lines, "log_attributes", object_entries("raw_line"))
     attributes = F.col("log_attributes")
     reason = (
         F.when(attributes.isNull(), F.when(is_blank("raw_line"), "blank").otherwise("bad_json"))

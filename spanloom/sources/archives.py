@@ -68,8 +68,8 @@ def _unpack(batches: Iterator[pa.RecordBatch], members: Collection[str]) -> Iter
             content = archive.as_py()
             pieces = _member_lines(content, members) if _is_readable(content) else [(None, [None])]
             for member, lines in pieces:
-                constants = [pa.repeat(value, len(lines)) for value in (name, pa.scalar(member, pa.string()), received_at)]
-                columns = [*constants, pa.array(lines, pa.string())]
+                origin = (name, pa.scalar(member, pa.string()), received_at)
+                columns = [*(pa.repeat(value, len(lines)) for value in origin), pa.array(lines, pa.string())]
                 yield pa.record_batch(columns, names=["archive_name", "member", "received_at", "raw_line"])
 
 

@@ -20,7 +20,11 @@ ACCESS_SIGNAL = "nginx"
 SIGNALS = (*PAYLOAD_SIGNALS, ACCESS_SIGNAL)
 
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
-_LINE_COLUMNS = ("_metadata.file_path AS file_name", "_metadata.file_modification_time AS received_at", "value AS raw_line")
+_LINE_COLUMNS = (
+    "_metadata.file_path AS file_name",
+    "_metadata.file_modification_time AS received_at",
+    "value AS raw_line",
+)
 
 
 def chosen_signals(signals: Iterable[str], among: Sequence[str] = SIGNALS) -> list[str]:
@@ -67,15 +71,16 @@ def syntax_fault() -> Column:
     return F.when(is_blank("raw_line"), "blank").when(~is_json_object("raw_line"), "bad_json")
 
 
-def judge_payload_lines(lines: DataFrame) -> DataFrame:
+def check_payload_lines(lines: DataFrame) -> DataFrame:
     """Add `signal_name`, and the `reason` why a line cannot be stored: blank, bad_json, unknown_file or null."""
     named = lines.withColumn("signal_name", signal_of_file())
-    return computed_once(named, "reason", F.coalesce(syntax_fault(), F.when(F.col("signal_name").isNull(), "unknown_file")))
+    unknown_file = F.when(F.col("signal_name").isNull(), "unknown_file")
+    return computed_once(named, "reason", F.coalesce(syntax_fault(), unknown_file))
 
 
-def accepted_payloads(judged: DataFrame) -> DataFrame:
-    """The lines of `judge_payload_lines` that can be stored, with their text as `payload`."""
-    return judged.where(F.col("reason").isNull()).drop("reason").withColumnRenamed("raw_line", "payload")
+def accepted_payloads(checked: DataFrame) -> DataFrame:
+    """The lines of `check_payload_lines` that can be stored, with their text as `payload`."""
+    return checked.where(F.col("reason").isNull()).drop("reason").withColumnRenamed("raw_line", "payload")
 
 
 def timed_payloads(lines: DataFrame, signals: Sequence[str] = PAYLOAD_SIGNALS) -> DataFrame:

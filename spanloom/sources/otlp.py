@@ -4,6 +4,8 @@ The input has `signal_name` and `payload`, one JSON object per row; its other co
 Numbers are declared as text and cast afterwards, because senders write 64-bit integers quoted or bare.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,17 @@ def _time(path: str) -> Column:
     return F.expr(f"nullif(try_cast({path} AS bigint), 0)")
 
 
+@cache
+def _attributes(path: str) -> Column:
+    """Kept, like `_labels`, because building it takes longer than flattening a small batch does."""
+    return from_key_values(F.col(path))
+
+
+@cache
+def _labels(path: str) -> Column:
+    return labels(from_key_values(F.col(path), LABEL_KINDS, None))
+
+
 def _enumeration(path: str, prefix: str, names: tuple[str, ...]) -> Column:
     spelled = [prefix + name for name in names]
     return F.coalesce(F.get(F.lit(spelled), _number(path, "int")), F.lit(spelled[0]))
@@ -86,7 +99,7 @@ def _records(payloads: DataFrame, signal: str, envelope: str, list_name: str, fi
         .withColumn("_resource", F.explode(F.from_json("payload", layout)[f"resource{envelope}"]))
         .withColumns(
             {
-                "resource_attributes": from_key_values(F.col("_resource.resource.attributes")),
+                "resource_attributes": _attributes("_resource.resource.attributes"),
                 "_scopes": F.col(f"_resource.scope{envelope}"),
             }
         )
@@ -122,7 +135,7 @@ def span_rows(payloads: DataFrame) -> DataFrame:
         "duration_ns": F.greatest(F.try_subtract(_time("record.endTimeUnixNano"), "ts_ns"), F.lit(0)),
         "status_code": _enumeration("record.status.code", "STATUS_CODE_", STATUS_CODES),
         "status_message": F.col("record.status.message"),
-        "span_attributes": from_key_values("record.attributes"),
+        "span_attributes": _attributes("record.attributes"),
         "span_events": F.coalesce(events, F.array()),
     }
     records = _records(payloads, "traces", "Spans", "spans", _SPAN)
@@ -157,7 +170,7 @@ def log_rows(payloads: DataFrame) -> DataFrame:
         "severity_number": _number("record.severityNumber", "int"),
         "body": value_text(F.col("record.body"), otherwise=None),
         "body_text": F.col("record.body.stringValue"),
-        "log_attributes": from_key_values("record.attributes"),
+        "log_attributes": _attributes("record.attributes"),
     }
     ts_ns = F.coalesce(_time("record.timeUnixNano"), _time("record.observedTimeUnixNano"))
     records = _records(payloads, "logs", "Logs", "logRecords", _LOG_RECORD)
@@ -177,10 +190,7 @@ def _point_rows(metrics: DataFrame, data: Column | str, columns: dict[str, Colum
         "metric_unit": F.col("record.unit"),
     }
     points = metrics.withColumns(of_metric).withColumn("record", F.explode(field(data)["dataPoints"]))
-    attributes = {
-        "point_attributes": from_key_values("record.attributes"),
-        "labels": labels(from_key_values("record.attributes", LABEL_KINDS, None)),
-    }
+    attributes = {"point_attributes": _attributes("record.attributes"), "labels": _labels("record.attributes")}
     return _timed_rows(points, _time("record.timeUnixNano"), attributes | columns)
 
 

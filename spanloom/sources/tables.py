@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spanloom.functions.times import ALL_TIME, Period, utc_date
-from spanloom.schemas import METRIC_TABLES, SIGNAL_TABLES, TABLES
-from spanloom.sources.files import exists, write_new
+from spanloom.operators.sizing import spread
+from spanloom.schemas import METRIC_TABLES, RAW_TABLES, SIGNAL_TABLES, TABLES
+from spanloom.sources.files import exists, make_folder, write_new
 
 DATE = "event_date"
 
@@ -29,7 +30,9 @@ def read_table(spark: SparkSession, store: str, name: str, period: Period = ALL_
         rows = rows.where(period.holds())
         if DATE in rows.columns:
             rows = rows.where(period.touches(DATE))
-    return rows.drop("load", DATE)
+    rows = rows.drop("load", DATE)
+    # Raw text compresses so well that its size on disk understates the work of parsing it.
+    return spread(rows) if name in RAW_TABLES else rows
 
 
 def read_tables(
@@ -63,6 +66,12 @@ def register_views(spark: SparkSession, store: str, period: Period = ALL_TIME) -
         rows.createOrReplaceTempView(name)
 
 
+def create_store(spark: SparkSession, store: str) -> None:
+    """Give a store all signal tables and `rejected`, so that they can be read before they have rows."""
+    for name in (*SIGNAL_TABLES, "rejected"):
+        make_folder(spark, table_path(store, name))
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Exactly a table's columns, in its order and types. Missing ones are null."""
     return rows.to(StructType.fromDDL(TABLES[name]))
@@ -91,8 +100,11 @@ def append_loads(tables: Mapping[str, DataFrame], store: str, load_id: str) -> d
         target = _load_path(store, name, load_id)
         if exists(spark, target):
             return spark.read.schema(TABLES[name]).parquet(target).drop(DATE)
-        write = write_dated if name in SIGNAL_TABLES else write_new
-        return write(conform(tables[name], name), target)
+        # Without rebalancing, every input split would leave a sliver of a file in every table and date.
+        rows = conform(tables[name], name)
+        if name in SIGNAL_TABLES:
+            return write_dated(rows.withColumn(DATE, utc_date()).hint("rebalance", DATE, "service_name"), target)
+        return write_new(rows.hint("rebalance"), target)
 
     with ThreadPoolExecutor(len(tables)) as pool:
         return dict(zip(tables, pool.map(append, tables)))

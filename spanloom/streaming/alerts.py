@@ -51,7 +51,7 @@ class ErrorRateAlerts:
         return append_to_files(alerts, self.folder, "alerts", pace)
 
     def finish(self, spans: DataFrame) -> None:
-        """Process what is left and judge the open buckets too. Call this only when the input has ended."""
+        """Process what is left and close the open buckets too. Call this only when the input has ended."""
         self.follow(spans).awaitTermination()
         mark = f"{self.folder}/control/end"
         if not exists(self.spark, mark):

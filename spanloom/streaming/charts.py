@@ -1,139 +1,123 @@
-"""Charts that stay current while data arrives, and equal those drawn from the stored data."""
+"""Charts that stay current while data arrives, and equal those drawn from the stored data.
 
-from dataclasses import dataclass
+A row may be arbitrarily late and must still update its own bucket, so no watermark could ever free Spark's
+state. The running figures are kept in a dated table instead, into which each batch folds its own.
+"""
+
+from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, IntegralType
 
-from spanloom.functions.json_text import is_blank, is_json_object
-from spanloom.functions.numbers import is_plain_decimal
-from spanloom.functions.predicates import is_failed_span
+from spanloom.functions.fields import Fields, aliased
+from spanloom.functions.numbers import exact_sum
+from spanloom.functions.predicates import any_of, condition
 from spanloom.functions.times import utc_date
-from spanloom.functions.web import CLIENT, RESPONSE_TIME, STATUS, is_error_status
-from spanloom.operators.aggregate import COUNT, Measure, aggregate
-from spanloom.operators.charts import BUCKET, time_series, with_bucket
-from spanloom.operators.combine import side_by_side
-from spanloom.operators.search import search
-from spanloom.sources.access_log import parse_access_lines
-from spanloom.sources.lines import ACCESS_SIGNAL, signal_of_file
+from spanloom.operators.aggregate import Measure, distinct_sketch
+from spanloom.operators.charts import BUCKET, with_bucket
+from spanloom.operators.combine import stacked
 from spanloom.sources.versioned_table import PART, VersionedTable
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import append_unseen, cached, fold_into
 
+# The size of a quantile sketch; its estimates are off by about 0.15% in rank.
+_QUANTILE_SKETCH_SIZE = 2_000
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PART, utc_date(BUCKET))
-
-
-@dataclass(frozen=True)
-class _LiveChart:
-    """A chart kept in `folder`. `follow` keeps it current, and `read` may be called at any time."""
-
-    spark: SparkSession
-    folder: str
-    bucket: timedelta
-
-    def _table(self, name: str, columns: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", f"{BUCKET} timestamp, {columns}")
-
-
-class ServiceChart(_LiveChart):
-    """Requests, failures and latency per service and bucket of event time."""
-
-    def _figures(self) -> VersionedTable:
-        columns = "service_name string, span_count bigint, failed_spans bigint, total_ns decimal(38,0), max_ns bigint"
-        return self._table("figures", columns)
-
-    def _update(self, spans: DataFrame, batch_no: int) -> None:
-        partials = time_series(
-            spans,
-            self.bucket,
-            ["service_name"],
-            span_count=COUNT,
-            failed_spans=Measure("count", where=is_failed_span()),
-            total_ns=Measure("sum", "duration_ns"),
-            max_ns=Measure("max", "duration_ns"),
-        )
-        folds = {"span_count": "sum", "failed_spans": "sum", "total_ns": "sum", "max_ns": "max"}
-        fold_into(self._figures(), _dated(partials), batch_no, ["service_name", BUCKET], folds)
-
-    def follow(self, spans: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        needed = spans.select("ts", "service_name", "status_code", "duration_ns")
-        return for_each_batch(needed, self._update, self.folder, "figures", pace)
-
-    def read(self) -> DataFrame:
-        mean = (F.col("total_ns").cast("double") / F.col("span_count")).alias("avg_ns")
-        return self._figures().read().select("service_name", BUCKET, "span_count", "failed_spans", mean, "max_ns")
 
+class _Fold(NamedTuple):
+    """How a measure's values become a state, how states combine, and how a state is shown."""
 
-class WebChart(_LiveChart):
-    """Requests, errors, exact distinct clients and mean response time, straight from raw access lines.
+    start: Callable[[Column], Column]
+    combine: Callable[[Column], Column]
+    show: Callable[[Column], Column] = lambda state: state
 
-    Distinct counts do not add up across batches, but first visits do, so those are kept in a second table.
-    """
 
-    _COUNTS = ("requests", "errors", "unique_clients", "timed_requests")
+def _mean_state(total: Column, count: Column) -> Column:
+    return F.struct(F.sum(total.cast("double")).alias("total"), count.alias("count"))
 
-    def _figures(self) -> VersionedTable:
-        return self._table("figures", ", ".join(f"{name} bigint" for name in self._COUNTS) + ", seconds double")
 
-    def _update(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as requests:
-            visits = search(requests, with_bucket(["client"], self.bucket), "client IS NOT NULL")
-            first_visits = append_unseen(self._table("visits", "client string"), _dated(visits), batch_no)
-            totals = time_series(
-                requests,
-                self.bucket,
-                requests=COUNT,
-                errors=Measure("count", where=is_error_status("status")),
-                timed_requests=Measure("count", where=is_plain_decimal("response_time")),
-                seconds=Measure("sum", "response_time"),
+def _fold(measure: Measure, value_type: DataType) -> _Fold:
+    match measure.fn, measure.exact:
+        case ("count", _) | ("count_distinct", True):
+            return _Fold(F.count, F.sum)
+        case "count_distinct", False:
+            return _Fold(distinct_sketch, F.hll_union_agg, F.hll_sketch_estimate)
+        case "sum", _:
+            return _Fold(exact_sum if isinstance(value_type, IntegralType) else F.sum, F.sum)
+        case "avg", _:
+            return _Fold(
+                lambda value: _mean_state(value, F.count(value)),
+                lambda state: _mean_state(state["total"], F.sum(state["count"])),
+                lambda state: F.try_divide(state["total"], state["count"]),
+            )
+        case "min" | "any", _:
+            return _Fold(F.min, F.min)
+        case "max", _:
+            return _Fold(F.max, F.max)
+        case "last_value", _:
+            return _Fold(F.max, F.max, lambda state: state["value"])
+        case "quantile", False:
+            return _Fold(
+                lambda value: F.kll_sketch_agg_double(value.cast("double"), _QUANTILE_SKETCH_SIZE),
+                lambda state: F.kll_merge_agg_double(state, _QUANTILE_SKETCH_SIZE),
+                lambda state: F.when(
+                    F.kll_sketch_get_n_double(state) > 0,
+                    F.kll_sketch_get_quantile_double(state, F.lit(float(measure.level))),
+                ),
             )
-            partials = side_by_side([totals, aggregate(first_visits, [BUCKET], unique_clients=COUNT)], [BUCKET])
-            folds = dict.fromkeys([*self._COUNTS, "seconds"], "sum")
-            fold_into(self._figures(), _dated(partials.fillna(0)), batch_no, [BUCKET], folds)
+    raise ValueError("an exact quantile would need every value kept; pass exact=False for a live chart")
+
+
+def _value(measure: Measure, rows: DataFrame) -> Column:
+    value = F.when(condition(measure.where), measure.operand(rows))
+    if measure.fn == "last_value":
+        return F.when(value.isNotNull(), F.struct("ts_ns", value.alias("value")))
+    return value
+
+
+class LiveChart:
+    """The `time_series` of a stream, kept in `folder`. `follow` keeps it current; `read` it at any time."""
+
+    def __init__(self, rows: DataFrame, folder: str, bucket: timedelta, by: Fields = (), /, **measures: Measure):
+        keys = with_bucket(by, bucket)
+        values = {name: _value(measure, rows) for name, measure in measures.items()}
+        wanted = rows.where(any_of(*[measure.where for measure in measures.values()]))
+        self._values = wanted.select(*aliased(keys), *aliased(values)).withColumn(PART, utc_date(BUCKET))
+        self._folder, self._keys = folder, [*keys, PART]
+        self._folds = {name: _fold(measures[name], self._values.schema[name].dataType) for name in measures}
+        self._figures = self._table("figures", self._start(self._values))
+        # Distinct counts do not add up across batches, but first sightings do, so those are kept as well.
+        self._sightings = {
+            name: self._table(f"seen_{name}", self._values.select(*self._keys, name))
+            for name, measure in measures.items()
+            if measure.fn == "count_distinct" and measure.exact
+        }
 
-    def follow(self, lines: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        fields = {"ts": "ts", "status": STATUS, "client": CLIENT, "response_time": RESPONSE_TIME}
-        requests = search(parse_access_lines(lines), fields, "ts IS NOT NULL")
-        return for_each_batch(requests, self._update, self.folder, "figures", pace)
+    def follow(self, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        return for_each_batch(self._values, self._update, self._folder, "figures", pace)
 
     def read(self) -> DataFrame:
-        mean = F.try_divide("seconds", "timed_requests").alias("avg_response")
-        return self._figures().read().select(BUCKET, "requests", "errors", "unique_clients", mean)
-
-
-def arrivals(payload_lines: DataFrame, access_lines: DataFrame) -> DataFrame:
-    """The non-blank lines of known signals, stored or streaming: `signal_name`, arrival as `ts`, `is_error`."""
-    lines = payload_lines.withColumn("signal_name", signal_of_file()).unionByName(
-        access_lines.withColumn("signal_name", F.lit(ACCESS_SIGNAL))
-    )
-    fields = {"signal_name": "signal_name", "ts": "received_at", "is_error": ~is_json_object("raw_line")}
-    return search(lines, fields, F.col("signal_name").isNotNull() & ~is_blank("raw_line"))
-
+        figures = {name: fold.show(F.col(name)) for name, fold in self._folds.items()}
+        return self._figures.read().withColumns(figures).drop(PART)
 
-class IngestChart(_LiveChart):
-    """Lines, errors and rate per signal and bucket of arrival time, with running totals."""
+    def _table(self, name: str, like: DataFrame) -> VersionedTable:
+        return VersionedTable(like.sparkSession, f"{self._folder}/{name}", like.drop(PART).schema.toNullable().toDDL())
 
-    def _figures(self) -> VersionedTable:
-        return self._table("figures", "signal_name string, line_count bigint, errors bigint")
+    def _start(self, values: DataFrame) -> DataFrame:
+        states = {name: fold.start(F.col(name)) for name, fold in self._folds.items()}
+        return values.groupBy(*self._keys).agg(*aliased(states))
 
-    def _update(self, lines: DataFrame, batch_no: int) -> None:
-        counts = {"line_count": COUNT, "errors": Measure("count", where="is_error")}
-        partials = _dated(time_series(lines, self.bucket, ["signal_name"], **counts))
-        fold_into(self._figures(), partials, batch_no, ["signal_name", BUCKET], dict.fromkeys(counts, "sum"))
-
-    def follow(self, payload_lines: DataFrame, access_lines: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return for_each_batch(arrivals(payload_lines, access_lines), self._update, self.folder, "figures", pace)
-
-    def read(self) -> DataFrame:
-        # One row per bucket of time, whatever the traffic. Adding up here keeps late lines in the totals.
-        so_far = Window.partitionBy("signal_name").orderBy(BUCKET)
-        derived = {
-            "per_second": F.col("line_count") / self.bucket.total_seconds(),
-            "running_lines": F.sum("line_count").over(so_far),
-            "running_errors": F.sum("errors").over(so_far),
-        }
-        return self._figures().read().select("signal_name", BUCKET, "line_count", "errors").withColumns(derived)
+    def _update(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(batch) if self._sightings else nullcontext(batch) as values:
+            first_sightings = [
+                append_unseen(seen, values.select(*self._keys, name).where(F.col(name).isNotNull()), batch_no)
+                for name, seen in self._sightings.items()
+            ]
+            states = self._start(stacked([values.drop(*self._sightings), *first_sightings]))
+            combined = {name: fold.combine(F.col(name)) for name, fold in self._folds.items()}
+            fold_into(self._figures, states, batch_no, combined)

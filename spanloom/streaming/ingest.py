@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spanloom.operators.sizing import spread
 from spanloom.schemas import WEB_SERVICE
 from spanloom.sources import otlp
 from spanloom.sources.access_log import enriched_logs, parse_access_lines
-from spanloom.sources.lines import PAYLOAD_SIGNALS, accepted_payloads, judge_payload_lines
-from spanloom.sources.tables import append_loads
+from spanloom.sources.lines import PAYLOAD_SIGNALS, accepted_payloads, check_payload_lines
+from spanloom.sources.tables import append_loads, create_store
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import cached
 
 
-def _rejected(judged: DataFrame) -> DataFrame:
+def _rejected(checked: DataFrame) -> DataFrame:
     reason = F.when(F.col("raw_line").isNull(), "unreadable_archive").otherwise(F.col("reason"))
-    return judged.where(F.col("reason") != "blank").withColumn("reason", reason)
+    return checked.where(F.col("reason") != "blank").withColumn("reason", reason)
 
 
 def store_payloads(
@@ -30,9 +31,9 @@ def store_payloads(
     """
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        chosen = judge_payload_lines(batch).where(F.col("signal_name").isNull() | F.col("signal_name").isin(*signals))
-        with cached(chosen) as judged:
-            payloads = accepted_payloads(judged)
+        is_chosen_or_unknown = F.col("signal_name").isin(*signals) | F.col("signal_name").isNull()
+        with cached(check_payload_lines(spread(batch)).where(is_chosen_or_unknown)) as checked:
+            payloads = accepted_payloads(checked)
             with cached(otlp.metric_records(payloads)) as metrics:
                 numbers = otlp.number_rows(metrics)
                 tables = {
@@ -43,10 +44,11 @@ def store_payloads(
                     "metrics_histogram": otlp.histogram_rows(metrics),
                     "metrics_summary": otlp.summary_rows(metrics),
                     "metrics_exp_histogram": otlp.exp_histogram_rows(metrics),
-                    "rejected": _rejected(judged),
+                    "rejected": _rejected(checked),
                 }
                 append_loads(tables, store, f"{feed}-{batch_no}")
 
+    create_store(lines.sparkSession, store)
     return for_each_batch(lines, store_batch, store, feed, pace)
 
 
@@ -56,8 +58,9 @@ def store_access_log(
     """Store each line of an access log as a log record of `service`, with its keys as attributes."""
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(parse_access_lines(batch)) as parsed:
+        with cached(parse_access_lines(spread(batch))) as parsed:
             logs = enriched_logs(parsed, {"service.name": service}, {"source": service})
             append_loads({"log_records": logs, "rejected": _rejected(parsed)}, store, f"{feed}-{batch_no}")
 
+    create_store(lines.sparkSession, store)
     return for_each_batch(lines, store_batch, store, feed, pace)

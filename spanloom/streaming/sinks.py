@@ -1,16 +1,12 @@
-"""Folding a stream's batches into stored tables, exactly once.
+"""Folding a stream's batches into stored tables exactly once, touching only the dates that a batch has."""
 
-Where a row may be arbitrarily late, no watermark could ever free Spark's state. These sinks keep the
-running result in a table instead, and a batch reads and writes only the dates that it touches.
-"""
-
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from spanloom.sources.versioned_table import PART, VersionedTable, parts_of
+from spanloom.functions.fields import aliased
+from spanloom.sources.versioned_table import VersionedTable, parts_of
 
 
 @contextmanager
@@ -23,10 +19,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def fold_into(
-    table: VersionedTable, partials: DataFrame, batch_no: int, keys: Sequence[str], folds: Mapping[str, str]
-) -> None:
-    """Combine a batch's figures, one row per key, with the stored ones. `folds` names each figure's aggregate."""
+def fold_into(table: VersionedTable, partials: DataFrame, batch_no: int, combined: Mapping[str, Column]) -> None:
+    """Merge a batch's figures with the stored ones by the aggregates `combined`. All other columns are keys."""
     if table.has_version(batch_no):
         return
     if batch_no == 0:
@@ -35,8 +29,8 @@ def fold_into(
     with cached(partials):
         parts = parts_of(partials)
         both = table.read(batch_no - 1, parts).unionByName(partials)
-        figures = [F.call_function(fn, F.col(name)).alias(name) for name, fn in folds.items()]
-        table.publish(both.groupBy(*keys, PART).agg(*figures), batch_no, replacing=parts)
+        keys = [name for name in partials.columns if name not in combined]
+        table.publish(both.groupBy(*keys).agg(*aliased(combined)), batch_no, replacing=parts)
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame, batch_no: int) -> DataFrame:

@@ -28,11 +28,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
-def _plain(value):
+def plain(value):
+    """A value in a form that compares equal between Spark, DuckDB and Python."""
     if isinstance(value, datetime):
         return value.astimezone(UTC)
     if isinstance(value, (list, tuple)):
-        return tuple(map(_plain, value))
+        return tuple(map(plain, value))
     if isinstance(value, dict):
         return tuple(sorted(value.items()))
     return value
@@ -55,7 +56,7 @@ def _same(left, right) -> bool:
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows, in any order, of the same types, with doubles equal to nine digits."""
     got, wanted = (
-        sorted(map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
+        sorted(map(plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
         for rows in (actual, expected)
     )
     for got_row, wanted_row in zip(got, wanted):

@@ -62,7 +62,9 @@ def test_each_measure_has_its_own_filter(spark, either_size):
     assert_rows(result, [("a", 1.0, 2.0), ("b", None, 3.5), (None, None, 5.0)])
 
 
-@pytest.mark.parametrize("arguments", [("p95", "x"), ("count", "x"), ("avg",), ("quantile", "x"), ("quantile", "x", 95)])
+@pytest.mark.parametrize(
+    "arguments", [("p95", "x"), ("count", "x"), ("avg",), ("quantile", "x"), ("quantile", "x", 95)]
+)
 def test_impossible_measures_are_refused(arguments):
     with pytest.raises(ValueError):
         Measure(*arguments)

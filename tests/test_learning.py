@@ -12,6 +12,7 @@ from spanloom.functions.times import HOUR
 from spanloom.operators.anomalies import learn_baselines, score_latency
 from spanloom.operators.log_patterns import count_patterns
 from spanloom.operators.saved_series import audit_saved
+from spanloom.plans.catalog import plain_sql
 from spanloom.plans.learning.queries import latency_anomalies, log_patterns, propose_dashboard
 from spanloom.schemas import CHART_TABLES
 from spanloom.sources.tables import read_table, read_tables
@@ -40,13 +41,7 @@ def test_slow_hours_are_found_in_held_out_spans(spark):
 
 def test_scored_hours_have_exact_medians_and_sensible_limits(spark, data_dir):
     store = data_dir / "sf0.1"
-    expected = duck(store).sql("""
-        WITH usual AS (
-            SELECT service_name, span_name, quantile_cont(duration_ns, 0.5) AS m
-            FROM spans WHERE ts < '2025-06-04' GROUP BY ALL HAVING count(*) >= 10
-        )
-        SELECT service_name, span_name, date_trunc('hour', ts), count(*), quantile_cont(duration_ns, 0.5), m
-        FROM spans JOIN usual USING (service_name, span_name) WHERE ts >= '2025-06-04' GROUP BY ALL""")
+    expected = duck(store).sql(plain_sql(latency_anomalies, "hourly_and_usual_medians"))
     rows = latency_anomalies(spark, str(store)).collect()
     assert_rows([row[:6] for row in rows], expected.fetchall())
     assert all(1.2 * row.expected_ns < row.limit_ns < 5 * row.expected_ns for row in rows if row.expected_ns)

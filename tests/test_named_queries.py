@@ -2,12 +2,16 @@
 
 import inspect
 import math
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from spanloom.plans.catalog import named_queries, plain_sql
+from spanloom.schemas import RAW_TABLES, SIGNAL_TABLES
 from spanloom.session import BROADCAST_BYTES, TASK_ROWS
-from tests.support import assert_matches_sql, duck, settings
+from tests.hostile import write_hostile_store
+from tests.support import assert_matches_sql, duck, plain, settings
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
@@ -19,6 +23,12 @@ SIZE_DEPENDENT = """
     operation_measures operation_self_time rebase_traces_and_logs service_call_graph service_health_kpis
     silent_failures span_tree_depths spans_of_error_traces summary_series trace_summaries""".split()
 
+# The queries that give rows without any input, or that measure their input before they run.
+DEFINED_WHEN_EMPTY = """
+    audit_saved_series backfill_cycles checkout_dashboard clamp_timeline error_origins live_web_kpis memory_usage
+    merge_reloaded_spans order_amount_p95 rebase_traces_and_logs saved_series_report service_dependency_reach
+    service_health_kpis span_overview stacked_chart_table verify_load web_access_dashboard""".split()
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
@@ -37,18 +47,14 @@ def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not inspect.getdoc(query)] == []
 
 
-def _assert_close_counts(estimated: dict, exact: dict) -> None:
-    assert estimated.keys() == exact.keys()
-    for key, (rows, distinct) in exact.items():
-        assert estimated[key][0] == rows
-        assert abs(estimated[key][1] - distinct) <= max(2, 0.05 * distinct), key
+def _estimates_and_truth(spark, data_dir, name: str, sql_name: str) -> tuple[list, list]:
+    store = data_dir / "sf0.1"
+    return QUERIES[name](spark, str(store)).collect(), duck(store).sql(plain_sql(QUERIES[name], sql_name)).fetchall()
 
 
 def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
-    store = data_dir / "sf0.1"
-    groups = duck(store).sql("SELECT service_name, ts::DATE, list_sort(list(duration_ns)) FROM spans GROUP BY ALL")
-    durations = {(service, day): values for service, day, values in groups.fetchall()}
-    rows = QUERIES["approx_latency_quantiles"](spark, str(store)).collect()
+    rows, groups = _estimates_and_truth(spark, data_dir, "approx_latency_quantiles", "sorted_daily_durations")
+    durations = {(service, day): values for service, day, values in groups}
     assert len(rows) == len(durations)
     for service, day, n, *estimates in rows:
         values = durations[service, day]
@@ -58,28 +64,40 @@ def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
-def test_estimated_clients_are_close(spark, data_dir):
-    store = data_dir / "sf0.1"
-    exact = duck(store).sql("""
-        SELECT grain, CASE WHEN grain <> 'all' THEN epoch(date_trunc(grain, ts)) END, count(*), count(DISTINCT client)
-        FROM (
-            SELECT unnest(['hour', 'day', 'all']) AS grain, ts, log_attributes['remote_addr'] AS client
-            FROM log_records WHERE service_name = 'nginx-demo'
-        )
-        GROUP BY ALL""")
-    rows = QUERIES["approx_unique_clients"](spark, str(store)).collect()
-    estimated = {(grain, start and start.timestamp()): figures for grain, start, *figures in rows}
-    _assert_close_counts(estimated, {row[:2]: row[2:] for row in exact.fetchall()})
-
-
-def test_estimated_attribute_cardinality_is_close(spark, data_dir):
-    store = data_dir / "sf0.1"
-    owners = {"spans": "span", "log_records": "log", "metrics_gauge": "point", "metrics_sum": "point"}
-    entries = " UNION ALL ".join(
-        f"SELECT '{name}' t, '{owner}_attributes' m, unnest(map_entries({owner}_attributes)) e FROM {name}"
-        for name, own in owners.items()
-        for owner in ("resource", own)
-    )
-    exact = duck(store).sql(f"SELECT t, m, e.key, count(*), count(DISTINCT e.value) FROM ({entries}) GROUP BY ALL")
-    rows = QUERIES["approx_attribute_cardinality"](spark, str(store)).collect()
-    _assert_close_counts({row[:3]: row[3:] for row in rows}, {row[:3]: row[3:] for row in exact.fetchall()})
+@pytest.mark.parametrize("counted", ["unique_clients", "attribute_cardinality"])
+def test_estimated_distinct_counts_are_close(spark, data_dir, counted):
+    results = _estimates_and_truth(spark, data_dir, f"approx_{counted}", f"exact_{counted}")
+    estimated, exact = ({plain(row[:-1]): row[-1] for row in rows} for rows in results)
+    assert estimated.keys() == exact.keys()
+    assert all(abs(estimated[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
+
+
+@pytest.fixture(scope="module")
+def empty_store(data_dir, tmp_path_factory):
+    store = tmp_path_factory.mktemp("empty")
+    for name in (*SIGNAL_TABLES, *RAW_TABLES, "legacy_stream", "saved_series"):
+        rows = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(rows if name == "saved_series" else rows.slice(0, 0), store / f"{name}.parquet")
+    return store
+
+
+@pytest.mark.parametrize("name", DEFINED_WHEN_EMPTY)
+def test_query_over_empty_tables(spark, empty_store, name):
+    assert_matches_sql(QUERIES[name](spark, str(empty_store)), plain_sql(QUERIES[name]), empty_store)
+
+
+@pytest.fixture(scope="module")
+def hostile_store(spark, data_dir, tmp_path_factory):
+    store = tmp_path_factory.mktemp("hostile")
+    write_hostile_store(store, seed=1)
+    shutil.copyfile(data_dir / "sf0.001" / "saved_series.parquet", store / "saved_series.parquet")
+    return store
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_over_hostile_tables(spark, hostile_store, name):
+    result, sql = QUERIES[name](spark, str(hostile_store)), plain_sql(QUERIES[name])
+    if name == "live_span_dedup":
+        # Copies differ here, and any one of them may be kept.
+        result, sql = result.select(result.columns[:3]), f"SELECT trace_id, span_id, ts_ns FROM ({sql})"
+    assert_matches_sql(result, sql, hostile_store)

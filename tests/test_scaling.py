@@ -103,7 +103,8 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark):
 
 def test_looking_back_crosses_slices_and_gaps(spark, either_size):
     chance = random.Random(3)
-    rows = [(chance.choice(["a", "a", "b", None]), chance.randrange(-50, 400), chance.randrange(999)) for _ in range(200)]
+    keys = chance.choices(["a", "a", "b", None], k=200)
+    rows = [(key, chance.randrange(-50, 400), chance.randrange(999)) for key in keys]
     rows += [rows[0]] * 20 + [("lonely", 1, 1)]
     greatest = defaultdict(dict)
     for key, step, value in rows:

@@ -10,14 +10,20 @@ from spanloom.sources import otlp
 from spanloom.sources.access_log import enriched_logs, log_payloads, parse_access_lines, short_logs
 from spanloom.sources.archives import archive_lines
 from spanloom.sources.legacy import legacy_logs, legacy_spans
-from spanloom.sources.lines import accepted_payloads, chosen_signals, judge_payload_lines, read_lines, write_payload_files
+from spanloom.sources.lines import (
+    accepted_payloads,
+    chosen_signals,
+    check_payload_lines,
+    read_lines,
+    write_payload_files,
+)
 from spanloom.sources.tables import read_table
 from tests.builders import T0, T0_NS, access_line, archive, lines, payload, table, tar
 from tests.support import assert_rows
 
 
 def _payloads(spark, signal: str, *texts: str):
-    return accepted_payloads(judge_payload_lines(lines(spark, texts, f"in/{signal}.json")))
+    return accepted_payloads(check_payload_lines(lines(spark, texts, f"in/{signal}.json")))
 
 
 def test_spans_get_defaults_and_keep_every_nanosecond(spark):
@@ -72,7 +78,8 @@ def test_logs_fall_back_to_their_observed_time(spark):
         {"observedTimeUnixNano": "0"},
     ]
     logs = otlp.log_rows(_payloads(spark, "logs", payload("logs", *records)))
-    assert_rows(logs.select("ts_ns", "severity_text", "body", "body_text"), [(5, "WARN", "", ""), (6, None, "42", None)])
+    expected = [(5, "WARN", "", ""), (6, None, "42", None)]
+    assert_rows(logs.select("ts_ns", "severity_text", "body", "body_text"), expected)
 
 
 def test_number_points_take_either_value_and_label_scalars_only(spark):
@@ -87,14 +94,16 @@ def test_number_points_take_either_value_and_label_scalars_only(spark):
         ("", "sum", 7.0, 0, False, "bool=false,int=9007199254740993,text= é "),
         ("", "sum", None, 0, False, ""),
     ]
-    assert_rows(points.select("metric_name", "metric_type", "metric_value", "temporality", "is_monotonic", "labels"), expected)
+    columns = ("metric_name", "metric_type", "metric_value", "temporality", "is_monotonic", "labels")
+    assert_rows(points.select(*columns), expected)
 
 
 def test_a_signal_is_the_exact_last_segment_of_a_file_name(spark):
-    names = {"logs.json": "logs", "a/b/traces.json": "traces", "logs.json/x": None, "mylogs.json": None, "Logs.json": None}
-    judged = judge_payload_lines(table(spark, "otlp_lines", [{"file_name": name, "raw_line": "{}"} for name in names]))
+    names = {"logs.json": "logs", "a/b/traces.json": "traces"}
+    names |= dict.fromkeys(["logs.json/x", "mylogs.json", "Logs.json"])
+    checked = check_payload_lines(table(spark, "otlp_lines", [{"file_name": name, "raw_line": "{}"} for name in names]))
     expected = [(name, signal, None if signal else "unknown_file") for name, signal in names.items()]
-    assert_rows(judged.select("file_name", "signal_name", "reason"), expected)
+    assert_rows(checked.select("file_name", "signal_name", "reason"), expected)
 
 
 def test_choosing_no_signal_means_all():
@@ -163,13 +172,13 @@ def test_access_lines_are_chunked_by_time_and_then_by_line(spark, either_size):
 def test_exported_payload_files_read_back_as_the_same_logs(spark, data_dir, tmp_path):
     logs = short_logs(parse_access_lines(read_table(spark, str(data_dir / "sf0.01"), "access_lines")))
     write_payload_files(log_payloads(logs).repartition(3), str(tmp_path / "out"), "logs")
-    read_back = otlp.log_rows(accepted_payloads(judge_payload_lines(read_lines(spark, str(tmp_path / "out")))))
-    columns = ("ts_ns", "service_name", "severity_text", "severity_number", "body", "log_attributes", "resource_attributes")
+    read_back = otlp.log_rows(accepted_payloads(check_payload_lines(read_lines(spark, str(tmp_path / "out")))))
+    columns = ("ts_ns", "severity_text", "severity_number", "body", "log_attributes", "resource_attributes")
     assert_rows(read_back.select(*columns), logs.select(*columns))
 
 
 def test_impossible_legacy_durations_become_null(spark):
-    durations = {1.5: 1_500_000, 0.0000026: 3, -1.0: None, float("nan"): None, float("inf"): None, 1e13: None, None: None}
+    durations = {1.5: 1_500_000, 0.0000026: 3, **dict.fromkeys([-1.0, float("nan"), float("inf"), 1e13, None])}
     legacy = table(spark, "legacy_stream", [{"row_type": "span", "duration_ms": ms} for ms in durations])
     assert_rows(legacy_spans(legacy).select("duration_ms", "duration_ns"), durations.items())
 

@@ -7,18 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spanloom.functions.predicates import is_failed_span
 from spanloom.functions.times import HOUR, SECOND
+from spanloom.operators.aggregate import COUNT, Measure
+from spanloom.operators.charts import time_series
 from spanloom.plans.catalog import plain_sql
 from spanloom.plans.live import queries as live
 from spanloom.sources import files
 from spanloom.sources.tables import read_table, stream_table
 from spanloom.streaming.alerts import ErrorRateAlerts
-from spanloom.streaming.charts import ServiceChart, WebChart
+from spanloom.streaming.charts import LiveChart
 from spanloom.streaming.correlation import ErrorPairs
 from spanloom.streaming.counters import CounterIncreases
 from spanloom.streaming.filters import SET_ASIDE, store_spans_once
 from spanloom.streaming.running import Pace
-from tests.builders import FAILED, T0, access_line, at, deliver
+from tests.builders import FAILED, T0, at, deliver
 from tests.support import assert_matches_sql, assert_rows, failing
 
 H, DAY = 3_600, 86_400
@@ -86,20 +89,44 @@ def _crash_after_next_update(monkeypatch, job_type) -> None:
     monkeypatch.setattr(job_type, "_update", update_and_crash)
 
 
-def test_a_repeated_batch_and_a_very_late_row_count_once(spark, tmp_path, arriving, monkeypatch):
-    chart = ServiceChart(spark, str(tmp_path / "out"), HOUR)
-    chart.follow(arriving("spans", {"duration_ns": 10}, {"at": 30 * DAY})).awaitTermination()
-    _crash_after_next_update(monkeypatch, ServiceChart)
+def _hourly(rows, tmp_path, **measures) -> LiveChart:
+    chart = LiveChart(rows, str(tmp_path / "out"), HOUR, **measures)
+    chart.follow().awaitTermination()
+    return chart
+
+
+def test_a_live_chart_of_every_measure_equals_the_stored_one(spark, data_dir, tmp_path):
+    amount = "span_attributes.app.order.amount"
+    measures = {fn: Measure(fn, amount) for fn in ("count_distinct", "sum", "avg", "min", "max", "last_value", "any")}
+    measures |= {
+        "failed": Measure("count", where=is_failed_span()),
+        "busy_ns": Measure("sum", "duration_ns"),
+        "services": Measure("count_distinct", "service_name", exact=False),
+        "largest": Measure("quantile", amount, 1, exact=False),
+    }
+    for _ in _deliveries(data_dir / "sf0.001", tmp_path, ["spans"]):
+        chart = _hourly(stream_table(spark, str(tmp_path), "spans"), tmp_path, **measures)
+    assert_rows(chart.read(), time_series(read_table(spark, str(tmp_path), "spans"), HOUR, **measures))
+
+
+def test_a_live_chart_refuses_exact_quantiles(tmp_path, arriving):
+    with pytest.raises(ValueError, match="exact=False"):
+        _hourly(arriving("spans"), tmp_path, median=Measure("quantile", "duration_ns", 0.5))
+
+
+def test_a_repeated_batch_and_a_very_late_row_count_once(tmp_path, arriving, monkeypatch):
+    measures = {"spans": COUNT, "mean": Measure("avg", "duration_ns")}
+    _hourly(arriving("spans", {"duration_ns": 10}, {"at": 30 * DAY}), tmp_path, **measures)
+    _crash_after_next_update(monkeypatch, LiveChart)
     with pytest.raises(StreamingQueryException):
-        chart.follow(arriving("spans", {"duration_ns": 20, "arrived": 31 * DAY, **FAILED})).awaitTermination()
-    chart.follow(arriving("spans")).awaitTermination()
-    assert_rows(chart.read(), [("shop", T0, 2, 1, 15.0, 20), ("shop", at(30 * DAY), 1, 0, 1.0, 1)])
+        _hourly(arriving("spans", {"duration_ns": 20, "arrived": 31 * DAY}), tmp_path, **measures)
+    assert_rows(_hourly(arriving("spans"), tmp_path, **measures).read(), [(T0, 2, 15.0), (at(30 * DAY), 1, 1.0)])
 
 
-def test_a_running_chart_follows_new_files(spark, tmp_path, arriving):
-    chart = ServiceChart(spark, str(tmp_path / "out"), HOUR)
+def test_a_running_chart_follows_new_files(tmp_path, arriving):
+    chart = LiveChart(arriving("spans", {}), str(tmp_path / "out"), HOUR, spans=COUNT)
     assert chart.read().isEmpty()
-    query = chart.follow(arriving("spans", {}), Pace(SECOND / 5))
+    query = chart.follow(Pace(SECOND / 5))
     try:
         query.processAllAvailable()
         deliver(tmp_path / "next", "spans", [{}, {}])
@@ -107,19 +134,18 @@ def test_a_running_chart_follows_new_files(spark, tmp_path, arriving):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(chart.read().select("span_count"), [(3,)])
+    assert_rows(chart.read(), [(T0, 3)])
 
 
-def test_clients_survive_a_failure_between_the_two_web_tables(spark, tmp_path, arriving):
-    def visits(*clients):
-        return arriving("access_lines", *[{"raw_line": access_line(remote_addr=client)} for client in clients])
+def test_a_distinct_count_survives_a_failure_between_its_two_tables(tmp_path, arriving):
+    def count(*names):
+        spans = arriving("spans", *[{"service_name": name} for name in names])
+        return _hourly(spans, tmp_path, spans=COUNT, services=Measure("count_distinct", "service_name"))
 
-    chart = WebChart(spark, str(tmp_path / "out"), HOUR)
-    chart.follow(visits("a", "a", None)).awaitTermination()
+    count("a", "a", None)
     with failing(files, "write_text", when="figures"), pytest.raises(StreamingQueryException):
-        chart.follow(visits("a", "b")).awaitTermination()
-    chart.follow(visits("b")).awaitTermination()
-    assert_rows(chart.read(), [(T0, 6, 0, 2, None)])
+        count("a", "b")
+    assert_rows(count("b").read(), [(T0, 6, 2)])
 
 
 def test_stale_counter_points_are_ignored_across_restarts(spark, tmp_path, arriving, monkeypatch, either_size):

@@ -118,7 +118,8 @@ def test_calls_cross_a_border_between_named_services(spark, either_size):
         _span("unnamed", "root", service_name=None),
         _span("cased", "root", service_name="Web"),
     ]
-    assert_rows(call_graph(table(spark, "spans", spans)), [("web", "db", 5, 4, 2.0, 3.8), ("web", "Web", 1, 0, 1.0, 1.0)])
+    expected = [("web", "db", 5, 4, 2.0, 3.8), ("web", "Web", 1, 0, 1.0, 1.0)]
+    assert_rows(call_graph(table(spark, "spans", spans)), expected)
 
 
 def test_reach_takes_the_shortest_chain_and_survives_circles(spark, either_size):
