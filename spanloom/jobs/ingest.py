@@ -14,16 +14,10 @@ from spanloom.sources.archives import archive_lines, stream_archives
 from spanloom.sources.files import qualified
 from spanloom.sources.lines import PAYLOAD_SIGNALS, chosen_signals, stream_lines
 from spanloom.streaming.ingest import store_access_log, store_payloads
-from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace
+from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, bounded_batches
 
-# A batch is cached while its tables are written, so it must fit the cluster whatever the backlog.
+# Plain text takes far less room in a cached batch than compressed input of the same size.
 _TEXT_BYTES_PER_CORE = 2**30
-_ARCHIVE_BYTES_PER_CORE = 2**27
-
-
-def _source_options(spark: SparkSession, bytes_per_core: int) -> dict[str, int | str]:
-    # By default Spark passes over files that are a week older than the newest, such as a restored recording.
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * bytes_per_core, "maxFileAge": "36500d"}
 
 
 def _feed(spark: SparkSession, kind: str, folder: str) -> str:
@@ -33,7 +27,7 @@ def _feed(spark: SparkSession, kind: str, folder: str) -> str:
 
 def load_archive_folder(spark: SparkSession, folder: str, store: str) -> None:
     """Store the payloads of all new archives. Unreadable archives and bad lines go to the table `rejected`."""
-    archives = stream_archives(spark, folder, **_source_options(spark, _ARCHIVE_BYTES_PER_CORE))
+    archives = stream_archives(spark, folder, **bounded_batches(spark))
     store_payloads(archive_lines(archives), store, _feed(spark, "archives", folder)).awaitTermination()
 
 
@@ -46,7 +40,7 @@ def load_payload_folder(
     choices that overlap would both store the signal they share.
     """
     signals = chosen_signals(signals, PAYLOAD_SIGNALS)
-    lines = stream_lines(spark, folder, **_source_options(spark, _TEXT_BYTES_PER_CORE))
+    lines = stream_lines(spark, folder, **bounded_batches(spark, _TEXT_BYTES_PER_CORE))
     store_payloads(lines, store, _feed(spark, "-".join(signals), folder), signals, pace).awaitTermination()
 
 
@@ -54,5 +48,5 @@ def load_access_folder(
     spark: SparkSession, folder: str, store: str, service: str = WEB_SERVICE, pace: Pace = UNTIL_CAUGHT_UP
 ) -> None:
     """Store the lines of all new access log files as logs. Unusable lines go to the table `rejected`."""
-    lines = stream_lines(spark, folder, **_source_options(spark, _TEXT_BYTES_PER_CORE))
+    lines = stream_lines(spark, folder, **bounded_batches(spark, _TEXT_BYTES_PER_CORE))
     store_access_log(lines, store, _feed(spark, "access", folder), service, pace).awaitTermination()

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches stay in a hash table for this many groups before Spark falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # ICU's tables take every JVM two seconds to load, and severities and service names do not need them.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression doubles the time it takes to build a dashboard.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

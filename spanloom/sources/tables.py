@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from spanloom.functions.times import ALL_TIME, Period, utc_date
 from spanloom.operators.sizing import spread
 from spanloom.schemas import METRIC_TABLES, RAW_TABLES, SIGNAL_TABLES, TABLES
-from spanloom.sources.files import exists, make_folder, write_new
+from spanloom.sources.files import exists, is_file, make_folder, write_new
 
 DATE = "event_date"
 
@@ -53,10 +53,11 @@ def read_signal(
 
 def stream_table(spark: SparkSession, store: str, name: str, **options: str | int) -> DataFrame:
     """A table's files as a stream: those that exist, and then those that are added."""
-    # Streams accept a single file only by way of a pattern, hence the braces.
-    pattern = table_path(store, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, **options)
-    return reader.parquet(pattern)
+    path = table_path(store, name)
+    if is_file(spark, path):
+        # Streams accept a single file only by way of a pattern, hence the braces.
+        path = table_path(store, f"{{{name}}}")
+    return spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, **options).parquet(path)
 
 
 def register_views(spark: SparkSession, store: str, period: Period = ALL_TIME) -> None:

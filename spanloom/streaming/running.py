@@ -1,5 +1,6 @@
 """Starting streams: how often they run, where they keep their progress, and where they keep state."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,17 @@ class Pace:
 
 UNTIL_CAUGHT_UP = Pace()
 
+_STARTING = threading.Lock()
+
+
+def bounded_batches(spark: SparkSession, bytes_per_core: int = 2**27) -> dict[str, int | str]:
+    """Options for a file stream that work off any backlog in batches which the cluster can cache."""
+    return {
+        "maxBytesPerTrigger": spark.sparkContext.defaultParallelism * bytes_per_core,
+        # By default Spark passes over files a week older than the newest, such as a restored recording.
+        "maxFileAge": "36500d",
+    }
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -47,7 +59,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, name: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": interval_text(pace.every)} if pace.every else {"availableNow": True}
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress/{name}")
 
 

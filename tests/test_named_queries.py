@@ -3,6 +3,8 @@
 import inspect
 import math
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,18 +32,76 @@ DEFINED_WHEN_EMPTY = """
     service_health_kpis span_overview stacked_chart_table verify_load web_access_dashboard""".split()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    store = data_dir / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(store)), plain_sql(QUERIES[name]), store)
+class _Comparison:
+    """Compares queries over one `store`. They mostly wait, so all that were selected run side by side."""
 
+    limits: dict[str, str] = {}
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_huge_inputs_matches_the_same_sql(spark, data_dir, name):
-    store = data_dir / "sf0.01"
-    with settings(spark, {TASK_ROWS: "40", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    def compare(self, spark, store: Path, name: str) -> None:
         assert_matches_sql(QUERIES[name](spark, str(store)), plain_sql(QUERIES[name]), store)
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def store(cls, data_dir):
+        return data_dir / "sf0.01"
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, store):
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with settings(spark, cls.limits), ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(cls().compare, spark, store, name) for name in names}
+
+
+class TestSampleTables(_Comparison):
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestPlansForHugeInputs(_Comparison):
+    limits = {TASK_ROWS: "40", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_query_matches_its_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestEmptyTables(_Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def store(cls, data_dir, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for name in (*SIGNAL_TABLES, *RAW_TABLES, "legacy_stream", "saved_series"):
+            rows = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet")
+            pq.write_table(rows if name == "saved_series" else rows.slice(0, 0), folder / f"{name}.parquet")
+        return folder
+
+    @pytest.mark.parametrize("name", DEFINED_WHEN_EMPTY)
+    def test_query_matches_its_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestHostileTables(_Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def store(cls, spark, data_dir, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("hostile")
+        write_hostile_store(folder, seed=1)
+        shutil.copyfile(data_dir / "sf0.001" / "saved_series.parquet", folder / "saved_series.parquet")
+        return folder
+
+    def compare(self, spark, store: Path, name: str) -> None:
+        result, sql = QUERIES[name](spark, str(store)), plain_sql(QUERIES[name])
+        if name == "live_span_dedup":
+            # Copies differ here, and any one of them may be kept.
+            result, sql = result.select(result.columns[:3]), f"SELECT trace_id, span_id, ts_ns FROM ({sql})"
+        assert_matches_sql(result, sql, store)
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql(self, outcomes, name):
+        outcomes[name].result()
+
 
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not inspect.getdoc(query)] == []
@@ -70,34 +130,3 @@ def test_estimated_distinct_counts_are_close(spark, data_dir, counted):
     estimated, exact = ({plain(row[:-1]): row[-1] for row in rows} for rows in results)
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
-
-
-@pytest.fixture(scope="module")
-def empty_store(data_dir, tmp_path_factory):
-    store = tmp_path_factory.mktemp("empty")
-    for name in (*SIGNAL_TABLES, *RAW_TABLES, "legacy_stream", "saved_series"):
-        rows = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet")
-        pq.write_table(rows if name == "saved_series" else rows.slice(0, 0), store / f"{name}.parquet")
-    return store
-
-
-@pytest.mark.parametrize("name", DEFINED_WHEN_EMPTY)
-def test_query_over_empty_tables(spark, empty_store, name):
-    assert_matches_sql(QUERIES[name](spark, str(empty_store)), plain_sql(QUERIES[name]), empty_store)
-
-
-@pytest.fixture(scope="module")
-def hostile_store(spark, data_dir, tmp_path_factory):
-    store = tmp_path_factory.mktemp("hostile")
-    write_hostile_store(store, seed=1)
-    shutil.copyfile(data_dir / "sf0.001" / "saved_series.parquet", store / "saved_series.parquet")
-    return store
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_over_hostile_tables(spark, hostile_store, name):
-    result, sql = QUERIES[name](spark, str(hostile_store)), plain_sql(QUERIES[name])
-    if name == "live_span_dedup":
-        # Copies differ here, and any one of them may be kept.
-        result, sql = result.select(result.columns[:3]), f"SELECT trace_id, span_id, ts_ns FROM ({sql})"
-    assert_matches_sql(result, sql, hostile_store)

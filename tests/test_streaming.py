@@ -20,8 +20,9 @@ from spanloom.streaming.charts import LiveChart
 from spanloom.streaming.correlation import ErrorPairs
 from spanloom.streaming.counters import CounterIncreases
 from spanloom.streaming.filters import SET_ASIDE, store_spans_once
+from spanloom.streaming.ingest import store_payloads
 from spanloom.streaming.running import Pace
-from tests.builders import FAILED, T0, at, deliver
+from tests.builders import FAILED, T0, at, deliver, span_payload
 from tests.support import assert_matches_sql, assert_rows, failing
 
 H, DAY = 3_600, 86_400
@@ -207,3 +208,14 @@ def test_waiting_rows_find_their_partner_after_a_crash(spark, tmp_path, arriving
     run(H + 1, spans="", logs="c")
     run(9 * DAY, spans="a", logs="a")
     assert_rows(pairs.read().select("span_id", "body"), [("a", None), ("b", None), ("d", None)])
+
+
+def test_the_output_of_one_stream_feeds_the_next(spark, tmp_path, arriving):
+    loaded, deduplicated = str(tmp_path / "loaded"), str(tmp_path / "deduplicated")
+    for second in (1, DAY):
+        lines = arriving("otlp_lines", {"raw_line": span_payload(0, second), "arrived": second})
+        store_payloads(lines, loaded, "lines").awaitTermination()
+        for query in store_spans_once(stream_table(spark, loaded, "spans"), deduplicated):
+            query.awaitTermination()
+        chart = _hourly(stream_table(spark, deduplicated, "spans"), tmp_path, spans=COUNT)
+    assert_rows(chart.read(), [(T0, 2), (at(DAY), 1)])
