@@ -27,6 +27,9 @@ Options = argparse.Namespace
 
 _FIXED_DASHBOARDS = {"checkout": dashboards.checkout, "web": dashboards.web_access, "system": dashboards.system_metrics}
 
+# Printed results are sorted by those of these columns that they have.
+_DISPLAY_ORDER = ("series_id", "tile", "section", "attr_key", "requested", "place", "bucket_start", "hour_start")
+
 
 def _load_archives(spark: SparkSession, options: Options) -> None:
     """Store the payloads of all new archives in a folder."""
@@ -152,6 +155,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if result is not None and options.output:
             result.write.parquet(options.output)
         elif result is not None:
-            result.show(options.show, truncate=80)
+            order = [name for name in _DISPLAY_ORDER if name in result.columns and options.command != "sql"]
+            (result.orderBy(*order) if order else result).show(options.show, truncate=80)
     except (ValueError, FileExistsError, AnalysisException) as problem:
         parser.exit(1, f"spanloom {options.command}: {problem}\n")

@@ -1,4 +1,4 @@
-"""Judging and reading lines of JSON text."""
+"""Checking and reading lines of JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def stripped(line: Field) -> Column:
 
 
 def is_blank(line: Field) -> Column:
-    return F.ltrim(field(line), F.lit(WHITE_SPACE)) == ""
+    return ~field(line).rlike(f"[^{WHITE_SPACE}]")
 
 
 def is_json_object(line: Field) -> Column:

@@ -15,7 +15,8 @@ RESPONSE_TIME = "log_attributes.upstream_response_time"
 
 def access_time(text: Field, layout: str = ACCESS_TIME_LAYOUT) -> Column:
     """The instant that a local time with a zone offset names; null unless it is a real date and time."""
-    return F.try_to_timestamp(field(text), F.lit(layout))
+    # The parser accepts a signed year of any length, and then fails with an overflow instead of giving null.
+    return F.when(~field(text).rlike("[+-][0-9]{5}"), F.try_to_timestamp(field(text), F.lit(layout)))
 
 
 def request_parts(request: Field) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from spanloom.operators.combine import stacked
 from spanloom.operators.sizing import materialize
 from spanloom.operators.timeline import Cycle, Timeline, profile_payloads, retime_payloads, retime_traces
+from spanloom.schemas import EVENT_TABLES
 from spanloom.sources.access_log import log_payloads, parse_access_lines, short_logs
 from spanloom.sources.archives import archive_lines
-from spanloom.sources.files import write_new
+from spanloom.sources.files import publishing, read_like, write_new
 from spanloom.sources.lines import ACCESS_SIGNAL, chosen_signals, destination_of_signal, timed_payloads
-from spanloom.sources.tables import table_path, write_dated
+from spanloom.sources.tables import DATE, table_path, write_dated
 
 
 class NothingToReplay(ValueError):
@@ -54,18 +55,21 @@ def write_cycles(payloads: DataFrame, timeline: Timeline, output: str, cycle: Cy
 
 
 def replay(payloads: DataFrame, output: str, cycle: Cycle, cycles: int = 1) -> Replay:
-    """Fit `recorded_payloads` into consecutive cycles. Writes `payloads/` and `profile/` below `output`."""
-    payloads = materialize(payloads)
-    timeline = Timeline.of(payloads)
-    if timeline is None:
-        raise NothingToReplay("the recording holds no payload with a time for the chosen signals")
-    return Replay(
-        write_cycles(payloads, timeline, f"{output}/payloads", cycle, cycles),
-        write_new(profile_payloads(payloads, timeline), f"{output}/profile"),
-    )
+    """Fit `recorded_payloads` into consecutive cycles, as a new folder with `payloads/` and `profile/`."""
+    with publishing(payloads.sparkSession, output) as pending:
+        payloads = materialize(payloads)
+        timeline = Timeline.of(payloads)
+        if timeline is None:
+            raise NothingToReplay("the recording holds no payload with a time for the chosen signals")
+        copies = write_cycles(payloads, timeline, f"{pending}/payloads", cycle, cycles)
+        profile = write_new(profile_payloads(payloads, timeline), f"{pending}/profile")
+    return Replay(read_like(copies, f"{output}/payloads"), read_like(profile, f"{output}/profile"))
 
 
 def rebase_store(spans: DataFrame, logs: DataFrame, output: str, cycle: Cycle) -> dict[str, DataFrame]:
     """Write re-timed spans and logs as a new store, and give both back with their `original_ts_ns`."""
-    moved = dict(zip(("spans", "log_records"), retime_traces(spans, logs, cycle)))
-    return {name: write_dated(rows, table_path(output, name)) for name, rows in moved.items()}
+    moved = dict(zip(EVENT_TABLES, retime_traces(spans, logs, cycle)))
+    with publishing(spans.sparkSession, output) as pending:
+        for name, rows in moved.items():
+            write_dated(rows, table_path(pending, name))
+    return {name: read_like(rows, table_path(output, name)).drop(DATE) for name, rows in moved.items()}

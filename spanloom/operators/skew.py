@@ -44,17 +44,19 @@ class Skew:
         share = max(limit, sum(crowded.values()) * _SMALLEST_SHARE)
         return cls(keys, {bucket: math.ceil(n / share) for bucket, n in crowded.items() if n > share})
 
+    def is_hot(self) -> Column:
+        return _bucket(self.keys).isin(list(self.shares))
+
     def share_count(self) -> Column:
         """Into how many shares a row's key is split; 1 for ordinary keys."""
         entries = [F.lit(number) for entry in self.shares.items() for number in entry]
-        return F.coalesce(F.create_map(*entries)[_bucket(self.keys)], F.lit(1))
+        return F.when(self.is_hot(), F.create_map(*entries)[_bucket(self.keys)]).otherwise(1)
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Send each key's rows through one of two steps that give the same columns."""
         if not self.shares:
             return ordinary(rows)
-        is_hot = _bucket(self.keys).isin(list(self.shares))
-        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        return ordinary(rows.where(~self.is_hot())).unionByName(hot(rows.where(self.is_hot())))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inner") -> DataFrame:

@@ -101,7 +101,7 @@ def retime_payloads(payloads: DataFrame, timeline: Timeline, cycle: Cycle, cycle
     copies = prepared.withColumn("cycle_no", F.explode(F.sequence(F.lit(0), F.lit(cycles - 1))))
     send_ns = F.col("send_ns") + F.col("cycle_no").cast("bigint") * nanos(cycle.length)
     placed = copies.withColumn("send_ns", send_ns).withColumn("_offset", F.expr("send_ns - clamped_ns"))
-    moved = {"payload": join_shifted("payload", F.col("_offset")), "new_anchor_ns": F.expr("anchor_ns + _offset")}
+    moved = {"payload": join_shifted("payload", F.col("_offset")), "new_anchor_ns": F.try_add("anchor_ns", "_offset")}
     return placed.withColumns(moved).drop("_offset")
 
 

@@ -1,6 +1,6 @@
 """Traces as a whole, and the time that spans spend outside their children."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.numbers import exact_sum, quotient
@@ -23,6 +23,11 @@ def keyed_by_parent(spans: DataFrame) -> DataFrame:
     return children.drop("span_id").withColumnRenamed("parent_span_id", "span_id")
 
 
+def _end_ns() -> Column:
+    """One absurd duration should not stop a job, so an end beyond 64 bits is the last instant they hold."""
+    return F.coalesce(F.try_add("ts_ns", "duration_ns"), F.when(F.col("duration_ns") > 0, 2**63 - 1))
+
+
 def _summarize(rows: DataFrame) -> DataFrame:
     spans = one_row_per_span(rows, [*_TIMED_SPAN, "status_code"])
     # Each span is listed under its own id and once more under its parent's. Grouping by that id then
@@ -42,7 +47,7 @@ def _summarize(rows: DataFrame) -> DataFrame:
         F.count_if(is_failed_span()).alias("error_spans"),
         F.sum(F.when(F.col("ts_ns").isNull(), F.col("children")).otherwise(0)).alias("orphan_spans"),
         F.min("ts_ns").alias("start_ns"),
-        (F.max(F.col("ts_ns") + F.col("duration_ns")) - F.min("ts_ns")).alias("length_ns"),
+        (F.max(_end_ns()) - F.min("ts_ns")).alias("length_ns"),
         root["service_name"].alias("root_service"),
         root["span_name"].alias("root_name"),
     )
@@ -66,7 +71,7 @@ def self_time_by_operation(spans: DataFrame) -> DataFrame:
     each can be cut to its parent and added on its own, however many children the parent has.
     """
     skew = Skew.of(keyed_by_parent(spans), SPAN_KEY)
-    timed = one_row_per_span(spans, _TIMED_SPAN).withColumn("end_ns", F.expr("ts_ns + duration_ns"))
+    timed = one_row_per_span(spans, _TIMED_SPAN).withColumn("end_ns", _end_ns())
     second = quotient(F.col("ts_ns"), nanos(SECOND))
     pieces = look_back(keyed_by_parent(timed), skew, "ts_ns", "end_ns", slice_by=second).select(
         *SPAN_KEY, F.greatest("ts_ns", "earlier").alias("piece_start"), F.col("end_ns").alias("piece_end")

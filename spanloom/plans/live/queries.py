@@ -16,6 +16,7 @@ from spanloom.plans.columns import by_hour
 from spanloom.schemas import WEB_SERVICE
 from spanloom.session import work_folder
 from spanloom.sources.access_log import parse_access_lines
+from spanloom.sources.files import read_like
 from spanloom.sources.lines import ACCESS_SIGNAL, signal_of_file
 from spanloom.sources.tables import read_table, read_tables, stream_table
 from spanloom.streaming.alerts import ErrorRateAlerts
@@ -64,7 +65,7 @@ def live_tail_errors(spark: SparkSession, store: str) -> DataFrame:
     fields = ["ts", "service_name", "severity_text", "body", STATUS]
     where = is_error_log() | (equals("service_name", WEB_SERVICE) & wildcard(STATUS, "5*"))
     tail(logs, fields, where, output).awaitTermination()
-    return spark.read.schema(search(logs, fields).schema).parquet(f"{output}/{MATCHES}")
+    return read_like(search(logs, fields), f"{output}/{MATCHES}")
 
 
 def live_service_series(spark: SparkSession, store: str) -> DataFrame:

@@ -9,7 +9,7 @@ from spanloom.functions.times import DAY, nanos
 from spanloom.jobs.replay import rebase_store, recorded_payloads, replay, write_cycles
 from spanloom.operators.combine import labelled
 from spanloom.operators.dedup import SPAN_KEY
-from spanloom.operators.sizing import materialize
+from spanloom.operators.sizing import materialize, spread
 from spanloom.operators.timeline import EMPTY_TIMELINE, Cycle, Timeline, profile_payloads, replay_order
 from spanloom.session import work_folder
 from spanloom.sources.lines import signal_of_file, timed_payloads
@@ -62,6 +62,6 @@ def backfill_cycles(spark: SparkSession, store: str) -> DataFrame:
 
 def rebase_traces_and_logs(spark: SparkSession, store: str) -> DataFrame:
     """Fit the stored spans and logs into ten minutes, keeping each trace's inner timing, and list the moves."""
-    tables = (read_table(spark, store, name) for name in ("spans", "log_records"))
+    tables = (spread(read_table(spark, store, name)) for name in ("spans", "log_records"))
     written = labelled(rebase_store(*tables, work_folder(spark, "rebased"), CYCLE), "source_table")
     return written.selectExpr("source_table", *SPAN_KEY, "original_ts_ns AS ts_ns", "ts_ns AS new_ts_ns")

@@ -77,8 +77,13 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         raise OSError(f"could not publish {pending} as {target}; is another job writing there?")
 
 
+def read_like(rows: DataFrame, folder: str) -> DataFrame:
+    """Read a Parquet folder that has the columns of `rows`; it may hold no file at all."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def write_new(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the new Parquet folder `target`, and read them back from there."""
     with publishing(rows.sparkSession, target) as pending:
         rows.write.partitionBy(*partition_by).parquet(pending)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+    return read_like(rows, target)

@@ -1,4 +1,4 @@
-"""Raw text lines: reading them, telling their signal, and judging whether they are usable.
+"""Raw text lines: reading them, telling their signal, and checking whether they are usable.
 
 A table of lines has `file_name`, `raw_line` and `received_at`. Any further columns are carried along.
 """
@@ -68,7 +68,7 @@ def destination_of_signal() -> Column:
 
 def syntax_fault() -> Column:
     """`blank` or `bad_json`, or null if `raw_line` is one JSON object."""
-    return F.when(is_blank("raw_line"), "blank").when(~is_json_object("raw_line"), "bad_json")
+    return F.when(~is_json_object("raw_line"), F.when(is_blank("raw_line"), "blank").otherwise("bad_json"))
 
 
 def check_payload_lines(lines: DataFrame) -> DataFrame:

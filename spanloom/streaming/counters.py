@@ -16,7 +16,7 @@ from spanloom.operators.counters import rise
 from spanloom.operators.metric_series import series_key, unpack_series
 from spanloom.operators.skew import Skew, look_back
 from spanloom.schemas import CUMULATIVE
-from spanloom.sources.files import exists, make_folder, write_new
+from spanloom.sources.files import exists, make_folder, read_like, write_new
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import cached
 
@@ -57,16 +57,19 @@ class CounterIncreases:
     spark: SparkSession
     folder: str
 
+    def _last_points(self, batch_no: int) -> str:
+        return f"{self.folder}/last_points/batch={batch_no}"
+
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        increases, last_points = f"{self.folder}/increases/batch={batch_no}", f"{self.folder}/last_points/batch="
         if batch_no > 0:
-            remembered = self.spark.read.schema(batch.schema).parquet(f"{last_points}{batch_no - 1}")
+            remembered = read_like(batch.drop("arrived"), self._last_points(batch_no - 1))
             batch = batch.unionByName(remembered.withColumn("arrived", F.lit(_REMEMBERED)))
+        increases = f"{self.folder}/increases/batch={batch_no}"
         with cached(batch) as arrivals:
             if not exists(self.spark, increases):
                 write_new(_increases(arrivals), increases)
-            if not exists(self.spark, f"{last_points}{batch_no}"):
-                write_new(arrivals.groupBy("series").agg(F.max("point").alias("point")), f"{last_points}{batch_no}")
+            if not exists(self.spark, self._last_points(batch_no)):
+                write_new(arrivals.groupBy("series").agg(F.max("point").alias("point")), self._last_points(batch_no))
 
     def follow(self, points: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
         make_folder(self.spark, f"{self.folder}/increases")

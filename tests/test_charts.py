@@ -150,6 +150,8 @@ SAVED = [
     ({"agg_fn": "count_distinct", "field_name": "span_attributes.`odd' key"}, 0.0, (6, 0, "no_values")),
     ({"agg_fn": "count_distinct", "field_name": "span_attributes"}, 6.0, (6, 6, "ok")),
     ({"agg_fn": "quantile", "field_name": AMOUNT, "quantile_level": 1.0}, 0.3, (6, 3, "ok")),
+    ({"agg_fn": "quantile", "field_name": AMOUNT}, None, (6, 3, "ok")),
+    ({"agg_fn": "sum"}, None, (6, 0, "no_values")),
 ]
 
 

@@ -70,6 +70,7 @@ def test_a_period_includes_its_start_only(check):
 
 def test_access_times_must_be_real_and_carry_a_zone(check):
     invalid = ["31/Jun/2025:00:00:00 +0000", "03/Jun/2025:24:00:00 +0000", "03/Jun/2025:00:00:00", "-", "", None]
+    invalid += ["03/Jun/+999999999:00:00:00 +0000", "03/June/2025:00:00:00 +0000", "03/Jun/25:00:00:00 +0000"]
     valid = {"03/Jun/2025:02:00:00 +0200": T0, "2/Jun/2025:18:30:00 -0530": T0}
     check(web.access_time("x"), {**valid, **dict.fromkeys(invalid)})
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.payload_times import earliest_time
 from spanloom.functions.times import nanos
+from spanloom.jobs import replay as replay_job
 from spanloom.jobs.replay import NothingToReplay, rebase_store, recorded_payloads, replay
 from spanloom.operators.timeline import Cycle, Timeline, replay_order
 from spanloom.plans.timeline.queries import CYCLE, replay_recording
 from spanloom.sources.tables import read_table
 from tests.builders import SECOND_NS, T0_NS, access_line, archive, at, frame, lines, log_payload, span_payload, table
-from tests.support import assert_rows
+from tests.support import assert_rows, failing
 
 
 def _anchors(spark, values):
@@ -53,14 +54,14 @@ def test_a_replay_rewrites_payloads_by_destination_and_cycle(spark, tmp_path):
     recording = archive(traces=f"{span_payload(100, 103)}\nno time here", logs=log_payload(200))
     archives = table(spark, "otlp_archives", [{"archive_name": "a", "archive_bytes": recording}])
     payloads = recorded_payloads(archives, lines(spark, [access_line(300), access_line(310)]))
-    done = replay(payloads, str(tmp_path), Cycle(at(0), timedelta(seconds=20)), cycles=2)
+    done = replay(payloads, str(tmp_path / "out"), Cycle(at(0), timedelta(seconds=20)), cycles=2)
 
     sends = [("traces", "traces", 0), ("logs", "logs", 10), ("nginx", "logs", 20)]
     expected = [(signal, to, *[nanos(at(second + 20 * n))] * 2) for signal, to, second in sends for n in (0, 1)]
     assert_rows(done.payloads.select("signal_name", "destination", "send_ns", earliest_time("payload")), expected)
     first_spans = done.payloads.where("destination = 'traces' AND cycle_no = 0").first().payload
     assert re.findall(r'UnixNano":"(\d+)"', first_spans) == [str(T0_NS), str(T0_NS + 3 * SECOND_NS)]
-    assert {path.name for path in (tmp_path / "payloads").glob("*=*")} == {"destination=traces", "destination=logs"}
+    assert {path.name for path in tmp_path.glob("out/payloads/*=*")} == {"destination=traces", "destination=logs"}
     extent = (nanos(at(100)), nanos(at(300)), 200 * SECOND_NS)
     assert_rows(done.profile, [(signal, 1, 0, *extent) for signal, _, _ in sends])
 
@@ -71,7 +72,15 @@ def test_a_replay_says_what_it_lacks(spark, tmp_path):
     with pytest.raises(NothingToReplay, match="needs an access log"):
         recorded_payloads(None, None, ["nginx"])
     with pytest.raises(NothingToReplay, match="no payload"):
-        replay(recorded_payloads(None, lines(spark, ["{}"]), ["nginx"]), str(tmp_path), CYCLE)
+        replay(recorded_payloads(None, lines(spark, ["{}"]), ["nginx"]), str(tmp_path / "out"), CYCLE)
+
+
+def test_a_replay_that_failed_halfway_can_be_run_again(spark, tmp_path):
+    payloads, output = recorded_payloads(None, lines(spark, [access_line()]), ["nginx"]), tmp_path / "out"
+    with failing(replay_job, "write_new", when="profile"), pytest.raises(OSError):
+        replay(payloads, str(output), CYCLE)
+    assert not output.exists()
+    assert replay(payloads, str(output), CYCLE).payloads.count() == 1
 
 
 def _archived_anchors(store):
@@ -114,9 +123,9 @@ def test_a_trace_moves_as_one_with_its_events_and_logs(spark, tmp_path, either_s
     spans += [{"trace_id": "", "at": 200}]
     logs = [{"trace_id": trace, "at": 150, "arrived": 151} for trace in ("a", "", "unknown")]
     tables = table(spark, "spans", spans), table(spark, "log_records", logs)
-    rebase_store(*tables, str(tmp_path), Cycle(at(0), timedelta(seconds=10)))
+    rebase_store(*tables, str(tmp_path / "out"), Cycle(at(0), timedelta(seconds=10)))
 
-    moved = read_table(spark, str(tmp_path), "spans").select("ts", "duration_ns", "span_events")
+    moved = read_table(spark, str(tmp_path / "out"), "spans").select("ts", "duration_ns", "span_events")
     assert_rows(moved, [(at(0), 1, [])] * 3 + [(at(5), 1, [(at(7), "retry", {"n": "1"})]), (at(10), 1, [])])
-    moved = read_table(spark, str(tmp_path), "log_records").select("trace_id", "ts", "received_at")
+    moved = read_table(spark, str(tmp_path / "out"), "log_records").select("trace_id", "ts", "received_at")
     assert_rows(moved, [("a", at(50), at(51)), ("", at(5), at(6)), ("unknown", at(5), at(6))])

@@ -110,6 +110,13 @@ def test_trace_summaries_count_each_span_once(spark, either_size):
     assert_rows(summarize_traces(table(spark, "spans", spans)), expected)
 
 
+def test_an_endless_duration_stops_nothing(spark):
+    longest = 2**63 - 1
+    spans = table(spark, "spans", [_span("root", duration_ns=longest), _span("child", "root", duration_ns=5)])
+    assert_rows(self_time_by_operation(spans), [("shop", "work", 2, Decimal(longest + 5), Decimal(longest))])
+    assert_rows(summarize_traces(spans).select("length_ns"), [(longest - T0_NS,)])
+
+
 def test_calls_cross_a_border_between_named_services(spark, either_size):
     spans = [
         *[_span("root", service_name="web")] * 2,
