@@ -4,7 +4,7 @@ A table may be one file or a folder of files. The jobs of this library write it
 `load=<id>/event_date=<UTC date>/`, with each file sorted by service and time.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from spanloom.functions.times import ALL_TIME, Period, utc_date
 from spanloom.operators.sizing import spread
 from spanloom.schemas import METRIC_TABLES, RAW_TABLES, SIGNAL_TABLES, TABLES
-from spanloom.sources.files import exists, is_file, make_folder, write_new
+from spanloom.sources.files import exists, is_file, make_folder, read_like, write_new
 
 DATE = "event_date"
 
@@ -85,27 +85,22 @@ def write_dated(rows: DataFrame, target: str) -> DataFrame:
     return write_new(dated, target, [DATE]).drop(DATE)
 
 
-def _load_path(store: str, name: str, load_id: str) -> str:
-    return f"{table_path(store, name)}/load={load_id}"
-
-
-def append_loads(tables: Mapping[str, DataFrame], store: str, load_id: str) -> dict[str, DataFrame]:
-    """Add one load to several tables at the same time, and give back what each table holds of it.
-
-    A table that already has the load is skipped, so repeating a call completes it and doubles nothing.
-    """
-    spark = next(iter(tables.values())).sparkSession
-
-    @inheritable_thread_target(spark)
-    def append(name: str) -> DataFrame:
-        target = _load_path(store, name, load_id)
-        if exists(spark, target):
-            return spark.read.schema(TABLES[name]).parquet(target).drop(DATE)
-        # Without rebalancing, every input split would leave a sliver of a file in every table and date.
-        rows = conform(tables[name], name)
-        if name in SIGNAL_TABLES:
-            return write_dated(rows.withColumn(DATE, utc_date()).hint("rebalance", DATE, "service_name"), target)
-        return write_new(rows.hint("rebalance"), target)
-
-    with ThreadPoolExecutor(len(tables)) as pool:
-        return dict(zip(tables, pool.map(append, tables)))
+def append_load(rows: DataFrame, store: str, name: str, load_id: str) -> DataFrame:
+    """Add rows to a table as one load, unless it has that load already, and give the stored load back."""
+    rows, target = conform(rows, name), f"{table_path(store, name)}/load={load_id}"
+    if exists(rows.sparkSession, target):
+        return read_like(rows, target).drop(DATE)
+    # Without rebalancing, every input split would leave a sliver of a file in every table and date.
+    if name in SIGNAL_TABLES:
+        return write_dated(rows.withColumn(DATE, utc_date()).hint("rebalance", DATE, "service_name"), target)
+    return write_new(rows.hint("rebalance"), target)
+
+
+def append_loads(tables: Iterable[tuple[str, DataFrame]], store: str, load_id: str) -> dict[str, DataFrame]:
+    """`append_load` to several tables at the same time. Repeating a call completes it and doubles nothing."""
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        writes = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(append_load), rows, store, name, load_id)
+            for name, rows in tables
+        }
+    return {name: write.result() for name, write in writes.items()}

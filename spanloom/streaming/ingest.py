@@ -1,6 +1,6 @@
 """Storing raw lines as they arrive. Bad lines are kept in the table `rejected` and never stop a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,22 @@ def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason") != "blank").withColumn("reason", reason)
 
 
+def _table_rows(checked: DataFrame, metrics: DataFrame, signals: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+    """Each table's rows, one by one, so that the first are being written while the others are declared."""
+    if "traces" in signals:
+        yield "spans", otlp.span_rows(accepted_payloads(checked))
+    if "logs" in signals:
+        yield "log_records", otlp.log_rows(accepted_payloads(checked))
+    if "metrics" in signals:
+        numbers = otlp.number_rows(metrics)
+        yield "metrics_gauge", numbers.where("metric_type = 'gauge'")
+        yield "metrics_sum", numbers.where("metric_type = 'sum'")
+        yield "metrics_histogram", otlp.histogram_rows(metrics)
+        yield "metrics_summary", otlp.summary_rows(metrics)
+        yield "metrics_exp_histogram", otlp.exp_histogram_rows(metrics)
+    yield "rejected", _rejected(checked)
+
+
 def store_payloads(
     lines: DataFrame, store: str, feed: str, signals: Sequence[str] = PAYLOAD_SIGNALS, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
@@ -32,21 +48,9 @@ def store_payloads(
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         is_chosen_or_unknown = F.col("signal_name").isin(*signals) | F.col("signal_name").isNull()
-        with cached(check_payload_lines(spread(batch)).where(is_chosen_or_unknown)) as checked:
-            payloads = accepted_payloads(checked)
-            with cached(otlp.metric_records(payloads)) as metrics:
-                numbers = otlp.number_rows(metrics)
-                tables = {
-                    "spans": otlp.span_rows(payloads),
-                    "log_records": otlp.log_rows(payloads),
-                    "metrics_gauge": numbers.where("metric_type = 'gauge'"),
-                    "metrics_sum": numbers.where("metric_type = 'sum'"),
-                    "metrics_histogram": otlp.histogram_rows(metrics),
-                    "metrics_summary": otlp.summary_rows(metrics),
-                    "metrics_exp_histogram": otlp.exp_histogram_rows(metrics),
-                    "rejected": _rejected(checked),
-                }
-                append_loads(tables, store, f"{feed}-{batch_no}")
+        chosen = check_payload_lines(spread(batch)).where(is_chosen_or_unknown)
+        with cached(chosen) as checked, cached(otlp.metric_records(accepted_payloads(checked))) as metrics:
+            append_loads(_table_rows(checked, metrics, signals), store, f"{feed}-{batch_no}")
 
     create_store(lines.sparkSession, store)
     return for_each_batch(lines, store_batch, store, feed, pace)
@@ -60,7 +64,7 @@ def store_access_log(
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(parse_access_lines(spread(batch))) as parsed:
             logs = enriched_logs(parsed, {"service.name": service}, {"source": service})
-            append_loads({"log_records": logs, "rejected": _rejected(parsed)}, store, f"{feed}-{batch_no}")
+            append_loads([("log_records", logs), ("rejected", _rejected(parsed))], store, f"{feed}-{batch_no}")
 
     create_store(lines.sparkSession, store)
     return for_each_batch(lines, store_batch, store, feed, pace)

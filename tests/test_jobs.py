@@ -20,7 +20,7 @@ from spanloom.jobs.reconcile import RowsLost, check_rows_add_up
 from spanloom.sources import files, tables
 from spanloom.sources.tables import read_signal, read_table
 from tests.builders import access_line, archive, at, lines, log_payload, payload, span_payload, table
-from tests.support import assert_rows, failing, physical_plan
+from tests.support import assert_rows, failing, physical_plan, settings
 
 DAY = 86_400
 
@@ -93,6 +93,17 @@ def test_an_access_log_is_followed_across_runs(spark, tmp_path):
     assert _column(spark, store, "rejected", "raw_line") == ["[notice] restarted"]
 
 
+def test_a_load_is_written_as_few_files_unless_one_service_and_day_is_large(spark, tmp_path):
+    for file in range(6):
+        _put(tmp_path / "in" / f"{file}.log", "\n".join(access_line(n, request=f"{file}/{n}") for n in range(2_000)))
+    file_counts = []
+    for size in ("64m", "32k"):
+        with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": size}):
+            load_access_folder(spark, str(tmp_path / "in"), str(tmp_path / size))
+        file_counts.append(len(read_table(spark, str(tmp_path / size), "log_records").inputFiles()))
+    assert file_counts[0] == 1 and file_counts[1] > 1
+
+
 def test_lines_are_split_without_being_changed(spark, tmp_path):
     payload_lines = lines(spark, [f" {span_payload(1)}", '{"timeUnixNano":5}', "\t"])
     good, bad = split_lines(payload_lines, lines(spark, [access_line(), " cut {"]), str(tmp_path / "out"))
