@@ -29,6 +29,11 @@ def aliased(fields: Fields) -> list[Column]:
     return [column.alias(name) for name, column in named(fields).items()]
 
 
+def join_key(fields: Fields) -> Column:
+    """The fields as one value to join on. Nulls match inside it, and the lack of any field is no special case."""
+    return F.struct(*aliased(fields), F.lit(True).alias("_present"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, computing `value` once however often `body` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

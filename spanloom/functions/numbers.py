@@ -6,12 +6,13 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stri
 
 from spanloom.functions.fields import Field, field
 
-# An optional minus, digits, and optionally a point and digits. `$` would let a final line end through.
-PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+# An optional minus, digits, and optionally a point and digits.
+PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
 def is_plain_decimal(text: Field) -> Column:
-    return field(text).rlike(PLAIN_DECIMAL)
+    # Not `$`, which would let a final line end through.
+    return field(text).rlike(rf"\A{PLAIN_DECIMAL}\z")
 
 
 def as_number(text: Field, number_type: str = "double") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import keys_of, sorted_entries
-from spanloom.functions.fields import Fields, aliased, field, named
+from spanloom.functions.fields import Fields, aliased, field, join_key, named
 from spanloom.functions.numbers import is_plain_decimal
 from spanloom.functions.predicates import equals
 from spanloom.operators.aggregate import COUNT, Measure, aggregate
@@ -95,7 +95,7 @@ def _with_coverage(profile: DataFrame, keys: Sequence[str], total: str) -> DataF
 def attribute_profile(tables: Tables) -> DataFrame:
     """Per table, service and attribute: how often it is present, how varied it is and how often numeric."""
     keys = ["source_table", "service_name", "attr_key"]
-    service = F.struct("source_table", "service_name")
+    service = join_key(["source_table", "service_name"])
     services = labelled({name: rows.select("service_name") for name, rows in tables.items()}, "source_table")
     totals = Lookup(aggregate(services, {"service": service}, service_rows=COUNT), ["service"])
     profile = _value_profile(_own_entries(tables, "service_name"), keys).withColumn("service", service)

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.fields import Fields, aliased, named
+from spanloom.functions.fields import Fields, aliased, join_key, named
 from spanloom.operators.histograms import list_total, wanted_count
 from spanloom.operators.metric_series import with_previous
 from spanloom.operators.sizing import computed_once
@@ -72,7 +72,7 @@ def _minus(sides: Column, others: Column) -> Column:
 
 def _contributions(points: DataFrame, by: Fields) -> DataFrame:
     """Each point with `merged_scale`, the least of its group, and `added`, its new counts at that scale."""
-    group = F.struct(*aliased(by), F.lit(True).alias("_present")).alias("_group")
+    group = join_key(by).alias("_group")
     scales = Lookup(points.groupBy(group).agg(F.min("exp_scale").alias("merged_scale")), ["_group"])
     paired = with_previous(points, ["temporality"], _VALUES)
     scaled = scales.join_to(paired.select("*", group, F.struct(*_VALUES).alias("point")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import labels, sorted_entries
 from spanloom.functions.numbers import quotient
-from spanloom.functions.times import MINUTE, nanos
+from spanloom.functions.times import MINUTE, from_nanos, nanos
 from spanloom.operators.skew import Skew, look_back
 
 _MAPS = ("resource_attributes", "point_attributes")
@@ -33,11 +33,12 @@ def with_labels(points: DataFrame) -> DataFrame:
 def with_previous(points: DataFrame, identity: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One point per series and time, with the struct `previous`: `ts_ns` and `values` of the one before.
 
-    Of points that share a time, the greatest by `values` is kept, so that neither repeats nor the order
-    of arrival matter. To chart a period, pass points from before it too and filter the result: a series'
-    first point has no predecessor.
+    Of points that share a `ts_ns`, the greatest by `values` is kept, and of those one whose `ts` agrees with
+    it, so that neither repeats nor the order of arrival matter. To chart a period, pass points from before
+    it too and filter the result: a series' first point has no predecessor.
     """
-    keyed = points.select(series_key(*identity), "ts_ns", F.struct("ts_ns", *values, "ts").alias("point"))
+    point = F.struct("ts_ns", *values, (F.col("ts") == from_nanos("ts_ns")).alias("_times_agree"), "ts")
+    keyed = points.select(series_key(*identity), "ts_ns", point.alias("point"))
     minute = quotient(F.col("ts_ns"), nanos(MINUTE))
     walked = look_back(keyed, Skew.of(keyed, ["series"]), "ts_ns", "point", slice_by=minute)
-    return unpack_series(walked.select("series", "point.*", F.col("earlier").alias("previous")))
+    return unpack_series(walked.select("series", "point.*", F.col("earlier").alias("previous")).drop("_times_agree"))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanloom.functions.fields import join_key
 from spanloom.functions.predicates import any_of
 from spanloom.operators.sizing import fits_one_task, materialize
 from spanloom.operators.skew import Lookup
@@ -74,8 +75,7 @@ def values_at(rows: DataFrame, by: Sequence[str], value: str, positions: Positio
     and `picked`, a list with one value per position. A group without values gives no row.
     """
     values = rows.where(F.col(value).isNotNull()).select(
-        # Inside a struct, null keys match in joins, and the lack of any key needs no special case.
-        F.struct(*by, F.lit(True).alias("_present")).alias("group"),
+        join_key(by).alias("group"),
         F.lit(None).cast("bigint").alias("n"),
         F.lit(0).cast("bigint").alias("before"),
         F.col(value).alias("value"),
@@ -83,8 +83,8 @@ def values_at(rows: DataFrame, by: Sequence[str], value: str, positions: Positio
     if not fits_one_task(values):
         values = _narrow(values, positions)
     picked = [F.max(F.when(_holds(position), F.col("low"))) for position in positions(F.col("n"))]
-    found = _wanted_cells(values, F.col("value"), positions).groupBy("group", "n")
-    return found.agg(F.array(*picked).alias("picked")).select("group.*", "n", "picked").drop("_present")
+    found = _wanted_cells(values, F.col("value"), positions).select("group.*", "n", "before", "size", "low")
+    return found.groupBy(*by, "n").agg(F.array(*picked).alias("picked"))
 
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:

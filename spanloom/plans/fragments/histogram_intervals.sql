@@ -3,7 +3,8 @@ kept AS (
     FROM metrics_histogram
     WHERE len(bucket_counts) = len(explicit_bounds) + 1
     QUALIFY row_number() OVER (
-        PARTITION BY series, ts_ns ORDER BY obs_count DESC, bucket_counts DESC, obs_sum DESC NULLS LAST
+        PARTITION BY series, ts_ns
+        ORDER BY obs_count DESC, bucket_counts DESC, obs_sum DESC NULLS LAST, {{agreeing_time_first}}
     ) = 1
 ), paired AS (
     SELECT *, lag(bucket_counts) OVER w AS old_counts, lag(obs_sum) OVER w AS old_sum

@@ -1,7 +1,9 @@
 WITH kept AS (
     SELECT *, (metric_name, service_name, {{series_maps}}) AS series
     FROM metrics_summary
-    QUALIFY row_number() OVER (PARTITION BY series, ts_ns ORDER BY obs_count DESC, obs_sum DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY series, ts_ns ORDER BY obs_count DESC, obs_sum DESC, {{agreeing_time_first}}
+    ) = 1
 ), paired AS (
     SELECT *, obs_count - lag(obs_count) OVER w AS more, obs_sum - lag(obs_sum) OVER w AS added
     FROM kept

@@ -1,22 +1,51 @@
 """Pairing error logs with the failed spans that emitted them, while both are still arriving."""
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.predicates import is_error_log, is_failed_span
-from spanloom.functions.times import HOUR, from_nanos, interval_text, utc_date
+from spanloom.functions.times import HOUR, bucket_start, from_nanos, interval_text, utc_date
 from spanloom.operators.dedup import SPAN_KEY
 from spanloom.sources.versioned_table import PART, VersionedTable
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import append_unseen
 
+# Tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PAIRS = "trace_id string, span_id string, span_ts_ns bigint, span_name string, log_ts_ns bigint, body string"
 
 
+def _first_and_last_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a batch's rows that differ only in their last column, `received_at`, keep the two extremes."""
+    for batch in batches:
+        names = batch.schema.names
+        groups = pa.table(batch).group_by(names[:-1], use_threads=False)
+        extremes = groups.aggregate([("received_at", "min"), ("received_at", "max")])
+        repeated = extremes.filter(pc.field("received_at_min") < pc.field("received_at_max"))
+        for rows, arrival in ((extremes, "received_at_min"), (repeated, "received_at_max")):
+            yield from rows.select([*names[:-1], arrival]).rename_columns(names).to_batches()
+
+
+def thin_copies(rows: DataFrame, within: timedelta) -> DataFrame:
+    """Drop, without shuffle or state, copies that cannot change what arrives `within` a limit of what.
+
+    In a slot as long as the limit, whatever is near any copy is also near the first or the last.
+    """
+    identity = [name for name in rows.columns if name != "received_at"]
+    slotted = rows.select(*identity, bucket_start(within, "received_at").alias("_slot"), "received_at")
+    return slotted.mapInArrow(_first_and_last_arrivals, slotted.schema).drop("_slot")
+
+
 @dataclass(frozen=True)
 class ErrorPairs:
     """The distinct pairs, kept in `folder`, of a failed span and an error log that arrive `within` a limit.
@@ -35,8 +64,9 @@ class ErrorPairs:
     def _side(self, rows: DataFrame, where: Column, side: str, detail: str) -> DataFrame:
         """Copies are dropped before the join, where those of both sides would multiply."""
         linked = rows.where(where & (F.col("trace_id") != "") & (F.col("span_id") != ""))
-        narrow = linked.selectExpr(*SPAN_KEY, f"ts_ns AS {side}_ts_ns", detail, f"received_at AS {side}_at")
-        return narrow.withWatermark(f"{side}_at", interval_text(self.disorder)).dropDuplicates()
+        narrow = linked.selectExpr(*SPAN_KEY, f"ts_ns AS {side}_ts_ns", detail, "received_at")
+        thinned = thin_copies(narrow, self.within).withColumnRenamed("received_at", f"{side}_at")
+        return thinned.withWatermark(f"{side}_at", interval_text(self.disorder)).dropDuplicates()
 
     def _update(self, pairs: DataFrame, batch_no: int) -> None:
         if self._table().has_version(batch_no):

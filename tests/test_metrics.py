@@ -40,6 +40,7 @@ def test_a_series_is_its_entries_and_not_their_order_or_text(spark, either_size)
 def test_an_increase_belongs_to_the_bucket_of_its_own_point(spark):
     points = _series([0.0, 7200.0, 7200.0], step=3 * 3600)
     points[2]["ts"] = at(5 * 3600)
+    points += [{**points[1], "ts": at(wrong)} for wrong in (0, 9 * 3600)]
     rates = rate_series(table(spark, "metrics_sum", points), HOUR)
     assert_rows(rates, [(at(3 * 3600), 7200.0, 2.0), (at(5 * 3600), 0.0, 0.0)])
 

@@ -17,12 +17,12 @@ from spanloom.sources import files
 from spanloom.sources.tables import read_table, stream_table
 from spanloom.streaming.alerts import ErrorRateAlerts
 from spanloom.streaming.charts import LiveChart
-from spanloom.streaming.correlation import ErrorPairs
+from spanloom.streaming.correlation import ErrorPairs, thin_copies
 from spanloom.streaming.counters import CounterIncreases
 from spanloom.streaming.filters import SET_ASIDE, store_spans_once
 from spanloom.streaming.ingest import store_payloads
 from spanloom.streaming.running import Pace
-from tests.builders import FAILED, T0, at, deliver, span_payload
+from tests.builders import FAILED, T0, at, deliver, span_payload, table
 from tests.support import assert_matches_sql, assert_rows, failing
 
 H, DAY = 3_600, 86_400
@@ -219,3 +219,14 @@ def test_the_output_of_one_stream_feeds_the_next(spark, tmp_path, arriving):
             query.awaitTermination()
         chart = _hourly(stream_table(spark, deduplicated, "spans"), tmp_path, spans=COUNT)
     assert_rows(chart.read(), [(T0, 2), (at(DAY), 1)])
+
+
+def test_a_storm_of_resends_is_thinned_without_losing_a_pair(spark, tmp_path, arriving):
+    storm = [{"arrived": tenth / 10, **FAILED} for tenth in range(10_000, 50_001)]
+    assert thin_copies(table(spark, "spans", storm).select("span_id", "received_at"), HOUR).count() < 40
+    arrivals = {"too early": 999.9 - H, "early": 1_000 - H, "late": 5_000 + H, "too late": 5_000.1 + H}
+    logs = [{"body": body, "arrived": second, "severity_text": "ERROR"} for body, second in arrivals.items()]
+    logs += [{**copy, "body": "resent", "severity_text": "ERROR"} for copy in storm]
+    pairs = ErrorPairs(spark, str(tmp_path / "out"))
+    pairs.follow(arriving("spans", *storm), arriving("log_records", *logs)).awaitTermination()
+    assert_rows(pairs.read().select("body"), [("early",), ("late",), ("resent",)])
