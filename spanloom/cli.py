@@ -1,148 +1,93 @@
 """Load, follow, replay and report telemetry. STORE is a folder of tables; any path Spark can reach will do."""
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from spanloom import dashboards
-from spanloom.functions.times import HOUR, Period
-from spanloom.jobs.ingest import load_access_folder, load_archive_folder, load_payload_folder
-from spanloom.jobs.merge import merge_delivery, merged_span_table
-from spanloom.jobs.migrate import migrate
-from spanloom.jobs.quarantine import split_lines
-from spanloom.jobs.replay import recorded_payloads, replay
+from spanloom import commands
+from spanloom.functions.predicates import COMPARISONS
+from spanloom.functions.times import HOUR
 from spanloom.operators.timeline import Cycle
 from spanloom.plans.catalog import named_queries
 from spanloom.session import build_session
-from spanloom.sources.archives import read_archives
-from spanloom.sources.lines import PAYLOAD_SIGNALS, SIGNALS, read_lines
-from spanloom.sources.tables import read_table, register_views
-from spanloom.streaming.running import Pace
-
-Options = argparse.Namespace
-
-_FIXED_DASHBOARDS = {"checkout": dashboards.checkout, "web": dashboards.web_access, "system": dashboards.system_metrics}
+from spanloom.sources.lines import PAYLOAD_SIGNALS, SIGNALS
 
 # Printed results are sorted by those of these columns that they have.
 _DISPLAY_ORDER = ("series_id", "tile", "section", "attr_key", "requested", "place", "bucket_start", "hour_start")
 
 
-def _load_archives(spark: SparkSession, options: Options) -> None:
-    """Store the payloads of all new archives in a folder."""
-    load_archive_folder(spark, options.folder, options.store)
-
-
-def _ingest(spark: SparkSession, options: Options) -> None:
-    """Store the payloads of all new traces.json, logs.json and metrics.json files below a folder."""
-    load_payload_folder(spark, options.folder, options.store, options.signals, Pace(options.every))
-
-
-def _tail(spark: SparkSession, options: Options) -> None:
-    """Store the lines of all new access log files below a folder as log records."""
-    load_access_folder(spark, options.folder, options.store, pace=Pace(options.every))
-
-
-def _migrate(spark: SparkSession, options: Options) -> None:
-    """Move the table legacy_stream of one store into the span and log tables of another."""
-    migrate(read_table(spark, options.old_store, "legacy_stream"), options.store)
-
-
-def _merge(spark: SparkSession, options: Options) -> None:
-    """Upsert the spans that a store received in a period into a table with one row per span."""
-    spans = read_table(spark, options.store, "spans")
-    delivery = spans.where(Period(options.start, options.end).holds("received_at"))
-    merge_delivery(merged_span_table(spark, options.table), delivery)
-
-
-def _quarantine(spark: SparkSession, options: Options) -> DataFrame:
-    """Sort raw payload and access lines into good and bad, and count the bad ones by reason."""
-    _, bad = split_lines(read_lines(spark, options.payloads), read_lines(spark, options.access_log), options.target)
-    return bad.groupBy("source_table", "reason").count()
-
-
-def _replay(spark: SparkSession, options: Options) -> DataFrame:
-    """Re-time a recording into one or more cycles, and report its payloads and timeline."""
-    archives = read_archives(spark, options.archives) if options.archives else None
-    access_lines = read_lines(spark, options.access_log) if options.access_log else None
-    payloads = recorded_payloads(archives, access_lines, options.signals)
-    return replay(payloads, options.target, Cycle(options.start, options.length), options.cycles).profile
-
-
-def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
-    """Compute the dashboard checkout, web, system, services, or service:NAME."""
-    view = {"period": Period(options.start, options.end), "bucket": options.bucket}
-    if options.name == "services":
-        return dashboards.render_all_services(spark, options.store, **view)
-    if options.name.startswith("service:"):
-        series = dashboards.service_performance(options.name.removeprefix("service:"))
-    elif options.name in _FIXED_DASHBOARDS:
-        series = _FIXED_DASHBOARDS[options.name]()
-    else:
-        raise ValueError(f"unknown dashboard {options.name!r}")
-    return dashboards.render(spark, options.store, series, **view)
-
-
-def _query(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a named query; the command `list` shows them."""
-    if options.name not in named_queries():
-        raise ValueError(f"unknown query {options.name!r}")
-    return named_queries()[options.name](spark, options.store)
-
-
-def _sql(spark: SparkSession, options: Options) -> DataFrame:
-    """Run Spark SQL over a store's signal tables."""
-    register_views(spark, options.store, Period(options.start, options.end))
-    return spark.sql(options.statement)
-
-
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def _parser() -> argparse.ArgumentParser:
-    period, result, follow = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    period.add_argument("--start", type=datetime.fromisoformat, help="first instant, UTC unless it has a zone")
-    period.add_argument("--end", type=datetime.fromisoformat, help="first instant after the period")
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=40, metavar="ROWS", help="otherwise print this many rows")
-    follow.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look this often")
-
-    parser = argparse.ArgumentParser(prog="spanloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the named queries.")
-
-    def command(name: str, run: Callable, arguments: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        for argument in arguments.split():
-            added.add_argument(argument, metavar=argument.upper())
+def _shared_options() -> Namespace:
+    shared = Namespace(**{name: ArgumentParser(add_help=False) for name in "period bucket cycle every result".split()})
+    shared.period.add_argument("--start", type=datetime.fromisoformat, help="first instant, UTC unless it has a zone")
+    shared.period.add_argument("--end", type=datetime.fromisoformat, help="first instant after the period")
+    shared.bucket.add_argument("--bucket", type=_seconds, default=HOUR, metavar="SECONDS", help="default: 3600")
+    shared.cycle.add_argument("--start", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+    shared.cycle.add_argument("--length", type=_seconds, default=Cycle.length, metavar="SECONDS", help="default: 600")
+    shared.every.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look this often")
+    shared.result.add_argument("--output", help="write the whole result to this new Parquet folder")
+    shared.result.add_argument("--show", type=int, default=40, metavar="ROWS", help="otherwise print this many rows")
+    return shared
+
+
+def _parser() -> ArgumentParser:
+    parser, shared = ArgumentParser(prog="spanloom", description=__doc__), _shared_options()
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    subparsers.add_parser("list", help="List the named queries.")
+
+    def command(usage: str, run: Callable, *parents: ArgumentParser, names: Sequence[str] | None = None):
+        name, *arguments = usage.split()
+        added = subparsers.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        for argument in arguments:
+            added.add_argument(argument.lower(), metavar=argument, choices=names if argument == "NAME" else None)
         added.set_defaults(run=run)
         return added
 
-    command("load-archives", _load_archives, "folder store")
-    ingest = command("ingest", _ingest, "folder store", follow)
+    command("load-archives FOLDER STORE", commands.load_archives)
+    ingest = command("ingest FOLDER STORE", commands.ingest, shared.every)
     ingest.add_argument("--signals", nargs="+", choices=PAYLOAD_SIGNALS, default=(), help="default: all")
-    command("tail", _tail, "folder store", follow)
-    command("migrate", _migrate, "old_store store")
-    command("merge", _merge, "store table", period)
-    command("quarantine", _quarantine, "payloads access_log target", result)
-    replaying = command("replay", _replay, "target", result)
-    replaying.add_argument("--archives", help="an archive, or a folder of them")
-    replaying.add_argument("--access-log", help="an access log, or a folder of them")
-    replaying.add_argument("--signals", nargs="+", choices=SIGNALS, default=(), help="default: all")
-    replaying.add_argument("--start", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
-    replaying.add_argument("--length", type=_seconds, default=Cycle.length, metavar="SECONDS", help="of a cycle")
-    replaying.add_argument("--cycles", type=int, default=1)
-    dashboard = command("dashboard", _dashboard, "name store", period, result)
-    dashboard.add_argument("--bucket", type=_seconds, default=HOUR, metavar="SECONDS")
-    command("query", _query, "name store", result)
-    command("sql", _sql, "statement store", period, result)
+    command("tail FOLDER STORE", commands.tail, shared.every)
+    command("migrate OLD_STORE STORE", commands.migrate_legacy)
+    command("merge STORE TABLE", commands.merge, shared.period)
+    command("quarantine PAYLOADS ACCESS_LOG TARGET", commands.quarantine, shared.result)
+
+    replay = command("replay TARGET", commands.replay_recording, shared.cycle, shared.result)
+    replay.add_argument("--archives", help="an archive, or a folder of them")
+    replay.add_argument("--access-log", help="an access log, or a folder of them")
+    replay.add_argument("--signals", nargs="+", choices=SIGNALS, default=(), help="default: all")
+    replay.add_argument("--cycles", type=int, default=1, help="consecutive copies; default: 1")
+    command("export ACCESS_LOG TARGET", commands.export)
+    command("rebase STORE TARGET", commands.rebase, shared.cycle)
+
+    command("catch-up NAME STORE FOLDER", commands.catch_up, shared.result, names=list(commands.RESUMABLE))
+    alert = command("alert STORE FOLDER", commands.alert, shared.bucket, shared.every, shared.result)
+    alert.add_argument("--comparison", choices=COMPARISONS, default=">", help="default: >")
+    alert.add_argument("--threshold", type=float, required=True, help="a share of failed spans, from 0 to 1")
+    alert.add_argument("--finish", action="store_true", help="the input has ended, so close the last buckets too")
+    command("learn STORE BASELINES", commands.learn, shared.period)
+    command("score STORE BASELINES", commands.score, shared.period, shared.bucket, shared.result)
+
+    command("dashboard NAME STORE", commands.dashboard, shared.period, shared.bucket, shared.result)
+    command("query NAME STORE", commands.query, shared.result)
+    command("sql STATEMENT STORE", commands.sql, shared.period, shared.result)
     return parser
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+        return
+    order = [name for name in _DISPLAY_ORDER if name in result.columns and options.command != "sql"]
+    (result.orderBy(*order) if order else result).show(options.show, truncate=80)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -152,10 +97,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     try:
         result = options.run(spark or build_session(), options)
-        if result is not None and options.output:
-            result.write.parquet(options.output)
-        elif result is not None:
-            order = [name for name in _DISPLAY_ORDER if name in result.columns and options.command != "sql"]
-            (result.orderBy(*order) if order else result).show(options.show, truncate=80)
+        if result is not None:
+            _deliver(result, options)
     except (ValueError, FileExistsError, AnalysisException) as problem:
         parser.exit(1, f"spanloom {options.command}: {problem}\n")

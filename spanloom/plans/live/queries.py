@@ -1,3 +1,5 @@
+"""Given the same `output` folder again, each of these resumes where it stopped. By default it starts afresh."""
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,33 +44,33 @@ def _caught_up(chart: LiveChart) -> DataFrame:
     return chart.read()
 
 
-def stream_payloads_to_tables(spark: SparkSession, store: str) -> DataFrame:
+def stream_payloads_to_tables(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Fan arriving payload lines out to the signal tables, and count what each stored per hour."""
-    output = work_folder(spark, "streamed-store")
+    output = output or work_folder(spark, "streamed-store")
     store_payloads(_in_any_order(spark, store, "otlp_lines"), output, "lines").awaitTermination()
     written = labelled(read_tables(spark, output), "target_table")
     return by_hour(time_series(written, HOUR, ["target_table"], row_count=COUNT, last_ns=Measure("max", "ts_ns")))
 
 
-def tail_access_log(spark: SparkSession, store: str) -> DataFrame:
+def tail_access_log(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Follow the access log from its beginning, store each line as a log record, and list the records."""
-    output = work_folder(spark, "tailed-store")
+    output = output or work_folder(spark, "tailed-store")
     store_access_log(_in_any_order(spark, store, "access_lines"), output).awaitTermination()
     fields = named(["ts", "service_name", "body", "severity_text", "log_attributes.time_local", STATUS, CLIENT])
     derived = {"log_source": "log_attributes.source", "attribute_count": F.size("log_attributes")}
     return search(read_table(spark, output, "log_records"), fields | derived)
 
 
-def live_tail_errors(spark: SparkSession, store: str) -> DataFrame:
+def live_tail_errors(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Error logs and failed web requests, emitted as they arrive."""
-    logs, output = _in_any_order(spark, store, "log_records"), work_folder(spark, "tail")
+    logs, output = _in_any_order(spark, store, "log_records"), output or work_folder(spark, "tail")
     fields = ["ts", "service_name", "severity_text", "body", STATUS]
     where = is_error_log() | (equals("service_name", WEB_SERVICE) & wildcard(STATUS, "5*"))
     tail(logs, fields, where, output).awaitTermination()
     return read_like(search(logs, fields), f"{output}/{MATCHES}")
 
 
-def live_service_series(spark: SparkSession, store: str) -> DataFrame:
+def live_service_series(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Requests, failures and latency per service and ten minutes, kept current while spans arrive."""
     measures = {
         "span_count": COUNT,
@@ -76,12 +78,12 @@ def live_service_series(spark: SparkSession, store: str) -> DataFrame:
         "avg_ns": Measure("avg", "duration_ns"),
         "max_ns": Measure("max", "duration_ns"),
     }
-    spans, folder = _in_any_order(spark, store, "spans"), work_folder(spark, "service-chart")
+    spans, folder = _in_any_order(spark, store, "spans"), output or work_folder(spark, "service-chart")
     chart = LiveChart(spans, folder, 10 * MINUTE, ["service_name"], **measures)
     return _caught_up(chart).withColumnRenamed(BUCKET, "window_start")
 
 
-def live_web_kpis(spark: SparkSession, store: str) -> DataFrame:
+def live_web_kpis(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Hourly web figures, kept current straight from the arriving raw access log."""
     measures = {
         "requests": COUNT,
@@ -90,44 +92,46 @@ def live_web_kpis(spark: SparkSession, store: str) -> DataFrame:
         "avg_response": Measure("avg", RESPONSE_TIME),
     }
     requests = parse_access_lines(_in_any_order(spark, store, "access_lines")).where("ts IS NOT NULL")
-    return by_hour(_caught_up(LiveChart(requests, work_folder(spark, "web-chart"), HOUR, **measures)))
+    chart = LiveChart(requests, output or work_folder(spark, "web-chart"), HOUR, **measures)
+    return by_hour(_caught_up(chart))
 
 
-def live_ingest_stats(spark: SparkSession, store: str) -> DataFrame:
+def live_ingest_stats(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Lines, errors and rate per signal for every ten seconds of arrival, with running totals."""
     payload_lines = _in_any_order(spark, store, "otlp_lines").withColumn("signal_name", signal_of_file())
     access_lines = _in_any_order(spark, store, "access_lines").withColumn("signal_name", F.lit(ACCESS_SIGNAL))
     arrivals, bucket = ingest_stats.arrivals(payload_lines.unionByName(access_lines)), 10 * SECOND
-    chart = LiveChart(arrivals, work_folder(spark, "ingest-chart"), bucket, ["signal_name"], **ingest_stats.MEASURES)
+    folder = output or work_folder(spark, "ingest-chart")
+    chart = LiveChart(arrivals, folder, bucket, ["signal_name"], **ingest_stats.MEASURES)
     return ingest_stats.with_rate_and_totals(_caught_up(chart), bucket).withColumnRenamed(BUCKET, "window_start")
 
 
-def live_counter_deltas(spark: SparkSession, store: str) -> DataFrame:
+def live_counter_deltas(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Cumulative counters turned into increases as points arrive; stale points are ignored."""
-    increases = CounterIncreases(spark, work_folder(spark, "counter-increases"))
+    increases = CounterIncreases(spark, output or work_folder(spark, "counter-increases"))
     increases.follow(_in_arrival_order(spark, store, "metrics_sum")).awaitTermination()
     series = ("metric_name", "service_name", "resource_labels", "point_labels")
     return with_labels(increases.read()).select(*series, "ts_ns", "metric_value", "increase")
 
 
-def live_span_dedup(spark: SparkSession, store: str) -> DataFrame:
+def live_span_dedup(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """The spans that are stored when resent ones are dropped from the stream."""
-    output = work_folder(spark, "deduplicated-store")
+    output = output or work_folder(spark, "deduplicated-store")
     for query in store_spans_once(_in_arrival_order(spark, store, "spans"), output):
         query.awaitTermination()
     return read_table(spark, output, "spans").select(*SPAN_KEY, "ts_ns", "service_name", "span_name", "duration_ns")
 
 
-def live_threshold_alerts(spark: SparkSession, store: str) -> DataFrame:
-    """One alert for each service and hour in which over a tenth of the timely spans failed."""
-    alerts = ErrorRateAlerts(spark, work_folder(spark, "alerts"), ">", 0.1)
+def live_threshold_alerts(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
+    """One alert for each service and hour in which over a tenth of the timely spans failed, to the input's end."""
+    alerts = ErrorRateAlerts(spark, output or work_folder(spark, "alerts"), ">", 0.1)
     alerts.finish(_in_arrival_order(spark, store, "spans"))
     return by_hour(alerts.read())
 
 
-def live_error_correlation(spark: SparkSession, store: str) -> DataFrame:
+def live_error_correlation(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Error logs paired with their failed spans while both streams arrive."""
-    pairs = ErrorPairs(spark, work_folder(spark, "error-pairs"))
+    pairs = ErrorPairs(spark, output or work_folder(spark, "error-pairs"))
     spans, logs = (_in_arrival_order(spark, store, name) for name in ("spans", "log_records"))
     pairs.follow(spans, logs).awaitTermination()
     return pairs.read()

@@ -3,7 +3,8 @@
 import pytest
 
 from spanloom.cli import main
-from tests.builders import access_line, archive, at, deliver, log_payload, span_payload
+from spanloom.sources.tables import read_table
+from tests.builders import FAILED, access_line, archive, at, deliver, log_payload, span_payload
 from tests.support import assert_rows
 
 
@@ -62,6 +63,34 @@ def test_quarantine_and_migrate(run, raw, capsys):
     assert "2500000.0" in capsys.readouterr().out
 
 
+def test_an_exported_access_log_is_ingested_and_rebased(spark, run, raw):
+    run("export", raw / "access", raw / "payloads" / "exported")
+    run("ingest", raw / "payloads", raw / "store", "--signals", "traces", "logs")
+    run("rebase", raw / "store", raw / "rebased", "--start", "2025-06-03T01:00")
+    logs = read_table(spark, str(raw / "rebased"), "log_records")
+    assert_rows(logs.select("ts", "body"), [(at(3_500), "- 500 -")])
+
+
+def test_live_queries_and_alerts_resume_from_their_folders(spark, run, tmp_path):
+    for second in (0, 7_200):
+        deliver(tmp_path / "store", "spans", [{"at": second, **FAILED}])
+        folders = (tmp_path / "store", tmp_path / "chart")
+        run("catch-up", "live_service_series", *folders, "--output", tmp_path / str(second))
+    assert spark.read.parquet(str(tmp_path / "7200")).count() == 2
+    for flags, hours in (((), [at(0)]), (("--finish",), [at(0), at(7_200)])):
+        output = tmp_path / f"raised{len(hours)}"
+        run("alert", tmp_path / "store", tmp_path / "alerts", "--threshold", 0.5, *flags, "--output", output)
+        assert_rows(spark.read.parquet(str(output)).select("bucket_start"), zip(hours))
+
+
+def test_stored_baselines_score_a_later_period(spark, run, tmp_path):
+    later = [{"at": 3_600, "duration_ns": 110}, {"at": 7_200, "duration_ns": 900}]
+    deliver(tmp_path, "spans", [{"duration_ns": 100}] * 10 + later)
+    run("learn", tmp_path, tmp_path / "baselines", "--end", "2025-06-03T01:00")
+    run("score", tmp_path, tmp_path / "baselines", "--start", "2025-06-03T01:00", "--output", tmp_path / "slow")
+    assert_rows(spark.read.parquet(str(tmp_path / "slow")).select("bucket_start", "limit_ns"), [(at(7_200), 150.0)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

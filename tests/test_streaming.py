@@ -51,10 +51,9 @@ def _deliveries(source: Path, target: Path, names: list[str]):
 
 
 @pytest.mark.parametrize("query", INPUTS, ids=lambda query: query.__name__)
-def test_four_deliveries_with_restarts_equal_the_whole_table(spark, data_dir, tmp_path, monkeypatch, query):
-    monkeypatch.setattr(live, "work_folder", lambda *_: str(tmp_path / "out"))
+def test_four_deliveries_with_restarts_equal_the_whole_table(spark, data_dir, tmp_path, query):
     for _ in _deliveries(data_dir / "sf0.01", tmp_path / "in", INPUTS[query]):
-        result = query(spark, str(tmp_path / "in"))
+        result = query(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert_matches_sql(result, plain_sql(query), data_dir / "sf0.01")
 
 
