@@ -89,6 +89,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. A mistake in it ends with a short message and exit code 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":

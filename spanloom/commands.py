@@ -12,6 +12,7 @@ from spanloom.jobs.migrate import migrate
 from spanloom.jobs.quarantine import split_lines
 from spanloom.jobs.replay import rebase_store, recorded_payloads, replay
 from spanloom.operators.anomalies import learn_baselines, score_latency
+from spanloom.operators.tiles import with_display_labels
 from spanloom.operators.timeline import Cycle
 from spanloom.plans.catalog import named_queries
 from spanloom.plans.live import queries as live
@@ -129,7 +130,7 @@ def dashboard(spark: SparkSession, options: Options) -> DataFrame:
         series = _FIXED_DASHBOARDS[options.name]()
     else:
         raise ValueError(f"unknown dashboard {options.name!r}")
-    return dashboards.render(spark, options.store, series, **view)
+    return with_display_labels(dashboards.render(spark, options.store, series, **view), series)
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Ready-made dashboards. Each is a list of series for `render`."""
+"""Ready-made dashboards. Each is a list of series for `render`.
+
+Tiles called `hourly_*` are named after the default bucket, and follow whichever is asked for.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.functions.display import NumberFormat
 from spanloom.functions.predicates import equals, is_error_log, is_failed_span
 from spanloom.functions.times import ALL_TIME, HOUR, Period
 from spanloom.functions.web import CLIENT, RESPONSE_TIME, STATUS, is_error_status
@@ -21,6 +25,12 @@ from spanloom.sources.tables import read_table, read_tables
 ORDER_OPERATION = "oteldemo.CheckoutService/PlaceOrder"
 BACKENDS = ("payment", "cart", "shipping", "currency")
 
+_WHOLE = NumberFormat()
+_MILLIS = NumberFormat(decimals=2, factor=1e-6, unit="ms")
+_SECONDS = NumberFormat(decimals=3, unit="s")
+_SHARE = NumberFormat("percent", decimals=1)
+_PERCENT = NumberFormat("percent", decimals=1, factor=0.01)
+
 
 def render(
     spark: SparkSession, store: str, series: Sequence[Series], period: Period = ALL_TIME, bucket: timedelta = HOUR
@@ -60,10 +70,10 @@ def checkout() -> list[Series]:
     errors = Measure("count", where=own & is_error_log())
     p50, p95, p99 = (Measure("quantile", "duration_ns", level, order) for level in (0.5, 0.95, 0.99))
     return [
-        Series("orders", "spans", Measure("count", where=order)),
-        Series("order_avg", "spans", Measure("avg", "duration_ns", where=order)),
-        Series("order_p95", "spans", p95),
-        Series("errors", "log_records", errors),
+        Series("orders", "spans", Measure("count", where=order), shown_as=_WHOLE),
+        Series("order_avg", "spans", Measure("avg", "duration_ns", where=order), shown_as=_MILLIS),
+        Series("order_p95", "spans", p95, shown_as=_MILLIS),
+        Series("errors", "log_records", errors, shown_as=_WHOLE),
         Series.timed("hourly_p50", "spans", p50),
         Series.timed("hourly_p95", "spans", p95),
         Series.timed("hourly_p99", "spans", p99),
@@ -83,10 +93,10 @@ def web_access(service: str = WEB_SERVICE) -> list[Series]:
     requests, errors = Measure("count", where=web), Measure("count", where=web & is_error_status())
     response_time = Measure("avg", RESPONSE_TIME, where=web)
     return [
-        Series("requests", "log_records", requests),
-        Series("errors", "log_records", errors),
-        Series("avg_response", "log_records", response_time),
-        Series("unique_clients", "log_records", Measure("count_distinct", CLIENT, where=web)),
+        Series("requests", "log_records", requests, shown_as=_WHOLE),
+        Series("errors", "log_records", errors, shown_as=_WHOLE),
+        Series("avg_response", "log_records", response_time, shown_as=_SECONDS),
+        Series("unique_clients", "log_records", Measure("count_distinct", CLIENT, where=web), shown_as=_WHOLE),
         Series.timed("hourly_requests", "log_records", requests),
         Series.timed("hourly_errors", "log_records", errors),
         Series.timed("hourly_status", "log_records", requests, STATUS),
@@ -100,10 +110,10 @@ def system_metrics() -> list[Series]:
     system_cpu, system_memory = _metric("system.cpu.utilization"), _metric("system.memory.utilization")
     container_cpu = _metric("container.cpu.utilization")
     return [
-        Series("system_cpu", "metrics_gauge", system_cpu),
-        Series("system_memory", "metrics_gauge", system_memory),
-        Series("container_cpu", "metrics_gauge", container_cpu),
-        Series("container_memory", "metrics_gauge", _metric("container.memory.percent")),
+        Series("system_cpu", "metrics_gauge", system_cpu, shown_as=_SHARE),
+        Series("system_memory", "metrics_gauge", system_memory, shown_as=_SHARE),
+        Series("container_cpu", "metrics_gauge", container_cpu, shown_as=_SHARE),
+        Series("container_memory", "metrics_gauge", _metric("container.memory.percent"), shown_as=_PERCENT),
         Series.timed("hourly_system_cpu", "metrics_gauge", system_cpu),
         Series.timed("hourly_system_memory", "metrics_gauge", system_memory),
         Series.timed("hourly_container_cpu", "metrics_gauge", container_cpu),
@@ -116,10 +126,10 @@ def service_performance(service: str) -> list[Series]:
     own = equals("service_name", service)
     requests, latency = Measure("count", where=own), Measure("avg", "duration_ns", where=own)
     return [
-        Series("requests", "spans", requests),
-        Series("avg_latency", "spans", latency),
-        Series("p99_latency", "spans", Measure("quantile", "duration_ns", 0.99, own)),
-        Series("errors", "log_records", Measure("count", where=own & is_error_log())),
+        Series("requests", "spans", requests, shown_as=_WHOLE),
+        Series("avg_latency", "spans", latency, shown_as=_MILLIS),
+        Series("p99_latency", "spans", Measure("quantile", "duration_ns", 0.99, own), shown_as=_MILLIS),
+        Series("errors", "log_records", Measure("count", where=own & is_error_log()), shown_as=_WHOLE),
         Series.timed("hourly_latency", "spans", latency, "span_name"),
         Series.timed("hourly_requests", "spans", requests, "span_name"),
         Series("operations", "spans", requests, "span_name"),

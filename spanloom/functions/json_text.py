@@ -22,10 +22,12 @@ _SIMPLE_OBJECT = rf"\A\{{{_ENTRY}(?:, ?+{_ENTRY})*+\}}\z"
 
 
 def stripped(line: Field) -> Column:
+    """A line without the `WHITE_SPACE` around it; Spark's `trim` alone would leave tabs."""
     return F.btrim(field(line), F.lit(WHITE_SPACE))
 
 
 def is_blank(line: Field) -> Column:
+    """Whether a line is empty or holds only `WHITE_SPACE`."""
     return ~field(line).rlike(f"[^{WHITE_SPACE}]")
 
 

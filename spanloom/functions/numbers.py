@@ -52,6 +52,7 @@ def floor_quotient(dividend: Column, divisor: int) -> Column:
 
 
 def nanos_to_millis(nanos: Field, places: int = 2) -> Column:
+    """Nanoseconds as milliseconds, with halves rounded up."""
     return F.round(field(nanos) / 1_000_000, places)
 
 

@@ -17,6 +17,7 @@ _TIME_FIELD = rf'{re.escape(_KEY_END)}(?<=(?<!\\)"(?:{"|".join(TIME_KEYS)})")[ \
 
 
 def has_time(payload: Field) -> Column:
+    """Whether a text holds a time field at any depth, be it valid JSON or not."""
     return field(payload).rlike(_TIME_FIELD)
 
 

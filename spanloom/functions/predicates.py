@@ -65,10 +65,12 @@ def compare(spec: Field, comparison: str, number: float | Decimal) -> Column:
 
 
 def all_of(*conditions: Condition | None) -> Column:
+    """Every condition holds; true if there is none."""
     return reduce(operator.and_, map(condition, conditions)) if conditions else F.lit(True)
 
 
 def any_of(*conditions: Condition | None) -> Column:
+    """At least one condition holds; false if there is none."""
     return reduce(operator.or_, map(condition, conditions)) if conditions else F.lit(False)
 
 
@@ -78,6 +80,7 @@ def negate(where: Condition) -> Column:
 
 
 def is_error_log() -> Column:
+    """The severity is ERROR in any case. FATAL is a level of its own."""
     return equals("severity_text", "ERROR")
 
 

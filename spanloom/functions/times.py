@@ -26,6 +26,7 @@ def micros(value: datetime | timedelta) -> int:
 
 
 def nanos(value: datetime | timedelta) -> int:
+    """Like `micros`, in nanoseconds."""
     return micros(value) * 1000
 
 
@@ -53,6 +54,7 @@ def bucket_start(width: timedelta, ts: Field = "ts") -> Column:
 
 
 def utc_date(ts: Field = "ts") -> Column:
+    """The UTC date of an instant. A plain cast would use the session's zone."""
     return F.date_from_unix_date(floor_quotient(F.unix_micros(field(ts)), micros(DAY)).cast("int"))
 
 
@@ -70,6 +72,7 @@ class Period:
 
     @classmethod
     def of_day(cls, day: date) -> "Period":
+        """One UTC day."""
         midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
         return cls(midnight, midnight + DAY)
 

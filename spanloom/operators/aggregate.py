@@ -1,6 +1,7 @@
 """Measures, and the one grouped aggregation that every figure, chart and table is made of."""
 
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,28 +75,35 @@ def _figure(measure: Measure, value: Column, data_type: DataType) -> Column:
         case "sum":
             return exact_sum(value) if isinstance(data_type, IntegralType) else F.sum(value)
         case "last_value":
-            return F.max(F.when(value.isNotNull(), F.struct("_at", value.alias("value"))))["value"]
+            return F.max(value)["value"]
         case "any":
             return F.min(value)
         case _:
             return F.call_function(measure.fn, value)
 
 
-def _operands(rows: DataFrame, by: Fields, measures: dict[str, Measure]) -> tuple[DataFrame, dict[str, str]]:
-    """The keys and one column per distinct operand, and the name of that column for each measure."""
-    slots, columns, column_of = {}, [], {}
-    for name, measure in measures.items():
-        field_key = measure.field if isinstance(measure.field, str) else id(measure.field)
-        slot = (measure.fn, measure.exact, field_key, id(measure.where))
-        if slot not in slots:
-            slots[slot] = f"_operand{len(slots)}"
-            columns.append(F.when(condition(measure.where), measure.operand(rows)).alias(slots[slot]))
-        column_of[name] = slots[slot]
-    if any(measure.fn == "last_value" for measure in measures.values()):
-        columns.append(F.col("ts_ns").alias("_at"))
+def measured_values(rows: DataFrame, by: Fields, measures: Mapping[str, Measure]) -> DataFrame:
+    """The keys of the rows that any measure selects, and under each measure's name what the row gives it."""
+
+    def given(measure: Measure) -> Column:
+        value = F.when(condition(measure.where), measure.operand(rows))
+        if measure.fn == "last_value":
+            return F.when(value.isNotNull(), F.struct("ts_ns", value.alias("value")))
+        return value
+
     # Spark pushes no filter out of a conditional aggregate, so the union of the filters is stated here.
     wanted = rows.where(any_of(*[measure.where for measure in measures.values()]))
-    return wanted.select(*aliased(by), *columns), column_of
+    return wanted.select(*aliased(by), *[given(measure).alias(name) for name, measure in measures.items()])
+
+
+def _quantile_families(measures: Mapping[str, Measure]) -> list[dict[str, float]]:
+    """The levels of the quantiles, grouped so that those of the same values are found together."""
+    families = defaultdict(dict)
+    for name, measure in measures.items():
+        if measure.fn == "quantile":
+            source = [id(part) if isinstance(part, Column) else part for part in (measure.field, measure.where)]
+            families[(*source, measure.exact)][name] = float(measure.level)
+    return list(families.values())
 
 
 def aggregate(rows: DataFrame, by: Fields = (), /, **measures: Measure) -> DataFrame:
@@ -103,30 +111,24 @@ def aggregate(rows: DataFrame, by: Fields = (), /, **measures: Measure) -> DataF
 
     Without keys there is always exactly one row. Counts of nothing are 0, and other figures null.
     """
-    keys = list(named(by))
-    operands, column_of = _operands(rows, by, measures)
-    figures, levels_of, sketched = {}, defaultdict(dict), set()
-    for name, measure in measures.items():
-        column = column_of[name]
-        if measure.fn != "quantile":
-            figures[name] = _figure(measure, F.col(column), operands.schema[column].dataType)
-            continue
-        levels_of[column][name] = float(measure.level)
-        if not measure.exact:
-            sketched.add(column)
-
-    # `percentile` holds a whole group in memory, so it only ever sees an input that was checked to be small.
-    is_small = sketched == set(levels_of) or fits_one_task(operands)
-    parts = []
-    for column, levels in levels_of.items():
-        if column in sketched:
-            found = F.percentile_approx(column, list(levels.values()), QUANTILE_ACCURACY)
-        elif is_small:
-            found = F.percentile(column, list(levels.values()))
+    keys, values = list(named(by)), measured_values(rows, by, measures)
+    figures = {
+        name: _figure(measure, F.col(name), values.schema[name].dataType)
+        for name, measure in measures.items()
+        if measure.fn != "quantile"
+    }
+    separate = []
+    for levels in _quantile_families(measures):
+        first = next(iter(levels))
+        if not measures[first].exact:
+            found = F.percentile_approx(first, list(levels.values()), QUANTILE_ACCURACY)
+        elif fits_one_task(values):
+            # This holds a whole group in memory, so it only ever sees an input that was checked to be small.
+            found = F.percentile(first, list(levels.values()))
         else:
-            parts.append(exact_quantiles(operands, keys, column, levels))
+            separate.append(exact_quantiles(values, keys, first, levels))
             continue
-        figures.update({name: found[index].cast("double") for index, name in enumerate(levels)})
+        figures |= {name: found[index].cast("double") for index, name in enumerate(levels)}
 
-    totals = operands.groupBy(*keys).agg(*aliased(figures or {"_rows": F.count("*")}))
-    return side_by_side([totals, *parts], keys).select(*keys, *measures)
+    together = values.groupBy(*keys).agg(*aliased(figures or {"_rows": F.count("*")}))
+    return side_by_side([together, *separate], keys).select(*keys, *measures)

@@ -71,8 +71,8 @@ def _narrow(values: DataFrame, positions: Positions) -> DataFrame:
 def values_at(rows: DataFrame, by: Sequence[str], value: str, positions: Positions) -> DataFrame:
     """The values at chosen 0-based positions of each group's sorted, non-null, finite values.
 
-    `positions` turns the number of values into the positions wanted. Gives the keys, that number `n`,
-    and `picked`, a list with one value per position. A group without values gives no row.
+    `positions` turns the number of values into the positions wanted. Gives the keys as the struct `group`,
+    that number `n`, and `picked`, a list with one value per position. A group without values gives no row.
     """
     values = rows.where(F.col(value).isNotNull()).select(
         join_key(by).alias("group"),
@@ -83,8 +83,8 @@ def values_at(rows: DataFrame, by: Sequence[str], value: str, positions: Positio
     if not fits_one_task(values):
         values = _narrow(values, positions)
     picked = [F.max(F.when(_holds(position), F.col("low"))) for position in positions(F.col("n"))]
-    found = _wanted_cells(values, F.col("value"), positions).select("group.*", "n", "before", "size", "low")
-    return found.groupBy(*by, "n").agg(F.array(*picked).alias("picked"))
+    found = _wanted_cells(values, F.col("value"), positions)
+    return found.groupBy("group", "n").agg(F.array(*picked).alias("picked"))
 
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
@@ -100,4 +100,4 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapp
         return F.when(below == above, below).otherwise(between)
 
     figures = [interpolated(index, level).alias(name) for index, (name, level) in enumerate(levels.items())]
-    return values_at(rows, by, value, neighbours).select(*by, *figures)
+    return values_at(rows, by, value, neighbours).select(*[f"group.{key}" for key in by], *figures)

@@ -1,4 +1,4 @@
-"""Summary metrics: cumulative counts and sums, with quantiles that the sender measured."""
+"""Counts and sums of observations, which summaries and histograms all carry, and a summary's own quantiles."""
 
 from datetime import timedelta
 
@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 from spanloom.functions.fields import Fields, aliased
 from spanloom.operators.charts import with_bucket
 from spanloom.operators.metric_series import series_key, unpack_series, with_previous
+from spanloom.schemas import CUMULATIVE, DELTA
 
 
-def summary_totals(points: DataFrame, bucket: timedelta | None, by: Fields = ()) -> DataFrame:
+def observation_totals(points: DataFrame, bucket: timedelta | None, by: Fields = ()) -> DataFrame:
     """The `observations`, their `total` and their `mean` that each group gained per bucket.
 
-    A series' first point adds nothing. A point whose count fell follows a restart and adds all it has.
+    A cumulative series' first point adds nothing, and a point whose count fell follows a restart and adds
+    all it has. The mean covers only observations whose sum was reported.
     """
-    paired = with_previous(points, [], ["obs_count", "obs_sum"]).where(F.col("previous").isNotNull())
-    restarted = F.col("obs_count") < F.col("previous.obs_count")
+    if "temporality" not in points.columns:
+        points = points.withColumn("temporality", F.lit(CUMULATIVE))
+    is_delta = F.col("temporality") == DELTA
+    paired = with_previous(points, ["temporality"], ["obs_count", "obs_sum"])
+    counts_whole = is_delta | (F.col("obs_count") < F.col("previous.obs_count"))
     count, total = (
-        F.sum(F.when(restarted, F.col(name)).otherwise(F.col(name) - F.col("previous")[name]))
+        F.when(counts_whole, F.col(name)).otherwise(F.col(name) - F.col("previous")[name])
         for name in ("obs_count", "obs_sum")
     )
-    groups = paired.groupBy(*aliased(with_bucket(by, bucket)))
-    return groups.agg(count.alias("observations"), total.alias("total"), F.try_divide(total, count).alias("mean"))
+    adding = paired.where(is_delta | F.col("previous").isNotNull())
+    return adding.groupBy(*aliased(with_bucket(by, bucket))).agg(
+        F.sum(count).alias("observations"),
+        F.sum(total).alias("total"),
+        F.try_divide(F.sum(total), F.sum(F.when(total.isNotNull(), count))).alias("mean"),
+    )
 
 
 def latest_quantiles(points: DataFrame) -> DataFrame:

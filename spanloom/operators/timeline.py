@@ -51,6 +51,7 @@ class Timeline:
         return self.end_ns - self.start_ns
 
     def clamp(self, anchor_ns: Column | str) -> Column:
+        """An anchor, pulled in to the nearer end if it lies outside."""
         return F.greatest(F.lit(self.start_ns), F.least(F.lit(self.end_ns), anchor_ns))
 
     def place(self, anchor_ns: Column | str, cycle: Cycle) -> Column:
@@ -59,6 +60,7 @@ class Timeline:
         return quotient(elapsed * nanos(cycle.length), max(self.length_ns, 1)) + nanos(cycle.start)
 
     def offset(self, anchor_ns: Column | str, cycle: Cycle) -> Column:
+        """How far everything that has this anchor moves."""
         return self.place(anchor_ns, cycle) - self.clamp(anchor_ns)
 
 

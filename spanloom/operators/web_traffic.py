@@ -15,6 +15,7 @@ from spanloom.schemas import WEB_SERVICE
 
 
 def web_logs(logs: DataFrame, service: str = WEB_SERVICE) -> DataFrame:
+    """The logs that were access lines. The other functions here expect only those."""
     return logs.where(equals("service_name", service))
 
 

@@ -1 +0,0 @@
-"""Queries behind single charts and tables of spans and logs."""

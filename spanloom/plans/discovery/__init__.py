@@ -1 +0,0 @@
-"""Queries that tell what a store holds."""

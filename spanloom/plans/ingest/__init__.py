@@ -1 +0,0 @@
-"""Queries that turn raw input into table rows."""

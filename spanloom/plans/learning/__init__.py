@@ -1 +0,0 @@
-"""Queries that learn from the data what is normal, recurring or worth charting."""

@@ -1 +0,0 @@
-"""Queries that read a table as a stream and give the result once it has caught up."""

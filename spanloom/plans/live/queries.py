@@ -1,4 +1,7 @@
-"""Given the same `output` folder again, each of these resumes where it stopped. By default it starts afresh."""
+"""Queries that read a table as a stream and give the result once it has caught up.
+
+Given the same `output` folder again, each of these resumes where it stopped. By default it starts afresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1 +0,0 @@
-"""Queries over the five metric tables."""

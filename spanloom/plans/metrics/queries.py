@@ -1,3 +1,5 @@
+"""Queries over the five metric tables."""
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -5,14 +7,14 @@ from spanloom.functions.display import NumberFormat
 from spanloom.functions.predicates import equals
 from spanloom.functions.times import HOUR, utc_date
 from spanloom.operators.charts import with_bucket
-from spanloom.operators.combine import stacked
+from spanloom.operators.combine import labelled, stacked
 from spanloom.operators.counters import level_series, point_increases, rate_series
 from spanloom.operators.exp_histograms import exp_quantiles, merge_exp_histograms
 from spanloom.operators.histograms import bucket_quantiles, interval_counts, merge_histograms
 from spanloom.operators.metric_series import with_labels
-from spanloom.operators.summaries import latest_quantiles, summary_totals
+from spanloom.operators.summaries import latest_quantiles, observation_totals
 from spanloom.plans.columns import by_hour
-from spanloom.sources.tables import read_table
+from spanloom.sources.tables import read_signal, read_table
 
 LEVELS = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -83,9 +85,18 @@ def exp_histogram_quantiles(spark: SparkSession, store: str) -> DataFrame:
     return exp_quantiles(merge_exp_histograms(read_table(spark, store, "metrics_exp_histogram"), _METRIC), LEVELS)
 
 
+def histogram_throughput(spark: SparkSession, store: str) -> DataFrame:
+    """The hourly count, sum and mean of every histogram of either type per service, whatever its buckets."""
+    totals = {
+        metric_type: observation_totals(read_signal(spark, store, "metric", metric_type), HOUR, _METRIC)
+        for metric_type in ("histogram", "exponential histogram")
+    }
+    return by_hour(labelled(totals, "metric_type"))
+
+
 def summary_series(spark: SparkSession, store: str) -> DataFrame:
     """The hourly count, sum and mean of every summary metric per service."""
-    return by_hour(summary_totals(read_table(spark, store, "metrics_summary"), HOUR, _METRIC))
+    return by_hour(observation_totals(read_table(spark, store, "metrics_summary"), HOUR, _METRIC))
 
 
 def summary_latest_quantiles(spark: SparkSession, store: str) -> DataFrame:

@@ -1 +0,0 @@
-"""Queries that compute whole dashboards."""

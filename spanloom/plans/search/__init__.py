@@ -1 +0,0 @@
-"""Queries that return raw rows."""

@@ -1 +0,0 @@
-"""Queries that move recordings in time."""

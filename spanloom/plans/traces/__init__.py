@@ -1 +0,0 @@
-"""Queries that follow the links between spans and logs."""

@@ -1 +0,0 @@
-"""Queries over stored web access logs."""

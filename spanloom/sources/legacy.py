@@ -45,6 +45,7 @@ def legacy_spans(legacy: DataFrame) -> DataFrame:
 
 
 def legacy_logs(legacy: DataFrame) -> DataFrame:
+    """Severities keep their spelling."""
     columns = {"body": F.col("old_body"), "severity_number": F.lit(0), "log_attributes": _merged_attributes()}
     return _converted(legacy, "log", columns)
 

@@ -38,6 +38,7 @@ class ErrorRateAlerts:
         return marks.selectExpr("TIMESTAMP_LTZ '9000-01-01T00:00:00Z' AS ts")
 
     def follow(self, spans: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start or resume the stream. `spans` must come in the order of `received_at`."""
         timely = spans.where(arrived_within(self.lateness)).select("ts", "service_name", "status_code")
         rates = (
             timely.unionByName(self._end_of_input(), allowMissingColumns=True)
@@ -60,4 +61,5 @@ class ErrorRateAlerts:
         self.follow(spans).awaitTermination()
 
     def read(self) -> DataFrame:
+        """The alerts raised so far."""
         return self.spark.read.schema(_ALERTS).parquet(f"{self.folder}/alerts")

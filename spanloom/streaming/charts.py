@@ -16,9 +16,8 @@ from pyspark.sql.types import DataType, IntegralType
 
 from spanloom.functions.fields import Fields, aliased
 from spanloom.functions.numbers import exact_sum
-from spanloom.functions.predicates import any_of, condition
 from spanloom.functions.times import utc_date
-from spanloom.operators.aggregate import Measure, distinct_sketch
+from spanloom.operators.aggregate import Measure, distinct_sketch, measured_values
 from spanloom.operators.charts import BUCKET, with_bucket
 from spanloom.operators.combine import stacked
 from spanloom.sources.versioned_table import PART, VersionedTable
@@ -73,21 +72,12 @@ def _fold(measure: Measure, value_type: DataType) -> _Fold:
     raise ValueError("an exact quantile would need every value kept; pass exact=False for a live chart")
 
 
-def _value(measure: Measure, rows: DataFrame) -> Column:
-    value = F.when(condition(measure.where), measure.operand(rows))
-    if measure.fn == "last_value":
-        return F.when(value.isNotNull(), F.struct("ts_ns", value.alias("value")))
-    return value
-
-
 class LiveChart:
     """The `time_series` of a stream, kept in `folder`. `follow` keeps it current; `read` it at any time."""
 
     def __init__(self, rows: DataFrame, folder: str, bucket: timedelta, by: Fields = (), /, **measures: Measure):
         keys = with_bucket(by, bucket)
-        values = {name: _value(measure, rows) for name, measure in measures.items()}
-        wanted = rows.where(any_of(*[measure.where for measure in measures.values()]))
-        self._values = wanted.select(*aliased(keys), *aliased(values)).withColumn(PART, utc_date(BUCKET))
+        self._values = measured_values(rows, keys, measures).withColumn(PART, utc_date(BUCKET))
         self._folder, self._keys = folder, [*keys, PART]
         self._folds = {name: _fold(measures[name], self._values.schema[name].dataType) for name in measures}
         self._figures = self._table("figures", self._start(self._values))
@@ -99,9 +89,11 @@ class LiveChart:
         }
 
     def follow(self, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start or resume the stream. Rows may come in any order."""
         return for_each_batch(self._values, self._update, self._folder, "figures", pace)
 
     def read(self) -> DataFrame:
+        """The chart as of the last finished batch."""
         figures = {name: fold.show(F.col(name)) for name, fold in self._folds.items()}
         return self._figures.read().withColumns(figures).drop(PART)
 

@@ -75,6 +75,7 @@ class ErrorPairs:
         append_unseen(self._table(), pairs.withColumn(PART, utc_date(from_nanos("log_ts_ns"))), batch_no)
 
     def follow(self, spans: DataFrame, logs: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start or resume the stream. Both inputs must come in the order of `received_at`."""
         failures = self._side(spans, is_failed_span(), "span", "span_name").alias("span")
         errors = self._side(logs, is_error_log(), "log", "body").alias("log")
         limit = f"INTERVAL {interval_text(self.within)}"
@@ -86,4 +87,5 @@ class ErrorPairs:
         return for_each_batch(pairs, self._update, self.folder, "pairs", pace)
 
     def read(self) -> DataFrame:
+        """The pairs found so far."""
         return self._table().read().drop(PART)

@@ -72,8 +72,10 @@ class CounterIncreases:
                 write_new(arrivals.groupBy("series").agg(F.max("point").alias("point")), self._last_points(batch_no))
 
     def follow(self, points: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start or resume the stream. `points` must come in the order of `received_at`."""
         make_folder(self.spark, f"{self.folder}/increases")
         return for_each_batch(_arrivals(points), self._update, self.folder, "increases", pace)
 
     def read(self) -> DataFrame:
+        """Each accepted point so far, with its `increase`; null for the first of a series."""
         return self.spark.read.schema(_INCREASES).parquet(f"{self.folder}/increases").drop("batch")

@@ -35,6 +35,8 @@ def test_three_feeds_fill_one_store_that_reports_can_read(spark, run, raw, capsy
     run("dashboard", "service:shop", store, "--start", "2025-06-03T00:01", "--bucket", 60, "--output", raw / "tiles")
     requests = spark.read.parquet(str(raw / "tiles")).where("tile = 'hourly_requests'")
     assert_rows(requests.select("bucket_start", "figure"), [(at(60), 1.0), (at(120), 1.0)])
+    labels = spark.read.parquet(str(raw / "tiles")).dropna(subset="label").select("tile", "label")
+    assert_rows(labels, [("requests", "2"), ("errors", "0"), ("avg_latency", "0.00 ms"), ("p99_latency", "0.00 ms")])
 
     run("query", "verify_load", store, "--output", raw / "loaded")
     loaded = spark.read.parquet(str(raw / "loaded")).where("loaded").select("table_name", "row_count")

@@ -5,7 +5,7 @@ from spanloom.operators.charts import with_bucket
 from spanloom.operators.counters import point_increases, rate_series
 from spanloom.operators.exp_histograms import exp_quantiles, merge_exp_histograms
 from spanloom.operators.histograms import bucket_quantiles, interval_counts, merge_histograms
-from spanloom.operators.summaries import latest_quantiles, summary_totals
+from spanloom.operators.summaries import latest_quantiles, observation_totals
 from spanloom.schemas import DELTA
 from tests.builders import T0, at, table
 from tests.support import assert_rows
@@ -120,7 +120,7 @@ def test_exponential_quantiles_run_from_negative_through_zero_to_positive(spark)
 def test_summaries_add_up_across_a_restart(spark, either_size):
     readings = [(0, 10, 100.0), (100, 14, 120.0), (200, 1, 30.0), (3600, 1, 30.0)]
     points = table(spark, "metrics_summary", [{"at": s, "obs_count": n, "obs_sum": total} for s, n, total in readings])
-    assert_rows(summary_totals(points, HOUR), [(T0, 5, 50.0, 10.0), (at(3600), 0, 0.0, None)])
+    assert_rows(observation_totals(points, HOUR), [(T0, 5, 50.0, 10.0), (at(3600), 0, 0.0, None)])
 
 
 def test_the_latest_quantiles_skip_points_without_any(spark):

@@ -55,7 +55,7 @@ def test_quantiles_equal_numpy_for_awkward_distributions(spark, either_size):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("empty", None)]
     levels = {"least": 0.0, "p37": 0.37, "median": 0.5, "p95": 0.95, "greatest": 1.0}
-    result = exact_quantiles(frame(spark, "g string, v double", rows), ["g"], "v", levels)
+    result = exact_quantiles(frame(spark, "size string, value double", rows), ["size"], "value", levels)
     assert_rows(result, [(key, *np.quantile(values, list(levels.values())).tolist()) for key, values in groups.items()])
 
 
@@ -63,7 +63,7 @@ def test_positions_keep_every_nanosecond(spark, either_size):
     values = [0, *range(1748908800000000001, 1748908800000000100)]
     rows = frame(spark, "v bigint", [(value,) for value in reversed(values)])
     found = values_at(rows, [], "v", lambda n: [F.lit(5), n - 1])
-    assert_rows(found, [(100, [values[5], values[-1]])])
+    assert_rows(found.select("n", "picked"), [(100, [values[5], values[-1]])])
 
 
 def test_rows_are_numbered_across_partitions(spark):
