@@ -55,7 +55,7 @@ def tail(spark: SparkSession, options: Options) -> None:
 
 
 def migrate_legacy(spark: SparkSession, options: Options) -> None:
-    """Move the table legacy_stream of one store into the span and log tables of another."""
+    """Move the table legacy_stream of a store into the span and log tables of the same or another."""
     migrate(read_table(spark, options.old_store, "legacy_stream"), options.store)
 
 

@@ -10,12 +10,12 @@ from spanloom.sources.tables import append_loads
 def migrate(legacy: DataFrame, store: str, load_id: str = "legacy") -> dict[str, DataFrame]:
     """Add the old spans and logs to their tables as one load, and give back what was written to each.
 
-    Rows of any other type are kept unchanged in the store's own `legacy_stream`.
+    Rows of any other type are kept unchanged in the table `legacy_set_aside`.
     """
     converted = {
         "spans": legacy_spans(legacy),
         "log_records": legacy_logs(legacy),
-        "legacy_stream": legacy_leftovers(legacy),
+        "legacy_set_aside": legacy_leftovers(legacy),
     }
     written = append_loads(converted.items(), store, load_id)
     check_rows_add_up([legacy], written.values())

@@ -14,7 +14,7 @@ from spanloom.sources.access_log import log_payloads, parse_access_lines, short_
 from spanloom.sources.archives import archive_lines
 from spanloom.sources.files import publishing, read_like, write_new
 from spanloom.sources.lines import ACCESS_SIGNAL, chosen_signals, destination_of_signal, timed_payloads
-from spanloom.sources.tables import DATE, table_path, write_dated
+from spanloom.sources.tables import DATE, create_store, load_path, write_dated
 
 
 class NothingToReplay(ValueError):
@@ -70,6 +70,7 @@ def rebase_store(spans: DataFrame, logs: DataFrame, output: str, cycle: Cycle) -
     """Write re-timed spans and logs as a new store, and give both back with their `original_ts_ns`."""
     moved = dict(zip(EVENT_TABLES, retime_traces(spans, logs, cycle)))
     with publishing(spans.sparkSession, output) as pending:
+        create_store(spans.sparkSession, pending)
         for name, rows in moved.items():
-            write_dated(rows, table_path(pending, name))
-    return {name: read_like(rows, table_path(output, name)).drop(DATE) for name, rows in moved.items()}
+            write_dated(rows, load_path(pending, name, "rebased"))
+    return {name: read_like(rows, load_path(output, name, "rebased")).drop(DATE) for name, rows in moved.items()}

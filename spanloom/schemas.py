@@ -9,6 +9,11 @@ _POINT = (
 
 _LINES = "line_id bigint, file_name string, received_at timestamp, raw_line string"
 
+_LEGACY = (
+    "ts timestamp, row_type string, old_service string, span_name string, severity_text string, "
+    f"old_body string, duration_ms double, string_attributes {_ATTRIBUTES}, number_attributes map<string,double>"
+)
+
 TABLES = {
     "spans": (
         "trace_id string, span_id string, parent_span_id string, ts timestamp, ts_ns bigint, "
@@ -44,11 +49,8 @@ TABLES = {
     "access_lines": _LINES,
     "otlp_archives": "archive_id bigint, archive_name string, archive_bytes binary",
     "rejected": "file_name string, raw_line string, reason string, received_at timestamp",
-    "legacy_stream": (
-        "ts timestamp, row_type string, old_service string, span_name string, severity_text string, "
-        f"old_body string, duration_ms double, string_attributes {_ATTRIBUTES}, "
-        "number_attributes map<string,double>"
-    ),
+    "legacy_stream": _LEGACY,
+    "legacy_set_aside": _LEGACY,
     "saved_series": (
         "series_id bigint, dashboard_name string, tile_name string, series_type string, "
         "source_table string, metric_name string, agg_fn string, field_name string, quantile_level double, "

@@ -42,6 +42,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def planned_cores(spark: SparkSession) -> int:
+    """The cores to size a stream for. A cluster counts as at least 200, as its executors may be yet to come."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, 200)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder named by `spark.checkpoint.dir`.
 
@@ -51,7 +61,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spanloom-"))
         shared = context.getCheckpointDir()

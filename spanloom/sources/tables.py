@@ -23,6 +23,10 @@ def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}.parquet"
 
 
+def load_path(store: str, name: str, load_id: str) -> str:
+    return f"{table_path(store, name)}/load={load_id}"
+
+
 def read_table(spark: SparkSession, store: str, name: str, period: Period = ALL_TIME) -> DataFrame:
     """A table's rows whose `ts` lies in a period. Dates outside it are not even opened."""
     rows = spark.read.schema(TABLES[name]).parquet(table_path(store, name))
@@ -87,7 +91,7 @@ def write_dated(rows: DataFrame, target: str) -> DataFrame:
 
 def append_load(rows: DataFrame, store: str, name: str, load_id: str) -> DataFrame:
     """Add rows to a table as one load, unless it has that load already, and give the stored load back."""
-    rows, target = conform(rows, name), f"{table_path(store, name)}/load={load_id}"
+    rows, target = conform(rows, name), load_path(store, name, load_id)
     if exists(rows.sparkSession, target):
         return read_like(rows, target).drop(DATE)
     # Without rebalancing, every input split would leave a sliver of a file in every table and date.

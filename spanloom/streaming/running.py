@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spanloom.functions.times import interval_text
+from spanloom.session import planned_cores
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ _STARTING = threading.Lock()
 def bounded_batches(spark: SparkSession, bytes_per_core: int = 2**27) -> dict[str, int | str]:
     """Options for a file stream that work off any backlog in batches which the cluster can cache."""
     return {
-        "maxBytesPerTrigger": spark.sparkContext.defaultParallelism * bytes_per_core,
+        "maxBytesPerTrigger": planned_cores(spark) * bytes_per_core,
         # By default Spark passes over files a week older than the newest, such as a restored recording.
         "maxFileAge": "36500d",
     }
@@ -38,14 +39,14 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a stream takes over as it starts, where the session leaves them open.
 
     RocksDB keeps state on disk, where the default store needs it all on the heap. And streams cannot adapt
-    their number of partitions, so it follows the cluster's size instead of being 200.
+    their number of partitions, so it follows the number of cores.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(planned_cores(spark)),
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():

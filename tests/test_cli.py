@@ -56,12 +56,12 @@ def test_replay_reports_the_chosen_signals(spark, run, raw):
     assert_rows(report, [("logs", 1, 10**10), ("nginx", 1, 10**10)])
 
 
-def test_quarantine_and_migrate(run, raw, capsys):
+def test_quarantine_and_a_migration_in_place(run, raw, capsys):
     run("quarantine", raw / "payloads", raw / "access", raw / "sorted")
     assert "bad_json" in capsys.readouterr().out
     deliver(raw / "old", "legacy_stream", [{"row_type": "span", "old_service": "cart", "duration_ms": 2.5}])
-    run("migrate", raw / "old", raw / "new")
-    run("dashboard", "services", raw / "new")
+    run("migrate", raw / "old", raw / "old")
+    run("dashboard", "services", raw / "old")
     assert "2500000.0" in capsys.readouterr().out
 
 
@@ -71,6 +71,8 @@ def test_an_exported_access_log_is_ingested_and_rebased(spark, run, raw):
     run("rebase", raw / "store", raw / "rebased", "--start", "2025-06-03T01:00")
     logs = read_table(spark, str(raw / "rebased"), "log_records")
     assert_rows(logs.select("ts", "body"), [(at(3_500), "- 500 -")])
+    run("tail", raw / "access", raw / "rebased")
+    assert read_table(spark, str(raw / "rebased"), "log_records").count() == 2
 
 
 def test_live_queries_and_alerts_resume_from_their_folders(spark, run, tmp_path):

@@ -126,7 +126,7 @@ def test_a_migration_accounts_for_every_row_and_can_be_repeated(spark, tmp_path)
     assert {name: read_table(spark, str(tmp_path), name).count() for name in written} == {
         "spans": 2,
         "log_records": 1,
-        "legacy_stream": 2,
+        "legacy_set_aside": 2,
     }
     with pytest.raises(RowsLost, match="5 rows were read, but 2"):
         check_rows_add_up([legacy], [written["spans"]])
