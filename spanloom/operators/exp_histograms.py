@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from spanloom.functions.fields import Fields, aliased, join_key, named
 from spanloom.operators.histograms import list_total, wanted_count
 from spanloom.operators.metric_series import with_previous
-from spanloom.operators.sizing import computed_once
 from spanloom.operators.skew import Lookup
 from spanloom.schemas import DELTA
 
-_SIDES = {"negative": -1, "positive": 1}
+_SIDE = "struct<sign int, offset bigint, counts array<bigint>, halvings int, weight int>"
 
 # In the order that decides between points of one series and time.
 _VALUES = (
@@ -31,75 +30,72 @@ _VALUES = (
 )
 
 
-def _side_at_merged_scale(point: Column, side: str) -> Column:
-    """One side of a point as `{sign, offset, counts}` at `merged_scale`."""
-    offset, counts = point[f"{side}_offset"].cast("bigint"), point[f"{side}_counts"]
+def _sides(point: Column, weight: int) -> Column:
+    """A point's negative, zero and positive buckets in one form, with the `halvings` down to `merged_scale`."""
     # Indexes have 32 bits, so more halvings change nothing, and a longer shift would wrap around.
     halvings = F.least(point["exp_scale"] - F.col("merged_scale"), F.lit(40))
-    size = F.size(counts)
-    first, last = (F.call_function("shiftright", index, halvings) for index in (offset, offset + size - 1))
+    sides = {
+        -1: (point["negative_offset"], point["negative_counts"]),
+        0: (F.lit(0), F.array(point["zero_count"])),
+        1: (point["positive_offset"], point["positive_counts"]),
+    }
+    structs = [F.struct(F.lit(sign), *buckets, halvings, F.lit(weight)) for sign, buckets in sides.items()]
+    return F.array(*[side.cast(_SIDE) for side in structs])
 
-    def position_of(merged_index: Column) -> Column:
-        position = F.call_function("shiftleft", merged_index, halvings) - offset
-        return F.least(F.greatest(position, F.lit(0)), size).cast("int")
 
-    def joined(merged_index: Column) -> Column:
-        start = position_of(merged_index)
-        return list_total(F.slice(counts, start + 1, position_of(merged_index + 1) - start))
+def _merged_index(side: Column, position: Column | int) -> Column:
+    return F.call_function("shiftright", side["offset"] + position, side["halvings"])
 
-    merged = F.when((halvings == 0) | (size == 0), counts).otherwise(F.transform(F.sequence(first, last), joined))
-    return F.struct(F.lit(_SIDES[side]).alias("sign"), first.alias("offset"), merged.alias("counts"))
 
+def _merged_count(side: Column, index: Column) -> Column:
+    """What a side has in one bucket of the merged scale; 0 outside its range."""
 
-def _sides(point: Column) -> Column:
-    """The negative, positive and zero buckets of a point, all in the same form."""
-    zero = F.struct(F.lit(0).alias("sign"), F.lit(0).alias("offset"), F.array(point["zero_count"]).alias("counts"))
-    return F.array(*[_side_at_merged_scale(point, side) for side in _SIDES], zero)
+    def position_of(bucket: Column) -> Column:
+        position = F.call_function("shiftleft", bucket, side["halvings"]) - side["offset"]
+        return F.least(F.greatest(position, F.lit(0)), F.size(side["counts"])).cast("int")
 
+    start = position_of(index)
+    return list_total(F.slice(side["counts"], start + 1, position_of(index + 1) - start))
 
-def _minus(sides: Column, others: Column) -> Column:
-    """The buckets of `sides`, each less the count at the same index of `others`."""
 
-    def subtract(side: Column, other: Column) -> Column:
-        def rest(count: Column, position: Column) -> Column:
-            there = (position + side["offset"] - other["offset"]).try_cast("int")
-            return count - F.coalesce(F.get(other["counts"], there), F.lit(0))
-
-        return side.withField("counts", F.transform(side["counts"], rest))
-
-    return F.zip_with(sides, others, subtract)
+def _fell(now: Column, before: Column) -> Column:
+    """Whether any bucket of a side holds less than before, at the merged scale."""
+    indexes = F.sequence(_merged_index(before, 0), _merged_index(before, F.size(before["counts"]) - 1))
+    has_less = F.exists(indexes, lambda index: _merged_count(now, index) < _merged_count(before, index))
+    return (F.size(before["counts"]) > 0) & has_less
 
 
 def _contributions(points: DataFrame, by: Fields) -> DataFrame:
-    """Each point with `merged_scale`, the least of its group, and `added`, its new counts at that scale."""
+    """Each point with `merged_scale`, the least of its group, and the sides that are `added` for it.
+
+    A rise is never worked out per point: the previous point's sides are added too, with a weight of -1.
+    """
     group = join_key(by).alias("_group")
     scales = Lookup(points.groupBy(group).agg(F.min("exp_scale").alias("merged_scale")), ["_group"])
-    paired = with_previous(points, ["temporality"], _VALUES)
-    scaled = scales.join_to(paired.select("*", group, F.struct(*_VALUES).alias("point")))
-
-    is_delta = F.col("temporality") == DELTA
-    has_base = ~is_delta & F.col("previous").isNotNull()
-    scaled = computed_once(scaled, "now", _sides(F.col("point")))
-    scaled = computed_once(scaled, "before", F.when(has_base, _sides(F.col("previous"))))
-    now, before = F.col("now"), F.col("before")
-    any_fell = F.exists(_minus(before, now), lambda side: F.array_max(side["counts"]) > 0)
-    return scaled.withColumn("added", F.when(is_delta | any_fell, now).otherwise(_minus(now, before)))
+    paired = with_previous(points, ["temporality"], _VALUES).select("*", group, F.struct(*_VALUES).alias("point"))
+    sides = {"now": _sides(F.col("point"), 1), "before": _sides(F.col("previous"), -1)}
+    added = (
+        F.when(F.col("temporality") == DELTA, F.col("now"))
+        .when(F.col("previous").isNull(), None)
+        .when(F.array_contains(F.zip_with("now", "before", _fell), True), F.col("now"))
+        .otherwise(F.concat("now", "before"))
+    )
+    return scales.join_to(paired).withColumns(sides).withColumn("added", added)
 
 
 def merge_exp_histograms(points: DataFrame, by: Fields, split_by: Fields = ()) -> DataFrame:
-    """One row per group and filled bucket: `merged_scale`, `sign` (-1, 0 or 1), `index` and `count`.
+    """One row per group and bucket: `merged_scale`, `sign` (-1, 0 or 1), `index` and `count`.
 
     `by` must be constant within a series and decides the scale; `split_by`, such as a time bucket, divides
     its groups further. A cumulative point adds its rise, all it has if any bucket fell, and nothing if it
-    is the first. Points that add nothing leave a row without `sign`, so that no group is lost.
+    is the first. Points that add nothing leave a row without `index`, so that no group is lost.
     """
     keys = [*named(by), *named(split_by), "merged_scale"]
     points = _contributions(points, by).select(*aliased(by), *aliased(split_by), "merged_scale", "added")
-    sides = points.select(*keys, F.inline_outer("added"))
-    buckets = sides.select(*keys, "sign", "offset", F.posexplode_outer("counts").alias("position", "count"))
-    is_filled = F.col("count") > 0
-    place = {"sign": F.when(is_filled, F.col("sign")), "index": F.when(is_filled, F.expr("offset + position"))}
-    return buckets.groupBy(*keys, *aliased(place)).agg(F.sum(F.coalesce("count", F.lit(0))).alias("count"))
+    sides = points.select(*keys, F.explode_outer("added").alias("side"))
+    buckets = sides.select(*keys, "side", F.posexplode_outer("side.counts").alias("position", "count"))
+    index = _merged_index(F.col("side"), F.col("position")).alias("index")
+    return buckets.groupBy(*keys, "side.sign", index).agg(F.expr("coalesce(sum(count * side.weight), 0) AS count"))
 
 
 def exp_quantiles(buckets: DataFrame, levels: Mapping[str, float]) -> DataFrame:
