@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 8 * 2**20
 
+# The last three are what the tar reader raises when a header claims an absurd size.
+_SIGNS_OF_DAMAGE = (OSError, EOFError, zlib.error, tarfile.TarError, ValueError, OverflowError, MemoryError)
+
 _ARCHIVE_COLUMNS = ("path AS archive_name", "modificationTime AS received_at", "content AS archive_bytes")
 
 
@@ -49,7 +52,7 @@ def _is_readable(content: bytes) -> bool:
             while unzipped.read(_BATCH_BYTES):
                 pass
             return ends_on_block
-    except (OSError, EOFError, zlib.error, tarfile.TarError):
+    except _SIGNS_OF_DAMAGE:
         return False
 
 

@@ -2,7 +2,10 @@
 
 import gzip
 import json
+import random
+import tarfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +101,41 @@ def test_number_points_take_either_value_and_label_scalars_only(spark):
     assert_rows(points.select(*columns), expected)
 
 
+def _damaged(texts: list[str], copies: int) -> list[str]:
+    chance = random.Random(8)
+    splinters = ["", *'{}[]",:\\-.0e \t', "null", "9" * 25, '"":{},', "\\u12", "é"]
+    damaged = []
+    for text in texts * copies:
+        place = chance.randint(0, len(text))
+        damaged.append(text[:place] + chance.choice(splinters) + text[place + chance.choice([0, 1, 1, 9]) :])
+    return damaged
+
+
+def _is_strict_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_randomly_damaged_lines_are_told_apart_and_raise_nothing(spark, data_dir):
+    payload_texts, access_texts = (
+        _damaged(pq.read_table(data_dir / "sf0.01" / f"{name}.parquet")["raw_line"].to_pylist(), copies)
+        for name, copies in (("otlp_lines", 20), ("access_lines", 10))
+    )
+    access = parse_access_lines(lines(spark, access_texts))
+    is_object = F.col("log_attributes").isNotNull()
+    assert_rows(access.select("line_id", is_object), enumerate(map(_is_strict_object, access_texts), start=1))
+
+    valid = [(number,) for number, text in enumerate(payload_texts, start=1) if _is_strict_object(text)]
+    traces, logs, metrics = (_payloads(spark, signal, *payload_texts) for signal in ("traces", "logs", "metrics"))
+    assert_rows(traces.select("line_id"), valid)
+    metric_types = (otlp.number_rows, otlp.histogram_rows, otlp.summary_rows, otlp.exp_histogram_rows)
+    points = [flatten(otlp.metric_records(metrics)) for flatten in metric_types]
+    assert all(rows.toArrow().num_rows for rows in (short_logs(access), otlp.span_rows(traces), otlp.log_rows(logs)))
+    assert all(rows.toArrow().num_rows for rows in points)
+
+
 def test_a_signal_is_the_exact_last_segment_of_a_file_name(spark):
     names = {"logs.json": "logs", "a/b/traces.json": "traces"}
     names |= dict.fromkeys(["logs.json/x", "mylogs.json", "Logs.json"])
@@ -116,6 +154,8 @@ def test_choosing_no_signal_means_all():
 def test_only_whole_archives_and_their_top_level_members_are_read(spark):
     packed = tar({"logs.json": b"one\r\n\n\xff\rtwo", "old/traces.json": b"no", "metrics.json": None, "notes": b"no"})
     whole = gzip.compress(packed)
+    boastful = tarfile.TarInfo("logs.json")
+    boastful.size = 2**80
     archives = {
         "whole": whole,
         "no members": archive(),
@@ -123,6 +163,7 @@ def test_only_whole_archives_and_their_top_level_members_are_read(spark):
         "wrong checksum": whole[:-8] + bytes(8),
         "cut in content": gzip.compress(packed[:516]),
         "cut in header": gzip.compress(packed[:1100]),
+        "absurd size": gzip.compress(boastful.tobuf(tarfile.GNU_FORMAT)),
         "no gzip": packed,
         "empty": b"",
     }

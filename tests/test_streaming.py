@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanloom.functions.predicates import is_failed_span
-from spanloom.functions.times import HOUR, SECOND
+from spanloom.functions.times import HOUR, SECOND, Period
 from spanloom.operators.aggregate import COUNT, Measure
 from spanloom.operators.charts import time_series
 from spanloom.plans.catalog import plain_sql
@@ -22,8 +22,8 @@ from spanloom.streaming.counters import CounterIncreases
 from spanloom.streaming.filters import SET_ASIDE, store_spans_once
 from spanloom.streaming.ingest import store_payloads
 from spanloom.streaming.running import Pace
-from tests.builders import FAILED, T0, at, deliver, span_payload, table
-from tests.support import assert_matches_sql, assert_rows, failing
+from tests.builders import FAILED, T0, access_line, at, deliver, span_payload, table
+from tests.support import assert_matches_sql, assert_rows, failing, settings
 
 H, DAY = 3_600, 86_400
 
@@ -229,3 +229,14 @@ def test_a_storm_of_resends_is_thinned_without_losing_a_pair(spark, tmp_path, ar
     pairs = ErrorPairs(spark, str(tmp_path / "out"))
     pairs.follow(arriving("spans", *storm), arriving("log_records", *logs)).awaitTermination()
     assert_rows(pairs.read().select("body"), [("early",), ("late",), ("resent",)])
+
+
+@pytest.mark.parametrize("timestamp_type", ["INT96", "TIMESTAMP_MICROS"])
+def test_wildly_wrong_clocks_stop_neither_stream_nor_reader(spark, tmp_path, timestamp_type):
+    times = ["01/Jan/0001:00:00:00 +0200", "10/Oct/1582:00:00:00 +0000", "31/Dec/9999:23:59:59 -0200"]
+    texts = [access_line(), *[access_line(time_local=time) for time in times]]
+    deliver(tmp_path, "access_lines", [{"raw_line": text} for text in texts])
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": timestamp_type}):
+        assert live.tail_access_log(spark, str(tmp_path), str(tmp_path / "store")).count() == 4
+        assert live.live_web_kpis(spark, str(tmp_path)).count() == 4
+    assert_rows(read_table(spark, str(tmp_path / "store"), "log_records", Period(T0, at(1))).select("ts"), [(T0,)])
