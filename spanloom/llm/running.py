@@ -1,0 +1,30 @@
+"""Running totals over groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_running_totals(
+    rows: DataFrame, group: str, section: str, order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add, for each of `values`, its sum over the group's rows up to and including this one.
+
+    A group is ordered by the column `section` and then by `order`. Each section is summed in a task of its own,
+    starting from the total of the sections before it. Values must not be null.
+    """
+    rows = rows.withColumns(values)
+    earlier = Window.partitionBy(group).orderBy(section).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(group, section).agg(
+        *[F.sum(F.sum(name)).over(earlier).alias(name) for name in values],
+        (F.count("*").over(earlier) > 0).alias("_is_carried"),
+    )
+    so_far = (
+        Window.partitionBy(group, section)
+        .orderBy(F.desc_nulls_last("_is_carried"), *order)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    both = rows.unionByName(carried.where("_is_carried"), allowMissingColumns=True)
+    summed = both.withColumns({name: F.sum(name).over(so_far) for name in values})
+    return summed.where(F.col("_is_carried").isNull()).drop("_is_carried")
