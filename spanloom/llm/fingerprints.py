@@ -16,47 +16,61 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _HEX_DIGITS = 4
 _TAG_BITS = 4 * _HEX_DIGITS
 
+# A text's least bid, times its number of words, is exponentially distributed. It exceeds this once in 10^10 draws.
+_HOPELESS = 23
+
 
 def _term_counts(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per distinct word of each text. Counts are lengths of runs in the sorted words, which takes no shuffle."""
     text = F.btrim(F.lower(F.nvl("text", F.lit(""))), F.lit(_WHITE_SPACE))
+    hashes = F.transform(F.split(text, f"[{_WHITE_SPACE}]+"), lambda word: F.xxhash64(word))
     words = F.col("words")
     bounds = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i - 1)))
     return (
-        docs.select(*keys, F.sort_array(F.split(text, f"[{_WHITE_SPACE}]+")).alias("words"))
+        docs.select(*keys, F.sort_array(hashes).alias("words"))
         .withColumn("bounds", bounds)
         .select("*", F.posexplode_outer("bounds").alias("number", "start"))
         .where(F.col("start") < F.size(words))
         .select(
             *keys,
-            F.xxhash64(F.get(words, "start")).alias("term"),
+            F.get(words, "start").alias("term"),
             (F.get("bounds", F.col("number") + 1) - F.col("start")).cast("double").alias("weight"),
+            (_HOPELESS / F.size(words)).alias("hopeless"),
         )
     )
 
 
+def _uniform(source: str, lowest_bit: int, n_bits: int) -> str:
+    """SQL for some bits of a hash as a number strictly between 0 and 1."""
+    return f"(((shiftright({source}, {lowest_bit}) & {2**n_bits - 1}) + 0.5D) * {2.0**-n_bits!r}D)"
+
+
 def _draw(number: int) -> Column:
     """A term's bid for one draw, with the draw's tag in its low bits. The least bid of a text wins.
 
     Four uniform numbers, fixed by the term and the draw, give the method's variables: r = -ln(u1 u2) and
     c = -ln(u3 u4) are Gamma(2, 1), and beta = -ln(u1) / r is uniform and independent of r. With
-    t = floor(ln(weight) / r + beta), the bid c / exp(r (t - beta + 1)) is c u2 (u1 u2)^t. Mostly t is 0.
+    t = floor(ln(weight) / r + beta), the bid c / exp(r (t - beta + 1)) is c u2 (u1 u2)^t. Mostly t is 0, and
+    then 1 - u3 u4, which is less than c, shows without a logarithm that the bid is hopeless.
     """
-    first, second = (f"xxhash64(term, {2 * number + half})" for half in (0, 1))
-    u1, u2, u3, u4 = (
-        f"(({bits} + 0.5D) * {2.0**-32!r}D)"
-        for source in (first, second)
-        for bits in (f"shiftrightunsigned({source}, 32)", f"({source} & {2**32 - 1})")
-    )
+    seeded = f"(term ^ xxhash64({number}))"
+    bits, more_bits = f"xxhash64({seeded})", f"xxhash64(~{seeded})"
+    u1, u2, u3, u4 = _uniform(more_bits, 32, 32), _uniform(bits, 36, 28), _uniform(bits, 18, 18), _uniform(bits, 0, 18)
 
     def packed(bid: str, t: str) -> str:
         # Bids are below 64, which leaves 41 bits for their fraction.
-        return f"shiftleft(bigint({bid} * {2.0**41!r}D), {_TAG_BITS}) | xxhash64({first} ^ {t}) & {2**_TAG_BITS - 1}"
+        return f"shiftleft(bigint({bid} * {2.0**41!r}D), {_TAG_BITS}) | ({more_bits} ^ {t}) & {2**_TAG_BITS - 1}"
 
     lowest_step = f"-ln({u3} * {u4}) * {u2}"
     t = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
     higher_step = f"{lowest_step} * pow({u1} * {u2}, {t})"
-    return F.expr(f"if(weight * {u2} < 1, {packed(lowest_step, '0')}, {packed(higher_step, t)})")
+    return F.expr(
+        f"""CASE
+            WHEN weight * {u2} >= 1 THEN {packed(higher_step, t)}
+            WHEN (1 - {u3} * {u4}) * {u2} < hopeless THEN {packed(lowest_step, "0")}
+            ELSE {2**63 - 1}
+        END"""
+    )
 
 
 def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), draws: int = 64) -> DataFrame:
