@@ -14,7 +14,6 @@ from spanloom.functions.numbers import exact_sum, usable_number
 from spanloom.functions.predicates import Condition, any_of, condition
 from spanloom.operators.combine import side_by_side
 from spanloom.operators.order_statistics import exact_quantiles
-from spanloom.operators.sizing import fits_one_task
 
 FUNCTIONS = ("count", "count_distinct", "sum", "avg", "min", "max", "quantile", "last_value", "any")
 
@@ -120,15 +119,11 @@ def aggregate(rows: DataFrame, by: Fields = (), /, **measures: Measure) -> DataF
     separate = []
     for levels in _quantile_families(measures):
         first = next(iter(levels))
-        if not measures[first].exact:
-            found = F.percentile_approx(first, list(levels.values()), QUANTILE_ACCURACY)
-        elif fits_one_task(values):
-            # This holds a whole group in memory, so it only ever sees an input that was checked to be small.
-            found = F.percentile(first, list(levels.values()))
-        else:
+        if measures[first].exact:
             separate.append(exact_quantiles(values, keys, first, levels))
-            continue
-        figures |= {name: found[index].cast("double") for index, name in enumerate(levels)}
+        else:
+            found = F.percentile_approx(first, list(levels.values()), QUANTILE_ACCURACY)
+            figures |= {name: found[index].cast("double") for index, name in enumerate(levels)}
 
     together = values.groupBy(*keys).agg(*aliased(figures or {"_rows": F.count("*")}))
     return side_by_side([together, *separate], keys).select(*keys, *measures)

@@ -34,7 +34,7 @@ def time_series(rows: DataFrame, bucket: timedelta, by: Fields = (), /, **measur
 def breakdown(rows: DataFrame, by: Fields, /, descending: bool = True, **measures: Measure) -> DataFrame:
     """One row per group, with its `place` by the first measure and then by the keys."""
     order = by_figure(next(iter(measures)), list(named(by)), descending)
-    numbered = number_rows(aggregate(rows, by, **measures), order, sized_by=rows)
+    numbered = number_rows(aggregate(rows, by, **measures), order)
     return numbered.withColumn("place", F.col("place").cast("int"))
 
 

@@ -1,13 +1,13 @@
 """What all metric types share: the identity of a series, and each point's predecessor in it."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import labels, sorted_entries
-from spanloom.functions.numbers import quotient
-from spanloom.functions.times import MINUTE, from_nanos, nanos
+from spanloom.functions.times import from_nanos, nanos
 from spanloom.operators.skew import Skew, look_back
 
 _MAPS = ("resource_attributes", "point_attributes")
@@ -30,15 +30,25 @@ def with_labels(points: DataFrame) -> DataFrame:
     return points.withColumns({name.replace("attributes", "labels"): labels(name) for name in _MAPS})
 
 
-def with_previous(points: DataFrame, identity: Sequence[str], values: Sequence[str]) -> DataFrame:
+def with_previous(
+    points: DataFrame, identity: Sequence[str], values: Sequence[str], since: datetime | None = None
+) -> DataFrame:
     """One point per series and time, with the struct `previous`: `ts_ns` and `values` of the one before.
 
     Of points that share a `ts_ns`, the greatest by `values` is kept, and of those one whose `ts` agrees with
-    it, so that neither repeats nor the order of arrival matter. To chart a period, pass points from before
-    it too and filter the result: a series' first point has no predecessor.
+    it, so that neither repeats nor the order of arrival matter. Points before `since` serve only as predecessors,
+    and each task reduces them to the last of each series before anything is shuffled.
     """
     point = F.struct("ts_ns", *values, (F.col("ts") == from_nanos("ts_ns")).alias("_times_agree"), "ts")
+    # With the hash in front, sorting tells series apart without comparing their attributes.
+    series = ["series_hash", "series"]
     keyed = points.select(series_key(*identity), "ts_ns", point.alias("point"))
-    minute = quotient(F.col("ts_ns"), nanos(MINUTE))
-    walked = look_back(keyed, Skew.of(keyed, ["series"]), "ts_ns", "point", slice_by=minute)
+    keyed = keyed.withColumn("series_hash", F.xxhash64("series"))
+    is_wanted = F.lit(True) if since is None else F.col("ts_ns") >= nanos(since)
+    steps = keyed.where(is_wanted)
+    skew = Skew.of(steps, series)
+    if since is not None:
+        last = keyed.where(~is_wanted).groupBy(*series).agg(F.max("point").alias("point"))
+        steps = steps.unionByName(last.withColumn("ts_ns", F.col("point.ts_ns")))
+    walked = look_back(steps, skew, "ts_ns", "point").where(is_wanted)
     return unpack_series(walked.select("series", "point.*", F.col("earlier").alias("previous")).drop("_times_agree"))

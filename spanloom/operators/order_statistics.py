@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.fields import join_key
 from spanloom.functions.predicates import any_of
-from spanloom.operators.sizing import fits_one_task, materialize
 from spanloom.operators.skew import Lookup
 from spanloom.session import task_rows
 
@@ -33,57 +32,54 @@ def _wanted_cells(values: DataFrame, piece: Column, positions: Positions) -> Dat
     """Cut each cell by `piece` and keep the pieces that hold a wanted position.
 
     A cell is known by its `group` and by `before`, the number of the group's values below it. The group's
-    size `n` is null until the first cut has counted it.
+    size `n` is null until the first cut has counted it. Each `value` stands for `size` equal ones.
     """
-    cell = Window.partitionBy("group", "before")
+    cell = Window.partitionBy("group", "before").orderBy("piece")
+    whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = values.groupBy("group", "n", "before", piece.alias("piece")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("size").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     placed = pieces.withColumns(
         {
-            "n": F.coalesce("n", F.sum("size").over(cell)),
-            "before": F.col("before") + F.sum("size").over(cell.orderBy("piece")) - F.col("size"),
+            "n": F.coalesce("n", F.sum("size").over(whole_cell)),
+            "before": F.col("before") + F.sum("size").over(cell) - F.col("size"),
         }
     )
     return placed.drop("piece").where(any_of(*map(_holds, positions(F.col("n")))))
 
 
-def _band(number: Column) -> Column:
+def logarithmic_band(number: Column) -> Column:
+    """Suits magnitudes such as latencies. Epoch times all share a few bands, and are better cut evenly."""
     return F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_E_FOLD)
 
 
-def _narrow(values: DataFrame, positions: Positions) -> DataFrame:
-    """Keep only the values of wanted cells, each of which fits one task or holds a single value."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    is_crowded = (F.col("size") > task_rows(values.sparkSession)) & (low < high)
-    piece = _band(value)
-    while True:
-        wanted = _wanted_cells(values, piece, positions)
-        cells = Lookup(wanted.withColumn("band", _band(low)), ["group", "band"])
-        banded = values.select("group", "value", _band(value).alias("band"))
-        values = cells.join_to(banded).where(value.between(low, high))
-        if cells.rows.where(is_crowded).isEmpty():
-            return values
-        values = materialize(values)
-        piece = F.floor(F.try_divide(value - low, high - low) * _PIECES)
-
-
-def values_at(rows: DataFrame, by: Sequence[str], value: str, positions: Positions) -> DataFrame:
+def values_at(
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    positions: Positions,
+    band: Callable[[Column], Column] = logarithmic_band,
+) -> DataFrame:
     """The values at chosen 0-based positions of each group's sorted, non-null, finite values.
 
-    `positions` turns the number of values into the positions wanted. Gives the keys as the struct `group`,
-    that number `n`, and `picked`, a list with one value per position. A group without values gives no row.
+    `positions` turns the number of values into the positions wanted, and `band` makes the first cut. Gives the keys
+    as the struct `group`, that number `n`, and `picked`, a list with one value per position. A group without values
+    gives no row. The rows are read once per cut and once more; only the wanted cells are stored.
     """
-    values = rows.where(F.col(value).isNotNull()).select(
-        join_key(by).alias("group"),
-        F.lit(None).cast("bigint").alias("n"),
-        F.lit(0).cast("bigint").alias("before"),
-        F.col(value).alias("value"),
-    )
-    if not fits_one_task(values):
-        values = _narrow(values, positions)
-    picked = [F.max(F.when(_holds(position), F.col("low"))) for position in positions(F.col("n"))]
-    found = _wanted_cells(values, F.col("value"), positions)
+    number, low, high = F.col("value"), F.col("low"), F.col("high")
+    grouped = rows.where(F.col(value).isNotNull()).select(join_key(by).alias("group"), F.col(value).alias("value"))
+    values = grouped.selectExpr("group", "bigint(NULL) AS n", "0L AS before", "value", "1L AS size")
+    is_crowded = (F.col("size") > task_rows(rows.sparkSession)) & (low < high)
+    piece, crowded = band(number), True
+    while crowded:
+        wanted = _wanted_cells(values, piece, positions).withColumn("band", band(low))
+        cells = Lookup(wanted, ["group", "band"], crowded=F.count_if(is_crowded))
+        opened = cells.join_to(grouped.withColumn("band", band(number))).where(number.between(low, high) & (low < high))
+        uniform = cells.rows.where(low == high).withColumn("value", low)
+        values = opened.withColumn("size", F.lit(1)).unionByName(uniform)
+        piece, crowded = F.floor(F.try_divide(number - low, high - low) * _PIECES), cells.figures["crowded"]
+    picked = [F.max(F.when(_holds(position), low)) for position in positions(F.col("n"))]
+    found = _wanted_cells(values.repartition("group"), number, positions)
     return found.groupBy("group", "n").agg(F.array(*picked).alias("picked"))
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.operators.sizing import fits_one_task, materialize
+from spanloom.operators.sizing import Measured, materialize
+from spanloom.session import task_rows
 
 Order = Sequence[Column | str]
 
@@ -30,19 +31,16 @@ def first_rows_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: in
     return _numbered(rows, order, by).where(F.col("place") <= k)
 
 
-def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), sized_by: DataFrame | None = None) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add `place`, a bigint from 1, over all rows or within each of a few fixed sections `by`.
 
-    A large table is sorted across range partitions, and each partition's own numbering is raised by the
-    sizes of those before it. End `order` with a unique column, so that even ties are spread.
-    `sized_by` is a plain scan with at least as many rows; if that is small, nothing needs to be stored.
+    Rows that need more than one task are sorted across range partitions, and each partition's own numbering is
+    raised by the sizes of those before it. End `order` with a unique column, so that even ties are spread.
     """
-    is_small = sized_by is not None and fits_one_task(sized_by)
-    if not is_small:
-        rows = materialize(rows)
-        is_small = fits_one_task(rows)
-    if is_small:
-        return _numbered(rows, order, by).withColumn("place", F.col("place").cast("bigint"))
+    measured = Measured(rows)
+    rows = measured.rows
+    if measured.count <= task_rows(rows.sparkSession):
+        return _numbered(rows.coalesce(1), order, by).withColumn("place", F.col("place").cast("bigint"))
     in_ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     position = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     laid_out = materialize(in_ranges.withColumns(position))

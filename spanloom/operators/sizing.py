@@ -1,9 +1,16 @@
 """Measuring intermediate results and controlling how often they are computed."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from spanloom.session import broadcast_bytes, work_folder
 
-from spanloom.session import broadcast_bytes, task_rows, work_folder
+_MOST_THREADS = 16
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,15 +25,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether there are at most `spark.spanloom.taskRows` rows. The scan stops as soon as there are more."""
-    return not rows.select().offset(task_rows(rows.sparkSession)).take(1)
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in Spark's memory: a slot of eight bytes, and its content."""
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[part.name], part.dataType) for part in data_type), F.lit(8))
+    if isinstance(data_type, (ArrayType, MapType)):
+        return _bytes_of(F.to_json(value), StringType()) + 8 * F.greatest(F.size(value), F.lit(0))
+    if isinstance(data_type, (StringType, BinaryType)):
+        return 8 + F.nvl(F.octet_length(value), F.lit(0)).cast("bigint")
+    return F.lit(8)
+
+
+class Measured:
+    """Rows that were materialized, and counted and weighed on the way, which takes no job of its own.
+
+    `figures` names further aggregates to take along.
+    """
+
+    def __init__(self, rows: DataFrame, **figures: Column):
+        size = sum((_bytes_of(rows[index], column.dataType) for index, column in enumerate(rows.schema)), F.lit(8))
+        wanted = {**figures, "_rows": F.count("*"), "_bytes": F.sum(size)}
+        observation = Observation()
+        self.rows = materialize(rows.observe(observation, *[figure.alias(name) for name, figure in wanted.items()]))
+        self.figures = observation.get
+        self.count: int = self.figures["_rows"]
+        self.fits_broadcast: bool = (self.figures["_bytes"] or 0) <= broadcast_bytes(rows.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they take at most `spark.spanloom.broadcastBytes`."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured uncompressed, take at most `spark.spanloom.broadcastBytes`."""
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= broadcast_bytes(rows.sparkSession)
+def concurrently[Name, Result](
+    spark: SparkSession, jobs: Iterable[tuple[Name, Callable[[], Result]]]
+) -> dict[Name, Result]:
+    """Run independent jobs side by side, each starting as soon as it is named, and wait for all of them."""
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs}
+    return {name: outcome.result() for name, outcome in started.items()}
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -10,47 +10,51 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spanloom.operators.sizing import fits_broadcast, fits_one_task, materialize
-from spanloom.session import task_rows
+from spanloom.operators.sections import section_of
+from spanloom.operators.sizing import Measured
+from spanloom.session import shuffle_width, task_rows
 
-# Keys are counted by hash bucket, which bounds the count's state and result whatever the number of keys.
-_BUCKETS = 65_536
+# The sample holds about this many rows of a key that just fills a task.
+_SAMPLED_PER_SHARE = 32
 
-# A share is at least this fraction of the crowded rows, which bounds the copies that salting makes.
-_SMALLEST_SHARE = 1 / 8_192
-
-Step = Callable[[DataFrame], DataFrame]
+# Any further key holds less than this fraction of the rows, so they even out like ordinary ones.
+_MOST_KEYS = 8_192
 
+# Bounds the copies that salting makes of one row.
+_MOST_SHARES = 8_192
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), _BUCKETS)
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Skew:
-    """The hash buckets of `keys` that are too full for one task, and the number of shares each needs."""
+    """The hashes of the `keys` that have too many rows for one task, and the number of shares each needs."""
 
     keys: Sequence[str]
     shares: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
-        """Measure `rows` in one pass over the key columns."""
-        if fits_one_task(rows):
-            return cls(keys, {})
+        """Count the keys of a thin sample of `rows`. That only decides where work is done, never its result."""
         limit = task_rows(rows.sparkSession)
-        crowded = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > limit).collect())
-        share = max(limit, sum(crowded.values()) * _SMALLEST_SHARE)
-        return cls(keys, {bucket: math.ceil(n / share) for bucket, n in crowded.items() if n > share})
+        per_share = min(_SAMPLED_PER_SHARE, limit)
+        counts = rows.sample(per_share / limit, seed=0).groupBy(F.xxhash64(*keys)).count()
+        hottest = counts.where(F.col("count") > per_share).orderBy(F.desc("count")).limit(_MOST_KEYS)
+        return cls(keys, {key_hash: math.ceil(count / per_share) for key_hash, count in hottest.collect()})
+
+    def key_hash(self) -> Column:
+        return F.xxhash64(*self.keys)
 
     def is_hot(self) -> Column:
-        return _bucket(self.keys).isin(list(self.shares))
+        return self.key_hash().isin(list(self.shares))
 
     def share_count(self) -> Column:
         """Into how many shares a row's key is split; 1 for ordinary keys."""
-        entries = [F.lit(number) for entry in self.shares.items() for number in entry]
-        return F.when(self.is_hot(), F.create_map(*entries)[_bucket(self.keys)]).otherwise(1)
+        entries = [F.lit(number).cast("bigint") for entry in self.shares.items() for number in entry]
+        needed = F.least(F.create_map(*entries)[self.key_hash()], F.lit(_MOST_SHARES)).cast("int")
+        return F.when(self.is_hot(), needed).otherwise(1)
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Send each key's rows through one of two steps that give the same columns."""
@@ -74,30 +78,38 @@ def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inne
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-class Lookup:
+def join_totals(rows: DataFrame, totals: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` with an aggregate by the same keys, such that Spark can split the hot ones while it runs.
+
+    It does so only if both sides come straight from a shuffle. Coalescing to no fewer partitions makes it forget that
+    the aggregate is already where the join wants it.
+    """
+    return rows.join(totals.coalesce(max(shuffle_width(rows.sparkSession), 2)), keys, how)
+
+
+class Lookup(Measured):
     """A table that is computed once and joined to larger ones: by broadcast if it proves small."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = materialize(rows)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **figures: Column):
+        super().__init__(rows, **figures)
         self._keys = list(keys)
-        self._is_small = fits_broadcast(self.rows)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with `rows` on the left."""
-        if self._is_small:
-            return rows.join(F.broadcast(self.rows), self._keys, how)
+        if self.fits_broadcast:
+            return rows.join(self.for_join(), self._keys, how)
         return salted_join(rows, self.rows, Skew.of(rows, self._keys), how)
 
 
-def look_back(rows: DataFrame, skew: Skew, order: str, value: str, slice_by: Column) -> DataFrame:
+def look_back(rows: DataFrame, skew: Skew, order: str, value: str) -> DataFrame:
     """Walk each key of `skew.keys` by `order`, and tell every step what came before it.
 
     Gives one row per key and `order`, with its greatest `value` and with `earlier`: the greatest value of
     any step before, null for the first. If the value is a struct that starts with the order, `earlier` is
     the previous step's value.
 
-    Ordinary keys take one shuffle and one sort. Hot keys are cut by `slice_by`, which must not fall as
-    `order` rises, and each slice is seeded with the greatest value of the slices before it.
+    Ordinary keys take one shuffle and one sort. Hot keys are cut into slices by their number of rows, and each
+    slice is seeded with the greatest value of the slices before it. `order` is a whole number, or a struct of them.
     """
     keys = list(skew.keys)
 
@@ -114,7 +126,11 @@ def look_back(rows: DataFrame, skew: Skew, order: str, value: str, slice_by: Col
         return walked.where(F.col(order).isNotNull() & ~F.col("_repeats")).drop("_repeats")
 
     def walk_in_slices(hot: DataFrame) -> DataFrame:
-        steps = hot.groupBy(*keys, order).agg(F.max(value).alias(value)).withColumn("_slice", slice_by)
+        order_type = hot.schema[order].dataType
+        parts = [f"{order}.{name}" for name in order_type.names] if isinstance(order_type, StructType) else [order]
+        n_rows = sum(skew.shares.values()) * task_rows(hot.sparkSession)
+        slice_no = section_of(hot, [skew.key_hash(), *map(F.col, parts)], n_rows)
+        steps = hot.groupBy(*keys, order).agg(F.max(value).alias(value)).withColumn("_slice", slice_no)
         before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         seeds = steps.groupBy(*keys, "_slice").agg(F.max(F.max(value)).over(before).alias(value))
         return walk(steps.unionByName(seeds, allowMissingColumns=True), *keys, "_slice")

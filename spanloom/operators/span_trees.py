@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.predicates import is_failed_span
 from spanloom.operators.combine import stacked
 from spanloom.operators.dedup import SPAN_KEY, one_row_per_span
-from spanloom.operators.sizing import fits_one_task, materialize
+from spanloom.operators.sizing import materialize
 from spanloom.operators.skew import Lookup, Skew, salted_join
 from spanloom.session import task_rows
 
@@ -175,11 +175,9 @@ def _climb(spans: DataFrame, sized_by: DataFrame, through_cycles: bool) -> DataF
     Without `through_cycles`, a climb that `met_cycle` is only known to have done so.
     """
     links = spans.select(*SPAN_KEY, "parent_span_id", "service_name")
-    if fits_one_task(sized_by):
-        return _climb_in_tasks(links)
     sizes = sized_by.groupBy("trace_id").count()
     oversize = Lookup(sizes.where(F.col("count") > task_rows(spans.sparkSession)), ["trace_id"])
-    if oversize.rows.isEmpty():
+    if not oversize.count:
         return _climb_in_tasks(links)
     small, large = oversize.join_to(links, "left_anti"), oversize.join_to(links, "left_semi")
     return stacked([_climb_in_tasks(small), _climb_by_joins(large, through_cycles)])

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.numbers import floor_quotient, quotient
 from spanloom.functions.payload_times import cut_at_times, join_shifted
-from spanloom.functions.times import nanos
+from spanloom.functions.times import MINUTE, nanos
 from spanloom.operators.combine import stacked
 from spanloom.operators.order_statistics import values_at
-from spanloom.operators.ranking import Order, number_rows
+from spanloom.operators.ranking import number_rows
+from spanloom.operators.sections import section_of, with_running_totals
+from spanloom.operators.sizing import Measured
 from spanloom.operators.skew import Lookup
 
 
@@ -43,7 +45,13 @@ class Timeline:
     @classmethod
     def of(cls, anchored: DataFrame) -> "Timeline | None":
         """From the sorted `anchor_ns` at positions n/20 and 19n/20; None if there are no rows."""
-        found = values_at(anchored, [], "anchor_ns", lambda n: [quotient(n, 20), quotient(n * 19, 20)])
+        found = values_at(
+            anchored,
+            [],
+            "anchor_ns",
+            positions=lambda n: [quotient(n, 20), quotient(n * 19, 20)],
+            band=lambda anchor_ns: quotient(anchor_ns, nanos(MINUTE)),
+        )
         return next((cls(*row.picked) for row in found.collect()), None)
 
     @property
@@ -68,9 +76,17 @@ class Timeline:
 EMPTY_TIMELINE = Timeline(0, 0)
 
 
-def chunk_in_order(rows: DataFrame, order: Order, size: int) -> DataFrame:
-    """Add `place` from 1, and `chunk_no` from 0 for each run of `size` rows."""
-    return number_rows(rows, order).withColumn("chunk_no", quotient(F.col("place") - 1, size))
+def chunk_in_order(rows: DataFrame, by: str, order: Sequence[str], size: int) -> DataFrame:
+    """Within each of the few values of `by`, add `place` from 1, and `chunk_no` from 0 for each run of `size` rows.
+
+    `order` names whole numbers, and ties fall in any order. The rows are stored once and shuffled once; the sizes
+    of the sections come from the stored keys alone.
+    """
+    measured = Measured(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    order = [*order, "_tie"]
+    section = section_of(measured.rows, [F.xxhash64(by), *map(F.col, order)], measured.count)
+    numbered = with_running_totals(measured.rows.withColumn("_section", section), by, "_section", order, place=F.lit(1))
+    return numbered.withColumn("chunk_no", quotient(F.col("place") - 1, size)).drop("_tie", "_section")
 
 
 def replay_order(anchored: DataFrame, timeline: Timeline, ties: Sequence[str]) -> DataFrame:

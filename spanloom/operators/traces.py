@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.numbers import exact_sum, quotient
+from spanloom.functions.numbers import exact_sum
 from spanloom.functions.predicates import is_failed_span
-from spanloom.functions.times import SECOND, nanos
 from spanloom.operators.combine import stacked
 from spanloom.operators.dedup import SPAN_KEY, one_row_per_span
 from spanloom.operators.skew import Skew, look_back, salted_join
@@ -72,8 +71,7 @@ def self_time_by_operation(spans: DataFrame) -> DataFrame:
     """
     skew = Skew.of(keyed_by_parent(spans), SPAN_KEY)
     timed = one_row_per_span(spans, _TIMED_SPAN).withColumn("end_ns", _end_ns())
-    second = quotient(F.col("ts_ns"), nanos(SECOND))
-    pieces = look_back(keyed_by_parent(timed), skew, "ts_ns", "end_ns", slice_by=second).select(
+    pieces = look_back(keyed_by_parent(timed), skew, "ts_ns", "end_ns").select(
         *SPAN_KEY, F.greatest("ts_ns", "earlier").alias("piece_start"), F.col("end_ns").alias("piece_end")
     )
     overlap = F.greatest(F.least("piece_end", "end_ns") - F.greatest("piece_start", "ts_ns"), F.lit(0))

@@ -1,4 +1,4 @@
-"""Session defaults, the library's two size limits and its work folder."""
+"""Session defaults, the library's size limits and its work folder."""
 
 import tempfile
 import uuid
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.spanloom.taskRows"
 BROADCAST_BYTES = "spark.spanloom.broadcastBytes"
+BATCH_ROWS = "spark.spanloom.batchRows"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -52,6 +53,16 @@ def planned_cores(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, 200)
 
 
+def batch_rows(spark: SparkSession) -> int:
+    """About how many rows a stream that depends on the order of arrival takes in one batch."""
+    return int(spark.conf.get(BATCH_ROWS, str(planned_cores(spark) * 1_000_000)))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle can keep busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder named by `spark.checkpoint.dir`.
 

@@ -11,19 +11,15 @@ import pytest
 
 from spanloom.plans.catalog import named_queries, plain_sql
 from spanloom.schemas import RAW_TABLES, SIGNAL_TABLES
-from spanloom.session import BROADCAST_BYTES, TASK_ROWS
+from spanloom.session import BATCH_ROWS, BROADCAST_BYTES, TASK_ROWS
 from tests.hostile import write_hostile_store
 from tests.support import assert_matches_sql, duck, plain, settings
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
-# The queries that choose another plan when a group or a lookup table proves large.
-SIZE_DEPENDENT = """
-    attribute_coverage checkout_dashboard clamp_timeline counter_deltas discovery_catalog error_origins
-    exp_histogram_quantiles histogram_deltas live_counter_deltas logs_with_spans merge_reloaded_spans
-    operation_measures operation_self_time rebase_traces_and_logs service_call_graph service_health_kpis
-    silent_failures span_tree_depths spans_of_error_traces summary_series trace_summaries""".split()
+# Everything that splits a group, cuts a backlog or chooses a broadcast asks for one of these limits.
+LOW_LIMITS = {TASK_ROWS: "40", BROADCAST_BYTES: "0", BATCH_ROWS: "3000"}
 
 # The queries that give rows without any input, or that measure their input before they run.
 DEFINED_WHEN_EMPTY = """
@@ -60,9 +56,9 @@ class TestSampleTables(_Comparison):
 
 
 class TestPlansForHugeInputs(_Comparison):
-    limits = {TASK_ROWS: "40", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = LOW_LIMITS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    @pytest.mark.parametrize("name", WITH_SQL)
     def test_query_matches_its_sql(self, outcomes, name):
         outcomes[name].result()
 

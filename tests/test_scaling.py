@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spanloom.operators.bloom import possibly_among
 from spanloom.operators.order_statistics import exact_quantiles, values_at
 from spanloom.operators.ranking import first_rows_per_group, number_rows
-from spanloom.operators.sizing import fits_broadcast, fits_one_task, materialize
-from spanloom.operators.skew import Lookup, Skew, look_back, salted_join
+from spanloom.operators.sizing import Measured, materialize
+from spanloom.operators.skew import Lookup, Skew, join_totals, look_back, salted_join
+from spanloom.operators.timeline import chunk_in_order
 from spanloom.session import BROADCAST_BYTES, TASK_ROWS
 from tests.builders import frame
 from tests.support import assert_rows, physical_plan, settings
@@ -32,10 +34,11 @@ def _mostly_one_key(spark):
 
 
 def test_size_checks_include_their_limit(spark):
-    with settings(spark, {TASK_ROWS: "10", BROADCAST_BYTES: "1000"}):
-        assert [fits_one_task(spark.range(n)) for n in (0, 10, 11)] == [True, True, False]
-        assert fits_broadcast(spark.range(0)) and fits_broadcast(spark.range(50))
-        assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 1000) AS text"))
+    with settings(spark, {BROADCAST_BYTES: "1600"}):
+        sizes = [Measured(spark.range(n)) for n in (0, 100, 101)]
+        assert [(size.count, size.fits_broadcast) for size in sizes] == [(0, True), (100, True), (101, False)]
+        for wide in ("repeat('x', 1600)", "struct(repeat('x', 1600))", "array_repeat(0, 200)"):
+            assert not Measured(spark.range(1).selectExpr(f"{wide} AS wide")).fits_broadcast
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -115,10 +118,51 @@ def test_looking_back_crosses_slices_and_gaps(spark, either_size):
         for step, value in steps.items()
     ]
     steps = frame(spark, "k string, step int, v int", rows)
-    assert_rows(look_back(steps, Skew.of(steps, ["k"]), "step", "v", F.expr("step div 7")), expected)
+    assert_rows(look_back(steps, Skew.of(steps, ["k"]), "step", "v"), expected)
 
 
 def test_a_hot_key_is_walked_by_many_tasks(spark):
     steps = _mostly_one_key(spark).withColumn("v", F.col("id"))
     with settings(spark, SPREAD_OUT):
-        assert _largest_task_share(look_back(steps, Skew.of(steps, ["k"]), "id", "v", F.expr("id div 100"))) < 0.25
+        assert _largest_task_share(look_back(steps, Skew.of(steps, ["k"]), "id", "v")) < 0.25
+
+
+@pytest.mark.parametrize("step", ["1748908800000000000 + id", "struct(1748908800000000 AS arrived, id AS ts_ns)"])
+def test_a_key_that_is_hot_within_one_instant_is_walked_by_many_tasks(spark, step):
+    steps = spark.range(0, 50_000, 1, 4).selectExpr("'series' AS k", f"{step} AS step", "id AS v")
+    with settings(spark, SPREAD_OUT):
+        walked = look_back(steps, Skew.of(steps, ["k"]), "step", "v")
+        assert _largest_task_share(walked) < 0.25
+        assert walked.where("earlier = v - 1").count() == 49_999
+
+
+def test_a_hot_key_is_found_however_many_ordinary_rows_surround_it(spark):
+    rows = spark.range(0, 80_000_000, 1, 8).selectExpr("if(id < 30000, 0, id) AS k")
+    with settings(spark, {TASK_ROWS: "1000"}):
+        skew = Skew.of(rows, ["k"])
+    assert len(skew.shares) == 1 and 25 <= sum(skew.shares.values()) <= 35
+    assert_rows(spark.range(100).toDF("k").where(skew.is_hot()), [(0,)])
+
+
+def test_spark_splits_a_hot_key_in_a_join_with_its_own_totals(spark):
+    rows = _mostly_one_key(spark)
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    with settings(spark, SPREAD_OUT | {f"spark.sql.adaptive.{size}": "8k" for size in sizes}):
+        joined = join_totals(rows, rows.groupBy("k").count(), "k").where("id + count > 0")
+        assert _largest_task_share(joined) < 0.25
+
+
+def test_chunks_follow_the_order_across_sections_and_ties(spark):
+    rows = _mostly_one_key(spark).withColumn("side", F.col("id") % 2)
+    with settings(spark, SPREAD_OUT):
+        chunked = chunk_in_order(rows, "side", ["k"], 50)
+        assert _largest_task_share(chunked) < 0.25
+    keys = {side: sorted(row.k for row in rows.collect() if row.side == side) for side in (0, 1)}
+    expected = [(side, key, n + 1, n // 50) for side in keys for n, key in enumerate(keys[side])]
+    assert_rows(chunked.select("side", "k", "place", "chunk_no"), expected)
+
+
+def test_a_bloom_filter_keeps_every_member_and_few_strangers(spark):
+    passed = possibly_among(spark.range(200_000), spark.range(0, 200_000, 50), ["id"])
+    assert passed.where("id % 50 = 0").count() == 4_000
+    assert passed.count() < 4_000 + 2_000
