@@ -1,15 +1,19 @@
 """Upserting deliveries of spans into a table that has one row per span.
 
 A span lives in the part of the day on which it first arrived. Resends come soon after the original, so a
-delivery writes its own day and rewrites a few recent ones; of all other days it reads only a few columns.
+delivery writes its own day and rewrites a few recent ones; of all other days it reads only a few columns, and
+shuffles only the keys that pass a Bloom filter of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.times import utc_date
+from spanloom.operators.bloom import possibly_among
 from spanloom.operators.dedup import SPAN_KEY
 from spanloom.schemas import TABLES
+from spanloom.session import work_folder
+from spanloom.sources.files import partition_values, read_like
 from spanloom.sources.versioned_table import PART, VersionedTable
 
 # Of the rows of one span, the greatest by these wins. The hash of the whole row settles the last ties,
@@ -36,6 +40,7 @@ def _parts_to_rewrite(incoming: DataFrame, stored: DataFrame) -> list[str] | Non
     rank = F.struct(*_PRECEDENCE)
     offered = incoming.groupBy(*SPAN_KEY).agg(F.max(rank).alias("best"), F.min("received_at").alias("earliest"))
     known = stored.select(*SPAN_KEY, rank.alias("rank"), "first_received", F.col(PART).cast("string"))
+    known = possibly_among(known, incoming, SPAN_KEY)
     changes = F.expr("bool_or(rank IS NULL OR best > rank OR earliest < first_received)")
     changed = dict(offered.join(known, SPAN_KEY, "left").groupBy(PART).agg(changes).collect())
     return [part for part in changed if part is not None] if any(changed.values()) else None
@@ -49,3 +54,11 @@ def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:
     if parts is not None:
         merged = _winners(incoming.unionByName(table.read(version, parts).drop(PART)))
         table.publish(merged, version + 1, replacing=parts)
+
+
+def merge_by_day(table: VersionedTable, spans: DataFrame) -> None:
+    """Merge a backlog as one delivery for each UTC day of arrival. It is read once, to split it."""
+    folder = work_folder(spans.sparkSession, "deliveries")
+    spans.withColumn("day", utc_date("received_at")).write.partitionBy("day").parquet(folder)
+    for day in sorted(partition_values(spans.sparkSession, folder, "day")):
+        merge_delivery(table, read_like(spans, f"{folder}/day={day}"))
