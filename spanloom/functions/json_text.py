@@ -1,5 +1,7 @@
 """Checking and reading lines of JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ WHITE_SPACE = " \t\r\n"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no line can know, and therefore neither imitate nor clash with.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 # Everything up to the next number outside a string, and that number. `\G` ties each match to the one
 # before, so the scan always knows whether it is inside a string.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
@@ -31,17 +36,38 @@ def is_blank(line: Field) -> Column:
     return ~field(line).rlike(f"[^{WHITE_SPACE}]")
 
 
+def _listed(line: Field) -> Column:
+    return F.concat(F.lit("["), field(line), F.lit(f',{{"{_END_MARK}":true}}]'))
+
+
 def is_json_object(line: Field) -> Column:
     """Whether a line is exactly one complete JSON object, padding aside.
 
     Spark's parsers ignore whatever follows the first value. So the line is read as the first element of
     a list whose second element is a marker, which the parser reaches only if nothing stands in between.
     """
-    listed = F.concat(F.lit("["), field(line), F.lit(',{"_line_ends_here":true}]'))
-    parsed = F.from_json(listed, "array<struct<_line_ends_here boolean>>", _STRICT_JSON)
+    parsed = F.from_json(_listed(line), f"array<struct<{_END_MARK} boolean>>", _STRICT_JSON)
     return parsed.cast("string").eqNullSafe(F.expr("string(array(struct(boolean(null)), struct(true)))"))
 
 
+def parse_object(line: Field, name: str, data_type: str) -> Column:
+    """A struct with the member `name` of a line; null unless the line is exactly one complete JSON object.
+
+    One parse both checks the line, as in `is_json_object`, and reads it. Only if that stumbles is the line looked at
+    again, since a member of an unexpected type does not make it invalid.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":'), _listed(line), F.lit("}"))
+    layout = f"{_END_MARK} array<struct<{name} {data_type}, {_END_MARK} boolean>>, stumbled string"
+
+    def checked(parsed: Column) -> Column:
+        first, second = F.get(parsed[_END_MARK], 0), F.get(parsed[_END_MARK], 1)
+        return F.when(
+            parsed["stumbled"].isNull() & first.isNotNull() & second[_END_MARK], F.struct(first[name].alias(name))
+        ).when(is_json_object(line), F.from_json(field(line), f"{name} {data_type}"))
+
+    return let(F.from_json(wrapped, layout, {**_STRICT_JSON, "columnNameOfCorruptRecord": "stumbled"}), checked)
+
+
 def _without_repeats_or_nulls(parsed: Column) -> Column:
     has_repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
     distinct = F.when(has_repeats, F.map_from_entries(last_per_key(F.map_entries(parsed)))).otherwise(parsed)

@@ -51,6 +51,13 @@ def floor_quotient(dividend: Column, divisor: int) -> Column:
     return quotient(dividend - F.pmod(dividend, divisor), divisor)
 
 
+def fine_quotient(dividend: Column, divisor: Column) -> Column:
+    """The quotient of whole numbers to 18 places, where `/` leaves wide decimals only six. Null for a divisor of 0."""
+    divisor = F.nullifzero(divisor)
+    fraction = (dividend % divisor).cast("decimal(19,0)") / divisor.cast("decimal(19,0)")
+    return quotient(dividend, divisor).cast("decimal(19,0)") + fraction.cast("decimal(19,18)")
+
+
 def nanos_to_millis(nanos: Field, places: int = 2) -> Column:
     """Nanoseconds as milliseconds, with halves rounded up."""
     return F.round(field(nanos) / 1_000_000, places)

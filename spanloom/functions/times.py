@@ -45,6 +45,11 @@ def to_nanos(ts: Field) -> Column:
     return F.try_multiply(F.unix_micros(field(ts)), F.lit(1000))
 
 
+def nanos_text(ts: Field) -> Column:
+    """A timestamp as the digits of its epoch nanoseconds, in any year."""
+    return (F.unix_micros(field(ts)).cast("decimal(19,0)") * 1000).cast("string")
+
+
 def bucket_start(width: timedelta, ts: Field = "ts") -> Column:
     """The start of the epoch-aligned, half-open bucket that holds `ts`."""
     if width <= timedelta(0):
@@ -63,6 +68,11 @@ def arrived_within(limit: timedelta) -> Column:
     return F.abs(F.unix_micros("received_at") - F.unix_micros("ts")) <= micros(limit)
 
 
+def is_behind(limit: timedelta, latest: Column) -> Column:
+    """Whether a row arrived `limit` or more before the instant `latest`."""
+    return F.unix_micros("received_at") <= F.unix_micros(latest) - micros(limit)
+
+
 @dataclass(frozen=True)
 class Period:
     """The time from `start` inclusive to `end` exclusive. An end left out is open."""
@@ -80,6 +90,11 @@ class Period:
         """Whether an instant lies in the period."""
         return self._bounds(field(ts), lambda instant: instant)
 
+    def holds_nanos(self, ts_ns: Field = "ts_ns") -> Column:
+        """Whether a time in epoch nanoseconds lies in the period."""
+        has_begun = F.lit(True) if self.start is None else field(ts_ns) >= nanos(self.start)
+        return has_begun if self.end is None else has_begun & (field(ts_ns) < nanos(self.end))
+
     def touches(self, day: Field) -> Column:
         """Whether any instant of a UTC date lies in the period; this is what prunes date partitions."""
         return self._bounds(field(day), utc_date)

@@ -7,6 +7,7 @@ from spanloom.functions.fields import Field, field
 
 # The layout of an access log's local time, such as 03/Jun/2025:14:05:09 +0200.
 ACCESS_TIME_LAYOUT = "d/MMM/yyyy:HH:mm:ss Z"
+_ACCESS_TIME_SHAPE = r"\A\d{1,2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 
 STATUS = "log_attributes.status"
 CLIENT = "log_attributes.remote_addr"
@@ -15,8 +16,10 @@ RESPONSE_TIME = "log_attributes.upstream_response_time"
 
 def access_time(text: Field, layout: str = ACCESS_TIME_LAYOUT) -> Column:
     """The instant that a local time with a zone offset names; null unless it is a real date and time."""
-    # The parser accepts a signed year of any length, and then fails with an overflow instead of giving null.
-    return F.when(~field(text).rlike("[+-][0-9]{5}"), F.try_to_timestamp(field(text), F.lit(layout)))
+    # The parser accepts days and signed years of any length, and overflows on long years instead of giving null.
+    is_usual = layout == ACCESS_TIME_LAYOUT
+    has_shape = field(text).rlike(_ACCESS_TIME_SHAPE) if is_usual else ~field(text).rlike("[+-][0-9]{5}")
+    return F.when(has_shape, F.try_to_timestamp(field(text), F.lit(layout)))
 
 
 def request_parts(request: Field) -> Column:

@@ -8,16 +8,17 @@ import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.schemas import WEB_SERVICE
 from spanloom.sources.archives import archive_lines, stream_archives
 from spanloom.sources.files import qualified
-from spanloom.sources.lines import PAYLOAD_SIGNALS, chosen_signals, stream_lines
+from spanloom.sources.lines import PAYLOAD_SIGNALS, chosen_signals, signal_of_file, stream_lines
 from spanloom.streaming.ingest import store_access_log, store_payloads
-from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, bounded_batches
+from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, await_all, bounded_batches
 
 # Plain text takes far less room in a cached batch than compressed input of the same size.
-_TEXT_BYTES_PER_CORE = 2**30
+_TEXT_BYTES_PER_CORE = 2**29
 
 
 def _feed(spark: SparkSession, kind: str, folder: str) -> str:
@@ -36,12 +37,16 @@ def load_payload_folder(
 ) -> None:
     """Store the payloads of all new files named after `signals`. Bad lines go to the table `rejected`.
 
-    Each choice of signals keeps its own log of files, so signals can be loaded one after another; two
-    choices that overlap would both store the signal they share.
+    Each signal has a stream and a log of files of its own, and so have the files of no signal. So signals can be
+    loaded in any order and combination, and files that were not chosen are not opened.
     """
-    signals = chosen_signals(signals, PAYLOAD_SIGNALS)
-    lines = stream_lines(spark, folder, **bounded_batches(spark, _TEXT_BYTES_PER_CORE))
-    store_payloads(lines, store, _feed(spark, "-".join(signals), folder), signals, pace).awaitTermination()
+
+    def start(signal: str | None) -> StreamingQuery:
+        lines = stream_lines(spark, folder, **bounded_batches(spark, _TEXT_BYTES_PER_CORE))
+        feed = _feed(spark, signal or "unknown", folder)
+        return store_payloads(lines.where(signal_of_file().eqNullSafe(signal)), store, feed, [signal], pace)
+
+    await_all(map(start, [*chosen_signals(signals, PAYLOAD_SIGNALS), None]))
 
 
 def load_access_folder(

@@ -17,6 +17,6 @@ def migrate(legacy: DataFrame, store: str, load_id: str = "legacy") -> dict[str,
         "log_records": legacy_logs(legacy),
         "legacy_set_aside": legacy_leftovers(legacy),
     }
-    written = append_loads(converted.items(), store, load_id)
+    written = append_loads(legacy.sparkSession, converted.items(), store, load_id)
     check_rows_add_up([legacy], written.values())
     return written

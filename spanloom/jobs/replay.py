@@ -1,13 +1,13 @@
 """Re-timing recordings, so that old telemetry can stand in for live traffic or fill a gap."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.combine import stacked
-from spanloom.operators.sizing import materialize
+from spanloom.operators.sizing import concurrently, materialize
 from spanloom.operators.timeline import Cycle, Timeline, profile_payloads, retime_payloads, retime_traces
 from spanloom.schemas import EVENT_TABLES
 from spanloom.sources.access_log import log_payloads, parse_access_lines, short_logs
@@ -16,6 +16,8 @@ from spanloom.sources.files import publishing, read_like, write_new
 from spanloom.sources.lines import ACCESS_SIGNAL, chosen_signals, destination_of_signal, timed_payloads
 from spanloom.sources.tables import DATE, create_store, load_path, write_dated
 
+_PAYLOAD = ("signal_name", "anchor_ns", "payload")
+
 
 class NothingToReplay(ValueError):
     """An input that the chosen signals need is missing, or holds no payload."""
@@ -29,22 +31,33 @@ class Replay:
     profile: DataFrame
 
 
+def _archived_payloads(archives: DataFrame, signals: Sequence[str]) -> DataFrame:
+    return materialize(timed_payloads(archive_lines(archives, signals), signals).select(*_PAYLOAD))
+
+
+def _access_payloads(access_lines: DataFrame) -> DataFrame:
+    chunks = log_payloads(short_logs(parse_access_lines(access_lines)))
+    return chunks.withColumns({"signal_name": F.lit(ACCESS_SIGNAL), "anchor_ns": F.col("first_ns")}).select(*_PAYLOAD)
+
+
 def recorded_payloads(
     archives: DataFrame | None, access_lines: DataFrame | None, signals: Iterable[str] = ()
 ) -> DataFrame:
-    """`signal_name`, `anchor_ns` and `payload` of the chosen signals, with access lines wrapped as log payloads."""
+    """`signal_name`, `anchor_ns` and `payload` of the chosen signals, with access lines wrapped as log payloads.
+
+    Each input is parsed and stored once, so the anchors can be read without the payloads.
+    """
     signals = chosen_signals(signals)
-    parts = []
+    jobs = {}
     if archived := [signal for signal in signals if signal != ACCESS_SIGNAL]:
         if archives is None:
             raise NothingToReplay(f"replaying {', '.join(archived)} needs archives")
-        parts.append(timed_payloads(archive_lines(archives, archived), archived))
+        jobs["archives"] = lambda: _archived_payloads(archives, archived)
     if ACCESS_SIGNAL in signals:
         if access_lines is None:
             raise NothingToReplay(f"replaying {ACCESS_SIGNAL} needs an access log")
-        chunks = log_payloads(short_logs(parse_access_lines(access_lines)))
-        parts.append(chunks.withColumns({"signal_name": F.lit(ACCESS_SIGNAL), "anchor_ns": F.col("first_ns")}))
-    return stacked([part.select("signal_name", "anchor_ns", "payload") for part in parts])
+        jobs["access log"] = lambda: _access_payloads(access_lines)
+    return stacked(list(concurrently((archives or access_lines).sparkSession, jobs.items()).values()))
 
 
 def write_cycles(payloads: DataFrame, timeline: Timeline, output: str, cycle: Cycle, cycles: int) -> DataFrame:
@@ -57,13 +70,16 @@ def write_cycles(payloads: DataFrame, timeline: Timeline, output: str, cycle: Cy
 def replay(payloads: DataFrame, output: str, cycle: Cycle, cycles: int = 1) -> Replay:
     """Fit `recorded_payloads` into consecutive cycles, as a new folder with `payloads/` and `profile/`."""
     with publishing(payloads.sparkSession, output) as pending:
-        payloads = materialize(payloads)
-        timeline = Timeline.of(payloads)
+        anchors = materialize(payloads.drop("payload"))
+        timeline = Timeline.of(anchors)
         if timeline is None:
             raise NothingToReplay("the recording holds no payload with a time for the chosen signals")
-        copies = write_cycles(payloads, timeline, f"{pending}/payloads", cycle, cycles)
-        profile = write_new(profile_payloads(payloads, timeline), f"{pending}/profile")
-    return Replay(read_like(copies, f"{output}/payloads"), read_like(profile, f"{output}/profile"))
+        jobs = {
+            "payloads": lambda: write_cycles(payloads, timeline, f"{pending}/payloads", cycle, cycles),
+            "profile": lambda: write_new(profile_payloads(anchors, timeline), f"{pending}/profile"),
+        }
+        written = concurrently(payloads.sparkSession, jobs.items())
+    return Replay(**{name: read_like(rows, f"{output}/{name}") for name, rows in written.items()})
 
 
 def rebase_store(spans: DataFrame, logs: DataFrame, output: str, cycle: Cycle) -> dict[str, DataFrame]:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import labels
-from spanloom.functions.times import Period, utc_date
-from spanloom.jobs.merge import merge_delivery, merged_span_table
+from spanloom.jobs.export import export_signals
+from spanloom.jobs.merge import merge_by_day, merged_span_table
 from spanloom.jobs.migrate import migrate
 from spanloom.jobs.quarantine import split_lines
 from spanloom.operators.combine import labelled
@@ -13,15 +13,14 @@ from spanloom.operators.dedup import SPAN_KEY, collapse_copies
 from spanloom.session import work_folder
 from spanloom.sources import otlp
 from spanloom.sources.access_log import log_payloads, parse_access_lines, short_logs
-from spanloom.sources.files import write_new
-from spanloom.sources.lines import accepted_payloads, check_payload_lines, write_payload_files
+from spanloom.sources.lines import as_payloads, write_payload_files
 from spanloom.sources.tables import read_table
 
 _POINT = ("line_id", "metric_name", "service_name", "ts_ns", "labels")
 
 
 def _payloads(spark: SparkSession, store: str) -> DataFrame:
-    return accepted_payloads(check_payload_lines(read_table(spark, store, "otlp_lines")))
+    return as_payloads(read_table(spark, store, "otlp_lines"))
 
 
 def _metrics(spark: SparkSession, store: str) -> DataFrame:
@@ -108,12 +107,16 @@ def access_lines_to_logs(spark: SparkSession, store: str) -> DataFrame:
 
 def access_lines_to_payloads(spark: SparkSession, store: str) -> DataFrame:
     """Export the access log as files of time-ordered log payloads that the ingest reads, and list them."""
-    output = work_folder(spark, "access-payloads")
-    payloads = write_new(log_payloads(_access_logs(spark, store)), f"{output}/index")
-    write_payload_files(payloads, f"{output}/files", "logs")
+    payloads = log_payloads(_access_logs(spark, store))
+    write_payload_files({"logs": payloads}, work_folder(spark, "access-payloads"))
     return payloads
 
 
+def export_recording(spark: SparkSession, store: str) -> DataFrame:
+    """Export all stored signals as files of time-ordered payloads that the ingest reads, and list them."""
+    return export_signals(spark, store, work_folder(spark, "recording"))
+
+
 def quarantine_bad_lines(spark: SparkSession, store: str) -> DataFrame:
     """Sort all raw lines into good and bad, and list those that cannot be replayed with the reason."""
     lines = (read_table(spark, store, name) for name in ("otlp_lines", "access_lines"))
@@ -140,10 +143,8 @@ def migrate_legacy_stream(spark: SparkSession, store: str) -> DataFrame:
 
 def merge_reloaded_spans(spark: SparkSession, store: str) -> DataFrame:
     """Upsert each day's arrivals into a new span table, in which resent spans replace older copies."""
-    spans, day = read_table(spark, store, "spans"), utc_date("received_at")
     table = merged_span_table(spark, work_folder(spark, "merged-spans"))
-    for (date,) in sorted(spans.select(day).distinct().collect()):
-        merge_delivery(table, spans.where(Period.of_day(date).holds("received_at")))
+    merge_by_day(table, read_table(spark, store, "spans"))
     winner = ("received_at", "ts_ns", "duration_ns", "span_name", "status_code")
     return table.read().select(*SPAN_KEY, *winner, "first_received")
 

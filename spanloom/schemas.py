@@ -45,6 +45,10 @@ TABLES = {
         "positive_offset int, positive_counts array<bigint>, negative_offset int, "
         "negative_counts array<bigint>, received_at timestamp"
     ),
+    "sessions": (
+        "user_id string, start_ns bigint, last_ns bigint, span_count bigint, trace_ids array<string>, "
+        "failed_traces bigint, error_logs bigint, ts timestamp"
+    ),
     "otlp_lines": _LINES,
     "access_lines": _LINES,
     "otlp_archives": "archive_id bigint, archive_name string, archive_bytes binary",

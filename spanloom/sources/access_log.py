@@ -5,21 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.attributes import constant_map, to_key_values, with_entries
+from spanloom.functions.attributes import constant_map, with_entries
 from spanloom.functions.json_text import is_blank, object_entries, stripped
-from spanloom.functions.times import to_nanos
+from spanloom.functions.times import nanos_text, to_nanos
 from spanloom.functions.web import ACCESS_TIME_LAYOUT, access_time
 from spanloom.operators.sizing import computed_once
 from spanloom.operators.timeline import chunk_in_order
 from spanloom.schemas import WEB_SERVICE
+from spanloom.sources.wire import RECORDS_PER_PAYLOAD, entry_head, in_order, log_record, payload_of, resource_entry
 
 # The key of a line's time, the keys that make up a short body, and the severity of every converted line.
 TIME_KEY = "time_local"
 BODY_KEYS = ("request", "status", "body_bytes_sent")
 SEVERITY_TEXT, SEVERITY_NUMBER = "INFO", 9
 
-RECORDS_PER_PAYLOAD = 50
-
 
 def parse_access_lines(lines: DataFrame, time_key: str = TIME_KEY, layout: str = ACCESS_TIME_LAYOUT) -> DataFrame:
     """Add a line's keys as `log_attributes`, its instant `ts`, and the `reason` why it is unusable.
@@ -72,29 +71,22 @@ def enriched_logs(parsed: DataFrame, resource: Mapping[str, str], attributes: Ma
 
 def log_payloads(logs: DataFrame, service: str = WEB_SERVICE, size: int = RECORDS_PER_PAYLOAD) -> DataFrame:
     """One service's logs, in the order of time and then `line_id`, as OTLP payloads of `size` records."""
-    needed = logs.select("ts_ns", "line_id", "severity_number", "severity_text", "body", "log_attributes")
-    time = F.col("ts_ns").cast("string")
-    record = F.struct(
-        time.alias("timeUnixNano"),
-        time.alias("observedTimeUnixNano"),
-        F.col("severity_number").alias("severityNumber"),
-        F.col("severity_text").alias("severityText"),
-        F.struct(F.col("body").alias("stringValue")).alias("body"),
-        to_key_values("log_attributes").alias("attributes"),
-    )
-    records = F.sort_array(F.collect_list(F.struct("place", record.alias("record"))))["record"]
-    envelope = F.struct(
-        F.struct(to_key_values(constant_map({"service.name": service})).alias("attributes")).alias("resource"),
-        F.array(F.struct(records.alias("logRecords"))).alias("scopeLogs"),
+    time = nanos_text("ts")
+    records = logs.select(
+        F.lit("logs").alias("signal_name"),
+        F.unix_micros("ts").alias("instant"),
+        "line_id",
+        log_record(time, observedTimeUnixNano=time).alias("record"),
     )
+    entry = resource_entry(entry_head("logs", constant_map({"service.name": service})), in_order("record"))
     return (
-        chunk_in_order(needed, ["ts_ns", "line_id"], size)
+        chunk_in_order(records, "signal_name", ["instant", "line_id"], size)
         .groupBy("chunk_no")
         .agg(
             F.count("*").cast("int").alias("record_count"),
-            F.min("ts_ns").alias("first_ns"),
+            F.try_multiply(F.min("instant"), F.lit(1000)).alias("first_ns"),
             F.min_by("line_id", "place").alias("first_line_id"),
             F.max_by("line_id", "place").alias("last_line_id"),
-            F.to_json(F.struct(F.array(envelope).alias("resourceLogs"))).alias("payload"),
+            payload_of(F.lit("logs"), entry).alias("payload"),
         )
     )

@@ -1,7 +1,7 @@
 """Recorded archives: gzip tars with one member of payload lines per signal.
 
 Gzip cannot be split, so archives are the unit of parallelism. Each is unpacked as a stream in batches of
-bounded size, so a task holds the compressed archive but never its whole content.
+bounded size, so a task holds the compressed archive but never much of its content.
 """
 
 import gzip
@@ -9,7 +9,7 @@ import io
 import sys
 import tarfile
 import zlib
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.sources.files import EVERY_FILE
 from spanloom.sources.lines import PAYLOAD_SIGNALS
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
@@ -24,8 +25,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 8 * 2**20
 
-# The last three are what the tar reader raises when a header claims an absurd size.
-_SIGNS_OF_DAMAGE = (OSError, EOFError, zlib.error, tarfile.TarError, ValueError, OverflowError, MemoryError)
+# Up to this much is kept while an archive is being checked. A larger archive is inflated a second time.
+_HELD_BYTES = 64 * 2**20
+
+# The last two are what the tar reader raises when a header claims a negative or an absurd size.
+_SIGNS_OF_DAMAGE = (OSError, EOFError, zlib.error, tarfile.TarError, ValueError, OverflowError)
 
 _ARCHIVE_COLUMNS = ("path AS archive_name", "modificationTime AS received_at", "content AS archive_bytes")
 
@@ -38,39 +42,52 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def stream_archives(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """`read_archives` as a stream, which reads each file once."""
     columns = "path string, modificationTime timestamp, length bigint, content binary"
-    found = spark.readStream.load(folder, "binaryFile", columns, recursiveFileLookup=True, **options)
+    found = spark.readStream.load(folder, "binaryFile", columns, **EVERY_FILE, **options)
     return found.selectExpr(*_ARCHIVE_COLUMNS)
 
 
-def _is_readable(content: bytes) -> bool:
-    """Whether an archive can be read to its end, where the gzip checksum lies."""
-    try:
-        with gzip.GzipFile(fileobj=io.BytesIO(content)) as unzipped, tarfile.open(fileobj=unzipped, mode="r:") as tar:
-            tar.getmembers()
-            # The tar reader takes a header that was cut short for the end of the archive.
-            ends_on_block = unzipped.tell() % tarfile.BLOCKSIZE == 0
-            while unzipped.read(_BATCH_BYTES):
-                pass
-            return ends_on_block
-    except _SIGNS_OF_DAMAGE:
-        return False
+class _Inflater(gzip.GzipFile):
+    """Members are read in small steps, so only a damaged header asks for much at once, which would exhaust memory."""
+
+    def read(self, size: int = -1) -> bytes:
+        if not 0 <= size <= _BATCH_BYTES:
+            raise tarfile.ReadError(f"a header claims to be {size} bytes long")
+        return super().read(size)
 
 
-def _member_lines(content: bytes, members: Collection[str]) -> Iterator[tuple[str, list[str]]]:
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
+def _member_lines(content: bytes, members: Collection[str]) -> Iterator[tuple[str, list[bytes]]]:
+    """The chosen members' lines in batches. Damage may show only at the very end, where the gzip checksum lies."""
+    with _Inflater(fileobj=io.BytesIO(content)) as unzipped, tarfile.open(fileobj=unzipped, mode="r:") as tar:
         for member in tar:
             if member.isfile() and member.name in members:
                 text = tar.extractfile(member)
                 while lines := text.readlines(_BATCH_BYTES):
-                    yield member.name, [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
+                    yield member.name, lines
+        # The tar reader takes a header that was cut short for the end of the archive.
+        if unzipped.tell() % tarfile.BLOCKSIZE:
+            raise tarfile.ReadError("the last header is cut short")
+        while unzipped.read(_BATCH_BYTES):
+            pass
+
+
+def _checked_lines(content: bytes, members: Collection[str]) -> Iterable[tuple[str, list[bytes]]] | None:
+    """`_member_lines` of an archive that can be read to its end, and None for any other."""
+    held, size = [], 0
+    try:
+        for member, lines in _member_lines(content, members):
+            size += sum(map(len, lines))
+            held = [*held, (member, lines)] if size <= _HELD_BYTES else []
+    except _SIGNS_OF_DAMAGE:
+        return None
+    return held if size <= _HELD_BYTES else _member_lines(content, members)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], members: Collection[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, received_at, archive in zip(*batch.columns):
-            content = archive.as_py()
-            pieces = _member_lines(content, members) if _is_readable(content) else [(None, [None])]
-            for member, lines in pieces:
+            pieces = _checked_lines(archive.as_py(), members)
+            for member, raw_lines in [(None, [None])] if pieces is None else pieces:
+                lines = [line and line.removesuffix(b"\n").decode(errors="replace") for line in raw_lines]
                 origin = (name, pa.scalar(member, pa.string()), received_at)
                 columns = [*(pa.repeat(value, len(lines)) for value in origin), pa.array(lines, pa.string())]
                 yield pa.record_batch(columns, names=["archive_name", "member", "received_at", "raw_line"])

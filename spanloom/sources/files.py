@@ -10,6 +10,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Options for a stream of files. By default Spark passes over those a week older than the newest it has seen.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,13 +52,11 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [entry.getPath().getName().partition("=")[2] for entry in system.globStatus(location) or []]
 
 
-def name_part_files(spark: SparkSession, folder: str, name: str) -> None:
-    """Give each file that Spark just wrote to `folder` the same name, in a numbered subfolder of its own."""
-    system, pattern = _locate(spark, f"{folder}/part-*")
-    for number, entry in enumerate(system.globStatus(pattern)):
-        _, target = _locate(spark, f"{folder}/{number:06d}/{name}")
-        if not (system.mkdirs(target.getParent()) and system.rename(entry.getPath(), target)):
-            raise OSError(f"could not rename {entry.getPath()} to {target}")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder in one step, to a name that is free."""
+    system, location = _locate(spark, target)
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}; is another job writing there?")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -79,8 +80,7 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         raise FileExistsError(f"{target} already exists")
     pending = f"{location.getParent().toString() or '.'}/_pending-{uuid.uuid4().hex}"
     yield pending
-    if system.exists(location) or not system.rename(_locate(spark, pending)[1], location):
-        raise OSError(f"could not publish {pending} as {target}; is another job writing there?")
+    move(spark, pending, target)
 
 
 def read_like(rows: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A table of lines has `file_name`, `raw_line` and `received_at`. Any further columns are carried along.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from spanloom.functions.attributes import constant_map
 from spanloom.functions.json_text import is_blank, is_json_object, stripped
 from spanloom.functions.payload_times import earliest_time
 from spanloom.operators.sizing import computed_once
-from spanloom.sources.files import name_part_files, publishing
+from spanloom.sources.files import EVERY_FILE, publishing
 
 # The signals that come as payloads, each in files named `<signal>.json`, and the signal of access logs.
 PAYLOAD_SIGNALS = ("traces", "logs", "metrics")
@@ -20,8 +20,10 @@ ACCESS_SIGNAL = "nginx"
 SIGNALS = (*PAYLOAD_SIGNALS, ACCESS_SIGNAL)
 
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+
+# Spark writes a file as a folder of parts, so the parts in a folder `logs.json` go by that name.
 _LINE_COLUMNS = (
-    "_metadata.file_path AS file_name",
+    "regexp_replace(_metadata.file_path, '(?<=[.]json)/part-[^/]*$', '') AS file_name",
     "_metadata.file_modification_time AS received_at",
     "value AS raw_line",
 )
@@ -46,14 +48,14 @@ def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> Data
 
     Spark notices new files, not appended lines, so point it at the folder that logs are rotated into.
     """
-    return spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder).selectExpr(*_LINE_COLUMNS)
+    return spark.readStream.options(**_TEXT_OPTIONS | EVERY_FILE, **options).text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def write_payload_files(payloads: DataFrame, folder: str, signal: str) -> None:
-    """Write `payload` lines as a new folder of files named `<signal>.json`, which the ingest can read."""
-    with publishing(payloads.sparkSession, folder) as pending:
-        payloads.select("payload").write.text(pending)
-        name_part_files(payloads.sparkSession, pending, f"{signal}.json")
+def write_payload_files(payloads: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each signal's `payload` lines into a new folder, as `<signal>.json/part-*`, which the ingest can read."""
+    with publishing(next(iter(payloads.values())).sparkSession, folder) as pending:
+        for signal, lines in payloads.items():
+            lines.select("payload").write.text(f"{pending}/{signal}.json")
 
 
 def signal_of_file(signals: Sequence[str] = PAYLOAD_SIGNALS) -> Column:
@@ -66,21 +68,14 @@ def destination_of_signal() -> Column:
     return F.when(F.col("signal_name") == ACCESS_SIGNAL, "logs").otherwise(F.col("signal_name"))
 
 
-def syntax_fault() -> Column:
-    """`blank` or `bad_json`, or null if `raw_line` is one JSON object."""
-    return F.when(~is_json_object("raw_line"), F.when(is_blank("raw_line"), "blank").otherwise("bad_json"))
-
-
-def check_payload_lines(lines: DataFrame) -> DataFrame:
-    """Add `signal_name`, and the `reason` why a line cannot be stored: blank, bad_json, unknown_file or null."""
-    named = lines.withColumn("signal_name", signal_of_file())
-    unknown_file = F.when(F.col("signal_name").isNull(), "unknown_file")
-    return computed_once(named, "reason", F.coalesce(syntax_fault(), unknown_file))
+def syntax_fault(line: str = "raw_line") -> Column:
+    """`blank` or `bad_json`, or null if the line is one JSON object."""
+    return F.when(~is_json_object(line), F.when(is_blank(line), "blank").otherwise("bad_json"))
 
 
-def accepted_payloads(checked: DataFrame) -> DataFrame:
-    """The lines of `check_payload_lines` that can be stored, with their text as `payload`."""
-    return checked.where(F.col("reason").isNull()).drop("reason").withColumnRenamed("raw_line", "payload")
+def as_payloads(lines: DataFrame) -> DataFrame:
+    """Lines with their `signal_name`, and their text as `payload`."""
+    return lines.withColumn("signal_name", signal_of_file()).withColumnRenamed("raw_line", "payload")
 
 
 def timed_payloads(lines: DataFrame, signals: Sequence[str] = PAYLOAD_SIGNALS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Flattening OpenTelemetry (OTLP) JSON payloads into table rows, without any shuffle.
 
-The input has `signal_name` and `payload`, one JSON object per row; its other columns are carried along.
+The input has `signal_name` and `payload`, or comes from `parse_payloads`; its other columns are carried along.
+A payload that is not exactly one JSON object gives no rows.
 Numbers are declared as text and cast afterwards, because senders write 64-bit integers quoted or bare.
 """
 
@@ -19,7 +20,9 @@ from spanloom.functions.attributes import (
     value_text,
 )
 from spanloom.functions.fields import aliased, field
+from spanloom.functions.json_text import is_blank, parse_object
 from spanloom.functions.times import SECOND, bucket_start, from_nanos
+from spanloom.sources.lines import syntax_fault
 
 # The protocol's enumerations, in the order of their numbers.
 SPAN_KINDS = ("UNSPECIFIED", "INTERNAL", "SERVER", "CLIENT", "PRODUCER", "CONSUMER")
@@ -55,6 +58,13 @@ _METRIC = "name string, description string, unit string, " + ", ".join(
     for wire_type, fields in _POINT_FIELDS.items()
 )
 
+# For each signal, the word in the names of its envelope, the name of its list of records, and their fields.
+WIRE_LAYOUTS = {
+    "traces": ("Spans", "spans", _SPAN),
+    "logs": ("Logs", "logRecords", _LOG_RECORD),
+    "metrics": ("Metrics", "metrics", _METRIC),
+}
+
 
 def _number(path: str, number_type: str) -> Column:
     """Senders leave zeros out."""
@@ -90,13 +100,35 @@ def _enumeration(path: str, prefix: str, names: tuple[str, ...]) -> Column:
     return F.coalesce(F.get(F.lit(spelled), _number(path, "int")), F.lit(spelled[0]))
 
 
-def _records(payloads: DataFrame, signal: str, envelope: str, list_name: str, fields: str) -> DataFrame:
-    """One row per `record` of a signal, with its resource and scope. A resource is decoded only once."""
+def _parsed(signal: str) -> Column:
+    envelope, list_name, fields = WIRE_LAYOUTS[signal]
     scopes = f"scope{envelope} array<struct<scope struct<name string>, {list_name} array<struct<{fields}>>>>"
-    layout = f"resource{envelope} array<struct<resource struct<{_ATTRIBUTES}>, {scopes}>>"
+    return parse_object("payload", f"resource{envelope}", f"array<struct<resource struct<{_ATTRIBUTES}>, {scopes}>>")
+
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Parse each payload once, for several tables to be filled from, and add the `reason` why it cannot be stored.
+
+    The reason is blank, bad_json, unknown_file or null. Only payloads with a reason keep their text.
+    """
+    signal, contents = F.col("signal_name"), {name: f"parsed_{name}" for name in WIRE_LAYOUTS}
+    parsed = payloads.withColumns({column: F.when(signal == name, _parsed(name)) for name, column in contents.items()})
+    reason = (
+        F.when(F.greatest(*[F.isnotnull(column) for column in contents.values()]), None)
+        .when(signal.isNull(), F.nvl(syntax_fault("payload"), F.lit("unknown_file")))
+        .when(is_blank("payload"), "blank")
+        .otherwise("bad_json")
+    )
+    return parsed.withColumn("reason", reason).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+
+
+def _records(payloads: DataFrame, signal: str) -> DataFrame:
+    """One row per `record` of a signal, with its resource and scope. A resource is decoded only once."""
+    envelope, list_name, _ = WIRE_LAYOUTS[signal]
+    content = F.col(f"parsed_{signal}") if f"parsed_{signal}" in payloads.columns else _parsed(signal)
     return (
         payloads.where(F.col("signal_name") == signal)
-        .withColumn("_resource", F.explode(F.from_json("payload", layout)[f"resource{envelope}"]))
+        .withColumn("_resource", F.explode(content[f"resource{envelope}"]))
         .withColumns(
             {
                 "resource_attributes": _attributes("_resource.resource.attributes"),
@@ -138,13 +170,13 @@ def span_rows(payloads: DataFrame) -> DataFrame:
         "span_attributes": _attributes("record.attributes"),
         "span_events": F.coalesce(events, F.array()),
     }
-    records = _records(payloads, "traces", "Spans", "spans", _SPAN)
+    records = _records(payloads, "traces")
     return _timed_rows(records, _time("record.startTimeUnixNano"), columns)
 
 
 def span_attribute_rows(payloads: DataFrame) -> DataFrame:
     """One row per span and attribute: its kind on the wire, and the `stored_text` that tables keep for it."""
-    records = _records(payloads, "traces", "Spans", "spans", f"spanId string, {_ATTRIBUTES}")
+    records = _records(payloads, "traces")
     entries = F.inline(last_per_key(F.col("record.attributes")))
     value = F.col("value")
     columns = {
@@ -173,13 +205,13 @@ def log_rows(payloads: DataFrame) -> DataFrame:
         "log_attributes": _attributes("record.attributes"),
     }
     ts_ns = F.coalesce(_time("record.timeUnixNano"), _time("record.observedTimeUnixNano"))
-    records = _records(payloads, "logs", "Logs", "logRecords", _LOG_RECORD)
+    records = _records(payloads, "logs")
     return _timed_rows(records, ts_ns, columns).withColumn("ts_second", bucket_start(SECOND))
 
 
 def metric_records(payloads: DataFrame) -> DataFrame:
     """One parsed row per metric in a payload. The `*_rows` functions below share this one parse."""
-    return _records(payloads, "metrics", "Metrics", "metrics", _METRIC)
+    return _records(payloads, "metrics")
 
 
 def _point_rows(metrics: DataFrame, data: Column | str, columns: dict[str, Column]) -> DataFrame:

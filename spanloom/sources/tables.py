@@ -5,16 +5,16 @@ A table may be one file or a folder of files. The jobs of this library write it
 """
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spanloom.functions.times import ALL_TIME, Period, utc_date
-from spanloom.operators.sizing import spread
+from spanloom.operators.combine import Tables
+from spanloom.operators.sizing import concurrently, spread
 from spanloom.schemas import METRIC_TABLES, RAW_TABLES, SIGNAL_TABLES, TABLES
-from spanloom.sources.files import exists, is_file, make_folder, read_like, write_new
+from spanloom.sources.files import EVERY_FILE, exists, is_file, make_folder, read_like, write_new
 
 DATE = "event_date"
 
@@ -27,18 +27,27 @@ def load_path(store: str, name: str, load_id: str) -> str:
     return f"{table_path(store, name)}/load={load_id}"
 
 
+def _scan(spark: SparkSession, store: str, name: str, period: Period) -> DataFrame:
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(store, name))
+    if period != ALL_TIME and DATE in rows.columns:
+        rows = rows.where(period.touches(DATE))
+    return rows.drop("load", DATE)
+
+
 def read_table(spark: SparkSession, store: str, name: str, period: Period = ALL_TIME) -> DataFrame:
     """A table's rows whose `ts` lies in a period. Dates outside it are not even opened."""
-    rows = spark.read.schema(TABLES[name]).parquet(table_path(store, name))
+    rows = _scan(spark, store, name, period)
     if period != ALL_TIME:
         rows = rows.where(period.holds())
-        if DATE in rows.columns:
-            rows = rows.where(period.touches(DATE))
-    rows = rows.drop("load", DATE)
     # Raw text compresses so well that its size on disk understates the work of parsing it.
     return spread(rows) if name in RAW_TABLES else rows
 
 
+def read_points(spark: SparkSession, store: str, name: str, period: Period) -> DataFrame:
+    """Like `read_table`, but by `ts_ns`, which is what orders the points of a series."""
+    return _scan(spark, store, name, period).where(period.holds_nanos())
+
+
 def read_tables(
     spark: SparkSession, store: str, names: Iterable[str] = SIGNAL_TABLES, period: Period = ALL_TIME
 ) -> dict[str, DataFrame]:
@@ -48,8 +57,9 @@ def read_tables(
 def read_signal(
     spark: SparkSession, store: str, kind: str, metric_type: str | None = None, period: Period = ALL_TIME
 ) -> DataFrame:
-    """The table of a source kind: `trace`, `log`, or `metric` together with its type."""
-    name = {"trace": "spans", "log": "log_records", "metric": METRIC_TABLES.get(metric_type)}.get(kind)
+    """The table of a source kind: `trace`, `log`, `session`, or `metric` together with its type."""
+    names = {"trace": "spans", "log": "log_records", "session": "sessions", "metric": METRIC_TABLES.get(metric_type)}
+    name = names.get(kind)
     if name is None:
         raise ValueError(f"no table holds the source kind {kind!r} with the metric type {metric_type!r}")
     return read_table(spark, store, name, period)
@@ -61,7 +71,7 @@ def stream_table(spark: SparkSession, store: str, name: str, **options: str | in
     if is_file(spark, path):
         # Streams accept a single file only by way of a pattern, hence the braces.
         path = table_path(store, f"{{{name}}}")
-    return spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, **options).parquet(path)
+    return spark.readStream.schema(TABLES[name]).options(**EVERY_FILE, **options).parquet(path)
 
 
 def register_views(spark: SparkSession, store: str, period: Period = ALL_TIME) -> None:
@@ -100,11 +110,6 @@ def append_load(rows: DataFrame, store: str, name: str, load_id: str) -> DataFra
     return write_new(rows.hint("rebalance"), target)
 
 
-def append_loads(tables: Iterable[tuple[str, DataFrame]], store: str, load_id: str) -> dict[str, DataFrame]:
+def append_loads(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], store: str, load_id: str) -> Tables:
     """`append_load` to several tables at the same time. Repeating a call completes it and doubles nothing."""
-    with ThreadPoolExecutor(len(TABLES)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(append_load), rows, store, name, load_id)
-            for name, rows in tables
-        }
-    return {name: write.result() for name, write in writes.items()}
+    return concurrently(spark, ((name, partial(append_load, rows, store, name, load_id)) for name, rows in tables))

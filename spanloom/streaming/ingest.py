@@ -10,7 +10,7 @@ from spanloom.operators.sizing import spread
 from spanloom.schemas import WEB_SERVICE
 from spanloom.sources import otlp
 from spanloom.sources.access_log import enriched_logs, parse_access_lines
-from spanloom.sources.lines import PAYLOAD_SIGNALS, accepted_payloads, check_payload_lines
+from spanloom.sources.lines import PAYLOAD_SIGNALS, as_payloads
 from spanloom.sources.tables import append_loads, create_store
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import cached
@@ -21,36 +21,35 @@ def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason") != "blank").withColumn("reason", reason)
 
 
-def _table_rows(checked: DataFrame, metrics: DataFrame, signals: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+def _table_rows(parsed: DataFrame, signals: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
     """Each table's rows, one by one, so that the first are being written while the others are declared."""
     if "traces" in signals:
-        yield "spans", otlp.span_rows(accepted_payloads(checked))
+        yield "spans", otlp.span_rows(parsed)
     if "logs" in signals:
-        yield "log_records", otlp.log_rows(accepted_payloads(checked))
+        yield "log_records", otlp.log_rows(parsed)
     if "metrics" in signals:
+        metrics = otlp.metric_records(parsed)
         numbers = otlp.number_rows(metrics)
         yield "metrics_gauge", numbers.where("metric_type = 'gauge'")
         yield "metrics_sum", numbers.where("metric_type = 'sum'")
         yield "metrics_histogram", otlp.histogram_rows(metrics)
         yield "metrics_summary", otlp.summary_rows(metrics)
         yield "metrics_exp_histogram", otlp.exp_histogram_rows(metrics)
-    yield "rejected", _rejected(checked)
+    yield "rejected", _rejected(parsed.withColumnRenamed("payload", "raw_line"))
 
 
 def store_payloads(
     lines: DataFrame, store: str, feed: str, signals: Sequence[str] = PAYLOAD_SIGNALS, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Fan a stream of payload lines out to the seven signal tables.
+    """Fan a stream of payload lines out to the tables of `signals`, which must be all that it has lines of.
 
     `feed` names this input among all that write to the store. Each batch becomes the load
     `<feed>-<batch>`, which a table takes only once.
     """
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        is_chosen_or_unknown = F.col("signal_name").isin(*signals) | F.col("signal_name").isNull()
-        chosen = check_payload_lines(spread(batch)).where(is_chosen_or_unknown)
-        with cached(chosen) as checked, cached(otlp.metric_records(accepted_payloads(checked))) as metrics:
-            append_loads(_table_rows(checked, metrics, signals), store, f"{feed}-{batch_no}")
+        with cached(otlp.parse_payloads(as_payloads(spread(batch)))) as parsed:
+            append_loads(batch.sparkSession, _table_rows(parsed, signals), store, f"{feed}-{batch_no}")
 
     create_store(lines.sparkSession, store)
     return for_each_batch(lines, store_batch, store, feed, pace)
@@ -64,7 +63,8 @@ def store_access_log(
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(parse_access_lines(spread(batch))) as parsed:
             logs = enriched_logs(parsed, {"service.name": service}, {"source": service})
-            append_loads([("log_records", logs), ("rejected", _rejected(parsed))], store, f"{feed}-{batch_no}")
+            tables = [("log_records", logs), ("rejected", _rejected(parsed))]
+            append_loads(batch.sparkSession, tables, store, f"{feed}-{batch_no}")
 
     create_store(lines.sparkSession, store)
     return for_each_batch(lines, store_batch, store, feed, pace)

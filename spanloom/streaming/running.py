@@ -1,8 +1,8 @@
 """Starting streams: how often they run, where they keep their progress, and where they keep state."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -25,13 +25,9 @@ UNTIL_CAUGHT_UP = Pace()
 _STARTING = threading.Lock()
 
 
-def bounded_batches(spark: SparkSession, bytes_per_core: int = 2**27) -> dict[str, int | str]:
+def bounded_batches(spark: SparkSession, bytes_per_core: int = 2**27) -> dict[str, int]:
     """Options for a file stream that work off any backlog in batches which the cluster can cache."""
-    return {
-        "maxBytesPerTrigger": planned_cores(spark) * bytes_per_core,
-        # By default Spark passes over files a week older than the newest, such as a restored recording.
-        "maxFileAge": "36500d",
-    }
+    return {"maxBytesPerTrigger": planned_cores(spark) * bytes_per_core}
 
 
 @contextmanager
@@ -77,3 +73,14 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand each batch and its number to `step`. After a failure it may get the last batch a second time."""
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(step), output, name, pace)
+
+
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    with ExitStack() as stack:
+        running = []
+        for query in queries:
+            stack.callback(query.stop)
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]

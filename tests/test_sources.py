@@ -14,9 +14,8 @@ from spanloom.sources.access_log import enriched_logs, log_payloads, parse_acces
 from spanloom.sources.archives import archive_lines
 from spanloom.sources.legacy import legacy_logs, legacy_spans
 from spanloom.sources.lines import (
-    accepted_payloads,
+    as_payloads,
     chosen_signals,
-    check_payload_lines,
     read_lines,
     write_payload_files,
 )
@@ -26,7 +25,7 @@ from tests.support import assert_rows
 
 
 def _payloads(spark, signal: str, *texts: str):
-    return accepted_payloads(check_payload_lines(lines(spark, texts, f"in/{signal}.json")))
+    return as_payloads(lines(spark, texts, f"in/{signal}.json"))
 
 
 def test_spans_get_defaults_and_keep_every_nanosecond(spark):
@@ -139,7 +138,8 @@ def test_randomly_damaged_lines_are_told_apart_and_raise_nothing(spark, data_dir
 def test_a_signal_is_the_exact_last_segment_of_a_file_name(spark):
     names = {"logs.json": "logs", "a/b/traces.json": "traces"}
     names |= dict.fromkeys(["logs.json/x", "mylogs.json", "Logs.json"])
-    checked = check_payload_lines(table(spark, "otlp_lines", [{"file_name": name, "raw_line": "{}"} for name in names]))
+    named = table(spark, "otlp_lines", [{"file_name": name, "raw_line": "{}"} for name in names])
+    checked = otlp.parse_payloads(as_payloads(named))
     expected = [(name, signal, None if signal else "unknown_file") for name, signal in names.items()]
     assert_rows(checked.select("file_name", "signal_name", "reason"), expected)
 
@@ -212,8 +212,8 @@ def test_access_lines_are_chunked_by_time_and_then_by_line(spark, either_size):
 
 def test_exported_payload_files_read_back_as_the_same_logs(spark, data_dir, tmp_path):
     logs = short_logs(parse_access_lines(read_table(spark, str(data_dir / "sf0.01"), "access_lines")))
-    write_payload_files(log_payloads(logs).repartition(3), str(tmp_path / "out"), "logs")
-    read_back = otlp.log_rows(accepted_payloads(check_payload_lines(read_lines(spark, str(tmp_path / "out")))))
+    write_payload_files({"logs": log_payloads(logs).repartition(3)}, str(tmp_path / "out"))
+    read_back = otlp.log_rows(as_payloads(read_lines(spark, str(tmp_path / "out"))))
     columns = ("ts_ns", "severity_text", "severity_number", "body", "log_attributes", "resource_attributes")
     assert_rows(read_back.select(*columns), logs.select(*columns))
 
