@@ -1,6 +1,7 @@
 """Queries that read a table as a stream and give the result once it has caught up.
 
 Given the same `output` folder again, each of these resumes where it stopped. By default it starts afresh.
+Only `live_threshold_alerts` declares its input ended, and so fails if it is resumed with new spans.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,6 @@ def _in_any_order(spark: SparkSession, store: str, name: str) -> DataFrame:
     return stream_table(spark, store, name, **bounded_batches(spark))
 
 
-def _in_arrival_order(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Files that are already there need not be split by `received_at`, so they must share one batch."""
-    return stream_table(spark, store, name)
-
-
 def _caught_up(chart: LiveChart) -> DataFrame:
     chart.follow().awaitTermination()
     return chart.read()
@@ -112,7 +108,7 @@ def live_ingest_stats(spark: SparkSession, store: str, output: str | None = None
 def live_counter_deltas(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Cumulative counters turned into increases as points arrive; stale points are ignored."""
     increases = CounterIncreases(spark, output or work_folder(spark, "counter-increases"))
-    increases.follow(_in_arrival_order(spark, store, "metrics_sum")).awaitTermination()
+    increases.follow(stream_table(spark, store, "metrics_sum")).awaitTermination()
     series = ("metric_name", "service_name", "resource_labels", "point_labels")
     return with_labels(increases.read()).select(*series, "ts_ns", "metric_value", "increase")
 
@@ -120,21 +116,20 @@ def live_counter_deltas(spark: SparkSession, store: str, output: str | None = No
 def live_span_dedup(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """The spans that are stored when resent ones are dropped from the stream."""
     output = output or work_folder(spark, "deduplicated-store")
-    for query in store_spans_once(_in_arrival_order(spark, store, "spans"), output):
-        query.awaitTermination()
+    store_spans_once(stream_table(spark, store, "spans"), output).awaitTermination()
     return read_table(spark, output, "spans").select(*SPAN_KEY, "ts_ns", "service_name", "span_name", "duration_ns")
 
 
 def live_threshold_alerts(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """One alert for each service and hour in which over a tenth of the timely spans failed, to the input's end."""
     alerts = ErrorRateAlerts(spark, output or work_folder(spark, "alerts"), ">", 0.1)
-    alerts.finish(_in_arrival_order(spark, store, "spans"))
+    alerts.finish(stream_table(spark, store, "spans"))
     return by_hour(alerts.read())
 
 
 def live_error_correlation(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Error logs paired with their failed spans while both streams arrive."""
     pairs = ErrorPairs(spark, output or work_folder(spark, "error-pairs"))
-    spans, logs = (_in_arrival_order(spark, store, name) for name in ("spans", "log_records"))
+    spans, logs = (stream_table(spark, store, name) for name in ("spans", "log_records"))
     pairs.follow(spans, logs).awaitTermination()
     return pairs.read()

@@ -3,25 +3,31 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.predicates import is_failed_span
-from spanloom.functions.times import HOUR, arrived_within, interval_text
+from spanloom.functions.times import HOUR, arrived_within, bucket_start, interval_text, micros
 from spanloom.operators.charts import BUCKET, threshold_alerts
 from spanloom.sources.files import exists, make_folder, publishing, write_text
+from spanloom.streaming.ordering import ArrivalOrder
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, append_to_files
 
 _ALERTS = f"service_name string, {BUCKET} timestamp, span_count bigint, failed_spans bigint, error_rate double"
 
 
+class InputEnded(RuntimeError):
+    """Spans arrived for a stream whose buckets have all been closed."""
+
+
 @dataclass(frozen=True)
 class ErrorRateAlerts:
     """One alert, kept in `folder`, per service and bucket whose error rate meets `comparison threshold`.
 
     Only spans that arrive within `lateness` of their own time count. So a bucket is final soon after its
-    end, and its verdict does not depend on how the stream was cut into batches.
+    end, and its verdict does not depend on how the stream was cut into batches. A timely span whose file turns up
+    only after its bucket was closed is set aside.
     """
 
     spark: SparkSession
@@ -31,35 +37,50 @@ class ErrorRateAlerts:
     bucket: timedelta = HOUR
     lateness: timedelta = timedelta(minutes=10)
 
-    def _end_of_input(self) -> DataFrame:
-        """A stream that is empty until `finish`, and then moves the watermark past every real bucket."""
-        make_folder(self.spark, f"{self.folder}/control")
-        marks = self.spark.readStream.text(f"{self.folder}/control")
-        return marks.selectExpr("TIMESTAMP_LTZ '9000-01-01T00:00:00Z' AS ts")
-
     def follow(self, spans: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Start or resume the stream. `spans` must come in the order of `received_at`."""
-        timely = spans.where(arrived_within(self.lateness)).select("ts", "service_name", "status_code")
-        rates = (
-            timely.unionByName(self._end_of_input(), allowMissingColumns=True)
-            .withWatermark("ts", interval_text(2 * self.lateness))
-            .groupBy("service_name", F.window("ts", interval_text(self.bucket)))
-            .agg(F.count("*").alias("span_count"), F.count_if(is_failed_span()).alias("failed_spans"))
-            .withColumns({BUCKET: F.col("window.start"), "error_rate": F.expr("failed_spans / span_count")})
-            .drop("window")
-        )
-        alerts = threshold_alerts(rates, "error_rate", self.comparison, self.threshold)
-        return append_to_files(alerts, self.folder, "alerts", pace)
+        """Start or resume the stream. After `finish`, it fails as soon as a timely span arrives."""
+        return self._in_order(spans).follow(pace)
 
     def finish(self, spans: DataFrame) -> None:
-        """Process what is left and close the open buckets too. Call this only when the input has ended."""
+        """Process what is left and close the open buckets too, for good. Call this only when the input has ended."""
         self.follow(spans).awaitTermination()
-        mark = f"{self.folder}/control/end"
-        if not exists(self.spark, mark):
-            with publishing(self.spark, mark) as pending:
+        if not exists(self.spark, self._end_mark):
+            with publishing(self.spark, self._end_mark) as pending:
                 write_text(self.spark, pending, "end of input\n")
-        self.follow(spans).awaitTermination()
+        self._in_order(spans).catch_up()
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
         return self.spark.read.schema(_ALERTS).parquet(f"{self.folder}/alerts")
+
+    @property
+    def _end_mark(self) -> str:
+        return f"{self.folder}/control/end"
+
+    def _in_order(self, spans: DataFrame) -> ArrivalOrder:
+        for name in ("alerts", "control"):
+            make_folder(self.spark, f"{self.folder}/{name}")
+        timely = spans.where(arrived_within(self.lateness)).select("ts", "service_name", "status_code", "received_at")
+        return ArrivalOrder(timely, self.folder, self._judge, self._missed_its_bucket, self._refuse_after_end)
+
+    def _missed_its_bucket(self, latest: Column) -> Column:
+        return F.unix_micros(bucket_start(self.bucket)) + micros(self.bucket + self.lateness) <= F.unix_micros(latest)
+
+    def _refuse_after_end(self, delivery: DataFrame) -> DataFrame:
+        if exists(self.spark, self._end_mark) and not delivery.isEmpty():
+            raise InputEnded(f"the alerts in {self.folder} were finished, but more spans arrived; use a new folder")
+        return delivery
+
+    def _judge(self, timely: DataFrame) -> StreamingQuery:
+        # This stream is empty until `finish`, and then moves the watermark past every real bucket.
+        end = self.spark.readStream.text(f"{self.folder}/control").selectExpr("TIMESTAMP_LTZ '9000-01-01T00:00:00Z' AS ts")
+        rates = (
+            timely.unionByName(end, allowMissingColumns=True)
+            .withWatermark("ts", interval_text(2 * self.lateness))
+            .groupBy("service_name", F.window("ts", interval_text(self.bucket)))
+            .agg(F.count("*").alias("span_count"), F.count_if(is_failed_span()).alias("failed_spans"))
+            .withColumns({BUCKET: F.col("window.start"), "error_rate": F.expr("failed_spans / span_count")})
+            .drop("window")
+        )
+        alerts = threshold_alerts(rates, "error_rate", self.comparison, self.threshold)
+        return append_to_files(alerts, self.folder, "alerts", UNTIL_CAUGHT_UP)

@@ -1,91 +1,85 @@
 """Pairing error logs with the failed spans that emitted them, while both are still arriving."""
 
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.predicates import is_error_log, is_failed_span
-from spanloom.functions.times import HOUR, bucket_start, from_nanos, interval_text, utc_date
+from spanloom.functions.times import HOUR, bucket_start, from_nanos, interval_text, is_behind, utc_date
+from spanloom.operators.combine import labelled
 from spanloom.operators.dedup import SPAN_KEY
 from spanloom.sources.versioned_table import PART, VersionedTable
+from spanloom.streaming.ordering import ArrivalOrder
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import append_unseen
 
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _PAIRS = "trace_id string, span_id string, span_ts_ns bigint, span_name string, log_ts_ns bigint, body string"
 
 
-def _first_and_last_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a batch's rows that differ only in their last column, `received_at`, keep the two extremes."""
-    for batch in batches:
-        names = batch.schema.names
-        groups = pa.table(batch).group_by(names[:-1], use_threads=False)
-        extremes = groups.aggregate([("received_at", "min"), ("received_at", "max")])
-        repeated = extremes.filter(pc.field("received_at_min") < pc.field("received_at_max"))
-        for rows, arrival in ((extremes, "received_at_min"), (repeated, "received_at_max")):
-            yield from rows.select([*names[:-1], arrival]).rename_columns(names).to_batches()
-
-
 def thin_copies(rows: DataFrame, within: timedelta) -> DataFrame:
-    """Drop, without shuffle or state, copies that cannot change what arrives `within` a limit of what.
+    """Drop the copies that cannot change what arrives `within` a limit of what; in a join they would multiply.
 
     In a slot as long as the limit, whatever is near any copy is also near the first or the last.
     """
     identity = [name for name in rows.columns if name != "received_at"]
-    slotted = rows.select(*identity, bucket_start(within, "received_at").alias("_slot"), "received_at")
-    return slotted.mapInArrow(_first_and_last_arrivals, slotted.schema).drop("_slot")
+    extremes = F.array_distinct(F.array(F.min("received_at"), F.max("received_at"))).alias("extremes")
+    slots = rows.groupBy(*identity, bucket_start(within, "received_at")).agg(extremes)
+    return slots.select(*identity, F.explode("extremes").alias("received_at"))
 
 
 @dataclass(frozen=True)
 class ErrorPairs:
     """The distinct pairs, kept in `folder`, of a failed span and an error log that arrive `within` a limit.
 
-    Rows wait in the join's state for that long. `disorder` is how far arrivals may be out of order.
+    Rows wait in the join's state for that long. A row whose file turns up `disorder` or more behind earlier ones is
+    set aside. The logs of one span are dealt over `lanes` tasks, each of which gets a copy of the span.
     """
 
     spark: SparkSession
     folder: str
     within: timedelta = HOUR
     disorder: timedelta = timedelta(minutes=10)
+    lanes: int = 16
+
+    def follow(self, spans: DataFrame, logs: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start or resume the stream."""
+        sides = {
+            "span": spans.where(is_failed_span()).select(*SPAN_KEY, "ts_ns", "received_at", "span_name"),
+            "log": logs.where(is_error_log()).select(*SPAN_KEY, "ts_ns", "received_at", "body"),
+        }
+        linked = labelled(sides, "side").where("trace_id != '' AND span_id != ''")
+        is_late, thinned = partial(is_behind, self.disorder), partial(thin_copies, within=self.within)
+        return ArrivalOrder(linked, self.folder, self._pair, is_late, thinned).follow(pace)
+
+    def read(self) -> DataFrame:
+        """The pairs found so far."""
+        return self._table().read().drop(PART)
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/pairs", _PAIRS)
 
-    def _side(self, rows: DataFrame, where: Column, side: str, detail: str) -> DataFrame:
-        """Copies are dropped before the join, where those of both sides would multiply."""
-        linked = rows.where(where & (F.col("trace_id") != "") & (F.col("span_id") != ""))
-        narrow = linked.selectExpr(*SPAN_KEY, f"ts_ns AS {side}_ts_ns", detail, "received_at")
-        thinned = thin_copies(narrow, self.within).withColumnRenamed("received_at", f"{side}_at")
-        return thinned.withWatermark(f"{side}_at", interval_text(self.disorder)).dropDuplicates()
-
-    def _update(self, pairs: DataFrame, batch_no: int) -> None:
-        if self._table().has_version(batch_no):
-            # The pairs are stored, but the join saves its state only if the batch is computed to its end.
-            pairs.write.format("noop").mode("append").save()
-        append_unseen(self._table(), pairs.withColumn(PART, utc_date(from_nanos("log_ts_ns"))), batch_no)
+    def _side(self, rows: DataFrame, side: str, detail: str, lane: Column) -> DataFrame:
+        own = rows.where(F.col("side") == side).withColumn("lane", lane)
+        narrow = own.selectExpr(*SPAN_KEY, "lane", f"ts_ns AS {side}_ts_ns", detail, f"received_at AS {side}_at")
+        return narrow.withWatermark(f"{side}_at", interval_text(self.disorder)).alias(side)
 
-    def follow(self, spans: DataFrame, logs: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Start or resume the stream. Both inputs must come in the order of `received_at`."""
-        failures = self._side(spans, is_failed_span(), "span", "span_name").alias("span")
-        errors = self._side(logs, is_error_log(), "log", "body").alias("log")
+    def _pair(self, rows: DataFrame) -> StreamingQuery:
+        failures = self._side(rows, "span", "span_name", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+        errors = self._side(rows, "log", "body", F.pmod(F.hash("ts_ns", "body"), self.lanes))
         limit = f"INTERVAL {interval_text(self.within)}"
         match = F.expr(
-            "span.trace_id = log.trace_id AND span.span_id = log.span_id "
+            "span.trace_id = log.trace_id AND span.span_id = log.span_id AND span.lane = log.lane "
             f"AND log_at >= span_at - {limit} AND log_at <= span_at + {limit}"
         )
-        pairs = failures.join(errors, match).select("span.*", "log_ts_ns", "body").drop("span_at")
-        return for_each_batch(pairs, self._update, self.folder, "pairs", pace)
+        pairs = failures.join(errors, match).select("span.*", "log_ts_ns", "body").drop("span_at", "lane")
+        return for_each_batch(pairs, self._update, self.folder, "pairs", UNTIL_CAUGHT_UP)
 
-    def read(self) -> DataFrame:
-        """The pairs found so far."""
-        return self._table().read().drop(PART)
+    def _update(self, pairs: DataFrame, batch_no: int) -> None:
+        if self._table().has_version(batch_no):
+            # The pairs are stored, but the join saves its state only if the batch is computed to its end.
+            pairs.write.format("noop").mode("append").save()
+        append_unseen(self._table(), pairs.withColumn(PART, utc_date(from_nanos("log_ts_ns"))), batch_no)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanloom.functions.numbers import is_finite, quotient
-from spanloom.functions.times import MINUTE, micros
+from spanloom.functions.numbers import is_finite
 from spanloom.operators.counters import rise
 from spanloom.operators.metric_series import series_key, unpack_series
 from spanloom.operators.skew import Skew, look_back
 from spanloom.schemas import CUMULATIVE
 from spanloom.sources.files import exists, make_folder, read_like, write_new
+from spanloom.streaming.ordering import ArrivalOrder
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import cached
 
@@ -34,13 +34,12 @@ def _arrivals(points: DataFrame) -> DataFrame:
     counters = points.where(F.col("is_monotonic") & (F.col("temporality") == CUMULATIVE) & is_finite("metric_value"))
     arrived = F.unix_micros("received_at")
     point = F.struct("ts_ns", (-arrived).alias("earliness"), "metric_value")
-    return counters.select(series_key(), point.alias("point"), arrived.alias("arrived"))
+    return counters.select(series_key(), point.alias("point"), "received_at")
 
 
 def _increases(arrivals: DataFrame) -> DataFrame:
     steps = arrivals.withColumn("step", F.struct("arrived", "point.ts_ns"))
-    minute = quotient(F.col("step.arrived"), micros(MINUTE))
-    walked = look_back(steps, Skew.of(steps, ["series"]), "step", "point", slice_by=minute)
+    walked = look_back(steps, Skew.of(steps, ["series"]), "step", "point")
     advances = F.col("earlier").isNull() | (F.col("point.ts_ns") > F.col("earlier.ts_ns"))
     accepted = walked.where(advances & (F.col("step.arrived") != _REMEMBERED))
     increase = rise(F.col("point.metric_value"), F.col("earlier.metric_value"), F.lit(True))
@@ -71,10 +70,14 @@ class CounterIncreases:
             if not exists(self.spark, self._last_points(batch_no)):
                 write_new(arrivals.groupBy("series").agg(F.max("point").alias("point")), self._last_points(batch_no))
 
+    def _count(self, points: DataFrame) -> StreamingQuery:
+        arrivals = points.select("series", "point", F.unix_micros("received_at").alias("arrived"))
+        return for_each_batch(arrivals, self._update, self.folder, "increases", UNTIL_CAUGHT_UP)
+
     def follow(self, points: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Start or resume the stream. `points` must come in the order of `received_at`."""
+        """Start or resume the stream. The points of a later delivery count as having arrived later."""
         make_folder(self.spark, f"{self.folder}/increases")
-        return for_each_batch(_arrivals(points), self._update, self.folder, "increases", pace)
+        return ArrivalOrder(_arrivals(points), self.folder, self._count).follow(pace)
 
     def read(self) -> DataFrame:
         """Each accepted point so far, with its `increase`; null for the first of a series."""

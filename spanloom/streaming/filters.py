@@ -2,19 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.fields import Fields
 from spanloom.functions.predicates import Condition
-from spanloom.functions.times import DAY, SECOND, arrived_within, interval_text, utc_date
+from spanloom.functions.times import DAY, SECOND, arrived_within, interval_text, is_behind, utc_date
 from spanloom.operators.dedup import SPAN_KEY
+from spanloom.operators.ranking import first_rows_per_group
 from spanloom.operators.search import search
-from spanloom.sources.tables import DATE
+from spanloom.sources.files import make_folder
+from spanloom.sources.tables import DATE, table_path
+from spanloom.streaming.ordering import ArrivalOrder
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, append_to_files
 
 MATCHES = "matches"
-SET_ASIDE = "untimely_spans.parquet"
+
+_COPY_KEY = [*SPAN_KEY, "ts_ns"]
 
 
 def tail(
@@ -26,17 +30,25 @@ def tail(
 
 def store_spans_once(
     spans: DataFrame, store: str, limit: timedelta = DAY, pace: Pace = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Fill a new store's table `spans` with one row per span id and time.
 
     Rows whose time is more than `limit` from their arrival are set aside, so copies arrive at most twice
     the limit apart. That is how long an id is remembered: until the watermark, which trails the arrivals
-    by the limit, has passed its first copy by the limit again.
+    by the limit, has passed its first copy by the limit again. Rows behind the watermark are set aside too.
     """
-    dated, is_timely = spans.withColumn(DATE, utc_date()), arrived_within(limit)
-    timely = dated.where(is_timely).withWatermark("received_at", interval_text(limit + SECOND))
-    first_copies = timely.dropDuplicatesWithinWatermark([*SPAN_KEY, "ts_ns"])
-    return [
-        append_to_files(first_copies, store, "spans.parquet", pace, (DATE,)),
-        append_to_files(spans.where(~is_timely), store, SET_ASIDE, pace),
-    ]
+
+    def is_set_aside(latest: Column) -> Column:
+        return ~arrived_within(limit) | is_behind(limit, latest)
+
+    def first_copies(delivery: DataFrame) -> DataFrame:
+        """Each task drops its own copies before the shuffle, so a storm of resends meets in no one place."""
+        return first_rows_per_group(delivery, _COPY_KEY, ["received_at"], 1).drop("place")
+
+    def store_unseen(timely: DataFrame) -> StreamingQuery:
+        dated = timely.withColumn(DATE, utc_date()).withWatermark("received_at", interval_text(limit + SECOND))
+        unseen = dated.dropDuplicatesWithinWatermark(_COPY_KEY)
+        return append_to_files(unseen, store, "spans.parquet", UNTIL_CAUGHT_UP, (DATE,))
+
+    make_folder(spans.sparkSession, table_path(store, "spans"))
+    return ArrivalOrder(spans, store, store_unseen, is_set_aside, first_copies).follow(pace)

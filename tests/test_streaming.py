@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut into batches, and across restarts."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -13,14 +15,17 @@ from spanloom.operators.aggregate import COUNT, Measure
 from spanloom.operators.charts import time_series
 from spanloom.plans.catalog import plain_sql
 from spanloom.plans.live import queries as live
+from spanloom.session import BATCH_ROWS
 from spanloom.sources import files
 from spanloom.sources.tables import read_table, stream_table
+from spanloom.streaming import filters
 from spanloom.streaming.alerts import ErrorRateAlerts
 from spanloom.streaming.charts import LiveChart
 from spanloom.streaming.correlation import ErrorPairs, thin_copies
 from spanloom.streaming.counters import CounterIncreases
-from spanloom.streaming.filters import SET_ASIDE, store_spans_once
+from spanloom.streaming.filters import store_spans_once
 from spanloom.streaming.ingest import store_payloads
+from spanloom.streaming.ordering import SET_ASIDE
 from spanloom.streaming.running import Pace
 from tests.builders import FAILED, T0, access_line, at, deliver, span_payload, table
 from tests.support import assert_matches_sql, assert_rows, failing, settings
@@ -41,12 +46,13 @@ INPUTS = {
 
 
 def _deliveries(source: Path, target: Path, names: list[str]):
-    """Copy tables in four slices of arrival time, pausing after each."""
+    """Copy tables in four slices of arrival time, pausing after each. Each slice's files are dated 8 days further back."""
     cuts = [at(second) for second in (-9 * DAY, 37_000, 86_395, 130_005, 9 * DAY)]
-    for start, end in zip(cuts, cuts[1:]):
+    for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
         arrived = (pc.field("received_at") >= start) & (pc.field("received_at") < end)
         for name in names:
             deliver(target, name, pq.read_table(source / f"{name}.parquet").filter(arrived))
+            os.utime(max((target / f"{name}.parquet").iterdir()), (time.time() - number * 8 * DAY,) * 2)
         yield
 
 
@@ -162,14 +168,27 @@ def test_stale_counter_points_are_ignored_across_restarts(spark, tmp_path, arriv
     assert_rows(increases.read().select("metric_value", "increase"), expected)
 
 
-def test_copies_two_days_apart_are_dropped_and_then_forgotten(spark, tmp_path, arriving):
+@pytest.fixture
+def remembered_ids(monkeypatch):
+    """Gives the size of the deduplication's state after each of its batches so far."""
+    started, start = [], filters.append_to_files
+
+    def start_and_note(*arguments):
+        started.append(start(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr(filters, "append_to_files", start_and_note)
+    return lambda: [
+        state.numRowsTotal for query in started for batch in query.recentProgress for state in batch.stateOperators
+    ]
+
+
+def test_copies_two_days_apart_are_dropped_and_then_forgotten(spark, tmp_path, arriving, remembered_ids):
     store = str(tmp_path / "out")
 
     def run(*rows):
-        queries = store_spans_once(arriving("spans", *rows), store)
-        for query in queries:
-            query.awaitTermination()
-        return queries[0].lastProgress.stateOperators[0].numRowsTotal
+        store_spans_once(arriving("spans", *rows), store).awaitTermination()
+        return remembered_ids()[-1]
 
     run({"span_id": "early", "arrived": -DAY})
     run({"span_id": "other", "at": 2 * DAY, "arrived": DAY})
@@ -214,8 +233,7 @@ def test_the_output_of_one_stream_feeds_the_next(spark, tmp_path, arriving):
     for second in (1, DAY):
         lines = arriving("otlp_lines", {"raw_line": span_payload(0, second), "arrived": second})
         store_payloads(lines, loaded, "lines").awaitTermination()
-        for query in store_spans_once(stream_table(spark, loaded, "spans"), deduplicated):
-            query.awaitTermination()
+        store_spans_once(stream_table(spark, loaded, "spans"), deduplicated).awaitTermination()
         chart = _hourly(stream_table(spark, deduplicated, "spans"), tmp_path, spans=COUNT)
     assert_rows(chart.read(), [(T0, 2), (at(DAY), 1)])
 
@@ -240,3 +258,36 @@ def test_wildly_wrong_clocks_stop_neither_stream_nor_reader(spark, tmp_path, tim
         assert live.tail_access_log(spark, str(tmp_path), str(tmp_path / "store")).count() == 4
         assert live.live_web_kpis(spark, str(tmp_path)).count() == 4
     assert_rows(read_table(spark, str(tmp_path / "store"), "log_records", Period(T0, at(1))).select("ts"), [(T0,)])
+
+
+def test_a_shuffled_backlog_is_worked_off_in_order_with_bounded_state(spark, tmp_path, arriving, remembered_ids):
+    spans = [{"span_id": f"s{n}", "at": n * H, "arrived": n * H + delay} for n in range(1200) for delay in (0, 20 * H)]
+    for offset in range(3):
+        backlog = arriving("spans", *spans[offset::3][::-1])
+    store = str(tmp_path / "out")
+    with settings(spark, {BATCH_ROWS: "600"}):
+        with failing(files, "move", when="slice=2"), pytest.raises(StreamingQueryException):
+            store_spans_once(backlog, store).awaitTermination()
+        store_spans_once(backlog, store).awaitTermination()
+    assert_rows(read_table(spark, store, "spans").select("span_id"), [(f"s{n}",) for n in range(1200)])
+    assert max(remembered_ids()) < 400
+
+
+def test_rows_delivered_days_out_of_order_are_set_aside(spark, tmp_path, arriving):
+    alerts = ErrorRateAlerts(spark, str(tmp_path / "alerts"), ">", 0.1)
+    pairs = ErrorPairs(spark, str(tmp_path / "pairs"))
+    for second in (3 * DAY, 0):
+        spans = arriving("spans", {"at": second, **FAILED})
+        queries = [store_spans_once(spans, str(tmp_path / "once")), alerts.follow(spans)]
+        for query in [*queries, pairs.follow(spans, arriving("log_records"))]:
+            query.awaitTermination()
+    for folder in ("once", "alerts", "pairs"):
+        assert_rows(spark.read.parquet(str(tmp_path / folder / SET_ASIDE)).select("received_at"), [(T0,)])
+
+
+def test_finished_alerts_refuse_new_spans(spark, tmp_path, arriving):
+    arriving("spans", FAILED)
+    assert live.live_threshold_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 1
+    arriving("spans", {"at": DAY, **FAILED})
+    with pytest.raises(StreamingQueryException, match="were finished, but more spans arrived"):
+        live.live_threshold_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
