@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import keys_of, sorted_entries
@@ -36,22 +36,34 @@ def attribute_keys(rows: DataFrame, map_column: str) -> DataFrame:
     return rows.select(keys_of(map_column).alias("attr_key")).distinct()
 
 
+def _entries_of(rows: DataFrame, kind: str, is_web: Column) -> DataFrame:
+    """The catalog's sections on spans or logs, from one scan. Each row is counted once for every section it is in."""
+    names = F.array_prepend(F.map_keys(f"{kind}_attributes"), F.col("service_name"))
+    listed_names = rows.select(is_web.alias("is_web"), F.posexplode(names).alias("position", "entry"))
+    counted = listed_names.groupBy("is_web", (F.col("position") == 0).alias("is_service"), "entry").count()
+    sections = F.expr(
+        f"CASE WHEN is_service THEN array('{kind}_service') WHEN is_web THEN array('{kind}_key', 'web_key') "
+        f"ELSE array('{kind}_key') END"
+    )
+    return counted.select(F.explode(sections).alias("section"), "entry", F.expr("if(is_service, count, NULL) AS row_count"))
+
+
 def catalog(tables: Tables, max_keys: int, web_service: str = WEB_SERVICE) -> DataFrame:
     """Ranked lists of what exists: `section`, `place`, `entry`, and for services their `row_count`.
 
     The sections are the services and the first `max_keys` attribute keys of spans and of logs, all
     attribute keys of the web logs, and the names of gauges and of sums.
     """
-    logs = tables["log_records"]
-    sections = {"web_key": attribute_keys(logs.where(equals("service_name", web_service)), "log_attributes")}
-    for kind, rows in {"span": tables["spans"], "log": logs}.items():
-        sections[f"{kind}_service"] = aggregate(rows, ["service_name"], row_count=COUNT)
-        sections[f"{kind}_key"] = attribute_keys(rows, f"{kind}_attributes").orderBy("attr_key").limit(max_keys)
-    for kind in ("gauge", "sum"):
-        sections[f"{kind}_metric"] = tables[METRIC_TABLES[kind]].select("metric_name").distinct()
-    entries = {name: rows.withColumnRenamed(rows.columns[0], "entry") for name, rows in sections.items()}
-    numbered = number_rows(labelled(entries, "section"), by_figure("row_count", ["entry"]), by=["section"])
-    return numbered.select("section", F.col("place").cast("int"), "entry", "row_count")
+    metrics = {f"{kind}_metric": tables[METRIC_TABLES[kind]].selectExpr("metric_name AS entry") for kind in ("gauge", "sum")}
+    parts = [
+        _entries_of(tables["spans"], "span", F.lit(False)),
+        _entries_of(tables["log_records"], "log", equals("service_name", web_service)),
+        labelled(metrics, "section"),
+    ]
+    entries = stacked(parts).groupBy("section", "entry").agg(F.sum("row_count").alias("row_count"))
+    numbered = number_rows(entries, by_figure("row_count", ["entry"]), by=["section"])
+    is_shown = (F.col("place") <= max_keys) | ~F.col("section").isin("span_key", "log_key")
+    return numbered.where(is_shown).select("section", F.col("place").cast("int"), "entry", "row_count")
 
 
 def _own_entries(tables: Tables, *columns: str) -> DataFrame:
@@ -150,6 +162,11 @@ def metric_inventory(tables: Tables) -> DataFrame:
     )
 
 
+def known_services(tables: Tables) -> DataFrame:
+    """Each `service_name` that any of the tables has."""
+    return stacked([rows.select("service_name") for rows in tables.values()]).distinct()
+
+
 def closest_names(known: DataFrame, column: str, requested: Sequence[str], k: int) -> DataFrame:
     """For each requested name that `known` lacks, the `k` known names with the least edit distance.
 

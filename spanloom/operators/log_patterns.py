@@ -1,24 +1,25 @@
 """Learning the templates behind log messages, so that a search shows a few patterns instead of all lines.
 
 Obvious variables are masked first, which collapses the logs to far fewer distinct shapes before any
-shuffle. The remaining variables show in how many shapes share a word: the fixed words of a template occur
-in all of its shapes, while a variable word occurs in few.
+shuffle. The remaining variables show in how many different words fill a position among messages that are
+otherwise equal. How often a message occurs plays no part, so a rare outcome keeps its own pattern.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.fields import let
 from spanloom.functions.json_text import stripped
-from spanloom.functions.numbers import quotient
 from spanloom.functions.predicates import is_error_log
 from spanloom.operators.sizing import materialize
 from spanloom.operators.skew import Skew, salted_join
 
 WILDCARD = "<*>"
 
-# A word is variable if the middle word of its message occurs in at least this many times as many shapes.
-MIN_VARIANTS = 5
+# A position is variable if at least this many different words fill it.
+MIN_VARIANTS = 8
 
 _DELIMITERS = r'\s=,"{}\[\]'
 
@@ -39,50 +40,65 @@ def message_shape(body: Column) -> Column:
     return stripped(body)
 
 
-def _template(words: Column) -> Column:
-    supports = F.sort_array(F.filter(words, lambda word: word["text"] != WILDCARD)["support"])
+def _words(templates: DataFrame) -> DataFrame:
+    """One row per word of each distinct `pattern`. Words carry hashes of their message, never its text."""
+    split = templates.select("pattern").distinct().select(_digest("pattern"), F.split("pattern", " ").alias("words"))
+    terms = F.transform("words", lambda text, position: F.xxhash64(position, text))
+    whole = F.aggregate(terms, F.xxhash64(F.size("words")), lambda total, term: total.bitwiseXOR(term))
+    described = split.withColumns({"length": F.size("words"), "whole": whole})
+    return described.select("digest", "length", "whole", F.posexplode("words").alias("position", "text"))
 
-    def fill_in(middle: Column) -> Column:
-        return F.transform(
-            words, lambda word: F.when(word["support"] * MIN_VARIANTS <= middle, WILDCARD).otherwise(word["text"])
-        )
 
-    return F.array_join(let(F.get(supports, quotient(F.size(supports), 2).cast("int")), fill_in), " ")
+def _digest(column: str) -> Column:
+    return F.unhex(F.sha2(column, 256)).alias("digest")
 
 
-def _learn_templates(shapes: DataFrame) -> DataFrame:
-    """The `pattern` of each `shape_id`. Words carry the id, not the text, so work is linear in the length."""
-    slot = ["length", "position", "text"]
-    split = shapes.distinct().select("shape_id", F.split("shape", " ").alias("words"))
-    words = split.select("shape_id", F.size("words").alias("length"), "words").select(
-        "shape_id", "length", F.posexplode("words").alias("position", "text")
-    )
-    support = words.groupBy(*slot).agg(F.count("*").alias("support"))
-    supported = salted_join(words, support, Skew.of(words, slot))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text", "support")))
-    messages = supported.groupBy("shape_id").agg(in_order.alias("words"))
-    return messages.select("shape_id", _template(F.col("words")).alias("pattern"))
+def _beside(words: DataFrame, keys: list[str], figure: Column) -> DataFrame:
+    """Give each word an aggregate over all words with its keys."""
+    return salted_join(words, words.groupBy(*keys).agg(figure), Skew.of(words, keys))
+
+
+def _with_single_gaps(words: DataFrame) -> DataFrame:
+    """A word's `context` is its message without it."""
+    return words.withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64("position", "text")))
+
+
+def _with_joint_gaps(words: DataFrame) -> DataFrame:
+    """A rare word's `context` is its message without any rare word, so that variables can show side by side.
+
+    A message needs one common word for that, or all one-off messages of a length would be taken for one template.
+    """
+    counted = _beside(materialize(words), ["length", "position", "text"], (F.count("*") < MIN_VARIANTS).alias("is_rare"))
+    message, is_rare = Window.partitionBy("digest"), F.col("is_rare")
+    gaps = F.bit_xor(F.when(is_rare, F.xxhash64("position", "text"))).over(message)
+    has_anchor = F.bool_or(~is_rare & (F.col("text") != WILDCARD)).over(message)
+    return counted.withColumn("context", F.col("whole").bitwiseXOR(F.when(is_rare & has_anchor, gaps).otherwise(0)))
+
+
+def _generalized(templates: DataFrame, with_context: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Turn the positions of each `pattern` that vary within their context into wildcards."""
+    words = materialize(with_context(_words(templates)))
+    judged = _beside(words, ["context", "position"], F.count_distinct("text").alias("variants"))
+    shown = F.when(F.col("variants") >= MIN_VARIANTS, WILDCARD).otherwise(F.col("text")).alias("shown")
+    in_order = F.sort_array(F.collect_list(F.struct("position", shown)))["shown"]
+    general = judged.groupBy("digest").agg(F.array_join(in_order, " ").alias("pattern"))
+    return materialize(templates.select("*", _digest("pattern")).drop("pattern").join(general, "digest", "left").drop("digest"))
 
 
 def count_patterns(logs: DataFrame) -> DataFrame:
     """Logs, errors, time span and an example per service and `pattern`; logs without a body have none."""
-    shapes = logs.groupBy("service_name", message_shape(F.col("body")).alias("shape")).agg(
+    shapes = logs.groupBy("service_name", message_shape(F.col("body")).alias("pattern")).agg(
         F.count("*").alias("log_count"),
         F.count_if(is_error_log()).alias("error_logs"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min("body").alias("example"),
     )
-    shapes = materialize(shapes.withColumn("shape_id", F.unhex(F.sha2("shape", 256))))
-    templates = _learn_templates(shapes.select("shape_id", "shape"))
-    return (
-        shapes.join(templates, "shape_id", "left")
-        .groupBy("service_name", "pattern")
-        .agg(
-            F.sum("log_count").alias("log_count"),
-            F.sum("error_logs").alias("error_logs"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min("example").alias("example"),
-        )
+    templates = reduce(_generalized, (_with_joint_gaps, _with_single_gaps, _with_single_gaps), materialize(shapes))
+    return templates.groupBy("service_name", "pattern").agg(
+        F.sum("log_count").alias("log_count"),
+        F.sum("error_logs").alias("error_logs"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("example").alias("example"),
     )

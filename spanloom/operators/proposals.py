@@ -4,18 +4,19 @@ Every proposed series is derived from rows that were counted, so none can be emp
 does not exist. The result has the columns of the `saved_series` table and can be stored there as it is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.numbers import is_finite
-from spanloom.functions.predicates import equals, is_error_log, is_failed_span
-from spanloom.operators.aggregate import COUNT, Measure
+from spanloom.functions.predicates import Condition, condition, equals, is_error_log, is_failed_span
+from spanloom.operators.aggregate import COUNT, Measure, aggregate
 from spanloom.operators.charts import kpi, top
 from spanloom.operators.combine import Tables, labelled, stacked
-from spanloom.operators.discovery import attribute_profile
+from spanloom.operators.discovery import attribute_profile, closest_names, known_services
 from spanloom.operators.ranking import by_figure, first_rows, first_rows_per_group
+from spanloom.operators.sizing import Measured
 from spanloom.schemas import CUMULATIVE, DELTA
 
 MAX_OPERATIONS = 5
@@ -30,8 +31,41 @@ MAX_GROUPS = 12
 MIN_NUMERIC_SHARE = 0.8
 _ID_KEY = r"(\A|[._])(id|addr|address)\z"
 
+Filter = Sequence[Sequence[tuple[str, str, Column | str]]]
+"""Clauses that must all hold, each by one of its terms: a field, a test and an operand."""
 
-def _series(
+Section = tuple[DataFrame, Sequence[Column]]
+"""Findings about the data, and the definitions to make from each row of them."""
+
+
+class UnknownService(ValueError):
+    """No table has the service that a dashboard was asked for."""
+
+
+def matching(**operands: Column | str) -> Filter:
+    """The filter that wants each field to equal its operand."""
+    return [[(name, "equals", operand)] for name, operand in operands.items()]
+
+
+FAILED = matching(status_code="STATUS_CODE_ERROR")
+
+
+def _terms(where: Filter, first_clause: int) -> Column:
+    terms = [
+        F.struct(
+            F.lit(clause_no).alias("clause_no"),
+            F.lit(name).alias("field_name"),
+            F.lit(test).alias("test_op"),
+            F.lit(operand).alias("operand"),
+            F.lit(False).alias("negated"),
+        )
+        for clause_no, clause in enumerate(where, first_clause)
+        for name, test, operand in clause
+    ]
+    return F.array(*terms)
+
+
+def definition(
     title: Column | str,
     shape: str,
     source: Column | str,
@@ -40,7 +74,7 @@ def _series(
     level: float | None = None,
     metric: Column | None = None,
     group: Column | str | None = None,
-    where: Mapping[str, Column | str] | None = None,
+    where: Filter = (),
     evidence: str = "rows",
 ) -> Column:
     """One definition. Arguments are constants or columns; `evidence` is the column that counts its rows."""
@@ -48,17 +82,6 @@ def _series(
     def text(value: Column | str | None) -> Column:
         return F.lit(value).cast("string")
 
-    tests = {"service_name": F.col("service"), **(where or {})}
-    terms = [
-        F.struct(
-            F.lit(clause_no).alias("clause_no"),
-            F.lit(name).alias("field_name"),
-            F.lit("equals").alias("test_op"),
-            text(operand).alias("operand"),
-            F.lit(False).alias("negated"),
-        )
-        for clause_no, (name, operand) in enumerate(tests.items())
-    ]
     return F.struct(
         text(title).alias("tile_name"),
         text(shape).alias("series_type"),
@@ -68,39 +91,39 @@ def _series(
         text(field).alias("field_name"),
         F.lit(level).cast("double").alias("quantile_level"),
         F.array_compact(F.array(text(group))).alias("group_fields"),
-        F.array(*terms).alias("filter_terms"),
+        _terms(where, first_clause=1).alias("filter_terms"),
         F.col(evidence).alias("evidence"),
     )
 
 
-def _headlines(tables: Tables) -> tuple[DataFrame, list[Column]]:
+def _headlines(tables: Tables) -> Section:
     counts = kpi(tables["spans"], rows=COUNT, failed=Measure("count", where=is_failed_span()))
     return counts, [
-        _series("Requests", "number", "spans"),
-        _series("Mean latency", "number", "spans", "avg", "duration_ns"),
-        _series("Requests over time", "time", "spans"),
-        _series("Failed spans", "time", "spans", where={"status_code": "STATUS_CODE_ERROR"}, evidence="failed"),
-        _series("Operations", "table", "spans", group="span_name"),
+        definition("Requests", "number", "spans"),
+        definition("Mean latency", "number", "spans", "avg", "duration_ns"),
+        definition("Requests over time", "time", "spans"),
+        definition("Failed spans", "time", "spans", where=FAILED, evidence="failed"),
+        definition("Operations", "table", "spans", group="span_name"),
     ]
 
 
-def _operations(tables: Tables) -> tuple[DataFrame, list[Column]]:
+def _operations(tables: Tables) -> Section:
     name = F.col("span_name")
-    latency = _series(
-        F.concat(F.lit("p95 of "), name), "time", "spans", "quantile", "duration_ns", 0.95, where={"span_name": name}
-    )
+    title, own = F.concat(F.lit("p95 of "), name), matching(span_name=name)
+    latency = definition(title, "time", "spans", "quantile", "duration_ns", 0.95, where=own)
     return top(tables["spans"], ["span_name"], MAX_OPERATIONS, rows=COUNT), [latency]
 
 
-def _logs(tables: Tables) -> tuple[DataFrame, list[Column]]:
+def _logs(tables: Tables) -> Section:
     counts = kpi(tables["log_records"], rows=COUNT, errors=Measure("count", where=is_error_log()))
     return counts, [
-        _series("Logs by severity", "time", "log_records", group="severity_text"),
-        _series("Error logs", "number", "log_records", where={"severity_text": "error"}, evidence="errors"),
+        definition("Logs by severity", "time", "log_records", group="severity_text"),
+        definition("Error logs", "number", "log_records", where=matching(severity_text="error"), evidence="errors"),
     ]
 
 
-def _attributes(tables: Tables) -> tuple[DataFrame, list[Column]]:
+def attribute_section(tables: Tables, per_use: int = MAX_ATTRIBUTES_PER_USE) -> Section:
+    """Charts of the most common attributes: as groups, as distinct ids and as means."""
     profile = attribute_profile({name: tables[name] for name in ("spans", "log_records")})
     key, fn = F.col("attr_key"), F.col("fn")
     use = (
@@ -110,38 +133,58 @@ def _attributes(tables: Tables) -> tuple[DataFrame, list[Column]]:
     )
     varied = profile.where((F.col("coverage") >= MIN_COVERAGE) & (F.col("distinct_values") > 1))
     usable = varied.withColumns({"fn": use, "rows": F.col("rows_with_key")}).dropna(subset="fn")
-    best = first_rows_per_group(usable, ["source_table", "fn"], by_figure("rows", ["attr_key"]), MAX_ATTRIBUTES_PER_USE)
+    best = first_rows_per_group(usable, ["source_table", "fn"], by_figure("rows", ["attr_key"]), per_use)
     entry = F.concat(F.when(equals("source_table", "spans"), "span_attributes.").otherwise("log_attributes."), key)
     title = F.concat(F.when(fn == "count", "By ").when(fn == "avg", "Mean ").otherwise("Distinct "), key)
     field, group = F.when(fn != "count", entry), F.when(fn == "count", entry)
-    return best, [_series(title, "time", F.col("source_table"), fn, field, group=group)]
+    return best, [definition(title, "time", F.col("source_table"), fn, field, group=group)]
 
 
-def _metrics(tables: Tables) -> tuple[DataFrame, list[Column]]:
+def metric_profiles(tables: Tables, where: Condition | None = None) -> DataFrame:
+    """Each gauge and sum with its usable `rows`, and as `fn` the aggregate that suits it."""
     points = labelled({name: tables[name] for name in ("metrics_gauge", "metrics_sum")}, "source_table")
-    busiest = top(
-        points.where(is_finite("metric_value")),
+    profiles = aggregate(
+        points.where(is_finite("metric_value") & condition(where)),
         ["source_table", "metric_name"],
-        MAX_METRICS,
         rows=COUNT,
         deltas=Measure("count", where=F.col("temporality") == DELTA),
         totals=Measure("count", where=(F.col("temporality") == CUMULATIVE) & F.col("is_monotonic")),
     )
     # Deltas add up, running totals show their highest reading, and levels are averaged.
-    fn = F.expr("CASE rows WHEN deltas THEN 'sum' WHEN totals THEN 'max' ELSE 'avg' END")
+    return profiles.withColumn("fn", F.expr("CASE rows WHEN deltas THEN 'sum' WHEN totals THEN 'max' ELSE 'avg' END"))
+
+
+def _metrics(tables: Tables) -> Section:
+    busiest = first_rows(metric_profiles(tables), by_figure("rows", ["source_table", "metric_name"]), MAX_METRICS)
     name = F.col("metric_name")
-    return busiest, [_series(name, "time", F.col("source_table"), fn, "metric_value", metric=name)]
+    return busiest, [definition(name, "time", F.col("source_table"), F.col("fn"), "metric_value", metric=name)]
+
+
+def drafts(sections: Iterable[Section], dashboard_name: str) -> DataFrame:
+    """The definitions that have evidence, each with its `section` and its `position` in that."""
+    listed = [
+        findings.select(F.lit(number).alias("section"), F.posexplode(F.array(*definitions)).alias("position", "draft"))
+        for number, (findings, definitions) in enumerate(sections)
+    ]
+    named = stacked(listed).select("section", "position", F.lit(dashboard_name).alias("dashboard_name"), "draft.*")
+    return named.where("evidence > 0")
 
 
 def propose_series(tables: Tables, service: str) -> DataFrame:
-    """Definitions for a service's headline figures, busiest operations, logs, attributes and metrics."""
+    """Definitions for a service's headline figures, busiest operations, logs, attributes and metrics.
+
+    If the tables have services but not this one, `UnknownService` names the closest.
+    """
     own = {name: rows.where(equals("service_name", service)) for name, rows in tables.items()}
-    sections = []
-    for number, section in enumerate((_headlines, _operations, _logs, _attributes, _metrics)):
-        findings, definitions = section(own)
-        listed = findings.withColumn("service", F.lit(service)).select(F.posexplode(F.array(*definitions)))
-        sections.append(listed.select(F.lit(number).alias("section"), "pos", "col.*"))
-    order = ["section", "pos", *by_figure("evidence", ["source_table", "tile_name"])]
-    numbered = first_rows(stacked(sections).where("evidence > 0"), order, MAX_SERIES)
-    heading = [F.col("place").cast("bigint").alias("series_id"), F.lit(f"{service} overview").alias("dashboard_name")]
-    return numbered.select(*heading, "*").drop("section", "pos", "evidence", "place")
+    sections = (section(own) for section in (_headlines, _operations, _logs, attribute_section, _metrics))
+    terms = F.concat(_terms(matching(service_name=service), first_clause=0), "filter_terms")
+    drafted = drafts(sections, f"{service} overview").withColumn("filter_terms", terms)
+    order = ["section", "position", *by_figure("evidence", ["source_table", "tile_name"])]
+    numbered = first_rows(drafted, order, MAX_SERIES).select(F.col("place").cast("bigint").alias("series_id"), "*")
+    proposed = Measured(numbered.drop("section", "position", "evidence", "place"))
+    if not proposed.count:
+        closest = closest_names(known_services(tables), "service_name", [service], 3).orderBy("place").collect()
+        if closest:
+            names = ", ".join(row.suggestion for row in closest)
+            raise UnknownService(f"no table has the service {service!r}; the closest are {names}")
+    return proposed.rows

@@ -8,6 +8,7 @@ from spanloom.functions.times import HOUR, Period
 from spanloom.operators.anomalies import learn_baselines, score_latency
 from spanloom.operators.log_patterns import count_patterns
 from spanloom.operators.proposals import propose_series
+from spanloom.operators.topics import TOPICS, propose_topics
 from spanloom.plans.columns import by_hour
 from spanloom.schemas import CHART_TABLES
 from spanloom.session import work_folder
@@ -32,3 +33,8 @@ def log_patterns(spark: SparkSession, store: str) -> DataFrame:
 def propose_dashboard(spark: SparkSession, store: str, service: str = "checkout") -> DataFrame:
     """Series definitions for one service's dashboard, chosen from its data so that all of them show some."""
     return propose_series(read_tables(spark, store, CHART_TABLES), service)
+
+
+def propose_topic_dashboards(spark: SparkSession, store: str) -> DataFrame:
+    """Series definitions for an overview, the errors and the system resources of the whole store, all with data."""
+    return propose_topics(read_tables(spark, store, CHART_TABLES), list(TOPICS))

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from spanloom.functions.times import HOUR
 from spanloom.operators.anomalies import learn_baselines, score_latency
 from spanloom.operators.log_patterns import count_patterns
+from spanloom.operators.proposals import UnknownService
 from spanloom.operators.saved_series import audit_saved
+from spanloom.operators.topics import TOPICS, propose_topics
 from spanloom.plans.catalog import plain_sql
-from spanloom.plans.learning.queries import latency_anomalies, log_patterns, propose_dashboard
+from spanloom.plans.learning.queries import latency_anomalies, log_patterns, propose_dashboard, propose_topic_dashboards
 from spanloom.schemas import CHART_TABLES
 from spanloom.sources.tables import read_table, read_tables
 from tests.builders import table
@@ -50,22 +52,30 @@ def test_scored_hours_have_exact_medians_and_sensible_limits(spark, data_dir):
 
 def test_templates_are_recovered_from_their_messages(spark, either_size):
     chance = random.Random(7)
-    # Made-up messages, with {w} for a variable word and {n} for a variable number.
-    templates = [
-        "user {w} signed in from {w} today",
-        "{w} left the queue after {n}ms",
-        "search for {w} found {n} wares",
-        "wait for lock took {n} ms",
-        "call to 10.0.{n}.{n}:80 failed: connection refused",
-        "call to 10.0.{n}.{n}:80 failed: timed out",
-    ]
+    # Made-up messages and how often they occur, with {w} for any word, {c} for one of ten and {n} for a number.
+    templates = {
+        "user {w} signed in from {w} today": 30,
+        "{w} left the queue after {n}ms": 30,
+        "search for {w} found {n} wares": 3000,
+        "wait for lock took {n} ms": 30,
+        "call to 10.0.{n}.{n}:80 failed: connection refused": 30,
+        "call to 10.0.{n}.{n}:80 failed: timed out": 30,
+        "welcome {w} {w}": 200,
+        "payment for {w} accepted": 200,
+        "payment for {w} declined": 30,
+        "payment for {w} refunded": 9,
+        "moved from {c} to {c}": 2000,
+        "disk is nearly full": 1,
+    }
 
     def filled(slot: re.Match) -> str:
+        if slot[0] == "{c}":
+            return chance.choice("abcdefghij") * 3
         return "".join(chance.choices(string.ascii_lowercase if slot[0] == "{w}" else string.digits, k=6))
 
-    logs = [{"body": re.sub(r"\{.\}", filled, template)} for template in templates for _ in range(30)]
+    logs = [{"body": re.sub(r"\{.\}", filled, template)} for template, n in templates.items() for _ in range(n)]
     result = count_patterns(table(spark, "log_records", logs)).select("pattern", "log_count")
-    assert_rows(result, [(re.sub(r"\S*\{.\}\S*", "<*>", template), 30) for template in templates])
+    assert_rows(result, [(re.sub(r"\S*\{.\}\S*", "<*>", template), n) for template, n in templates.items()])
 
 
 def test_odd_bodies_are_read_to_their_end(spark):
@@ -97,5 +107,39 @@ def test_every_proposed_series_shows_data(spark, data_dir, service):
     assert len(verdicts) >= 5 and set(verdicts) == {"ok"}
 
 
-def test_nothing_is_proposed_for_an_unknown_service(spark, data_dir):
-    assert propose_dashboard(spark, str(data_dir / "sf0.001"), "no such service").isEmpty()
+def test_an_unknown_service_is_answered_with_the_closest_names(spark, data_dir):
+    with pytest.raises(UnknownService, match="the closest are [Cc]heckout"):
+        propose_dashboard(spark, str(data_dir / "sf0.001"), "chekout")
+
+
+def test_topic_dashboards_cover_the_store_and_all_show_data(spark, data_dir):
+    store = data_dir / "sf0.01"
+    proposed = propose_topic_dashboards(spark, str(store))
+    assert proposed.dtypes[1:] == read_table(spark, str(store), "saved_series").dtypes
+    assert {row.verdict for row in audit_saved(proposed, read_tables(spark, str(store), CHART_TABLES)).collect()} == {"ok"}
+    rows = proposed.collect()
+    overview, errors, system = ([row for row in rows if row.topic == topic] for topic in TOPICS)
+    assert len({repr((row.topic, *row[4:])) for row in rows}) == len({row.series_id for row in rows}) == len(rows)
+    tiles = Counter((row.dashboard_name, row.tile_name, row.series_type) for row in rows)
+    assert max(tiles.values()) <= 5 and len({tile[:2] for tile in tiles}) == len(tiles)
+
+    def names(sql: str) -> set[str]:
+        return {name for (name,) in duck(store).sql(sql).fetchall()}
+
+    shapes = Counter((row.series_type, bool(row.group_fields)) for row in overview)
+    assert shapes["number", False] >= 2 and shapes["time", False] >= 2 and shapes["table", True] >= 1
+    assert {row.source_table for row in overview} > {"spans", "log_records"}
+    busiest = names("SELECT service_name FROM spans WHERE service_name NOTNULL GROUP BY 1 ORDER BY count(*) DESC LIMIT 3")
+    assert {term.operand for row in overview for term in row.filter_terms} == busiest
+    assert {term.operand for row in errors for term in row.filter_terms} == {"STATUS_CODE_ERROR", "ERROR", "FATAL", "4*", "5*"}
+    assert all(row.filter_terms for row in errors) and ["span_name"] in [row.group_fields for row in errors]
+    metrics = names("SELECT metric_name FROM metrics_gauge UNION SELECT metric_name FROM metrics_sum")
+    assert {row.metric_name for row in system} == {name for name in metrics if name.startswith("system.")}
+
+
+def test_topics_propose_only_what_a_sparse_store_can_show(spark):
+    tables = {name: table(spark, name, [{}] if name == "log_records" else []) for name in CHART_TABLES}
+    assert propose_topics(tables, ["errors", "system"]).isEmpty()
+    assert_rows(propose_topics(tables).select("topic", "source_table").distinct(), [("overview", "log_records")])
+    with pytest.raises(ValueError, match="unknown topics"):
+        propose_topics(tables, ["weather"])
