@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.llm.running import with_running_totals
+from spanloom.operators.sections import with_running_totals
 from spanloom.operators.sizing import materialize
 
 # An endless conversation is numbered and hashed in sections of this many turn numbers.

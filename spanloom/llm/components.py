@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.sizing import materialize
+from spanloom.operators.skew import join_totals
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the least of its neighbourhood."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.nvl("least", "root").alias("root"))
+    return join_totals(links, least, "root", "left").select("node", F.nvl("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
+    return join_totals(links, least, "node").select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

@@ -31,7 +31,8 @@ from spanloom.llm.arrays import (
 )
 from spanloom.llm.corpus import KEY, KEY_SCHEMA, Documents, join_null_safe
 from spanloom.llm.simhash import HammingIndex, SlidingSimHash
-from spanloom.operators.sizing import fits_broadcast, materialize
+from spanloom.operators.sizing import Measured, materialize
+from spanloom.operators.skew import join_totals
 
 # Odd, so that no vote is tied, and close enough that an item's windows span two thirds of it or 255 words.
 _WINDOW_SIZES = np.array([1, 3, 5, 7, 9, 13, 19, 27, 39, 55, 79, 115, 171, 255])
@@ -162,10 +163,10 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     uses = items.select("item", F.explode("shingles").alias("shingle"))
     weights = uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-    per_item = uses.join(weights, "shingle").groupBy("item").agg(
+    per_item = join_totals(uses, weights, "shingle").groupBy("item").agg(
         weighted["shingle"].alias("shingles"), weighted["weight"].alias("weights")
     )
-    return materialize(items.drop("shingles").join(per_item, "item"))
+    return items.drop("shingles").join(per_item, "item")
 
 
 def find_leaks(
@@ -182,16 +183,16 @@ def find_leaks(
     """
     documents = Documents(docs)
     texts = documents.texts().withColumn("text", F.make_valid_utf8("text"))
-    items = _weighted_items(benchmark, matching.shingle_words)
-    n_blocks = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / block_words)
+    items = Measured(_weighted_items(benchmark, matching.shingle_words), words=F.sum(F.size("words")))
+    n_blocks = math.ceil((items.figures["words"] or 1) / block_words)
 
     def matches_in(block: int) -> DataFrame:
-        scan = partial(_scan, items.where(F.pmod("item", n_blocks) == block).toArrow(), matching)
+        scan = partial(_scan, items.rows.where(F.pmod("item", n_blocks) == block).toArrow(), matching)
         return materialize(texts.mapInArrow(scan, f"{KEY_SCHEMA}, item_id bigint, similarity double, first_word bigint"))
 
     matches = reduce(DataFrame.unionByName, map(matches_in, range(n_blocks)))
     best = F.min_by(F.struct("item_id", "similarity", "first_word"), F.struct(-F.col("similarity"), "first_word"))
     per_item = matches.groupBy(*KEY, "item_id").agg(best.alias("leak"))
-    leaks = materialize(per_item.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
-    joined = join_null_safe(documents.rows, F.broadcast(leaks) if fits_broadcast(leaks) else leaks)
+    leaks = Measured(per_item.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
+    joined = join_null_safe(documents.rows, leaks.for_join())
     return documents.restore(joined, leaks=F.coalesce("leaks", F.array()))

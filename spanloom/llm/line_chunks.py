@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spanloom.llm.corpus import KEY, WORD, Documents, join_null_safe
 from spanloom.operators.sizing import computed_once
+from spanloom.operators.skew import join_totals
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,9 @@ def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """The chunks whose bytes equal those of an earlier one. Only chunks whose hash recurs are compared."""
     chunks = chunks_of(texts, chunking)
     recurring = chunks.groupBy("chunk_hash").count().where("count > 1")
+    spans = _spans_per_document(join_totals(chunks, recurring, "chunk_hash", "left_semi"))
     suspects = (
-        join_null_safe(texts, _spans_per_document(chunks.join(recurring, "chunk_hash", "left_semi")), how="inner")
+        join_null_safe(texts, spans, how="inner")
         .withColumn("lines", _lines())
         .select(*KEY, "lines", F.inline("spans"))
         .select(*KEY, "start", "stop", F.array_join(_of_chunk("lines"), "\n").alias("content"))
@@ -93,7 +95,7 @@ def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
     )
     place = F.struct(F.isnull("doc_id").alias("lacks_id"), *KEY, "start")
     firsts = suspects.groupBy("content").agg(F.min(place).alias("first_place"))
-    return suspects.join(firsts, "content").where(place > F.col("first_place"))
+    return join_totals(suspects, firsts, "content").where(place > F.col("first_place"))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

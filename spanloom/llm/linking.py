@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.arrays import run_heads
-from spanloom.operators.sizing import materialize
+from spanloom.operators.sizing import Measured, materialize
+from spanloom.operators.skew import join_totals
 
 Test = Callable[[int, np.ndarray], np.ndarray]
 """Tells for one row of a block whether each of some others is similar to it."""
@@ -66,13 +67,37 @@ def _all_below(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
+def _dealt_into(count: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
+
+def _strays(members: DataFrame, connected: DataFrame) -> DataFrame:
+    """The members that did not reach the hub that most of their group reached."""
+    reaching = connected.where(F.col("hub") != _NO_HUB)
+    most_reached = F.max_by("hub", F.struct("count", "hub")).alias("hub")
+    main_hubs = reaching.groupBy("group", "hub").count().groupBy("group").agg(most_reached)
+    settled = join_totals(reaching, main_hubs, ["group", "hub"], "left_semi")
+    return members.join(settled, ["group", "node"], "left_anti")
+
+
+def _meetings(members: DataFrame, strays: DataFrame, block_count: Column) -> DataFrame:
+    """One block for each pair of a block of strays, who ask, and a block of their group's members."""
+    stray_blocks = Measured(strays.groupBy("group").agg(block_count.alias("stray_blocks"))).for_join()
+    visitors = strays.join(stray_blocks, "group").withColumns({"visiting": _dealt_into("stray_blocks"), "asks": F.lit(True)})
+    hosts = members.join(stray_blocks, "group").withColumns({"visited": _dealt_into("blocks"), "asks": F.lit(False)})
+    both = visitors.withColumn("visited", F.explode(_all_below("blocks"))).unionByName(
+        hosts.withColumn("visiting", F.explode(_all_below("stray_blocks")))
+    )
+    return both.withColumns({"block": F.expr("visiting * blocks + visited"), "is_hub": F.lit(False)})
+
+
 def link_within_groups(
     members: DataFrame, make_test: Callable[[pa.RecordBatch], Test], block_weight: int
 ) -> DataFrame:
     """Links (`node`, `root`) that connect exactly what all similar pairs within groups would connect.
 
     `members` has the bigints `group`, `node` and `weight`, and whatever `make_test` reads from a block of them.
-    A block's weights add up to about `block_weight`.
+    A block's weights add up to about `block_weight`, or to that of eight members if that is more.
     """
 
     def connect(dealt: DataFrame) -> DataFrame:
@@ -80,39 +105,19 @@ def link_within_groups(
         schema = "group bigint, node bigint, root bigint, hub bigint"
         return laid_out.mapInArrow(partial(_connect_blocks, make_test), schema)
 
-    def block_count(name: str) -> Column:
-        return F.ceil(F.sum(F.least("weight", F.lit(block_weight // _HUBS + 1))) / block_weight).alias(name)
-
     members = materialize(members)
-    large = materialize(members.groupBy("group").agg(F.count("*").alias("size"), block_count("blocks")).where("blocks > 1"))
-    own_block = F.pmod(F.xxhash64("node"), F.nvl("blocks", F.lit(1)))
-    dealt = (
-        members.join(large, "group", "left")
+    block_count = F.ceil(F.sum(F.least("weight", F.lit(block_weight // _HUBS + 1))) / block_weight)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), block_count.alias("blocks"))
+    large = Measured(sizes.where("blocks > 1"))
+    own_block = F.array(_dealt_into(F.nvl("blocks", F.lit(1))))
+    connected = connect(
+        members.join(large.for_join(), "group", "left")
         .withColumn("is_hub", (F.pmod(F.xxhash64("group", "node"), "size") < _HUBS).eqNullSafe(True))
-        .withColumn("block", F.explode(F.when(F.col("is_hub"), _all_below("blocks")).otherwise(F.array(own_block))))
-    )
-    in_blocks = connect(dealt.withColumn("asks", F.lit(True)))
-    if large.isEmpty():
-        return in_blocks.select("node", "root")
-
-    in_blocks = materialize(in_blocks)
-    reaching = in_blocks.where(F.col("hub") != _NO_HUB)
-    most_reached = F.max_by("hub", F.struct("count", "hub")).alias("hub")
-    main_hubs = reaching.groupBy("group", "hub").count().groupBy("group").agg(most_reached)
-    settled = reaching.join(main_hubs, ["group", "hub"], "left_semi")
-    in_large = members.join(large, "group")
-    strays = materialize(in_large.join(settled, ["group", "node"], "left_anti"))
-    stray_blocks = strays.groupBy("group").agg(block_count("stray_blocks"))
-    visitors = strays.join(stray_blocks, "group").select(
-        "*",
-        F.pmod(F.xxhash64("node"), "stray_blocks").alias("visiting"),
-        F.explode(_all_below("blocks")).alias("visited"),
-        F.lit(True).alias("asks"),
-    )
-    hosts = in_large.join(stray_blocks, "group").select(
-        "*", F.explode(_all_below("stray_blocks")).alias("visiting"), own_block.alias("visited"), F.lit(False).alias("asks")
-    )
-    meetings = visitors.unionByName(hosts).withColumns(
-        {"block": F.col("visiting") * F.col("blocks") + F.col("visited"), "is_hub": F.lit(False)}
+        .withColumn("block", F.explode(F.when(F.col("is_hub"), _all_below("blocks")).otherwise(own_block)))
+        .withColumn("asks", F.lit(True))
     )
-    return in_blocks.unionByName(connect(meetings)).select("node", "root")
+    if large.count:
+        connected, in_large = materialize(connected), members.join(large.for_join(), "group")
+        strays = materialize(_strays(in_large, connected))
+        connected = connected.unionByName(connect(_meetings(in_large, strays, block_count)))
+    return connected.select("node", "root")

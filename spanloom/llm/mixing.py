@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.corpus import KEY, Documents, join_null_safe, word_count
-from spanloom.llm.running import with_running_totals
+from spanloom.operators.sections import with_running_totals
 from spanloom.operators.sizing import materialize
 from spanloom.operators.skew import Lookup
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from spanloom.llm.arrays import flat_bytes, owners, run_heads, scramble, spread_ranges, text_chunks
 from spanloom.llm.corpus import KEY, KEY_SCHEMA, Documents, join_null_safe
 from spanloom.llm.suffix_arrays import Run, common_prefixes, cut_segments, shared_places, suffix_array
+from spanloom.operators.skew import join_totals
 
 _PLACE = f"{KEY_SCHEMA}, start int, stop int"
 
@@ -57,7 +58,7 @@ def _suspect_segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
         .where("total > 1")
     )
     wanted = F.collect_set(F.struct("start", "size", "anchor", "shares")).alias("wanted")
-    joined = join_null_safe(texts, segments.join(recurring, "anchor").groupBy(*KEY).agg(wanted), how="inner")
+    joined = join_null_safe(texts, join_totals(segments, recurring, "anchor").groupBy(*KEY).agg(wanted), how="inner")
     listed = joined.select(*KEY, F.col("text").cast("binary"), "wanted").select(*KEY, "text", F.inline("wanted"))
     return listed.select(
         *KEY, "start", "anchor", "shares", F.substring("text", F.col("start") + 1, F.col("size")).alias("content")
