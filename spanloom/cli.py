@@ -5,13 +5,15 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom import commands
 from spanloom.functions.predicates import COMPARISONS
 from spanloom.functions.times import HOUR
+from spanloom.operators.sessions import IDLE_GAP, USER
 from spanloom.operators.timeline import Cycle
+from spanloom.operators.topics import TOPICS
 from spanloom.plans.catalog import named_queries
 from spanloom.session import build_session
 from spanloom.sources.lines import PAYLOAD_SIGNALS, SIGNALS
@@ -64,6 +66,11 @@ def _parser() -> ArgumentParser:
     replay.add_argument("--signals", nargs="+", choices=SIGNALS, default=(), help="default: all")
     replay.add_argument("--cycles", type=int, default=1, help="consecutive copies; default: 1")
     command("export ACCESS_LOG TARGET", commands.export)
+    record = command("record STORE TARGET", commands.record, shared.period)
+    record.add_argument("--signals", nargs="+", choices=PAYLOAD_SIGNALS, default=(), help="default: all")
+    sessions = command("sessions STORE TARGET", commands.sessions)
+    sessions.add_argument("--user", default=USER, help=f"the field that names a span's user; default: {USER}")
+    sessions.add_argument("--gap", type=_seconds, default=IDLE_GAP, metavar="SECONDS", help="default: 1800")
     command("rebase STORE TARGET", commands.rebase, shared.cycle)
 
     command("catch-up NAME STORE FOLDER", commands.catch_up, shared.result, names=list(commands.RESUMABLE))
@@ -74,8 +81,16 @@ def _parser() -> ArgumentParser:
     command("learn STORE BASELINES", commands.learn, shared.period)
     command("score STORE BASELINES", commands.score, shared.period, shared.bucket, shared.result)
 
-    command("dashboard NAME STORE", commands.dashboard, shared.period, shared.bucket, shared.result)
-    command("query NAME STORE", commands.query, shared.result)
+    dashboard = command("dashboard NAME STORE", commands.dashboard, shared.period, shared.bucket, shared.result)
+    dashboard.add_argument("--look-back", type=_seconds, metavar="SECONDS", help="how far to seek the total before")
+    saved = command("saved STORE", commands.saved, shared.period, shared.bucket, shared.result)
+    saved.add_argument("--dashboard", help="default: all")
+    saved.add_argument("--tile", help="default: all")
+    subject = command("propose STORE", commands.propose, shared.period, shared.result).add_mutually_exclusive_group()
+    subject.add_argument("--service")
+    subject.add_argument("--topics", nargs="+", choices=list(TOPICS), default=())
+    query = command("query NAME STORE", commands.query, shared.period, shared.result)
+    query.add_argument("--bucket", type=_seconds, metavar="SECONDS", help="default: the query's own")
     command("sql STATEMENT STORE", commands.sql, shared.period, shared.result)
     return parser
 
@@ -100,5 +115,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = options.run(spark or build_session(), options)
         if result is not None:
             _deliver(result, options)
-    except (ValueError, FileExistsError, AnalysisException) as problem:
+    except (ValueError, FileExistsError, AnalysisException, StreamingQueryException) as problem:
         parser.exit(1, f"spanloom {options.command}: {problem}\n")

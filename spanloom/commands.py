@@ -1,22 +1,27 @@
 """What each command of the command line does. A command's docstring is its help, and its result is shown."""
 
+import inspect
 from argparse import Namespace as Options
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom import dashboards
-from spanloom.functions.times import Period
+from spanloom.functions.times import ALL_TIME, Period
+from spanloom.jobs.export import export_signals
 from spanloom.jobs.ingest import load_access_folder, load_archive_folder, load_payload_folder
 from spanloom.jobs.merge import merge_delivery, merged_span_table
 from spanloom.jobs.migrate import migrate
 from spanloom.jobs.quarantine import split_lines
 from spanloom.jobs.replay import rebase_store, recorded_payloads, replay
+from spanloom.jobs.sessions import build_sessions
 from spanloom.operators.anomalies import learn_baselines, score_latency
-from spanloom.operators.tiles import with_display_labels
+from spanloom.operators.proposals import propose_series
 from spanloom.operators.timeline import Cycle
+from spanloom.operators.topics import propose_topics
 from spanloom.plans.catalog import named_queries
 from spanloom.plans.live import queries as live
-from spanloom.schemas import EVENT_TABLES
+from spanloom.reports import report
+from spanloom.schemas import CHART_TABLES, EVENT_TABLES
 from spanloom.sources.access_log import log_payloads, parse_access_lines, short_logs
 from spanloom.sources.archives import read_archives
 from spanloom.sources.files import write_new
@@ -32,7 +37,14 @@ RESUMABLE = {
     if function.__module__ == live.__name__ and function is not live.live_threshold_alerts
 }
 
-_FIXED_DASHBOARDS = {"checkout": dashboards.checkout, "web": dashboards.web_access, "system": dashboards.system_metrics}
+_FIXED_DASHBOARDS = {
+    "checkout": dashboards.checkout,
+    "web": dashboards.web_access,
+    "system": dashboards.system_metrics,
+    "incident": dashboards.incident,
+    "runtime": dashboards.runtime_metrics,
+    "reliability": dashboards.reliability,
+}
 
 
 def _period(options: Options) -> Period:
@@ -83,7 +95,17 @@ def replay_recording(spark: SparkSession, options: Options) -> DataFrame:
 def export(spark: SparkSession, options: Options) -> None:
     """Write an access log as files of time-ordered log payloads."""
     logs = short_logs(parse_access_lines(read_lines(spark, options.access_log)))
-    write_payload_files(log_payloads(logs), options.target, "logs")
+    write_payload_files({"logs": log_payloads(logs)}, options.target)
+
+
+def record(spark: SparkSession, options: Options) -> None:
+    """Write a period of a store as files of time-ordered payloads."""
+    export_signals(spark, options.store, options.target, options.signals, _period(options))
+
+
+def sessions(spark: SparkSession, options: Options) -> None:
+    """Build the table sessions from a store's spans and logs, in the same store or another."""
+    build_sessions(spark, options.store, options.target, options.user, options.gap)
 
 
 def rebase(spark: SparkSession, options: Options) -> None:
@@ -120,24 +142,40 @@ def score(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, options: Options) -> DataFrame:
-    """Compute the dashboard checkout, web, system, services, or service:NAME."""
+    """Compute the dashboard checkout, web, system, incident, runtime, reliability, services, or service:NAME."""
     view = {"period": _period(options), "bucket": options.bucket}
     if options.name == "services":
         return dashboards.render_all_services(spark, options.store, **view)
     if options.name.startswith("service:"):
-        series = dashboards.service_performance(options.name.removeprefix("service:"))
+        tiles = dashboards.service_performance(options.name.removeprefix("service:"))
     elif options.name in _FIXED_DASHBOARDS:
-        series = _FIXED_DASHBOARDS[options.name]()
+        tiles = _FIXED_DASHBOARDS[options.name]()
     else:
         raise ValueError(f"unknown dashboard {options.name!r}")
-    return with_display_labels(dashboards.render(spark, options.store, series, **view), series)
+    return report(spark, options.store, tiles, **view, look_back=options.look_back)
+
+
+def saved(spark: SparkSession, options: Options) -> DataFrame:
+    """Compute a store's saved series: all, those of one dashboard, or those of one chart."""
+    return dashboards.render_saved(spark, options.store, options.dashboard, options.tile, _period(options), options.bucket)
+
+
+def propose(spark: SparkSession, options: Options) -> DataFrame:
+    """Draft series definitions for a service or for topics; by default an overview of the whole store."""
+    tables = read_tables(spark, options.store, CHART_TABLES, _period(options))
+    return propose_topics(tables, options.topics) if options.service is None else propose_series(tables, options.service)
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a named query; the command `list` shows them."""
     if options.name not in named_queries():
         raise ValueError(f"unknown query {options.name!r}")
-    return named_queries()[options.name](spark, options.store)
+    function = named_queries()[options.name]
+    view = {"period": _period(options), "bucket": options.bucket}
+    asked = {name: value for name, value in view.items() if value not in (None, ALL_TIME)}
+    if refused := asked.keys() - inspect.signature(function).parameters.keys():
+        raise ValueError(f"the query {options.name} takes no {' and no '.join(sorted(refused))}")
+    return function(spark, options.store, **asked)
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:

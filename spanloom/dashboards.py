@@ -1,24 +1,29 @@
-"""Ready-made dashboards. Each is a list of series for `render`.
+"""Ready-made dashboards. Each is a list of tiles for `reports.report`; if all are series, for `render` too.
 
 Tiles called `hourly_*` are named after the default bucket, and follow whichever is asked for.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.display import NumberFormat
-from spanloom.functions.predicates import equals, is_error_log, is_failed_span
+from spanloom.functions.predicates import all_of, equals, is_error_log, is_failed_span
 from spanloom.functions.times import ALL_TIME, HOUR, Period
 from spanloom.functions.web import CLIENT, RESPONSE_TIME, STATUS, is_error_status
 from spanloom.operators.aggregate import COUNT, Measure, aggregate
 from spanloom.operators.charts import BUCKET, time_series
-from spanloom.operators.combine import side_by_side, stacked
+from spanloom.operators.combine import stacked
 from spanloom.operators.counters import is_reading_of
+from spanloom.operators.event_tiles import RatioTile, SearchTile, TableTile
+from spanloom.operators.metric_tiles import MetricTile
+from spanloom.operators.saved_series import compute_saved
 from spanloom.operators.tiles import Series, compute_series
-from spanloom.schemas import EVENT_TABLES, WEB_SERVICE
+from spanloom.reports import Tile
+from spanloom.schemas import CHART_TABLES, EVENT_TABLES, WEB_SERVICE
 from spanloom.sources.tables import read_table, read_tables
 
 # The operation that places an order in the shop, and the services that checkout relies on.
@@ -26,6 +31,7 @@ ORDER_OPERATION = "oteldemo.CheckoutService/PlaceOrder"
 BACKENDS = ("payment", "cart", "shipping", "currency")
 
 _WHOLE = NumberFormat()
+_FINE = NumberFormat(decimals=3)
 _MILLIS = NumberFormat(decimals=2, factor=1e-6, unit="ms")
 _SECONDS = NumberFormat(decimals=3, unit="s")
 _SHARE = NumberFormat("percent", decimals=1)
@@ -39,6 +45,21 @@ def render(
     return compute_series(read_tables(spark, store, {one.source for one in series}, period), series, bucket)
 
 
+def render_saved(
+    spark: SparkSession,
+    store: str,
+    dashboard: str | None = None,
+    tile: str | None = None,
+    period: Period = ALL_TIME,
+    bucket: timedelta = HOUR,
+) -> DataFrame:
+    """Compute a store's saved series over a period: all, those of one dashboard, or those of a single chart."""
+    names = {"dashboard_name": dashboard, "tile_name": tile}
+    chosen = all_of(*[equals(column, name) for column, name in names.items() if name is not None])
+    definitions = read_table(spark, store, "saved_series").where(chosen)
+    return compute_saved(definitions, read_tables(spark, store, CHART_TABLES, period), bucket)
+
+
 def render_all_services(
     spark: SparkSession, store: str, period: Period = ALL_TIME, bucket: timedelta = HOUR
 ) -> DataFrame:
@@ -48,15 +69,13 @@ def render_all_services(
     """
     spans, logs = (read_table(spark, store, name, period).where("service_name IS NOT NULL") for name in EVENT_TABLES)
     by = ["service_name"]
-    span_totals = aggregate(spans, by, requests=COUNT, failed_spans=Measure("count", where=is_failed_span()))
-    log_totals = aggregate(logs, by, logs=COUNT, error_logs=Measure("count", where=is_error_log()))
-    totals = side_by_side([span_totals, log_totals], by).fillna(0)
-    latency = time_series(spans, bucket, by, figure=Measure("avg", "duration_ns"))
-    tiles = [
-        totals.unpivot(by, ["requests", "failed_spans", "error_logs"], "tile", "figure"),
-        latency.withColumn("tile", F.lit("hourly_latency")),
-    ]
-    return stacked(tiles).select(*by, "tile", BUCKET, "figure")
+    of_spans = {"requests": COUNT, "failed_spans": Measure("count", where=is_failed_span())}
+    per_bucket = time_series(spans, bucket, by, **of_spans, hourly_latency=Measure("avg", "duration_ns"))
+    per_service = aggregate(logs, by, logs=COUNT, error_logs=Measure("count", where=is_error_log()))
+    tiles = stacked([per_bucket, per_service]).drop("logs").unpivot([*by, BUCKET], None, "tile", "figure")
+    is_total = F.col("tile") != "hourly_latency"
+    groups = tiles.where(is_total | F.isnotnull(BUCKET)).groupBy(*by, "tile", F.when(~is_total, F.col(BUCKET)).alias(BUCKET))
+    return groups.agg(F.sum(F.zeroifnull("figure")).alias("figure"))
 
 
 def _metric(metric_name: str, fn: str = "avg") -> Measure:
@@ -134,3 +153,43 @@ def service_performance(service: str) -> list[Series]:
         Series.timed("hourly_requests", "spans", requests, "span_name"),
         Series("operations", "spans", requests, "span_name"),
     ]
+
+
+def incident() -> list[Tile]:
+    """What went wrong in a period: the error rate and its trend, the slowest operations, and every error log."""
+    failed, latency = Measure("count", where=is_failed_span()), Measure("avg", "duration_ns")
+    operation = {"service_name": "service_name", "detail": "span_name"}
+    message = {"service_name": "service_name", "detail": "body", "severity_text": "severity_text"}
+    millis = NumberFormat(decimals=2, unit="ms")
+    return [
+        Series("requests", "spans", COUNT, shown_as=_WHOLE),
+        RatioTile("error_rate", "spans", failed, COUNT, shown_as=_SHARE),
+        RatioTile("error_trend", "spans", failed, COUNT, ["service_name"], over_time=True, shown_as=_SHARE),
+        TableTile("slowest", "spans", latency, operation, scale=Decimal("0.000001"), shown_as=millis),
+        SearchTile("error_logs", "log_records", message, is_error_log()),
+    ]
+
+
+def runtime_metrics() -> list[Tile]:
+    """Network throughput, failed requests, call latency, collection pauses and query times, from running totals."""
+    throughput, failed = NumberFormat("byte", decimals=1, unit="per second"), equals("point_attributes.outcome", "failed")
+    return [
+        MetricTile("network_rate", "sum", "system.network.io", "rate", shown_as=throughput),
+        MetricTile("failed_share", "sum", "app.requests", "share", part=failed, shown_as=_SHARE),
+        MetricTile("rpc_p95", "histogram", "rpc.server.duration", "quantile", 0.95, shown_as=_FINE),
+        MetricTile("gc_mean", "summary", "runtime.gc.pause", "mean", shown_as=_FINE),
+        MetricTile("query_mean", "exponential histogram", "db.query.duration", "mean", shown_as=_FINE),
+    ]
+
+
+def reliability() -> list[Tile]:
+    """Per service, what spans, logs and metrics each say about failures, traffic and latency."""
+    by = ["service_name"]
+    failed, errors = Measure("count", where=is_failed_span()), Measure("count", where=is_error_log())
+    return [
+        RatioTile("failed_spans", "spans", failed, COUNT, by, over_time=True, shown_as=_SHARE),
+        RatioTile("error_logs", "log_records", errors, COUNT, by, over_time=True, shown_as=_SHARE),
+        MetricTile("request_rate", "sum", "app.requests", "rate", by=by, shown_as=_FINE),
+        MetricTile("rpc_p99", "histogram", "rpc.server.duration", "quantile", 0.99, by=by, shown_as=_FINE),
+        MetricTile("query_p99", "exponential histogram", "db.query.duration", "quantile", 0.99, by=by, shown_as=_FINE),
+    ]

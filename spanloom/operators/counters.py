@@ -1,6 +1,6 @@
 """Gauges and sums: stored values, increases and rates."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +33,14 @@ def rise(value: Column, previous: Column, is_monotonic: Column) -> Column:
     return F.when(is_monotonic & (value < previous), value).otherwise(value - previous)
 
 
-def point_increases(points: DataFrame) -> DataFrame:
+def point_increases(points: DataFrame, since: datetime | None = None) -> DataFrame:
     """Each usable sum point with its `increase` and its `per_second` rate since the previous point.
 
-    The first point of a cumulative series has neither; that of a delta series has no rate.
+    The first point of a cumulative series has neither; that of a delta series has no rate. Points before `since` only
+    serve as previous ones.
     """
     usable = points.where(is_finite("metric_value"))
-    paired = with_previous(usable, ["temporality", "is_monotonic"], ["metric_value"])
+    paired = with_previous(usable, ["temporality", "is_monotonic"], ["metric_value"], since)
     value = F.col("metric_value")
     grown = rise(value, F.col("previous.metric_value"), F.col("is_monotonic"))
     increase = F.when(F.col("temporality") == DELTA, value).otherwise(grown)

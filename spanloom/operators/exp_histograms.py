@@ -5,6 +5,7 @@ buckets in pairs and loses no count, so points merge exactly at the least scale
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,14 +66,15 @@ def _fell(now: Column, before: Column) -> Column:
     return (F.size(before["counts"]) > 0) & has_less
 
 
-def _contributions(points: DataFrame, by: Fields) -> DataFrame:
+def _contributions(points: DataFrame, by: Fields, since: datetime | None) -> DataFrame:
     """Each point with `merged_scale`, the least of its group, and the sides that are `added` for it.
 
     A rise is never worked out per point: the previous point's sides are added too, with a weight of -1.
     """
     group = join_key(by).alias("_group")
     scales = Lookup(points.groupBy(group).agg(F.min("exp_scale").alias("merged_scale")), ["_group"])
-    paired = with_previous(points, ["temporality"], _VALUES).select("*", group, F.struct(*_VALUES).alias("point"))
+    point = F.struct(*_VALUES).alias("point")
+    paired = with_previous(points, ["temporality"], _VALUES, since).select("*", group, point)
     sides = {"now": _sides(F.col("point"), 1), "before": _sides(F.col("previous"), -1)}
     added = (
         F.when(F.col("temporality") == DELTA, F.col("now"))
@@ -83,15 +85,18 @@ def _contributions(points: DataFrame, by: Fields) -> DataFrame:
     return scales.join_to(paired).withColumns(sides).withColumn("added", added)
 
 
-def merge_exp_histograms(points: DataFrame, by: Fields, split_by: Fields = ()) -> DataFrame:
+def merge_exp_histograms(
+    points: DataFrame, by: Fields, split_by: Fields = (), since: datetime | None = None
+) -> DataFrame:
     """One row per group and bucket: `merged_scale`, `sign` (-1, 0 or 1), `index` and `count`.
 
     `by` must be constant within a series and decides the scale; `split_by`, such as a time bucket, divides
     its groups further. A cumulative point adds its rise, all it has if any bucket fell, and nothing if it
-    is the first. Points that add nothing leave a row without `index`, so that no group is lost.
+    is the first. Points that add nothing leave a row without `index`, so that no group is lost. Points before
+    `since` only serve as previous ones.
     """
     keys = [*named(by), *named(split_by), "merged_scale"]
-    points = _contributions(points, by).select(*aliased(by), *aliased(split_by), "merged_scale", "added")
+    points = _contributions(points, by, since).select(*aliased(by), *aliased(split_by), "merged_scale", "added")
     sides = points.select(*keys, F.explode_outer("added").alias("side"))
     buckets = sides.select(*keys, "side", F.posexplode_outer("side.counts").alias("position", "count"))
     index = _merged_index(F.col("side"), F.col("position")).alias("index")

@@ -1,6 +1,7 @@
 """Histograms with explicit bucket bounds: counts per interval, merging and quantiles."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -20,19 +21,21 @@ def wanted_count(level: float, total: Column) -> Column:
     return F.lit(Decimal(str(level))) * total
 
 
-def interval_counts(points: DataFrame) -> DataFrame:
+def interval_counts(points: DataFrame, since: datetime | None = None, watch_total: bool = False) -> DataFrame:
     """What each point adds since the one before: `delta_counts`, `delta_sum` and `was_reset`.
 
     Bounds are part of a series, so changed bounds start a new one, and the first point of a cumulative
-    series gives no row. If any bucket fell, the sender restarted and the whole point counts.
-    Points whose counts do not fit their bounds are ignored.
+    series gives no row. If any bucket fell, the sender restarted and the whole point counts; with `watch_total`, also
+    if `obs_count` fell. Points whose counts do not fit their bounds are ignored, and those before `since` only
+    serve as previous ones.
     """
     well_formed = points.where(F.size("bucket_counts") == F.size("explicit_bounds") + 1)
     identity, values = ["temporality", "explicit_bounds"], ["obs_count", "bucket_counts", "obs_sum"]
     is_delta = F.col("temporality") == DELTA
-    paired = with_previous(well_formed, identity, values).where(is_delta | F.col("previous").isNotNull())
+    paired = with_previous(well_formed, identity, values, since).where(is_delta | F.col("previous").isNotNull())
     rises = F.zip_with("bucket_counts", "previous.bucket_counts", lambda now, before: now - before)
-    checked = paired.withColumn("rises", rises).withColumn("was_reset", ~is_delta & (F.array_min("rises") < 0))
+    has_fallen = (F.array_min("rises") < 0) | (F.lit(watch_total) & (F.col("obs_count") < F.col("previous.obs_count")))
+    checked = paired.withColumn("rises", rises).withColumn("was_reset", ~is_delta & has_fallen)
     counts_whole, obs_sum = is_delta | F.col("was_reset"), F.col("obs_sum")
     deltas = {
         "delta_counts": F.when(counts_whole, F.col("bucket_counts")).otherwise(F.col("rises")),
@@ -66,7 +69,8 @@ def merge_histograms(deltas: DataFrame, by: Fields) -> DataFrame:
     )
 
 
-def _quantile(level: float) -> Column:
+def bucket_quantile(level: float) -> Column:
+    """A quantile of a merged histogram, as `bucket_quantiles` describes it; null without observations."""
     bounds, counts = F.col("explicit_bounds"), F.col("bucket_counts")
     wanted = wanted_count(level, F.col("total"))
     running = F.transform(counts, lambda _, index: list_total(F.slice(counts, 1, index + 1)))
@@ -89,4 +93,4 @@ def bucket_quantiles(histograms: DataFrame, levels: Mapping[str, float]) -> Data
     bucket gives the last bound.
     """
     usable = histograms.where((F.col("total") > 0) & (F.size("explicit_bounds") > 0))
-    return usable.withColumns({name: _quantile(level) for name, level in levels.items()})
+    return usable.withColumns({name: bucket_quantile(level) for name, level in levels.items()})

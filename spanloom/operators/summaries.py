@@ -1,6 +1,6 @@
 """Counts and sums of observations, which summaries and histograms all carry, and a summary's own quantiles."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,18 @@ from spanloom.operators.metric_series import series_key, unpack_series, with_pre
 from spanloom.schemas import CUMULATIVE, DELTA
 
 
-def observation_totals(points: DataFrame, bucket: timedelta | None, by: Fields = ()) -> DataFrame:
+def observation_totals(
+    points: DataFrame, bucket: timedelta | None, by: Fields = (), since: datetime | None = None
+) -> DataFrame:
     """The `observations`, their `total` and their `mean` that each group gained per bucket.
 
     A cumulative series' first point adds nothing, and a point whose count fell follows a restart and adds
-    all it has. The mean covers only observations whose sum was reported.
+    all it has. The mean covers only observations whose sum was reported. Points before `since` add nothing.
     """
     if "temporality" not in points.columns:
         points = points.withColumn("temporality", F.lit(CUMULATIVE))
     is_delta = F.col("temporality") == DELTA
-    paired = with_previous(points, ["temporality"], ["obs_count", "obs_sum"])
+    paired = with_previous(points, ["temporality"], ["obs_count", "obs_sum"], since)
     counts_whole = is_delta | (F.col("obs_count") < F.col("previous.obs_count"))
     count, total = (
         F.when(counts_whole, F.col(name)).otherwise(F.col(name) - F.col("previous")[name])

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.dashboards import BACKENDS
-from spanloom.functions.display import NumberFormat
-from spanloom.functions.numbers import as_number, is_plain_decimal, quotient
+from spanloom.functions.display import NumberFormat, with_thousands
+from spanloom.functions.numbers import is_plain_decimal, quotient
 from spanloom.functions.predicates import equals, is_error_log, is_failed_span
 from spanloom.functions.times import HOUR, Period, utc_date
 from spanloom.operators import charts
@@ -16,6 +16,7 @@ from spanloom.operators.aggregate import COUNT, Measure, aggregate
 from spanloom.operators.combine import side_by_side
 from spanloom.operators.correlate import align_signals
 from spanloom.operators.counters import is_reading_of
+from spanloom.operators.long_decimals import sum_decimal_texts
 from spanloom.operators.traces import OPERATION
 from spanloom.plans.columns import by_hour
 from spanloom.sources.tables import read_table
@@ -152,14 +153,11 @@ def aligned_signals(spark: SparkSession, store: str) -> DataFrame:
 
 def service_kpi_labels(spark: SparkSession, store: str) -> DataFrame:
     """Each service's key figures as readable labels: number, abbreviated, percent, time and currency."""
-    totals = aggregate(
-        read_table(spark, store, "spans").where(F.col("service_name").isNotNull()),
-        ["service_name"],
-        spans=COUNT,
-        failed=Measure("count", where=is_failed_span()),
-        busy_ns=Measure("sum", "duration_ns"),
-        amount=Measure("sum", as_number("span_attributes.app.order.amount", "decimal(38,18)")),
-    )
+    named_spans, by = read_table(spark, store, "spans").where(F.col("service_name").isNotNull()), ["service_name"]
+    failed = Measure("count", where=is_failed_span())
+    counts = aggregate(named_spans, by, spans=COUNT, failed=failed, busy_ns=Measure("sum", "duration_ns"))
+    totals = side_by_side([counts, sum_decimal_texts(named_spans, by, "span_attributes.app.order.amount", 2)], by)
+    symbol = F.when(F.col("is_negative"), "-$").otherwise("$")
     # Whole numbers and decimals only, so that an exact half is rounded as one.
     spans, busy_ns = F.col("spans").cast("decimal(19,0)"), F.col("busy_ns")
     plain, short = NumberFormat(), NumberFormat(decimals=1, thousands=False, abbreviate=True)
@@ -171,5 +169,5 @@ def service_kpi_labels(spark: SparkSession, store: str) -> DataFrame:
         NumberFormat("percent", decimals=1).label(F.col("failed") / spans).alias("error_label"),
         millis.label(quotient(busy_ns, spans)).alias("latency_label"),
         NumberFormat("time", factor=Decimal("0.001")).label(quotient(busy_ns, 1_000_000)).alias("busy_label"),
-        NumberFormat("currency", decimals=2).label("amount").alias("amount_label"),
+        F.concat(symbol, with_thousands("whole"), F.lit("."), "fraction").alias("amount_label"),
     )

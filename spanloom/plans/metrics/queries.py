@@ -7,8 +7,8 @@ from spanloom.functions.display import NumberFormat
 from spanloom.functions.predicates import equals
 from spanloom.functions.times import HOUR, utc_date
 from spanloom.operators.charts import with_bucket
-from spanloom.operators.combine import labelled, stacked
-from spanloom.operators.counters import level_series, point_increases, rate_series
+from spanloom.operators.combine import labelled
+from spanloom.operators.counters import is_reading_of, level_series, point_increases, rate_series
 from spanloom.operators.exp_histograms import exp_quantiles, merge_exp_histograms
 from spanloom.operators.histograms import bucket_quantiles, interval_counts, merge_histograms
 from spanloom.operators.metric_series import with_labels
@@ -32,14 +32,15 @@ def gauge_series_by_service(spark: SparkSession, store: str) -> DataFrame:
 
 def memory_usage(spark: SparkSession, store: str) -> DataFrame:
     """Mean memory use per service and state and overall, from a sum read as a level, labelled in bytes."""
-    points = read_table(spark, store, "metrics_sum")
-    keys = {"service_name": "service_name", "memory_state": "point_attributes.state"}
-    means = [
-        level_series(points, "system.memory.usage", None, by, avg_bytes="avg").withColumn("is_overall", F.lit(not by))
-        for by in (keys, ())
-    ]
+    points = read_table(spark, store, "metrics_sum").where(is_reading_of("system.memory.usage"))
+    keys = ["service_name", "memory_state"]
+    means = (
+        points.withColumn("memory_state", F.col("point_attributes")["state"])
+        .groupingSets([keys, []], *keys)
+        .agg((F.grouping("service_name") == 1).alias("is_overall"), F.avg("metric_value").alias("avg_bytes"))
+    )
     label = NumberFormat("byte", decimal_bytes=True).label("avg_bytes")
-    return stacked(means).select("is_overall", *keys, "avg_bytes", label.alias("label"))
+    return means.select("is_overall", *keys, "avg_bytes", label.alias("label"))
 
 
 def counter_deltas(spark: SparkSession, store: str) -> DataFrame:

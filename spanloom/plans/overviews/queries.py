@@ -1,13 +1,17 @@
 """Queries that compute whole dashboards."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom import dashboards
-from spanloom.functions.times import HOUR
-from spanloom.operators.saved_series import compute_saved
+from spanloom.functions.times import ALL_TIME, HOUR, MINUTE, Period
+from spanloom.operators.charts import BUCKET
 from spanloom.plans.columns import by_hour
-from spanloom.schemas import CHART_TABLES
-from spanloom.sources.tables import read_table, read_tables
+from spanloom.reports import report
+
+INCIDENT = Period(datetime(2025, 6, 4, 8, 10, tzinfo=UTC), datetime(2025, 6, 4, 11, 40, tzinfo=UTC))
+MORNING = Period(datetime(2025, 6, 4, tzinfo=UTC), datetime(2025, 6, 4, 12, tzinfo=UTC))
 
 
 def checkout_dashboard(spark: SparkSession, store: str) -> DataFrame:
@@ -35,7 +39,30 @@ def all_services_overview(spark: SparkSession, store: str) -> DataFrame:
     return by_hour(dashboards.render_all_services(spark, store))
 
 
-def saved_series_report(spark: SparkSession, store: str) -> DataFrame:
+def saved_series_report(
+    spark: SparkSession, store: str, period: Period = ALL_TIME, bucket: timedelta = HOUR
+) -> DataFrame:
     """All saved dashboards, computed from their stored definitions into one long table."""
-    tables = read_tables(spark, store, CHART_TABLES)
-    return by_hour(compute_saved(read_table(spark, store, "saved_series"), tables, HOUR))
+    return by_hour(dashboards.render_saved(spark, store, period=period, bucket=bucket))
+
+
+def incident_dashboard(
+    spark: SparkSession, store: str, period: Period = INCIDENT, bucket: timedelta = 15 * MINUTE
+) -> DataFrame:
+    """A labelled report on one period, with a number, ratios, a sorted table and a log search."""
+    tiles = report(spark, store, dashboards.incident(), period, bucket)
+    return tiles.select("tile", BUCKET, "service_name", "place", "ts", "severity_text", "detail", "figure", "label")
+
+
+def metric_tiles_dashboard(
+    spark: SparkSession, store: str, period: Period = MORNING, bucket: timedelta = 30 * MINUTE
+) -> DataFrame:
+    """A rate, a share, a percentile and two means from running totals, with the period's first bucket complete."""
+    tiles = report(spark, store, dashboards.runtime_metrics(), period, bucket)
+    return tiles.select("tile", BUCKET, "explicit_bounds", "figure")
+
+
+def reliability_dashboard(spark: SparkSession, store: str, period: Period = MORNING, bucket: timedelta = HOUR) -> DataFrame:
+    """Labelled failure ratios, request rates and percentiles per service, from spans, logs and metrics together."""
+    tiles = report(spark, store, dashboards.reliability(), period, bucket)
+    return tiles.select("tile", "service_name", BUCKET, "explicit_bounds", "figure", "label")

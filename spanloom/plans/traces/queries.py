@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.functions.predicates import is_error_log, is_failed_span, phrase
+from spanloom.jobs.sessions import build_sessions
 from spanloom.operators.correlate import attach_spans, spans_by_trace_logs
 from spanloom.operators.dedup import SPAN_KEY
 from spanloom.operators.service_graph import call_graph, call_links, dependency_reach
 from spanloom.operators.span_trees import failure_origins, tree_depths
 from spanloom.operators.traces import OPERATION, self_time_by_operation, summarize_traces
-from spanloom.sources.tables import read_table
+from spanloom.session import work_folder
+from spanloom.sources.tables import read_signal, read_table
 
 
 def logs_with_spans(spark: SparkSession, store: str) -> DataFrame:
@@ -60,3 +62,10 @@ def span_tree_depths(spark: SparkSession, store: str) -> DataFrame:
 def error_origins(spark: SparkSession, store: str) -> DataFrame:
     """Where each failure began, and how far up the call chain it spread."""
     return failure_origins(read_table(spark, store, "spans"))
+
+
+def user_sessions(spark: SparkSession, store: str) -> DataFrame:
+    """Store each user's visits with their traces, failures and error logs, and read them as the session source."""
+    target = work_folder(spark, "session-store")
+    build_sessions(spark, store, target)
+    return read_signal(spark, target, "session").drop("ts")
