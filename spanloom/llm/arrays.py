@@ -16,7 +16,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _CHUNK_BYTES = 2**18
 _ROW_BYTES = 256
 
-NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -99,8 +99,13 @@ class Tokens(NamedTuple):
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.hashes.view(np.int64))
 
 
-def words_of(texts: pa.Array, is_word_byte: np.ndarray = NOT_WHITE_SPACE) -> Tokens:
-    """Hash every maximal run of word bytes. A space is never one."""
+def words_of(texts: pa.Array) -> Tokens:
+    """Hash every run of anything but ASCII white space."""
+    return measured_words(texts, _NOT_WHITE_SPACE)[0]
+
+
+def measured_words(texts: pa.Array, is_word_byte: np.ndarray) -> tuple[Tokens, np.ndarray]:
+    """Hash every maximal run of word bytes, of which a space is never one, and tell its length."""
     data, bounds = flat_bytes(texts, b" ")
     edges = np.flatnonzero(np.diff(is_word_byte.take(data), prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
@@ -115,7 +120,7 @@ def words_of(texts: pa.Array, is_word_byte: np.ndarray = NOT_WHITE_SPACE) -> Tok
     owner, number = spread_ranges(np.ones(len(long), np.int64), (lengths[long] - 1) // 8)
     word = long[owner]
     np.add.at(hashes, word, piece(starts[word] + 8 * number, lengths[word] - 8 * number))
-    return Tokens(hashes, np.searchsorted(starts, bounds))
+    return Tokens(hashes, np.searchsorted(starts, bounds)), lengths
 
 
 def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:

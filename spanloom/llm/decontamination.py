@@ -20,6 +20,7 @@ from spanloom.llm.arrays import (
     Tokens,
     bounds_of,
     hash_runs,
+    measured_words,
     owners,
     portions,
     run_heads,
@@ -27,7 +28,6 @@ from spanloom.llm.arrays import (
     shingles_of,
     spread_ranges,
     text_chunks,
-    words_of,
 )
 from spanloom.llm.corpus import KEY, KEY_SCHEMA, Documents, join_null_safe
 from spanloom.llm.simhash import HammingIndex, SlidingSimHash
@@ -42,6 +42,8 @@ _IS_LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in ra
 # Spaces and punctuation of Latin-1, of the general punctuation block and of East Asian scripts.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
+_SHORT_WORD_BYTES = 3
+
 _WINDOWS_AT_ONCE = 2**15
 _SHINGLES_AT_ONCE = 2**20
 
@@ -60,10 +62,16 @@ class Matching:
     radius: int = 9
 
 
-def _plain_words(texts: pa.Array) -> Tokens:
-    """Runs of letters and digits, regardless of case."""
+def _plain_words(texts: pa.Array) -> tuple[Tokens, Tokens]:
+    """Runs of letters and digits, regardless of case, and the feature with which each votes in a fingerprint.
+
+    Short words are so common that they would draw all fingerprints together, so they vote jointly with the next word.
+    """
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    return words_of(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), _IS_LETTER_OR_DIGIT)
+    words, lengths = measured_words(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), _IS_LETTER_OR_DIGIT)
+    features, short = words.hashes.copy(), np.flatnonzero(lengths[:-1] <= _SHORT_WORD_BYTES)
+    features[short] ^= scramble(words.hashes[short + 1])
+    return words, Tokens(features, words.bounds)
 
 
 def _tokens(lists: pa.ChunkedArray) -> Tokens:
@@ -75,15 +83,16 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
-        words = _tokens(items["words"])
-        self._lengths = np.diff(words.bounds)
-        sizes = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, self._lengths, "right") - 1]
-        sliding = SlidingSimHash(words.hashes)
+        features = _tokens(items["features"])
+        self._lengths = np.diff(features.bounds)
+        # The feature of an item's last word may depend on what follows, so no window covers it.
+        sizes = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, self._lengths) - 1]
+        sliding = SlidingSimHash(features.hashes)
         self._windows = {}
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            owner, offset = spread_ranges(np.zeros_like(members), self._lengths[members] - size + 1)
-            fingerprints = sliding.windows(size)[words.bounds[members[owner]] + offset]
+            owner, offset = spread_ranges(np.zeros_like(members), self._lengths[members] - size)
+            fingerprints = sliding.windows(size)[features.bounds[members[owner]] + offset]
             self._windows[size] = HammingIndex(fingerprints, matching.radius), members[owner], offset
 
         shingles, weights = _tokens(items["shingles"]), pc.list_flatten(items["weights"]).to_numpy()
@@ -92,49 +101,53 @@ class _ItemIndex:
         order = np.argsort(keys)
         self._keys, self._shares = keys[order], (weights / np.bincount(item, weights)[item])[order]
 
-    def _near_windows(self, words: Tokens) -> Iterator[np.ndarray]:
-        """Batches of a text, an item, and the position in `words` at which that item would begin."""
-        for base in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
-            sliding = SlidingSimHash(words.hashes[base : base + _WINDOWS_AT_ONCE + _WINDOW_SIZES[-1]])
+    def _near_windows(self, features: Tokens) -> Iterator[np.ndarray]:
+        """Batches of a text, an item, and the position in `features` at which that item would begin."""
+        for base in range(0, len(features.hashes), _WINDOWS_AT_ONCE):
+            sliding = SlidingSimHash(features.hashes[base : base + _WINDOWS_AT_ONCE + _WINDOW_SIZES[-1]])
             for size, (index, items, offsets) in self._windows.items():
                 for window, entry in index.search(sliding.windows(size)[:_WINDOWS_AT_ONCE]):
                     start = base + window
-                    text = np.searchsorted(words.bounds, start, "right") - 1
-                    is_inside = start + size <= words.bounds[text + 1]
+                    text = np.searchsorted(features.bounds, start, "right") - 1
+                    is_inside = start + size <= features.bounds[text + 1]
                     yield np.stack((text, items[entry], start - offsets[entry]))[:, is_inside]
 
-    def _weight_found(self, item: np.ndarray, passage: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-        """For each passage, the share of its item's weight that lies in the shingles listed for it."""
-        keys = shingles ^ scramble(item.view(np.uint64))[passage]
+    def _compare(
+        self, item: np.ndarray, start: np.ndarray, count: np.ndarray, shingles: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For passages of `count` shingles, the share of their item's weight in them, and where that begins."""
+        passage, position = spread_ranges(start, count)
+        keys = shingles[position] ^ scramble(item.view(np.uint64))[passage]
         slot = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
-        shared = np.unique((passage * len(self._keys) + slot)[self._keys[slot] == keys])
-        passage, slot = np.divmod(shared, len(self._keys))
-        return np.bincount(passage, self._shares[slot], len(item)).round(9)
-
-    def matches(self, words: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of a text, an item, their similarity and the passage's first word."""
+        hits = np.flatnonzero(self._keys[slot] == keys)
+        hits = hits[np.unique(passage[hits] * len(self._keys) + slot[hits], return_index=True)[1]]
+        first = start + count
+        np.minimum.at(first, passage[hits], position[hits])
+        return np.bincount(passage[hits], self._shares[slot[hits]], len(item)).round(9), first
+
+    def matches(self, words: Tokens, features: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of a text, an item, their similarity and the first word that they share."""
         width = self._matching.shingle_words
         shingles = hash_runs(words.hashes, width)
-        for near in self._near_windows(words):
+        for near in self._near_windows(features):
             for part in portions(self._lengths[near[1]], _SHINGLES_AT_ONCE):
-                text, item, begin = np.ascontiguousarray(near[:, part])
+                text, item, begin = np.ascontiguousarray(np.unique(near[:, part], axis=1))
                 # A passage reaches a quarter beyond the item on both sides, to allow for inserted words.
                 margin = self._lengths[item] // 4
                 start = np.maximum(begin - margin, words.bounds[text])
                 stop = np.minimum(begin + self._lengths[item] + margin, words.bounds[text + 1])
-                passage, position = spread_ranges(start, np.maximum(stop - start - width + 1, 0))
-                similarity = self._weight_found(item, passage, shingles[position])
-                order = np.lexsort((begin, -similarity, item, text))
+                similarity, first = self._compare(item, start, np.maximum(stop - start - width + 1, 0), shingles)
+                order = np.lexsort((first, -similarity, item, text))
                 best = order[run_heads(text[order], item[order]) & (similarity[order] >= self._matching.similarity)]
                 if len(best):
-                    yield text[best], item[best], similarity[best], np.maximum(begin - words.bounds[text], 0)[best]
+                    yield text[best], item[best], similarity[best], first[best] - words.bounds[text[best]]
 
 
 def _scan(items: pa.Table, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index, item_ids = _ItemIndex(items, matching), items["item_id"].combine_chunks()
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
-            for text, item, similarity, first_word in index.matches(_plain_words(batch["text"][chunk])):
+            for text, item, similarity, first_word in index.matches(*_plain_words(batch["text"][chunk])):
                 keys = {name: batch[name][chunk].take(text) for name in KEY}
                 yield pa.record_batch(
                     keys | {"item_id": item_ids.take(item), "similarity": similarity, "first_word": first_word}
@@ -144,21 +157,20 @@ def _scan(items: pa.Table, matching: Matching, batches: Iterator[pa.RecordBatch]
 def _tokenize_items(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
-            words = _plain_words(batch["text"][chunk])
-            shingles = shingles_of(words, width).distinct()
-            yield pa.record_batch(
-                {"item_id": batch["item_id"][chunk], "words": words.as_lists(), "shingles": shingles.as_lists()}
-            )
+            words, features = _plain_words(batch["text"][chunk])
+            lists = {"words": words, "features": features, "shingles": shingles_of(words, width).distinct()}
+            yield pa.record_batch({"item_id": batch["item_id"][chunk]} | {name: lists[name].as_lists() for name in lists})
 
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each item's words, its distinct shingles and their weights."""
+    """Each item's features, its distinct shingles and their weights."""
+    schema = "item_id bigint, words array<bigint>, features array<bigint>, shingles array<bigint>"
     items = materialize(
         benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(partial(_tokenize_items, width), "item_id bigint, words array<bigint>, shingles array<bigint>")
-        .where(F.size("words") >= width)
-        .distinct()
-        .withColumn("item", F.xxhash64("item_id", "words"))
+        .mapInArrow(partial(_tokenize_items, width), schema)
+        .where(F.size("words") >= max(width, 2))
+        .select(F.xxhash64("item_id", "words").alias("item"), "item_id", "features", "shingles")
+        .dropDuplicates(["item"])
     )
     uses = items.select("item", F.explode("shingles").alias("shingle"))
     weights = uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
@@ -183,7 +195,7 @@ def find_leaks(
     """
     documents = Documents(docs)
     texts = documents.texts().withColumn("text", F.make_valid_utf8("text"))
-    items = Measured(_weighted_items(benchmark, matching.shingle_words), words=F.sum(F.size("words")))
+    items = Measured(_weighted_items(benchmark, matching.shingle_words), words=F.sum(F.size("features")))
     n_blocks = math.ceil((items.figures["words"] or 1) / block_words)
 
     def matches_in(block: int) -> DataFrame:

@@ -47,17 +47,18 @@ class HammingIndex:
             keys = (values[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=_BLOCK_VALUES)
             entries = np.argsort(keys, kind="stable") // max(len(flips), 1)
-            self._tables.append((counts > 0, bounds_of(counts), entries.astype(np.int32)))
+            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries.astype(np.int32)))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of a query's and an entry's number within the radius, in batches, some more than once."""
         for values, (is_filled, bounds, entries) in zip(_blocks_of(queries), self._tables):
             asking = np.flatnonzero(is_filled.take(values))
-            keys = values[asking].astype(np.intp)
-            counts = bounds[keys + 1] - bounds[keys]
+            keys, asked = values[asking].astype(np.intp), queries[asking]
+            starts = bounds[keys]
+            counts = bounds[1:][keys] - starts
             for part in portions(counts, _CANDIDATES_AT_ONCE):
-                owner, slot = spread_ranges(bounds[keys[part]], counts[part])
-                query, entry = asking[part][owner], entries[slot]
-                is_near = np.bitwise_count(queries[query] ^ self._fingerprints.take(entry)) <= self._radius
-                if is_near.any():
-                    yield query[is_near], entry[is_near]
+                owner, slot = spread_ranges(starts[part], counts[part])
+                entry = entries[slot]
+                near = np.flatnonzero(np.bitwise_count(asked[part][owner] ^ self._fingerprints.take(entry)) <= self._radius)
+                if len(near):
+                    yield asking[part][owner[near]], entry[near]
