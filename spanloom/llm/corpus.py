@@ -63,12 +63,14 @@ class Carrier:
     def restore(self, worked: DataFrame, **results: Column) -> DataFrame:
         """The caller's columns, taken from a descendant of `rows`, and the results."""
         own = [
-            results.get(name, F.col(inner)).alias(name)
+            (name, results.get(name, F.col(inner)))
             for inner, name in self._names.items()
             if name in results or name.lower() not in results
         ]
-        added = [value.alias(name) for name, value in results.items() if name not in self._names.values()]
-        return worked.select(*own, *added)
+        added = [(name, value) for name, value in results.items() if name not in self._names.values()]
+        names, values = zip(*own, *added)
+        # Named in the same step, a caller's column could capture a name that a result's expression uses.
+        return worked.select(*values).toDF(*names)
 
 
 class Documents(Carrier):
