@@ -33,19 +33,28 @@ _IMPLIED_ENDS = {
 }
 
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
+# Classes such as `has-sidebar` or `tag-social` do not say what their element is.
+_ASIDE_REMARK = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
-@dataclass
+
+@dataclass(slots=True)
 class Node:
-    """An element, or with the tag `TEXT` a run of inline text. `names` are the words of its class, id and role."""
+    """An element, or with the tag `TEXT` a run of inline text.
+
+    `label` is an element's class, id and role as written, and `names` are the words in them.
+    """
 
     parent: int
     tag: str
+    label: str = ""
     names: frozenset[str] = frozenset()
     text: str = ""
     link_chars: int = 0
+    is_title: bool = False
 
 
 class _Open(NamedTuple):
@@ -59,10 +68,9 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(attributes.get(key) or "" for key in _NAMING_ATTRIBUTES)
+def _names(label: str) -> frozenset[str]:
     # Letters between digits come from generated names, and mean nothing.
-    spoken = (name for name in re.split(r"[\W_]+", names) if name.rstrip("0123456789").isalpha())
+    spoken = (name for name in re.split(r"[\W_]+", _ASIDE_REMARK.sub("", label)) if name.rstrip("0123456789").isalpha())
     return frozenset(word.lower() for name in spoken for word in _NAME_WORD.findall(name))
 
 
@@ -73,7 +81,7 @@ class _TreeBuilder(HTMLParser):
         self._open = [_Open("body", 0, False, False)]
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._is_after_break, self._title = 0, False, ""
 
     def _innermost(self, tags: frozenset[str] | tuple[str, ...]) -> int:
         return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
@@ -86,8 +94,17 @@ class _TreeBuilder(HTMLParser):
 
     def end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.nodes.append(Node(self._open[-1].node, TEXT, text=text, link_chars=min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+            node = Node(self._open[-1].node, TEXT, text=text, link_chars=min(self._link_chars, len(text)))
+            node.is_title = 2 * len(text) > len(self._title) and text in self._title
+            self.nodes.append(node)
+        self._pieces, self._link_chars, self._is_after_break = [], 0, False
+
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row end a block."""
+        if self._is_after_break:
+            self.end_text()
+        self._pieces.append(" ")
+        self._is_after_break = True
 
     def _end_implied(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -109,9 +126,10 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS and not is_silent:
             self.end_text()
             node = len(self.nodes)
-            self.nodes.append(Node(outer.node, tag, _names(attributes) if attributes else frozenset()))
-        if tag == "br":
-            self.handle_data(" ")
+            label = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
+            self.nodes.append(Node(outer.node, tag, label, _names(label) if label else frozenset()))
+        if tag == "br" and not is_silent:
+            self._break_line()
         if tag not in _VOID:
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(_Open(tag, node, outer.is_link or tag == "a" and "href" in attributes, is_silent))
@@ -123,6 +141,9 @@ class _TreeBuilder(HTMLParser):
         if not self._open[-1].is_silent:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * self._open[-1].is_link
+            self._is_after_break &= data.isspace()
+        elif self._open[-1].tag == "title" and not self._title:
+            self._title = " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read `<![...>` as a comment, where the standard parser may give up on the page."""
@@ -136,7 +157,8 @@ def parse(html: str | None) -> list[Node]:
     Scripts, styles, controls and hidden elements leave none.
     """
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    # The parser refuses to read such a number. It names no character, and neither does 0.
+    builder.feed(_ENDLESS_REFERENCE.sub("&#0", html or ""))
     builder.close()
     builder.end_text()
     return builder.nodes

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spanloom.llm.arrays import text_chunks
 from spanloom.llm.corpus import Carrier
 from spanloom.llm.dom import Node, parse
-from spanloom.llm.page_features import N_KINDS, PRIOR_WEIGHTS, Outline, kind_of
+from spanloom.llm.page_features import N_KINDS, PRIOR_WEIGHTS, features_of, furniture, kinds_of, marked_article
 from spanloom.llm.sampling import sample_distinct
 from spanloom.llm.tree_model import Forest, TreeModel
 
@@ -29,16 +29,12 @@ _EXAMPLE = "parents array<bigint>, kinds array<bigint>, features array<double>,
 
 
 def _tree(nodes: Sequence[Node], markup: bool = True) -> Forest:
-    values = [[known.get(name, 0) for name in PRIOR_WEIGHTS] for known in Outline(nodes, markup).features()]
-    return Forest.of_tree([node.parent for node in nodes], list(map(kind_of, nodes)), np.array(values, float))
+    values = [[known.get(name, 0) for name in PRIOR_WEIGHTS] for known in features_of(nodes, markup)]
+    return Forest.of_tree([node.parent for node in nodes], kinds_of(nodes), np.array(values, float))
 
 
 def _marked_texts(pages: pa.Array) -> pa.Array:
-    def marked_text(nodes: Sequence[Node]) -> str | None:
-        article = Outline(nodes).marked_article()
-        return BLOCK_SEPARATOR.join(nodes[i].text for i in article) if article else None
-
-    return pa.array((marked_text(parse(page.as_py())) for page in pages), pa.string())
+    return pa.array((BLOCK_SEPARATOR.join(marked_article(parse(page.as_py()))) or None for page in pages), pa.string())
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
@@ -52,7 +48,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
 def _states(nodes: Sequence[Node], main_text: str) -> list[bool]:
     """Which nodes are on. Where a block's words also stand in the furniture, the other place is meant."""
     wanted, is_on = Counter(main_text.split(BLOCK_SEPARATOR)), [False] * len(nodes)
-    for i in np.argsort(Outline(nodes).is_furniture, kind="stable").tolist():
+    for i in np.argsort(furniture(nodes), kind="stable").tolist():
         if nodes[i].text and wanted[nodes[i].text] > 0:
             wanted[nodes[i].text] -= 1
             while i >= 0 and not is_on[i]:

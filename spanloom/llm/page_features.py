@@ -3,158 +3,202 @@
 import math
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 
-from spanloom.llm.dom import HEADINGS, TEXT, Node
+from spanloom.llm.dom import HEADINGS, Node
 
 # Tags, and words of classes, ids and roles, with which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert author banner breadcrumb breadcrumbs byline comment comments complementary
-    consent contentinfo cookie cookies copyright discussion foot footer gdpr header legal login masthead menu meta modal
-    nav navbar navigation newsletter notice pagination popup promo recommended related replies reply respond search
-    share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts alert aside author banner breadcrumb breadcrumbs byline comment comments
+    complementary consent contentinfo cookie cookies copyright discussion feedback foot footer gdpr header legal login
+    masthead menu meta modal nav navbar navigation newsletter notice pagination popup promo recommended related replies
+    reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser
+    thread toolbar topbar widget""".split()
 )
 
-# The same for the article itself.
-_ARTICLE_TAGS = ("article", "main")
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# The same for the article itself, and for the part of a page that holds it among other things.
+_ARTICLE_MARKS = frozenset("article entry post story".split())
+_MAIN_MARKS = _ARTICLE_MARKS | {"content", "main"}
 
 _PROSE_TAGS = frozenset("blockquote p pre".split())
 _ITEM_TAGS = frozenset("caption dd dl dt figcaption figure li ol table tbody td th thead tr ul".split())
-_NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|newsletter|advertisement", re.IGNORECASE)
+_RUNNING_TAGS = (_PROSE_TAGS | HEADINGS | _ITEM_TAGS) - {"td"}
+
+_COPYRIGHT = re.compile(r"\A©|all rights reserved", re.IGNORECASE)
+_NOTICE = re.compile(r"cookies|privacy policy|newsletter|advertisement", re.IGNORECASE)
 _LONGEST_NOTICE = 300
 
+# A byline of this many characters between the headline and a run of prose halves that run's claim to be the article.
+_BYLINE_CHARS = 80
+
 # Each feature with the weight that it has before training, in log-odds of being content.
 PRIOR_WEIGHTS = {
     "text": 0.0,
     "element": 0.0,
-    "furniture": -12.0,
-    "in_article": 2.0,
-    "beside_article": -4.0,
-    "in_focus": 2.5,
-    "beside_focus": -4.0,
-    "headline": 3.0,
-    "before_headline": -4.0,
-    "link_share": -7.0,
-    "length": 1.0,
+    "furniture": -14.0,
+    "in_article": 3.0,
+    "beside_main": -4.0,
+    "in_focus": 3.0,
+    "beside_focus": -6.0,
+    "headline": 6.0,
+    "before_headline": -6.0,
+    "link_share": -8.0,
+    "length": 0.5,
     "in_prose": 1.5,
     "in_heading": 2.0,
-    "in_item": 1.0,
-    "loose": -1.0,
+    "in_item": 2.5,
+    "loose": -2.0,
     "sentence": 0.5,
     "notice": -2.0,
+    "copyright": -7.0,
 }
 
 N_KINDS = 3
 
 
-def kind_of(node: Node) -> int:
-    """Texts, the elements of running text, and containers each depend on their parent in their own way."""
-    return 0 if node.tag == TEXT else 1 if _is_running_text(node.tag) else 2
-
-
-def _is_running_text(tag: str) -> bool:
-    return tag in _PROSE_TAGS or tag in HEADINGS or tag in _ITEM_TAGS and tag != "td"
-
-
-class Outline:
-    """A page's nodes with what their surroundings say. Without `markup`, telling tags and names are ignored."""
-
-    def __init__(self, nodes: Sequence[Node], markup: bool = True):
-        self.nodes = nodes
-        self.is_furniture = self._furniture() if markup else [False] * len(nodes)
-        unlinked = [0 if out else len(node.text) - node.link_chars for node, out in zip(nodes, self.is_furniture)]
-        self._prose = self._summed_upward(unlinked)
-        self._in_article = self._passed_downward([markup and self._claims_article(i) for i in range(len(nodes))])
-        self._headline, focus = self._find_focus(unlinked)
-        self._in_focus = self._passed_downward([i in focus for i in range(len(nodes))])
-
-    def _summed_upward(self, values: Sequence[int]) -> list[int]:
-        totals = list(values)
-        for i in range(len(totals) - 1, 0, -1):
-            totals[self.nodes[i].parent] += totals[i]
-        return totals
-
-    def _passed_downward(self, flags: list[bool]) -> list[bool]:
-        for i in range(1, len(flags)):
-            flags[i] = flags[i] or flags[self.nodes[i].parent]
-        return flags
-
-    def _furniture(self) -> list[bool]:
-        """Marked elements and all inside them, but not those that wrap the page or the article's headline."""
-        nodes = self.nodes
-        prose = self._summed_upward([len(node.text) - node.link_chars for node in nodes])
-        mains, headlines = (self._summed_upward([node.tag == tag for node in nodes]) for tag in ("main", "h1"))
-        in_article = self._passed_downward([_is_marked_as_article(node) for node in nodes])
-        flags = [False] * len(nodes)
-        for i, node in enumerate(nodes):
-            if marks := (node.names & _FURNITURE_NAMES) | ({node.tag} & _FURNITURE_TAGS):
-                wraps_page = mains[i] or headlines[i] and 2 * prose[i] > prose[0]
-                holds_headline = marks == {"header"} and headlines[i] and in_article[i]
-                flags[i] = not (wraps_page or holds_headline)
-            elif i and node.tag != "h1" and nodes[node.parent].tag == "header":
-                flags[i] = not headlines[i]
-        return self._passed_downward(flags)
-
-    def _claims_article(self, i: int) -> bool:
-        return self._prose[i] > 0 and _is_marked_as_article(self.nodes[i])
-
-    def _find_focus(self, unlinked: Sequence[int]) -> tuple[int, set[int]]:
-        """The headline's text, or -1, and the containers that hold the longest run of prose after it."""
-        nodes = self.nodes
-        container, gathered = [0] * len(nodes), [0.0] * len(nodes)
-        for i, node in enumerate(nodes[1:], 1):
-            container[i] = container[node.parent] if kind_of(node) < 2 else i
-            gathered[container[i]] += unlinked[i] * (3 if self._in_article[i] else 1)
-        headlines = [i for i, node in enumerate(nodes) if unlinked[i] and nodes[node.parent].tag == "h1"]
-        for i in {container[i] for i in headlines}:
-            gathered[i] *= 3
-        focus = max(range(len(nodes)), key=gathered.__getitem__)
-        headline = max((i for i in headlines if i < focus or container[i] == focus), default=-1)
-        if container[headline] == focus:
-            headline = min((i for i in headlines if container[i] == focus), default=-1)
-        # An article in sections has them side by side, under its headline.
-        first = nodes[focus]
-        is_sectioned = first.tag == "section" or first.names or headline >= 0 and container[headline] == first.parent > 0
-        alike = {i for i, node in enumerate(nodes) if is_sectioned and node == first}
-        return headline, {focus, headline, *alike}
-
-    def marked_article(self) -> list[int] | None:
-        """The texts that the markup itself declares to be the article; None unless it declares exactly one."""
-        for tag in _ARTICLE_TAGS:
-            claims = [node.tag == tag and self._prose[i] > 0 for i, node in enumerate(self.nodes)]
-            if sum(claims) == 1:
-                inside = self._passed_downward(claims)
-                return [i for i, node in enumerate(self.nodes) if node.text and inside[i] and not self.is_furniture[i]]
-        return None
-
-    def features(self) -> list[dict[str, float]]:
-        """For each node, the values of the features of `PRIOR_WEIGHTS` that it has."""
-        has_article = any(self._in_article)
-        return [self._of_text(i, has_article) if node.text else {"element": 1} for i, node in enumerate(self.nodes)]
-
-    def _of_text(self, i: int, has_article: bool) -> dict[str, float]:
-        node = self.nodes[i]
-        tag = self.nodes[node.parent].tag
+def kinds_of(nodes: Sequence[Node]) -> list[int]:
+    """0 for texts, 1 for elements of running text and any that just wrap one text, and 2 for containers."""
+    content = [0] * len(nodes)
+    for node in nodes[1:]:
+        content[node.parent] += 1 if node.text else 2
+    return [0 if node.text else 1 if node.tag in _RUNNING_TAGS or n < 2 else 2 for node, n in zip(nodes, content)]
+
+
+def _is_marked(node: Node, marks: frozenset[str]) -> bool:
+    return node.tag in marks or not node.names.isdisjoint(marks)
+
+
+def _summed_upward(nodes: Sequence[Node], values: Sequence[int]) -> list[int]:
+    totals = list(values)
+    for i in range(len(totals) - 1, 0, -1):
+        totals[nodes[i].parent] += totals[i]
+    return totals
+
+
+def _passed_downward(nodes: Sequence[Node], flags: Sequence[bool]) -> list[bool]:
+    passed = list(flags)
+    for i in range(1, len(passed)):
+        passed[i] = passed[i] or passed[nodes[i].parent]
+    return passed
+
+
+def furniture(nodes: Sequence[Node]) -> list[bool]:
+    """Which nodes are marked as furniture or lie in such, but for what wraps the page or the article's headline."""
+    prose = _summed_upward(nodes, [len(node.text) - node.link_chars for node in nodes])
+    mains, headlines = (_summed_upward(nodes, [node.tag == tag for node in nodes]) for tag in ("main", "h1"))
+    articles = _summed_upward(nodes, [n > 0 and _is_marked(node, _MAIN_MARKS) for node, n in zip(nodes, headlines)])
+    in_main = _passed_downward(nodes, [_is_marked(node, _MAIN_MARKS) for node in nodes])
+    flags, heads = [False] * len(nodes), set()
+    for i, node in enumerate(nodes):
+        marks = (node.names & _FURNITURE_NAMES) | (_FURNITURE_TAGS & {node.tag})
+        if node.parent in heads:
+            flags[i] = not headlines[i]
+        elif marks == {"header"} and headlines[i] and in_main[i]:
+            heads |= set() if node.tag == "h1" else {i}
+        elif marks:
+            flags[i] = not (mains[i] or articles[i] or headlines[i] and 2 * prose[i] > prose[0])
+    return _passed_downward(nodes, flags)
+
+
+def marked_article(nodes: Sequence[Node]) -> list[str]:
+    """The texts that the markup itself declares to be the article; none unless it declares exactly one."""
+    is_text = [bool(node.text) and not is_out for node, is_out in zip(nodes, furniture(nodes))]
+    claims = [node.tag == "article" and n > 0 for node, n in zip(nodes, _summed_upward(nodes, is_text))]
+    inside = _passed_downward(nodes, claims)
+    return [node.text for i, node in enumerate(nodes) if is_text[i] and inside[i]] if sum(claims) == 1 else []
+
+
+def _containers(nodes: Sequence[Node]) -> list[int]:
+    """For each node, the nearest container at or above it."""
+    nearest = [0] * len(nodes)
+    for i, kind in enumerate(kinds_of(nodes)[1:], 1):
+        nearest[i] = i if kind == 2 else nearest[nodes[i].parent]
+    return nearest
+
+
+class _Focus:
+    """The page's weightiest run of prose: the `containers` that hold it, and its `headline`, or -1."""
+
+    def __init__(self, nodes: Sequence[Node], prose: Sequence[int], in_main: Sequence[bool]):
+        self._nodes, self._container = nodes, _containers(nodes)
+        texts = [i for i, n_chars in enumerate(prose) if n_chars]
+        titled = [i for i in texts if nodes[i].is_title and self._tag_of(i) in HEADINGS]
+        headlines = titled or [i for i in texts if self._tag_of(i) == "h1"]
+        weights, starts = self._claims(texts, prose, set(headlines))
+        focus = max(weights, key=lambda held: weights[held] * (3 if in_main[held] else 1), default=0)
+        start = starts.get(focus, len(nodes))
+        self.headline = max((i for i in headlines if i < start), default=-1)
+        has_own_heading = start < len(nodes) and self._tag_of(start) in HEADINGS
+        if not titled and has_own_heading and any(node.link_chars for node in nodes[self.headline : start]):
+            # What stands before a menu is then the name of the site.
+            self.headline = -1
+        self.containers = self._sections_like(focus)
+        own = [i for i in texts if self._container[i] == focus]
+        self.is_loose = sum(prose[i] * (-1 if self._tag_of(i) in _RUNNING_TAGS else 1) for i in own) > 0
+
+    def _tag_of(self, text: int) -> str:
+        return self._nodes[self._nodes[text].parent].tag
+
+    def _claims(
+        self, texts: Sequence[int], prose: Sequence[int], headlines: set[int]
+    ) -> tuple[dict[int, float], dict[int, int]]:
+        """Each container's prose, discounted by how far behind a headline it starts, and its first text."""
+        before = [0, *accumulate(prose)]
+        weights, starts, discounts, headline = {}, {}, {}, None
+        for i in texts:
+            held = self._container[i]
+            if i in headlines:
+                headline = i
+                discounts.pop(held, None)
+                continue
+            if held not in discounts:
+                gap = 2 * _BYLINE_CHARS if headline is None else before[i] - before[headline + 1]
+                starts[held], discounts[held] = i, 1 + (gap / _BYLINE_CHARS) ** 2
+            weights[held] = weights.get(held, 0.0) + prose[i] / discounts[held]
+        return weights, starts
+
+    def _sections_like(self, focus: int) -> set[int]:
+        """An article in sections has them side by side, with the same tag and label."""
+        first = self._nodes[focus]
+        is_below_headline = self.headline >= 0 and self._container[self.headline] == first.parent > 0
+        is_sectioned = first.tag == "section" or first.label or is_below_headline
+        return {i for i, node in enumerate(self._nodes) if node == first} if is_sectioned else {focus}
+
+
+def features_of(nodes: Sequence[Node], markup: bool = True) -> list[dict[str, float]]:
+    """For each node, those features of `PRIOR_WEIGHTS` that it has. Without `markup`, no tag or name gives a hint."""
+    is_furniture = furniture(nodes) if markup else [False] * len(nodes)
+    prose = [0 if is_out else len(node.text) - node.link_chars for node, is_out in zip(nodes, is_furniture)]
+    held = _summed_upward(nodes, prose)
+    in_article, in_main = (
+        _passed_downward(nodes, [markup and n_chars > 0 and _is_marked(node, marks) for node, n_chars in zip(nodes, held)])
+        for marks in (_ARTICLE_MARKS, _MAIN_MARKS)
+    )
+    focus, has_main = _Focus(nodes, prose, in_main), any(in_main)
+    in_focus = _passed_downward(nodes, [i in focus.containers or i == focus.headline for i in range(len(nodes))])
+
+    def of_text(i: int, node: Node) -> dict[str, float]:
+        tag = nodes[node.parent].tag
+        is_loose = tag not in _RUNNING_TAGS
         return {
             "text": 1,
-            "furniture": self.is_furniture[i],
-            "in_article": self._in_article[i],
-            "beside_article": has_article and not self._in_article[i] and i != self._headline,
-            "in_focus": self._in_focus[i],
-            "beside_focus": not self._in_focus[i] and not self._in_article[i],
-            "headline": i == self._headline,
-            "before_headline": i < self._headline,
+            "furniture": is_furniture[i],
+            "in_article": in_article[i],
+            "beside_main": has_main and not in_main[i] and i != focus.headline,
+            "in_focus": in_focus[i],
+            "beside_focus": not in_focus[i] and not in_article[i],
+            "headline": i == focus.headline,
+            "before_headline": i < focus.headline,
             "link_share": (node.link_chars / len(node.text)) ** 2,
             "length": min(math.log10(len(node.text) / 80), 1.0),
-            "in_prose": tag in _PROSE_TAGS,
+            "in_prose": tag in _PROSE_TAGS or is_loose and focus.is_loose,
             "in_heading": tag in HEADINGS,
             "in_item": tag in _ITEM_TAGS,
-            "loose": not _is_running_text(tag),
+            "loose": is_loose and not focus.is_loose,
             "sentence": node.text[-1] in ".!?。",
             "notice": len(node.text) <= _LONGEST_NOTICE and bool(_NOTICE.search(node.text)),
+            "copyright": is_loose and len(node.text) <= _LONGEST_NOTICE and bool(_COPYRIGHT.search(node.text)),
         }
 
-
-def _is_marked_as_article(node: Node) -> bool:
-    return node.tag in _ARTICLE_TAGS or not node.names.isdisjoint(_ARTICLE_NAMES)
+    return [of_text(i, node) if node.text else {"element": 1} for i, node in enumerate(nodes)]

@@ -84,7 +84,7 @@ class TreeModel:
         on = of_kind @ (parent_states * conditionals)
         return np.append(marginals @ forest.features, np.stack((of_kind @ parent_states - on, on), axis=2))
 
-    def trained(self, forest: Forest, is_on: np.ndarray, penalty: float = 1.0, steps: int = 40) -> "TreeModel":
+    def trained(self, forest: Forest, is_on: np.ndarray, penalty: float = 10.0, steps: int = 80) -> "TreeModel":
         """The most likely model given the labels, under a Gaussian prior around this one with precision `penalty`."""
         states = is_on.astype(float)
         observed, start = self._expected_counts(forest, states, np.column_stack((states, states))), self._flat()
@@ -92,4 +92,4 @@ class TreeModel:
         def gradient(flat: np.ndarray) -> np.ndarray:
             return self._expected_counts(forest, *self._with(flat)._infer(forest)) - observed + penalty * (flat - start)
 
-        return self._with(minimize(gradient, start, steps, 0.2))
+        return self._with(minimize(gradient, start, steps, 0.4))
