@@ -114,3 +114,18 @@ def test_mistakes_end_with_a_message(run, tmp_path, capsys, arguments, message):
 def test_queries_are_listed_with_their_purpose(run, capsys):
     run("list")
     assert "service_latency: Spans, mean latency" in capsys.readouterr().out
+
+
+def test_a_saved_chart_and_a_named_report_take_a_period_and_a_bucket(spark, run, tmp_path):
+    deliver(tmp_path, "spans", [{"at": second} for second in (10, 70, 80, 200)])
+    for name in ("log_records", "metrics_gauge", "metrics_sum"):
+        deliver(tmp_path, name, [])
+    chart = {"series_type": "time", "metric_name": None}
+    deliver(tmp_path, "saved_series", [{**chart, "tile_name": name} for name in ("wanted", "other")])
+    view = ("--start", "2025-06-03T00:01", "--end", "2025-06-03T00:03", "--bucket", 60)
+    run("saved", tmp_path, "--tile", "wanted", *view, "--output", tmp_path / "chart")
+    assert_rows(spark.read.parquet(str(tmp_path / "chart")), [(1, at(60), "", 2.0)])
+    run("query", "saved_series_report", tmp_path, *view, "--output", tmp_path / "all")
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 2
+    with pytest.raises(SystemExit):
+        run("query", "span_overview", tmp_path, *view)

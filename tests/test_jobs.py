@@ -12,8 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanloom.functions.times import Period
+from spanloom.jobs import merge
 from spanloom.jobs.ingest import load_access_folder, load_archive_folder, load_payload_folder
-from spanloom.jobs.merge import merge_delivery, merged_span_table
+from spanloom.jobs.merge import merge_by_day, merge_delivery, merged_span_table
 from spanloom.jobs.migrate import migrate
 from spanloom.jobs.quarantine import split_lines
 from spanloom.jobs.reconcile import RowsLost, check_rows_add_up
@@ -82,6 +83,15 @@ def test_chosen_signals_are_stored_by_date_and_read_back_by_period(spark, tmp_pa
         read_signal(spark, str(store), "metric")
 
 
+def test_overlapping_choices_of_signals_store_each_row_once(spark, tmp_path):
+    folder, store = tmp_path / "in", tmp_path / "store"
+    for name, content in {"traces.json": span_payload(1), "logs.json": log_payload(2), "other.json": "{}"}.items():
+        _put(folder / name, content)
+    load_payload_folder(spark, str(folder), str(store), ["traces"])
+    load_payload_folder(spark, str(folder), str(store))
+    assert [read_table(spark, str(store), name).count() for name in ("spans", "log_records", "rejected")] == [1, 1, 1]
+
+
 def test_an_access_log_is_followed_across_runs(spark, tmp_path):
     folder, store = tmp_path / "in", tmp_path / "store"
     _put(folder / "access-1.log", f"{access_line(1)}\n[notice] restarted\n")
@@ -168,3 +178,19 @@ def test_a_merge_stopped_midway_leaves_the_table_as_it_was(spark, tmp_path):
         _merged(spark, tmp_path, DELIVERIES[1:2])
     assert_rows(merged.read().select("span_name"), [("work",), ("b2",)])
     assert_rows(_merged(spark, tmp_path, DELIVERIES[1:2]).read().select("span_name"), [("a2",), ("b2",), ("work",)])
+
+
+def test_a_delivery_meets_no_more_stored_keys_as_the_table_grows(spark, tmp_path, monkeypatch):
+    met, thin = [], merge.possibly_among
+
+    def thin_and_count(*arguments):
+        thinned = thin(*arguments)
+        met.append(thinned.count())
+        return thinned
+
+    monkeypatch.setattr(merge, "possibly_among", thin_and_count)
+    rows = [{"span_id": str(day * 490 + n), "arrived": day * DAY} for day in range(8) for n in range(500)]
+    merged = merged_span_table(spark, str(tmp_path))
+    merge_by_day(merged, table(spark, "spans", rows))
+    assert merged.read().count() == 7 * 490 + 500
+    assert len(met) == 7 and all(10 <= count < 60 for count in met)

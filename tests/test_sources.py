@@ -4,12 +4,13 @@ import gzip
 import json
 import random
 import tarfile
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spanloom.sources import otlp
+from spanloom.sources import archives, otlp
 from spanloom.sources.access_log import enriched_logs, log_payloads, parse_access_lines, short_logs
 from spanloom.sources.archives import archive_lines
 from spanloom.sources.legacy import legacy_logs, legacy_spans
@@ -28,6 +29,10 @@ def _payloads(spark, signal: str, *texts: str):
     return as_payloads(lines(spark, texts, f"in/{signal}.json"))
 
 
+def _accepted(payloads):
+    return otlp.parse_payloads(payloads).where("reason IS NULL")
+
+
 def test_spans_get_defaults_and_keep_every_nanosecond(spark):
     start = T0_NS + 1
     records = [
@@ -128,7 +133,8 @@ def test_randomly_damaged_lines_are_told_apart_and_raise_nothing(spark, data_dir
 
     valid = [(number,) for number, text in enumerate(payload_texts, start=1) if _is_strict_object(text)]
     traces, logs, metrics = (_payloads(spark, signal, *payload_texts) for signal in ("traces", "logs", "metrics"))
-    assert_rows(traces.select("line_id"), valid)
+    for payloads in (traces, logs, metrics):
+        assert_rows(_accepted(payloads).select("line_id"), valid)
     metric_types = (otlp.number_rows, otlp.histogram_rows, otlp.summary_rows, otlp.exp_histogram_rows)
     points = [flatten(otlp.metric_records(metrics)) for flatten in metric_types]
     assert all(rows.toArrow().num_rows for rows in (short_logs(access), otlp.span_rows(traces), otlp.log_rows(logs)))
@@ -156,7 +162,7 @@ def test_only_whole_archives_and_their_top_level_members_are_read(spark):
     whole = gzip.compress(packed)
     boastful = tarfile.TarInfo("logs.json")
     boastful.size = 2**80
-    archives = {
+    contents = {
         "whole": whole,
         "no members": archive(),
         "no checksum": whole[:-4],
@@ -167,9 +173,9 @@ def test_only_whole_archives_and_their_top_level_members_are_read(spark):
         "no gzip": packed,
         "empty": b"",
     }
-    rows = table(spark, "otlp_archives", [{"archive_name": name, "archive_bytes": b} for name, b in archives.items()])
+    rows = table(spark, "otlp_archives", [{"archive_name": name, "archive_bytes": b} for name, b in contents.items()])
     expected = [("whole/logs.json", line) for line in ("one\r", "", "\ufffd\rtwo")]
-    expected += [(name, None) for name in list(archives)[2:]]
+    expected += [(name, None) for name in list(contents)[2:]]
     assert_rows(archive_lines(rows).select("file_name", "raw_line"), expected)
 
 
@@ -228,3 +234,43 @@ def test_legacy_text_attributes_win_over_numbers(spark):
     row = {"row_type": "log", "string_attributes": {"both": ""}, "number_attributes": {"both": 1.0, "code": 200.0}}
     merged = legacy_logs(table(spark, "legacy_stream", [row])).select(F.col("log_attributes"))
     assert_rows(merged, [({"both": "", "code": "200"},)])
+
+
+def test_a_line_cannot_imitate_or_clash_with_the_mark_of_its_end(spark):
+    good = payload("logs", {"timeUnixNano": "1"})
+    cases = {
+        f'{good},{{"_line_ends_here":true}}] junk': "bad_json",
+        f"{good},{good}": "bad_json",
+        good.replace('"1"}', '"1", "x": tru}'): "bad_json",
+        good.replace('"1"', "01"): "bad_json",
+        good[:-1]: "bad_json",
+        "null": "bad_json",
+        '{"_line_ends_here":true,' + good[1:]: None,
+        '{"resourceLogs": 5}': None,
+        good.replace('"1"}', '"1", "attributes": "of another type"}'): None,
+    }
+    payloads = _payloads(spark, "logs", *cases)
+    assert_rows(otlp.parse_payloads(payloads).select("line_id", "reason"), enumerate(cases.values(), 1))
+    assert_rows(otlp.log_rows(payloads).select("line_id"), [(7,), (9,)])
+
+
+def test_a_day_of_three_digits_is_no_time(spark):
+    texts = [access_line(time_local=f"{day}/Jun/2025:14:05:09 +0200") for day in ("3", "03", "003")]
+    reasons = parse_access_lines(lines(spark, texts)).select("line_id", "reason")
+    assert_rows(reasons, [(1, None), (2, None), (3, "bad_time")])
+
+
+def test_a_line_beyond_64_bits_of_nanoseconds_is_exported_last_and_with_its_time(spark):
+    texts = [access_line(time_local="01/Jan/2325:00:00:00 +0000"), access_line()]
+    chunks = sorted(log_payloads(short_logs(parse_access_lines(lines(spark, texts))), size=1).collect())
+    assert [chunk.first_line_id for chunk in chunks] == [2, 1]
+    assert '"timeUnixNano":"11202710400000000000"' in chunks[1].payload
+
+
+def test_lack_of_memory_is_not_taken_for_damage(monkeypatch):
+    content = archive(logs="one\ntwo")
+    monkeypatch.setattr(archives, "_HELD_BYTES", 3)
+    assert list(archives._checked_lines(content, ["logs.json"])) == [("logs.json", [b"one\n", b"two"])]
+    monkeypatch.setattr(archives._Inflater, "read", mock.Mock(side_effect=MemoryError))
+    with pytest.raises(MemoryError):
+        archives._checked_lines(content, ["logs.json"])
