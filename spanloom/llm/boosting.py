@@ -107,7 +107,8 @@ def fit_ensemble(rows: DataFrame, features: Sequence[str], label: str, settings:
 
     Training ends early when a tree finds no split. Without rows, every probability is a half.
     """
-    cells = materialize(rows.groupBy(*features).agg(F.count("*").alias("n_rows"), F.count_if(label).alias("n_positive")))
+    counts = F.count("*").alias("n_rows"), F.count_if(label).alias("n_positive")
+    cells = materialize(rows.groupBy(*features).agg(*counts))
     n_rows, n_positive = (total or 0 for total in cells.agg(F.sum("n_rows"), F.sum("n_positive")).first())
     model = Ensemble(math.log((n_positive + 1) / (n_rows - n_positive + 1)))
     for _ in range(settings.trees):

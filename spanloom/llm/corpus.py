@@ -81,6 +81,6 @@ class Documents(Carrier):
         self.rows = self.rows.withColumn("text_hash", F.xxhash64("text"))
 
     def texts(self) -> DataFrame:
-        """Only the key and the text. They keep their order, so that joins with these and with `rows` share a shuffle."""
+        """Only the key and the text, in their order, so that joins with these and with `rows` share a shuffle."""
         own = [name for name in self.rows.columns if name in (*KEY, "text")]
         return self.rows.select(*own).withColumn("doc_id", F.col("doc_id").cast("bigint"))

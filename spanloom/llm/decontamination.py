@@ -47,6 +47,8 @@ _SHORT_WORD_BYTES = 3
 _WINDOWS_AT_ONCE = 2**15
 _SHINGLES_AT_ONCE = 2**20
 
+_MATCH = f"{KEY_SCHEMA}, item_id bigint, similarity double, first_word bigint"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -158,8 +160,8 @@ def _tokenize_items(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
             words, features = _plain_words(batch["text"][chunk])
-            lists = {"words": words, "features": features, "shingles": shingles_of(words, width).distinct()}
-            yield pa.record_batch({"item_id": batch["item_id"][chunk]} | {name: lists[name].as_lists() for name in lists})
+            lists = [tokens.as_lists() for tokens in (words, features, shingles_of(words, width).distinct())]
+            yield pa.record_batch([batch["item_id"][chunk], *lists], ["item_id", "words", "features", "shingles"])
 
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
@@ -200,7 +202,7 @@ def find_leaks(
 
     def matches_in(block: int) -> DataFrame:
         scan = partial(_scan, items.rows.where(F.pmod("item", n_blocks) == block).toArrow(), matching)
-        return materialize(texts.mapInArrow(scan, f"{KEY_SCHEMA}, item_id bigint, similarity double, first_word bigint"))
+        return materialize(texts.mapInArrow(scan, _MATCH))
 
     matches = reduce(DataFrame.unionByName, map(matches_in, range(n_blocks)))
     best = F.min_by(F.struct("item_id", "similarity", "first_word"), F.struct(-F.col("similarity"), "first_word"))

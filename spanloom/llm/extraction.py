@@ -7,6 +7,7 @@ stays, and a long sentence amid the menus goes.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +61,10 @@ def _examples(max_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for page in (page for batch in batches for page in batch["page"].to_pylist()):
         nodes = parse(page["html"])
         if len(nodes) <= max_nodes:
-            is_on, trees = _states(nodes, page["main_text"]), (_tree(nodes, markup) for markup in (True, False))
-            yield pa.RecordBatch.from_pylist(
-                [dict(parents=tree.parents, kinds=tree.kinds, features=tree.features.ravel(), is_on=is_on) for tree in trees]
-            )
+            is_on = _states(nodes, page["main_text"])
+            for tree in (_tree(nodes, markup) for markup in (True, False)):
+                row = {"parents": tree.parents, "kinds": tree.kinds, "features": tree.features.ravel(), "is_on": is_on}
+                yield pa.RecordBatch.from_pylist([row])
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 300, max_nodes: int = 2000) -> TreeModel:
@@ -74,12 +75,12 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 300, max_nodes: int = 20
     """
     page = F.struct(*[F.make_valid_utf8(name).alias(name) for name in ("html", "main_text")]).alias("page")
     sample = sample_distinct(labelled.dropna(subset=["html", "main_text"]).select(page), "page", max_pages)
-    examples = sample.mapInArrow(lambda batches: _examples(max_nodes, batches), _EXAMPLE)
+    examples = sample.mapInArrow(partial(_examples, max_nodes), _EXAMPLE)
     table = examples.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
     if not len(table):
         return UNTRAINED
     columns = ([cell.values.to_numpy() for cell in table[name]] for name in ("parents", "kinds", "features"))
-    trees = [Forest.of_tree(parents, kinds, values.reshape(len(parents), -1)) for parents, kinds, values in zip(*columns)]
+    trees = [Forest.of_tree(parents, kinds, flat.reshape(len(parents), -1)) for parents, kinds, flat in zip(*columns)]
     return UNTRAINED.trained(Forest.joined(trees), np.concatenate(table["is_on"].to_pylist()))
 
 

@@ -83,12 +83,14 @@ def _strays(members: DataFrame, connected: DataFrame) -> DataFrame:
 def _meetings(members: DataFrame, strays: DataFrame, block_count: Column) -> DataFrame:
     """One block for each pair of a block of strays, who ask, and a block of their group's members."""
     stray_blocks = Measured(strays.groupBy("group").agg(block_count.alias("stray_blocks"))).for_join()
-    visitors = strays.join(stray_blocks, "group").withColumns({"visiting": _dealt_into("stray_blocks"), "asks": F.lit(True)})
-    hosts = members.join(stray_blocks, "group").withColumns({"visited": _dealt_into("blocks"), "asks": F.lit(False)})
-    both = visitors.withColumn("visited", F.explode(_all_below("blocks"))).unionByName(
-        hosts.withColumn("visiting", F.explode(_all_below("stray_blocks")))
+    visitors = strays.join(stray_blocks, "group").withColumns(
+        {"visiting": _dealt_into("stray_blocks"), "visited": F.explode(_all_below("blocks")), "asks": F.lit(True)}
     )
-    return both.withColumns({"block": F.expr("visiting * blocks + visited"), "is_hub": F.lit(False)})
+    hosts = members.join(stray_blocks, "group").withColumns(
+        {"visiting": F.explode(_all_below("stray_blocks")), "visited": _dealt_into("blocks"), "asks": F.lit(False)}
+    )
+    block = F.col("visiting") * F.col("blocks") + F.col("visited")
+    return visitors.unionByName(hosts).withColumns({"block": block, "is_hub": F.lit(False)})
 
 
 def link_within_groups(

@@ -23,6 +23,11 @@ def _source_key() -> Column:
     return F.nvl(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
+def _at_least_zero(number: Column | str) -> Column:
+    """A number as a double, with 0 for null, NaN and anything negative."""
+    return F.greatest(F.nanvl(number, F.lit(0.0)), F.lit(0.0))
+
+
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Share out the words by `weight`. What a source cannot give is shared out again, until none is over its limit."""
     limit = (max_copies * F.col("source_size")).cast("double")
@@ -84,7 +89,7 @@ def mix_sources(
     result depends on the rows and `seed` alone, not on their order or partitioning.
     """
     documents = Documents(docs, ["source"])
-    stated = F.lit(1.0) if importance is None else F.greatest(F.nanvl(importance.cast("double"), F.lit(0.0)), F.lit(0.0))
+    stated = F.lit(1.0) if importance is None else _at_least_zero(importance)
     keys = [*KEY, "source_key"]
     units = materialize(
         docs.select("doc_id", F.xxhash64("text"), _source_key(), word_count("text"), stated)
@@ -100,7 +105,7 @@ def mix_sources(
         F.try_divide(weighted_words, F.sum("words")).alias("mean_importance"),
     )
     given = weights.groupBy(_source_key().alias("source_key")).agg(F.max("weight").cast("double").alias("weight"))
-    weighed = materialize(sources.join(given, "source_key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    weighed = materialize(sources.join(given, "source_key", "left").withColumn("weight", _at_least_zero("weight")))
     ranked = _ranked(Lookup(_with_targets(weighed, share, max_copies), ["source_key"]).join_to(units), seed)
     summed = with_running_totals(ranked, "source_key", "section", ["rank", *KEY], reached=F.col("words"))
     is_sampled = (F.col("reached") - F.col("words") / 2 < F.col("left")).eqNullSafe(True)

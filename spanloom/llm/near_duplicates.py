@@ -89,9 +89,9 @@ class Resemblance:
 
 def _bucket_members(sets: DataFrame, width: int) -> DataFrame:
     """Each `node` with the buckets, as `group`, that it shares with others. Buckets with equal members count once."""
-    bands = [f"xxhash64({at}, substring(registers, {at + 1}, {width}))" for at in range(0, REGISTERS - width + 1, width)]
+    bands = [f"xxhash64({n}, substring(registers, {n * width + 1}, {width}))" for n in range(REGISTERS // width)]
     entries = sets.selectExpr("node", f"explode(array({', '.join(bands)})) AS group")
-    membership = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")]
+    membership = map(F.expr, ("count(*) AS size", "bit_xor(xxhash64(node)) AS members", "min(node) AS first"))
     shared = entries.groupBy("group").agg(*membership).where("size > 1")
     distinct = shared.groupBy("size", "members", "first").agg(F.min("group").alias("group"))
     return entries.join(distinct, "group", "left_semi")
@@ -142,7 +142,9 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_bytes: int = 2**21) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), block_bytes: int = 2**21
+) -> DataFrame:
     """The rows that `group_near_duplicates` keeps. Of rows that repeat a document, the first by content stays."""
     documents = Documents(docs)
     kept = _grouped(documents, resemblance, block_bytes).where(F.col("doc_id").eqNullSafe(F.col("component_id")))

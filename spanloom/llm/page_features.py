@@ -170,9 +170,9 @@ def features_of(nodes: Sequence[Node], markup: bool = True) -> list[dict[str, fl
     """For each node, those features of `PRIOR_WEIGHTS` that it has. Without `markup`, no tag or name gives a hint."""
     is_furniture = furniture(nodes) if markup else [False] * len(nodes)
     prose = [0 if is_out else len(node.text) - node.link_chars for node, is_out in zip(nodes, is_furniture)]
-    held = _summed_upward(nodes, prose)
+    counts = [markup and n_chars > 0 for n_chars in _summed_upward(nodes, prose)]
     in_article, in_main = (
-        _passed_downward(nodes, [markup and n_chars > 0 and _is_marked(node, marks) for node, n_chars in zip(nodes, held)])
+        _passed_downward(nodes, [counts[i] and _is_marked(node, marks) for i, node in enumerate(nodes)])
         for marks in (_ARTICLE_MARKS, _MAIN_MARKS)
     )
     focus, has_main = _Focus(nodes, prose, in_main), any(in_main)

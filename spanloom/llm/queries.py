@@ -91,9 +91,9 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score, whether that passes, and whether its label was held out from training."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    return score_quality(docs, quality_model(docs, labels)).select(
-        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
-    )
+    scored = score_quality(docs, quality_model(docs, labels))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,7 @@ class HammingIndex:
             for part in portions(counts, _CANDIDATES_AT_ONCE):
                 owner, slot = spread_ranges(starts[part], counts[part])
                 entry = entries[slot]
-                near = np.flatnonzero(np.bitwise_count(asked[part][owner] ^ self._fingerprints.take(entry)) <= self._radius)
+                distances = np.bitwise_count(asked[part][owner] ^ self._fingerprints.take(entry))
+                near = np.flatnonzero(distances <= self._radius)
                 if len(near):
                     yield asking[part][owner[near]], entry[near]

@@ -58,8 +58,8 @@ def has_host_term(url: Column, terms: Sequence[str] = SPAM_TERMS) -> Column:
 def _entropy(text: Column) -> Column:
     """Shannon entropy of the characters in bits, from the lengths of the runs that they form when sorted."""
     ordered = F.array_join(F.sort_array(F.split(text, "")), "")
-    shares = F.transform(F.regexp_extract_all(ordered, F.lit(r"(?s)(.)\1*+"), 0), lambda run: F.length(run))
-    spent = F.aggregate(shares, F.lit(0.0), lambda total, count: total + count * F.log2(count))
+    counts = F.transform(F.regexp_extract_all(ordered, F.lit(r"(?s)(.)\1*+"), 0), lambda run: F.length(run))
+    spent = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count * F.log2(count))
     return F.log2(F.length(text)) - F.try_divide(spent, F.length(text))
 
 
@@ -140,7 +140,8 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     found = F.when(F.lit(False), F.struct(F.lit("").alias("name"), F.lit("").alias("verdict")))
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        found = found.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
+        outcome = F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        found = found.when(fits, outcome)
     return found
 
 

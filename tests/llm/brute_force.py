@@ -43,7 +43,8 @@ def near_duplicate_groups(texts: Mapping[int, str | None], width: int, similarit
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, b), shared in Counter(pair for ids in holders.values() for pair in combinations(ids, 2)).items():
-        if groups[a] is not groups[b] and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= Fraction(similarity):
+        jaccard = Fraction(shared, len(sets[a]) + len(sets[b]) - shared)
+        if groups[a] is not groups[b] and jaccard >= Fraction(similarity):
             union = groups[a] | groups[b]
             groups |= dict.fromkeys(union, union)
     return [(doc_id, len(sets[doc_id]), min(group), doc_id == min(group)) for doc_id, group in groups.items()]

@@ -21,29 +21,35 @@ MENU = "<ul>" + '<li><a href="/x">Section</a>' * 5 + "</ul>"
 
 # {title} and {body} are the article; {short} and {long} are other prose.
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1><p>{short}</p>
-        </header>{body}<aside><p>{long}</p></aside><footer>{short}</footer></article><section id="comments"><h2>Replies</h2>
-        <article><p>{long}</p></article></section></main><form><p>{short}</p><input></form><footer>{short}</footer>""",
-    "classes": """<div class="cookie-banner"><p>{long}</p></div><div class="page has-sidebar"><div class="topMenu">{menu}
-        </div><div class="post"><h1>{title}</h1><div class="entry-content">{body}<div class="ad">{short}</div></div></div>
-        <div class="sidebar"><p>{long}</p></div><div class="comment"><div class="content"><p>{long}</p></div></div></div>""",
+    "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1>
+        <p>{short}</p></header>{body}<aside><p>{long}</p></aside><footer>{short}</footer></article>
+        <section id="comments"><h2>Replies</h2><article><p>{long}</p></article></section></main><form><p>{short}</p>
+        <input></form><footer>{short}</footer>""",
+    "classes": """<div class="cookie-banner"><p>{long}</p></div><div class="page has-sidebar">
+        <div class="topMenu">{menu}</div><div class="post"><h1>{title}</h1>
+        <div class="entry-content">{body}<div class="ad">{short}</div></div></div><div class="sidebar"><p>{long}</p>
+        </div><div class="comment"><div class="content"><p>{long}</p></div></div></div>""",
     "nameless": """<div class="k3x9">{menu}</div><div class="q7w1">We use cookies. {short}</div><div class="z2p8">
         <div class="m4n6"><h1>{title}</h1>{body}</div><div class="r5t0"><h3>More</h3>{menu}</div><div class="c8v2">
         <div><b>Sam</b><p>{long}</p></div><div><b>Kim</b><p>{short}</p></div></div></div><div>© {short}</div>""",
     "table": """<table><tr><td colspan=2>{short}<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>© {short}</table>""",
     "flat": """<div>{menu}</div><div>{short}</div><h1>{title}</h1>{body}<div>{menu}</div><div>© {short}</div>""",
     "in a form": """<form id="all"><div id="nav">{menu}</div><div id="content"><h1>{title}</h1>{body}</div></form>""",
-    "split": """<div class="a1b2">{menu}</div><div class="c3d4"><div class="e5f6"><h1>{title}</h1></div><div class="g7h8">
-        {body}</div></div><div class="i9j0"><h3>About</h3><p>{long}</p></div><div class="k1l2"><p>{short}</p></div>""",
-    "wrapped": """<div id="top">{menu}</div><div id="main"><div class="x1y"><h1>{title}</h1>{body}</div><div class="x2y">
-        <p>{short}</p>{menu}</div><div class="x3y"><h3>3 replies</h3><div><a href="/u">Sam</a><p>{long}</p></div></div></div>""",
-    "site name": """<div><h1>Site name</h1>{menu}</div><div><div><h2>{title}</h2>{body}</div><div><p>{short}</p>{menu}</div>
-        </div><div><p>{short}</p></div>""",
+    "split": """<div class="a1b2">{menu}</div><div class="c3d4"><div class="e5f6"><h1>{title}</h1></div>
+        <div class="g7h8">{body}</div></div><div class="i9j0"><h3>About</h3><p>{long}</p></div><div class="k1l2">
+        <p>{short}</p></div>""",
+    "wrapped": """<div id="top">{menu}</div><div id="main"><div class="x1y"><h1>{title}</h1>{body}</div>
+        <div class="x2y"><p>{short}</p>{menu}</div><div class="x3y"><h3>3 replies</h3><div><a href="/u">Sam</a>
+        <p>{long}</p></div></div></div>""",
+    "site name": """<div><h1>Site name</h1>{menu}</div><div><div><h2>{title}</h2>{body}</div><div>
+        <p>{short}</p>{menu}</div></div><div><p>{short}</p></div>""",
     "blog": """<main><article class="post tag-social author-sam"><header class="entry-header"><h1>{title}</h1>
-        <div>{short}</div></header><div class="entry-content">{body}</div><div id="thread"><p>{long}</p></div></article>
-        <ol><li class="comment"><article><p>{long}</p><p>{long}</p></article></ol></main>""",
+        <div>{short}</div></header><div class="entry-content">{body}</div><div id="thread"><p>{long}</p></div>
+        </article><ol><li class="comment"><article><p>{long}</p><p>{long}</p></article></ol></main>""",
 }
 
+SCRAPS = [" ", *"< > </ <! <![ <? <!-- --> & &# &#x 9999999999 ; p li td a script h1 = ' x".split()]
+
 # Ways of writing a paragraph, as its start and its end.
 PARAGRAPHS = [("<p>", "</p>"), ("<div>", "</div>"), ("", "<br> <br>")]
 
@@ -55,8 +61,9 @@ def _page(layout: str, seed: int) -> tuple[str, str]:
     blocks = [(paragraph, prose(chance.choice([2, 15, 60]), (seed, n))) for n in range(chance.randint(1, 6))]
     extras = [("<h2>{}</h2>", "A heading"), ("<ul><li>{}</ul>", "An item"), ("<blockquote>{}</blockquote>", "A quote.")]
     blocks = [*blocks, *chance.sample(extras, chance.randint(0, 3)), (paragraph, prose(30, seed))]
-    body = "".join(markup.format(text.replace(" ", ' <a href="/y">', 1).replace(">", "></a>", 1)) for markup, text in blocks)
-    html = LAYOUTS[layout].format(title=title, body=body, menu=MENU, short=prose(8, -seed), long=prose(45, (seed, "long")))
+    linked = (markup.format(text.replace(" ", ' <a href="/y"></a>', 1)) for markup, text in blocks)
+    others = {"menu": MENU, "short": prose(8, -seed), "long": prose(45, (seed, "long"))}
+    html = LAYOUTS[layout].format(title=title, body="".join(linked), **others)
     return html, "\n\n".join([title, *(text for _, text in blocks)])
 
 
@@ -70,12 +77,13 @@ def _texts(html: str) -> list[str]:
 
 def test_blocks_are_decoded_and_their_white_space_is_collapsed():
     html = """<title>no</title><script>if (a<b) x = "</p>"</script><p>Fish &amp;\n\t chips&#33;<br>Un<b>bro</b>ken
-        <p hidden>no<p>caf&eacute; &lt;p&gt;<span style="display: none">no</span><!-- no --><div>a<ul><li>b<li>c</ul>d"""
+        <p hidden>no<p>caf&eacute; &lt;p&gt;<span style="display: none">no</span><!-- no -->
+        <div>a<ul><li>b<li>c</ul>d"""
     assert _texts(html) == ["Fish & chips! Unbroken", "café <p>", "a", "b", "c", "d"]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- --> & &# &#x 9999999999 ; p li td a script h1 = ' x".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_stops_the_parser(pieces):
     nodes = parse("".join(pieces))
     assert all(node.parent < number for number, node in enumerate(nodes))
@@ -109,7 +117,8 @@ def test_labels_overrule_what_the_model_starts_from(spark):
 
     held_out = without_headline(range(50, 60))
     assert extract_main_text(held_out, UNTRAINED).where("text = main_text").isEmpty()
-    assert extract_main_text(held_out, fit_extractor(without_headline(range(1, 40)))).where("text = main_text").count() >= 57
+    trained = fit_extractor(without_headline(range(1, 40)))
+    assert extract_main_text(held_out, trained).where("text = main_text").count() >= 57
 
 
 def test_odd_rows(spark, model):

@@ -34,7 +34,8 @@ def test_a_pasted_passage_is_found_at_any_offset(spark):
     first, *later = result.orderBy("doc_id").collect()
     assert first.text == texts[0]
     assert all(85 <= row.n_lines_removed <= 100 for row in later)
-    assert all(set(texts[row.doc_id].split("\n")) - set(row.text.split("\n")) <= set(passage.split("\n")) for row in later)
+    gone = {line for row in later for line in set(texts[row.doc_id].split("\n")) - set(row.text.split("\n"))}
+    assert gone <= set(passage.split("\n"))
     assert "Python" not in physical_plan(result)
 
 

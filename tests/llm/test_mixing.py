@@ -22,7 +22,8 @@ def _weights(spark, weights: dict):
 
 def test_targets_are_reshared_met_to_half_a_document_and_repeatable(spark):
     chance = random.Random(5)
-    counts, weights = {"huge": 3000, "mid": 500, "small": 40, None: 300, "unlisted": 9}, {"huge": 1, "mid": 2, "small": 5, None: 0.2}
+    counts = {"huge": 3000, "mid": 500, "small": 40, None: 300, "unlisted": 9}
+    weights = {"huge": 1, "mid": 2, "small": 5, None: 0.2}
     sources = list(Counter(counts).elements())
     rows = [(n, "w " * chance.randint(0, 20), source) for n, source in enumerate(sources)]
     docs = frame(spark, DOCS, rows)
@@ -32,7 +33,8 @@ def test_targets_are_reshared_met_to_half_a_document_and_repeatable(spark):
         sizes[row.source] += len(row.text.split())
         taken[row.source] += row.size * row.copies
     targets = brute_force.targets(sizes, weights | {"unlisted": 0}, 1.5, 2)
-    assert_rows({(row.source, row.source_size, row.target) for row in mixed}, [(key, sizes[key], targets[key]) for key in sizes])
+    expected = [(source, sizes[source], targets[source]) for source in sizes]
+    assert_rows({(row.source, row.source_size, row.target) for row in mixed}, expected)
     assert all(abs(taken[source] - target) <= 10 for source, target in targets.items())
     assert all(abs(row.copies - row.target / row.source_size) < 1 for row in mixed)
     assert_rows(mix_sources(frame(spark, DOCS, rows[::-1]).repartition(5), _weights(spark, weights), 1.5), mixed)
@@ -71,5 +73,6 @@ def test_the_sample_corpus(spark, data_dir):
         sizes[doc["source"]] += len(brute_force.words(doc["text"]))
         taken[doc["source"]] += rows[doc["doc_id"]].taken
     targets = brute_force.targets(sizes, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(sizes))}, 1.5, 2)
-    assert_rows([(key, row.target) for key, row in rows.items()], [(doc["doc_id"], targets[doc["source"]]) for doc in docs])
+    expected = [(doc["doc_id"], targets[doc["source"]]) for doc in docs]
+    assert_rows([(key, row.target) for key, row in rows.items()], expected)
     assert all(abs(taken[source] / target - 1) < 0.05 for source, target in targets.items())

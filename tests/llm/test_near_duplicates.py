@@ -63,7 +63,8 @@ def test_groups_equal_those_of_all_pairs_also_when_they_overflow_blocks(spark, b
         drifting.append(edited(drifting[-1], 2, step))
     limit = prose(22, "limit").split()
     texts = [edited(base, n % 5, n) for n in range(150)] + drifting + [prose(50, n) for n in range(20)]
-    texts += [" ".join(limit), " ".join(limit[3:]), " ".join(limit[:-4]), "Two words", "two\tWORDS ", "É", "é", "words two"]
+    texts += [" ".join(limit), " ".join(limit[3:]), " ".join(limit[:-4])]
+    texts += ["Two words", "two\tWORDS ", "É", "é", "words two"]
     random.Random(0).shuffle(texts)
     result = group_near_duplicates(documents(spark, texts), Resemblance(3, 0.85), block_bytes).drop("text")
     assert_rows(result, brute_force.near_duplicate_groups(dict(enumerate(texts)), 3, "0.85"))

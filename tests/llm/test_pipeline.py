@@ -33,7 +33,8 @@ def outputs(spark, tmp_path_factory):
     rows = [(key, text, "en", f"source{key % 4}", len(text)) for key, text in (CLEAN | JUNK | PLANTED).items()]
     labels = [*((key, 1, 0) for key in CLEAN), (None, 1, 0), (1, 1, None), (300, None, None), (100, 1, 0)]
     folder = _write_corpus(spark, tmp_path_factory.mktemp("corpus"), labels=labels, benchmark=[(1, ITEM)])
-    docs = with_clashing_columns(frame(spark, TABLES["documents"], rows + ODD_ROWS), "score", "leaks", "n_lines_removed")
+    docs = frame(spark, TABLES["documents"], rows + ODD_ROWS)
+    docs = with_clashing_columns(docs, "score", "leaks", "n_lines_removed")
     found = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))

@@ -20,7 +20,8 @@ from tests.llm import brute_force
 from tests.llm.builders import ODD_ROWS, collect_carried, documents, odd_documents, prose
 from tests.support import assert_rows
 
-BYTES = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"\0" * 9]), min_size=1, max_size=30).map(b"".join)
+PIECES = st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"\0" * 9])
+BYTES = st.lists(PIECES, min_size=1, max_size=30).map(b"".join)
 
 
 @settings(deadline=None, max_examples=300)
@@ -37,7 +38,7 @@ def test_suffix_arrays_and_common_prefixes(content, depth):
 
 def test_a_text_too_long_for_packed_keys_is_sorted_alike():
     data = np.random.default_rng(0).integers(97, 113, 2**21 + 5, dtype=np.uint8)
-    heads = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(11, np.uint8)), 12)[suffix_array(data, 12)]
+    heads = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, 11)), 12)[suffix_array(data, 12)]
     assert (heads.view("S12")[:-1] <= heads.view("S12")[1:]).all()
 
 
@@ -58,7 +59,8 @@ def test_every_window_has_one_segment_and_equal_ones_share_its_anchor(contents,
 @settings(deadline=None)
 @given(st.lists(st.sets(st.sampled_from([b"a\0", b"aa", b"\0a", b"\xffa", b"ab", b"\0\0"]), min_size=1), max_size=9))
 def test_merging_runs_finds_all_that_is_shared(sets):
-    runs = [Run(np.array(sorted(own), "S2"), pa.array([f"{n} {key}" for key in sorted(own)])) for n, own in enumerate(sets)]
+    sets = list(map(sorted, sets))
+    runs = [Run(np.array(own, "S2"), pa.array([f"{n} {key}" for key in own])) for n, own in enumerate(sets)]
     counts = Counter(key for own in sets for key in own)
     expected = {f"{n} {key}" for n, own in enumerate(sets) for key in own if counts[key] > 1}
     assert {place for places in shared_places(runs) for place in places.to_pylist()} == expected

@@ -64,7 +64,8 @@ def test_hosts_paths_and_the_longest_rule(spark, untrained):
         (None, "", "", None, "allow"),
     ] * 2
     pages = with_clashing_columns(frame(spark, "url string", cases), "host", "rule", "risk")
-    assert_rows(collect_carried(judge_urls(pages, untrained, URL_RULES), "url", "host", "path", "rule", "verdict"), cases)
+    judged = judge_urls(pages, untrained, URL_RULES)
+    assert_rows(collect_carried(judged, "url", "host", "path", "rule", "verdict"), cases)
 
 
 def test_an_empty_table(spark, untrained):
