@@ -157,13 +157,16 @@ def dashboard(spark: SparkSession, options: Options) -> DataFrame:
 
 def saved(spark: SparkSession, options: Options) -> DataFrame:
     """Compute a store's saved series: all, those of one dashboard, or those of one chart."""
-    return dashboards.render_saved(spark, options.store, options.dashboard, options.tile, _period(options), options.bucket)
+    view = {"period": _period(options), "bucket": options.bucket}
+    return dashboards.render_saved(spark, options.store, options.dashboard, options.tile, **view)
 
 
 def propose(spark: SparkSession, options: Options) -> DataFrame:
     """Draft series definitions for a service or for topics; by default an overview of the whole store."""
     tables = read_tables(spark, options.store, CHART_TABLES, _period(options))
-    return propose_topics(tables, options.topics) if options.service is None else propose_series(tables, options.service)
+    if options.service is not None:
+        return propose_series(tables, options.service)
+    return propose_topics(tables, options.topics)
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:

@@ -74,7 +74,8 @@ def render_all_services(
     per_service = aggregate(logs, by, logs=COUNT, error_logs=Measure("count", where=is_error_log()))
     tiles = stacked([per_bucket, per_service]).drop("logs").unpivot([*by, BUCKET], None, "tile", "figure")
     is_total = F.col("tile") != "hourly_latency"
-    groups = tiles.where(is_total | F.isnotnull(BUCKET)).groupBy(*by, "tile", F.when(~is_total, F.col(BUCKET)).alias(BUCKET))
+    own_bucket = F.when(~is_total, F.col(BUCKET)).alias(BUCKET)
+    groups = tiles.where(is_total | F.isnotnull(BUCKET)).groupBy(*by, "tile", own_bucket)
     return groups.agg(F.sum(F.zeroifnull("figure")).alias("figure"))
 
 
@@ -172,7 +173,8 @@ def incident() -> list[Tile]:
 
 def runtime_metrics() -> list[Tile]:
     """Network throughput, failed requests, call latency, collection pauses and query times, from running totals."""
-    throughput, failed = NumberFormat("byte", decimals=1, unit="per second"), equals("point_attributes.outcome", "failed")
+    throughput = NumberFormat("byte", decimals=1, unit="per second")
+    failed = equals("point_attributes.outcome", "failed")
     return [
         MetricTile("network_rate", "sum", "system.network.io", "rate", shown_as=throughput),
         MetricTile("failed_share", "sum", "app.requests", "share", part=failed, shown_as=_SHARE),

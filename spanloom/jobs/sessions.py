@@ -12,6 +12,6 @@ from spanloom.sources.tables import conform, read_tables, table_path, write_date
 
 
 def build_sessions(spark: SparkSession, store: str, target: str, user: Field = USER, gap: timedelta = IDLE_GAP) -> None:
-    """Write the new table `sessions` into the store `target`, which may be `store` itself. `ts` is a session's start."""
+    """Write the new table `sessions` into `target`, which may be `store` itself. `ts` is a session's start."""
     sessions = user_sessions(*read_tables(spark, store, EVENT_TABLES).values(), user, gap)
     write_dated(conform(sessions.withColumn("ts", from_nanos("start_ns")), "sessions"), table_path(target, "sessions"))

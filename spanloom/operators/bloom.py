@@ -24,4 +24,5 @@ def possibly_among(rows: DataFrame, members: DataFrame, keys: Sequence[str]) ->
     word = F.expr(f"shiftrightunsigned({key_hash}, {6 * _BITS_PER_KEY}) % {n_words}")
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
     words = members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "left_semi")
+    has_all_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")

@@ -45,7 +45,8 @@ def _entries_of(rows: DataFrame, kind: str, is_web: Column) -> DataFrame:
         f"CASE WHEN is_service THEN array('{kind}_service') WHEN is_web THEN array('{kind}_key', 'web_key') "
         f"ELSE array('{kind}_key') END"
     )
-    return counted.select(F.explode(sections).alias("section"), "entry", F.expr("if(is_service, count, NULL) AS row_count"))
+    row_count = F.when(F.col("is_service"), F.col("count"))
+    return counted.select(F.explode(sections).alias("section"), "entry", row_count.alias("row_count"))
 
 
 def catalog(tables: Tables, max_keys: int, web_service: str = WEB_SERVICE) -> DataFrame:
@@ -54,11 +55,11 @@ def catalog(tables: Tables, max_keys: int, web_service: str = WEB_SERVICE) -> Da
     The sections are the services and the first `max_keys` attribute keys of spans and of logs, all
     attribute keys of the web logs, and the names of gauges and of sums.
     """
-    metrics = {f"{kind}_metric": tables[METRIC_TABLES[kind]].selectExpr("metric_name AS entry") for kind in ("gauge", "sum")}
+    metrics = {f"{kind}_metric": tables[METRIC_TABLES[kind]] for kind in ("gauge", "sum")}
     parts = [
         _entries_of(tables["spans"], "span", F.lit(False)),
         _entries_of(tables["log_records"], "log", equals("service_name", web_service)),
-        labelled(metrics, "section"),
+        labelled(metrics, "section").selectExpr("section", "metric_name AS entry"),
     ]
     entries = stacked(parts).groupBy("section", "entry").agg(F.sum("row_count").alias("row_count"))
     numbered = number_rows(entries, by_figure("row_count", ["entry"]), by=["section"])

@@ -68,7 +68,8 @@ def _with_joint_gaps(words: DataFrame) -> DataFrame:
 
     A message needs one common word for that, or all one-off messages of a length would be taken for one template.
     """
-    counted = _beside(materialize(words), ["length", "position", "text"], (F.count("*") < MIN_VARIANTS).alias("is_rare"))
+    slot = ["length", "position", "text"]
+    counted = _beside(materialize(words), slot, (F.count("*") < MIN_VARIANTS).alias("is_rare"))
     message, is_rare = Window.partitionBy("digest"), F.col("is_rare")
     gaps = F.bit_xor(F.when(is_rare, F.xxhash64("position", "text"))).over(message)
     has_anchor = F.bool_or(~is_rare & (F.col("text") != WILDCARD)).over(message)
@@ -82,7 +83,8 @@ def _generalized(templates: DataFrame, with_context: Callable[[DataFrame], DataF
     shown = F.when(F.col("variants") >= MIN_VARIANTS, WILDCARD).otherwise(F.col("text")).alias("shown")
     in_order = F.sort_array(F.collect_list(F.struct("position", shown)))["shown"]
     general = judged.groupBy("digest").agg(F.array_join(in_order, " ").alias("pattern"))
-    return materialize(templates.select("*", _digest("pattern")).drop("pattern").join(general, "digest", "left").drop("digest"))
+    keyed = templates.select("*", _digest("pattern")).drop("pattern")
+    return materialize(keyed.join(general, "digest", "left").drop("digest"))
 
 
 def count_patterns(logs: DataFrame) -> DataFrame:

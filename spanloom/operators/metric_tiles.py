@@ -88,7 +88,8 @@ class MetricTile:
         else:
             buckets = merge_exp_histograms(own, self.by, time, since)
             figures = exp_quantiles(buckets, {"figure": self.level}).select(*keys, "figure")
-        return figures.withColumn("figure", F.col("figure").cast("double")).select("*", label_of(self.shown_as, "figure"))
+        figure = F.col("figure").cast("double")
+        return figures.withColumns({"figure": figure, "label": label_of(self.shown_as, figure)})
 
     def _of_counters(self, points: DataFrame, keys: Fields, bucket: timedelta, since: datetime | None) -> DataFrame:
         total = F.sum("increase")

@@ -19,7 +19,8 @@ IDLE_GAP = 30 * MINUTE
 
 def _session_starts(visits: DataFrame, gap_ns: int) -> DataFrame:
     """The `start_ns` of the session of each user's cells. The window's rows are bounded by the calendar."""
-    cells = visits.groupBy("user_id", "cell").agg(F.min("first_ns").alias("first_ns"), F.max("last_ns").alias("last_ns"))
+    extent = F.min("first_ns").alias("first_ns"), F.max("last_ns").alias("last_ns")
+    cells = visits.groupBy("user_id", "cell").agg(*extent)
     in_order = Window.partitionBy("user_id").orderBy("cell")
     continues = F.try_subtract("first_ns", F.lag("last_ns").over(in_order)) <= gap_ns
     opened = cells.withColumn("opened_ns", F.when(continues, None).otherwise(F.col("first_ns")))

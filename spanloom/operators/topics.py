@@ -92,8 +92,10 @@ def _errors(tables: Tables) -> Iterator[Section]:
 def _system(tables: Tables) -> Iterator[Section]:
     metrics = metric_profiles(tables, wildcard("metric_name", "system.*"))
     yield metrics, [_metric_definition("%s", "number"), _metric_definition("%s over time", "time")]
-    lowest = [_metric_definition("Lowest %s", "number", "min"), _metric_definition("Lowest %s over time", "time", "min")]
-    yield _busiest(metrics, 1), lowest
+    yield _busiest(metrics, 1), [
+        _metric_definition("Lowest %s", "number", "min"),
+        _metric_definition("Lowest %s over time", "time", "min"),
+    ]
 
 
 TOPICS = {"overview": _overview, "errors": _errors, "system": _system}

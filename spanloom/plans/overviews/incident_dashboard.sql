@@ -19,7 +19,8 @@ WITH period AS (
 ), tiles AS (
     SELECT 'requests' AS tile, count(*)::DOUBLE AS figure, format('{:,}', count(*)) AS label FROM own_spans
     UNION ALL BY NAME
-    SELECT tile, bucket_start, service_name, failed / n AS figure, ((2000 * failed + n) // (2 * n))::BIGINT AS per_mille,
+    SELECT tile, bucket_start, service_name, failed / n AS figure,
+        ((2000 * failed + n) // (2 * n))::BIGINT AS per_mille,
         format('{}.{}%', per_mille // 10, per_mille % 10) AS label
     FROM counts
     UNION ALL BY NAME

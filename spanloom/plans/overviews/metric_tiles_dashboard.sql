@@ -10,7 +10,9 @@ WITH points AS (
     UNION ALL BY NAME
     SELECT *, 'gc_mean' AS tile FROM metrics_summary WHERE metric_name = 'runtime.gc.pause' AND isfinite(obs_sum)
     UNION ALL BY NAME
-    SELECT *, 'query_mean' AS tile FROM metrics_exp_histogram WHERE metric_name = 'db.query.duration' AND isfinite(obs_sum)
+    SELECT *, 'query_mean' AS tile
+    FROM metrics_exp_histogram
+    WHERE metric_name = 'db.query.duration' AND isfinite(obs_sum)
 ), single AS (
     SELECT *, (
         tile, service_name, temporality, explicit_bounds,

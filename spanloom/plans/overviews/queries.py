@@ -62,7 +62,9 @@ def metric_tiles_dashboard(
     return tiles.select("tile", BUCKET, "explicit_bounds", "figure")
 
 
-def reliability_dashboard(spark: SparkSession, store: str, period: Period = MORNING, bucket: timedelta = HOUR) -> DataFrame:
+def reliability_dashboard(
+    spark: SparkSession, store: str, period: Period = MORNING, bucket: timedelta = HOUR
+) -> DataFrame:
     """Labelled failure ratios, request rates and percentiles per service, from spans, logs and metrics together."""
     tiles = report(spark, store, dashboards.reliability(), period, bucket)
     return tiles.select("tile", "service_name", BUCKET, "explicit_bounds", "figure", "label")

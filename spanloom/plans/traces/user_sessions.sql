@@ -3,7 +3,8 @@ WITH activity AS (
 ), gaps AS (
     SELECT *, ts_ns::HUGEINT - lag(ts_ns) OVER (PARTITION BY user_id ORDER BY ts_ns) AS idle FROM activity
 ), assigned AS (
-    SELECT *, max(if(idle <= 1800000000000, NULL, ts_ns)) OVER (PARTITION BY user_id ORDER BY ts_ns) AS start_ns FROM gaps
+    SELECT *, max(if(idle <= 1800000000000, NULL, ts_ns)) OVER (PARTITION BY user_id ORDER BY ts_ns) AS start_ns
+    FROM gaps
 ), per_trace AS (
     SELECT user_id, start_ns, nullif(trace_id, '') AS trace, max(ts_ns) AS last_ns, count(*) AS span_count
     FROM assigned

@@ -73,7 +73,8 @@ class ErrorRateAlerts:
 
     def _judge(self, timely: DataFrame) -> StreamingQuery:
         # This stream is empty until `finish`, and then moves the watermark past every real bucket.
-        end = self.spark.readStream.text(f"{self.folder}/control").selectExpr("TIMESTAMP_LTZ '9000-01-01T00:00:00Z' AS ts")
+        marks = self.spark.readStream.text(f"{self.folder}/control")
+        end = marks.selectExpr("TIMESTAMP_LTZ '9000-01-01T00:00:00Z' AS ts")
         rates = (
             timely.unionByName(end, allowMissingColumns=True)
             .withWatermark("ts", interval_text(2 * self.lateness))

@@ -63,7 +63,10 @@ class ArrivalOrder:
         usable = F.when(~is_aside, arrival)
         levels = F.from_json(F.lit(str([n / _MOST_SLICES for n in range(_MOST_SLICES)])), "array<double>")
         n_aside, n_usable, new_latest, arrivals = delivery.agg(
-            F.count_if(is_aside), F.count(usable), F.greatest(F.max(usable), latest), F.percentile_approx(usable, levels)
+            F.count_if(is_aside),
+            F.count(usable),
+            F.greatest(F.max(usable), latest),
+            F.percentile_approx(usable, levels),
         ).first()
 
         aside = f"{self.folder}/{SET_ASIDE}/delivery={delivery_no}"

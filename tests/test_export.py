@@ -25,7 +25,8 @@ def round_trip(spark, data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", SIGNAL_TABLES)
 def test_every_column_survives(spark, data_dir, round_trip, name):
-    before, after = (read_table(spark, str(store), name).drop("received_at") for store in (data_dir / "sf0.001", round_trip[1]))
+    stores = data_dir / "sf0.001", round_trip[1]
+    before, after = (read_table(spark, str(store), name).drop("received_at") for store in stores)
     if name == "log_records":
         before = before.withColumn("severity_text", F.upper("severity_text"))
     assert_rows(after, before)

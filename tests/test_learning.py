@@ -116,7 +116,8 @@ def test_topic_dashboards_cover_the_store_and_all_show_data(spark, data_dir):
     store = data_dir / "sf0.01"
     proposed = propose_topic_dashboards(spark, str(store))
     assert proposed.dtypes[1:] == read_table(spark, str(store), "saved_series").dtypes
-    assert {row.verdict for row in audit_saved(proposed, read_tables(spark, str(store), CHART_TABLES)).collect()} == {"ok"}
+    audit = audit_saved(proposed, read_tables(spark, str(store), CHART_TABLES))
+    assert {row.verdict for row in audit.collect()} == {"ok"}
     rows = proposed.collect()
     overview, errors, system = ([row for row in rows if row.topic == topic] for topic in TOPICS)
     assert len({repr((row.topic, *row[4:])) for row in rows}) == len({row.series_id for row in rows}) == len(rows)
@@ -129,9 +130,10 @@ def test_topic_dashboards_cover_the_store_and_all_show_data(spark, data_dir):
     shapes = Counter((row.series_type, bool(row.group_fields)) for row in overview)
     assert shapes["number", False] >= 2 and shapes["time", False] >= 2 and shapes["table", True] >= 1
     assert {row.source_table for row in overview} > {"spans", "log_records"}
-    busiest = names("SELECT service_name FROM spans WHERE service_name NOTNULL GROUP BY 1 ORDER BY count(*) DESC LIMIT 3")
+    busiest = names("SELECT service_name AS s FROM spans WHERE s IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC LIMIT 3")
     assert {term.operand for row in overview for term in row.filter_terms} == busiest
-    assert {term.operand for row in errors for term in row.filter_terms} == {"STATUS_CODE_ERROR", "ERROR", "FATAL", "4*", "5*"}
+    failures = {"STATUS_CODE_ERROR", "ERROR", "FATAL", "4*", "5*"}
+    assert {term.operand for row in errors for term in row.filter_terms} == failures
     assert all(row.filter_terms for row in errors) and ["span_name"] in [row.group_fields for row in errors]
     metrics = names("SELECT metric_name FROM metrics_gauge UNION SELECT metric_name FROM metrics_sum")
     assert {row.metric_name for row in system} == {name for name in metrics if name.startswith("system.")}

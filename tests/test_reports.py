@@ -62,12 +62,14 @@ def test_definitions_set_direction_fields_and_limit(spark, tmp_path, either_size
 
 
 def test_exact_halves_round_up_and_means_beyond_doubles_are_told_apart(spark, tmp_path):
-    spans = [{"span_name": "half", "duration_ns": 1_005_000}] * 1995 + [{"span_name": "half", "duration_ns": 1_005_000, **FAILED}] * 3
-    deliver(tmp_path, "spans", [*spans, *({"span_name": name, "duration_ns": 2**60 + n} for n, name in enumerate("ab"))])
+    half = {"span_name": "half", "duration_ns": 1_005_000}
+    huge = [{"span_name": name, "duration_ns": 2**60 + n} for n, name in enumerate("ab")]
+    deliver(tmp_path, "spans", [half] * 1995 + [half | FAILED] * 3 + huge)
     deliver(tmp_path, "log_records", [])
     rows = report(spark, str(tmp_path), dashboards.incident()).collect()
     labels = {(row.tile, row.detail): row.label for row in rows}
-    assert [labels["requests", None], labels["error_rate", None], labels["slowest", "half"]] == ["2,000", "0.2%", "1.01 ms"]
+    assert [labels["requests", None], labels["error_rate", None]] == ["2,000", "0.2%"]
+    assert labels["slowest", "half"] == "1.01 ms"
     assert {row.detail: row.place for row in rows if row.place} == {"b": 1, "a": 2, "half": 3}
 
 
@@ -81,7 +83,11 @@ def test_a_series_counts_both_zeros_as_one_and_refuses_to_show_text(spark):
 
 def test_amounts_of_any_length_are_added_exactly(spark, tmp_path):
     amounts = {"a": ["1" + "0" * 20, "5"], "b": ["9" * 20, "5"], "c": ["-4.495"], "d": ["-0.004"], "e": ["n/a"]}
-    spans = [{"service_name": name, "span_attributes": {"app.order.amount": text}} for name in amounts for text in amounts[name]]
+    spans = [
+        {"service_name": name, "span_attributes": {"app.order.amount": text}}
+        for name, texts in amounts.items()
+        for text in texts
+    ]
     deliver(tmp_path, "spans", spans)
     expected = ["$100,000,000,000,000,000,005.00", "$100,000,000,000,000,000,004.00", "-$4.50", "$0.00", None]
     assert_rows(service_kpi_labels(spark, str(tmp_path)).select("service_name", "amount_label"), zip(amounts, expected))

@@ -46,7 +46,7 @@ INPUTS = {
 
 
 def _deliveries(source: Path, target: Path, names: list[str]):
-    """Copy tables in four slices of arrival time, pausing after each. Each slice's files are dated 8 days further back."""
+    """Copy tables in four slices of arrival time, pausing after each. Each is dated 8 days further back."""
     cuts = [at(second) for second in (-9 * DAY, 37_000, 86_395, 130_005, 9 * DAY)]
     for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
         arrived = (pc.field("received_at") >= start) & (pc.field("received_at") < end)
