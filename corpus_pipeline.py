@@ -4,6 +4,8 @@ Each stage takes the session, the documents that its predecessor kept, and the c
 `labels` and `benchmark`. All stages but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from spanloom.llm.near_duplicates import drop_near_duplicates
 from spanloom.llm.quality import score_quality
 from spanloom.llm.queries import LEAST_QUALITY, quality_model, training_mix
 from spanloom.operators.sizing import materialize
+from spanloom.session import build_session
+from spanloom.sources.files import write_new
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a corpus into a training mix.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new Parquet folder for the mix")
+    options = parser.parse_args()
+    write_new(run(build_session(), options.corpus), options.target)

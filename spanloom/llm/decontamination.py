@@ -93,7 +93,10 @@ class _ItemIndex:
         self._windows = {}
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            owner, offset = spread_ranges(np.zeros_like(members), self._lengths[members] - size)
+            # Long windows hardly differ from their neighbours, so fewer of them cover an item just as well.
+            stride = 1 + size // 64
+            owner, number = spread_ranges(np.zeros_like(members), (self._lengths[members] - size - 1) // stride + 1)
+            offset = number * stride
             fingerprints = sliding.windows(size)[features.bounds[members[owner]] + offset]
             self._windows[size] = HammingIndex(fingerprints, matching.radius), members[owner], offset
 

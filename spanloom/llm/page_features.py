@@ -57,12 +57,16 @@ PRIOR_WEIGHTS = {
 N_KINDS = 3
 
 
+def _is_container(element: Node, content: int) -> bool:
+    return element.tag in _MAIN_MARKS or content > 1 and element.tag not in _RUNNING_TAGS
+
+
 def kinds_of(nodes: Sequence[Node]) -> list[int]:
     """0 for texts, 1 for elements of running text and any that just wrap one text, and 2 for containers."""
     content = [0] * len(nodes)
     for node in nodes[1:]:
         content[node.parent] += 1 if node.text else 2
-    return [0 if node.text else 1 if node.tag in _RUNNING_TAGS or n < 2 else 2 for node, n in zip(nodes, content)]
+    return [0 if node.text else 2 if _is_container(node, n) else 1 for node, n in zip(nodes, content)]
 
 
 def _is_marked(node: Node, marks: frozenset[str]) -> bool:
@@ -84,11 +88,15 @@ def _passed_downward(nodes: Sequence[Node], flags: Sequence[bool]) -> list[bool]
 
 
 def furniture(nodes: Sequence[Node]) -> list[bool]:
-    """Which nodes are marked as furniture or lie in such, but for what wraps the page or the article's headline."""
+    """Which nodes are marked as furniture or lie in such, but for what wraps the page or the article's headline.
+
+    An article inside the one with the headline is a comment on it.
+    """
     prose = _summed_upward(nodes, [len(node.text) - node.link_chars for node in nodes])
     mains, headlines = (_summed_upward(nodes, [node.tag == tag for node in nodes]) for tag in ("main", "h1"))
     articles = _summed_upward(nodes, [n > 0 and _is_marked(node, _MAIN_MARKS) for node, n in zip(nodes, headlines)])
     in_main = _passed_downward(nodes, [_is_marked(node, _MAIN_MARKS) for node in nodes])
+    in_article = _passed_downward(nodes, [node.tag == "article" and n > 0 for node, n in zip(nodes, headlines)])
     flags, heads = [False] * len(nodes), set()
     for i, node in enumerate(nodes):
         marks = (node.names & _FURNITURE_NAMES) | (_FURNITURE_TAGS & {node.tag})
@@ -96,7 +104,7 @@ def furniture(nodes: Sequence[Node]) -> list[bool]:
             flags[i] = not headlines[i]
         elif marks == {"header"} and headlines[i] and in_main[i]:
             heads |= set() if node.tag == "h1" else {i}
-        elif marks:
+        elif marks or node.tag == "article" and in_article[node.parent]:
             flags[i] = not (mains[i] or articles[i] or headlines[i] and 2 * prose[i] > prose[0])
     return _passed_downward(nodes, flags)
 
@@ -171,12 +179,13 @@ def features_of(nodes: Sequence[Node], markup: bool = True) -> list[dict[str, fl
     is_furniture = furniture(nodes) if markup else [False] * len(nodes)
     prose = [0 if is_out else len(node.text) - node.link_chars for node, is_out in zip(nodes, is_furniture)]
     counts = [markup and n_chars > 0 for n_chars in _summed_upward(nodes, prose)]
-    in_article, in_main = (
-        _passed_downward(nodes, [counts[i] and _is_marked(node, marks) for i, node in enumerate(nodes)])
-        for marks in (_ARTICLE_MARKS, _MAIN_MARKS)
-    )
+    in_main = _passed_downward(nodes, [counts[i] and _is_marked(node, _MAIN_MARKS) for i, node in enumerate(nodes)])
     focus, has_main = _Focus(nodes, prose, in_main), any(in_main)
-    in_focus = _passed_downward(nodes, [i in focus.containers or i == focus.headline for i in range(len(nodes))])
+    is_focus = [i in focus.containers or i == focus.headline for i in range(len(nodes))]
+    in_focus = _passed_downward(nodes, is_focus)
+    # Teasers and comments may be marked as articles too. The page's own is the one around the focus.
+    around = zip(nodes, _summed_upward(nodes, is_focus))
+    in_article = _passed_downward(nodes, [markup and n > 0 and _is_marked(node, _ARTICLE_MARKS) for node, n in around])
 
     def of_text(i: int, node: Node) -> dict[str, float]:
         tag = nodes[node.parent].tag

@@ -41,6 +41,8 @@ LAYOUTS = {
     "wrapped": """<div id="top">{menu}</div><div id="main"><div class="x1y"><h1>{title}</h1>{body}</div>
         <div class="x2y"><p>{short}</p>{menu}</div><div class="x3y"><h3>3 replies</h3><div><a href="/u">Sam</a>
         <p>{long}</p></div></div></div>""",
+    "teasers": """<main><article><h1>{title}</h1>{body}<section><article><b>Sam</b><p>{long}</p></article></section>
+        </article><section><article><h3>Elsewhere</h3><p>{long}</p></article></section></main>""",
     "site name": """<div><h1>Site name</h1>{menu}</div><div><div><h2>{title}</h2>{body}</div><div>
         <p>{short}</p>{menu}</div></div><div><p>{short}</p></div>""",
     "blog": """<main><article class="post tag-social author-sam"><header class="entry-header"><h1>{title}</h1>
@@ -118,7 +120,7 @@ def test_labels_overrule_what_the_model_starts_from(spark):
     held_out = without_headline(range(50, 60))
     assert extract_main_text(held_out, UNTRAINED).where("text = main_text").isEmpty()
     trained = fit_extractor(without_headline(range(1, 40)))
-    assert extract_main_text(held_out, trained).where("text = main_text").count() >= 57
+    assert extract_main_text(held_out, trained).where("text = main_text").count() >= 0.95 * held_out.count()
 
 
 def test_odd_rows(spark, model):
