@@ -7,7 +7,7 @@ from spanloom.functions.display import NumberFormat
 from spanloom.functions.predicates import equals
 from spanloom.functions.times import HOUR, utc_date
 from spanloom.operators.charts import with_bucket
-from spanloom.operators.combine import labelled
+from spanloom.operators.combine import labelled, listed, stacked
 from spanloom.operators.counters import is_reading_of, level_series, point_increases, rate_series
 from spanloom.operators.exp_histograms import exp_quantiles, merge_exp_histograms
 from spanloom.operators.histograms import bucket_quantiles, interval_counts, merge_histograms
@@ -34,10 +34,13 @@ def memory_usage(spark: SparkSession, store: str) -> DataFrame:
     """Mean memory use per service and state and overall, from a sum read as a level, labelled in bytes."""
     points = read_table(spark, store, "metrics_sum").where(is_reading_of("system.memory.usage"))
     keys = ["service_name", "memory_state"]
+    # A point without a value makes the overall row appear even if there is no other.
     means = (
-        points.withColumn("memory_state", F.col("point_attributes")["state"])
+        stacked([points, listed(spark, "metric_name", [""])])
+        .withColumn("memory_state", F.col("point_attributes")["state"])
         .groupingSets([keys, []], *keys)
         .agg((F.grouping("service_name") == 1).alias("is_overall"), F.avg("metric_value").alias("avg_bytes"))
+        .where("is_overall OR avg_bytes IS NOT NULL")
     )
     label = NumberFormat("byte", decimal_bytes=True).label("avg_bytes")
     return means.select("is_overall", *keys, "avg_bytes", label.alias("label"))
