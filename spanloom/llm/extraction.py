@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from spanloom.llm.arrays import text_chunks
 from spanloom.llm.corpus import Carrier
 from spanloom.llm.dom import Node, parse
-from spanloom.llm.page_features import N_KINDS, PRIOR_WEIGHTS, features_of, furniture, kinds_of, marked_article
+from spanloom.llm.page_features import PRIOR_WEIGHTS, Kind, features_of, furniture, kinds_of, marked_article
 from spanloom.llm.sampling import sample_distinct
 from spanloom.llm.tree_model import Forest, TreeModel
 
 BLOCK_SEPARATOR = "\n\n"
 
 # Before training, the only dependence is that content hardly ever lies in an element that is off.
-UNTRAINED = TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.tile([[0.0, -6.0], [-0.5, 0.0]], (N_KINDS, 1, 1)))
+UNTRAINED = TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.tile([[0.0, -6.0], [-0.5, 0.0]], (len(Kind), 1, 1)))
 
 _EXAMPLE = "parents array<bigint>, kinds array<bigint>, features array<double>, is_on array<boolean>"
 

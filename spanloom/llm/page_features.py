@@ -2,7 +2,9 @@
 
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
+from enum import IntEnum
 from itertools import accumulate
 
 from spanloom.llm.dom import HEADINGS, Node
@@ -35,7 +37,6 @@ _BYLINE_CHARS = 80
 # Each feature with the weight that it has before training, in log-odds of being content.
 PRIOR_WEIGHTS = {
     "text": 0.0,
-    "element": 0.0,
     "furniture": -14.0,
     "in_article": 3.0,
     "beside_main": -4.0,
@@ -54,19 +55,29 @@ PRIOR_WEIGHTS = {
     "copyright": -7.0,
 }
 
-N_KINDS = 3
 
+class Kind(IntEnum):
+    """Each kind of node depends on its parent in its own way."""
 
-def _is_container(element: Node, content: int) -> bool:
-    return element.tag in _MAIN_MARKS or content > 1 and element.tag not in _RUNNING_TAGS
+    TEXT = 0
+    PARAGRAPH = 1
+    CONTAINER = 2
+    # A container that is its parent's only child. Apart from the others, it lets wrappers nest at no cost.
+    WRAPPED = 3
 
 
-def kinds_of(nodes: Sequence[Node]) -> list[int]:
-    """0 for texts, 1 for elements of running text and any that just wrap one text, and 2 for containers."""
-    content = [0] * len(nodes)
-    for node in nodes[1:]:
-        content[node.parent] += 1 if node.text else 2
-    return [0 if node.text else 2 if _is_container(node, n) else 1 for node, n in zip(nodes, content)]
+def kinds_of(nodes: Sequence[Node]) -> list[Kind]:
+    """Besides the elements of running text, any that just holds one text counts as a paragraph."""
+    n_children, n_texts = Counter(node.parent for node in nodes), Counter(node.parent for node in nodes if node.text)
+
+    def kind(i: int, node: Node) -> Kind:
+        if node.text:
+            return Kind.TEXT
+        if node.tag in _RUNNING_TAGS or n_children[i] == n_texts[i] <= 1 and node.tag not in _MAIN_MARKS:
+            return Kind.PARAGRAPH
+        return Kind.WRAPPED if n_children[node.parent] == 1 else Kind.CONTAINER
+
+    return [kind(i, node) for i, node in enumerate(nodes)]
 
 
 def _is_marked(node: Node, marks: frozenset[str]) -> bool:
@@ -121,7 +132,7 @@ def _containers(nodes: Sequence[Node]) -> list[int]:
     """For each node, the nearest container at or above it."""
     nearest = [0] * len(nodes)
     for i, kind in enumerate(kinds_of(nodes)[1:], 1):
-        nearest[i] = i if kind == 2 else nearest[nodes[i].parent]
+        nearest[i] = i if kind >= Kind.CONTAINER else nearest[nodes[i].parent]
     return nearest
 
 
@@ -210,4 +221,4 @@ def features_of(nodes: Sequence[Node], markup: bool = True) -> list[dict[str, fl
             "copyright": is_loose and len(node.text) <= _LONGEST_NOTICE and bool(_COPYRIGHT.search(node.text)),
         }
 
-    return [of_text(i, node) if node.text else {"element": 1} for i, node in enumerate(nodes)]
+    return [of_text(i, node) if node.text else {} for i, node in enumerate(nodes)]
