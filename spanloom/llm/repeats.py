@@ -11,7 +11,7 @@ Hashes only decide where bytes meet. Whether they are equal is decided on the by
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from spanloom.llm.arrays import flat_bytes, owners, run_heads, scramble, spread_ranges, text_chunks
 from spanloom.llm.corpus import KEY, KEY_SCHEMA, Documents, join_null_safe
 from spanloom.llm.suffix_arrays import Run, common_prefixes, cut_segments, shared_places, suffix_array
-from spanloom.operators.skew import join_totals
+from spanloom.operators.bloom import possibly_among
+from spanloom.operators.sizing import materialize
 
 _PLACE = f"{KEY_SCHEMA}, start int, stop int"
 
@@ -29,22 +30,31 @@ _PLACE = f"{KEY_SCHEMA}, start int, stop int"
 _LANES_PER_SHARD = 32
 _WINDOWS_AT_ONCE = 2**16
 
+# A longer text is cut into segments in stretches of this many windows.
+_CUT_AT_ONCE = 2**19
+
+
+def _segments_of(docs: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    data, bounds = flat_bytes(docs["text"])
+    for base in range(0, len(data), _CUT_AT_ONCE):
+        stretch = data[base : base + _CUT_AT_ONCE + length - 1]
+        segments = cut_segments(stretch, (bounds - base).clip(0, len(stretch)), length)
+        text = np.searchsorted(bounds, base + segments.starts, "right") - 1
+        yield pa.record_batch(
+            {name: docs[name].take(text) for name in KEY}
+            | {
+                "start": (base + segments.starts - bounds[text]).astype(np.int32),
+                "size": (segments.stops - segments.starts).astype(np.int32),
+                "anchor": segments.anchors,
+                "occurrences": segments.occurrences,
+            }
+        )
+
 
 def _list_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
-            data, bounds = flat_bytes(batch["text"][chunk])
-            segments = cut_segments(data, bounds, length)
-            text = np.searchsorted(bounds, segments.starts, "right") - 1
-            yield pa.record_batch(
-                {name: batch[name][chunk].take(text) for name in KEY}
-                | {
-                    "start": (segments.starts - bounds[text]).astype(np.int32),
-                    "size": (segments.stops - segments.starts).astype(np.int32),
-                    "anchor": segments.anchors,
-                    "occurrences": segments.occurrences,
-                }
-            )
+            yield from _segments_of(batch[chunk], length)
 
 
 def _suspect_segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -52,13 +62,14 @@ def _suspect_segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
     segments = texts.mapInArrow(
         partial(_list_segments, length), f"{KEY_SCHEMA}, start int, size int, anchor bigint, occurrences bigint"
     )
-    recurring = (
+    recurring = materialize(
         segments.groupBy("anchor")
         .agg(F.sum("occurrences").alias("total"), F.ceil(F.sum("size") / shard_bytes).alias("shares"))
         .where("total > 1")
     )
     wanted = F.collect_set(F.struct("start", "size", "anchor", "shares")).alias("wanted")
-    joined = join_null_safe(texts, join_totals(segments, recurring, "anchor").groupBy(*KEY).agg(wanted), how="inner")
+    suspects = possibly_among(segments, recurring, ["anchor"]).join(recurring, "anchor")
+    joined = join_null_safe(texts, suspects.groupBy(*KEY).agg(wanted), how="inner")
     listed = joined.select(*KEY, F.col("text").cast("binary"), "wanted").select(*KEY, "text", F.inline("wanted"))
     return listed.select(
         *KEY, "start", "anchor", "shares", F.substring("text", F.col("start") + 1, F.col("size")).alias("content")
@@ -113,12 +124,12 @@ class _Shard:
             order = np.argsort(lanes, kind="stable")
             bounds = np.append(np.flatnonzero(run_heads(lanes[order])), len(order)).astype(np.int32)
             places = self._places(rows[order], starts[order], starts[order] + self._length)
-            contents = [part.tobytes() for part in np.split(windows[order], bounds[1:-1])]
+            contents = [pa.compress(part, "zstd", asbytes=True) for part in np.split(windows[order], bounds[1:-1])]
             yield _findings(lanes[order][bounds[:-1]], contents, pa.ListArray.from_arrays(bounds, places))
 
 
 def _findings(lanes: np.ndarray, windows: list[bytes | None], places: pa.ListArray) -> pa.RecordBatch:
-    """Rows of a shard's output. With `windows` a row is a run to be merged; without, its places are repeats."""
+    """Rows of a shard's output. With compressed `windows` a row is a run to merge; without, its places are repeats."""
     return pa.record_batch({"lane": lanes, "windows": pa.array(windows, pa.binary()), "places": places})
 
 
@@ -148,14 +159,14 @@ def _search_shards(length: int, shard_bytes: int, batches: Iterator[pa.RecordBat
 
 
 def _merge_lanes(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(windows: pa.BinaryScalar, places: pa.Array) -> Run:
+        content = pa.decompress(windows.as_buffer(), len(places) * length, "zstd")
+        return Run(np.frombuffer(content, f"S{length}"), places)
+
     rows = (row for batch in batches for row in zip(batch["lane"].to_pylist(), batch["windows"], batch["places"]))
     for (_, is_run), lane in groupby(rows, lambda row: (row[0], row[1].is_valid)):
-        if is_run:
-            found = shared_places(
-                Run(np.frombuffer(windows.as_buffer(), f"S{length}"), places.values) for _, windows, places in lane
-            )
-        else:
-            found = (places.values for _, _, places in lane)
+        own = ((windows, places.values) for _, windows, places in lane)
+        found = shared_places(starmap(unpacked, own)) if is_run else (places for _, places in own)
         yield from (pa.RecordBatch.from_struct_array(places) for places in found if len(places))
 
 
@@ -184,7 +195,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 2**19)
     and lie in one text, but never cross texts.
 
     A null text is empty, and a text shorter than `length` stays whole. A repeated row is a further occurrence of
-    all its strings. A task holds about 100 times `shard_bytes`, or 40 times its longest text if that is more.
+    all its strings. A task holds about 200 times `shard_bytes`, however long the texts are.
     """
     if length < 2:
         raise ValueError("a repeated string is at least 2 bytes long")
