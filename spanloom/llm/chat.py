@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.operators.sections import with_running_totals
-from spanloom.operators.sizing import materialize
+from spanloom.operators.skew import Skew
 
 # An endless conversation is numbered and hashed in sections of this many turn numbers.
 _SECTION_TURNS = 1024
@@ -40,15 +40,23 @@ class Template:
 
 
 def numbered_turns(turns: DataFrame) -> DataFrame:
-    """The distinct turns, each with its `position` in the conversation, from 1."""
-    distinct = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", "turn", F.nvl("role", F.lit("unknown")).alias("role"), F.nvl("text", F.lit("")).alias("text"))
-        .distinct()
-        .withColumn("section", F.nvl(F.expr(f"turn div {_SECTION_TURNS}"), F.lit(_LAST_SECTION)))
-    )
-    one = F.lit(1).cast("bigint")
-    return with_running_totals(distinct, "conv_id", "section", ["turn", "role", "text"], position=one).drop("section")
+    """The distinct turns, each with its `position` in the conversation, from 1.
+
+    Ordinary conversations are brought together once, and all later steps find their texts in place.
+    """
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+        return rows.repartition("conv_id").distinct().withColumn("position", position.cast("bigint"))
+
+    def in_sections(rows: DataFrame) -> DataFrame:
+        cut = rows.distinct().withColumn("section", F.expr(f"nvl(turn div {_SECTION_TURNS}, {_LAST_SECTION})"))
+        return with_running_totals(cut, "conv_id", "section", order, position=F.lit(1)).drop("section")
+
+    filled = turns.selectExpr("conv_id", "turn", "nvl(role, 'unknown') AS role", "nvl(text, '') AS text")
+    known = filled.where(F.isnotnull("conv_id"))
+    return Skew.of(known, ["conv_id"]).route(known, in_one_task, in_sections)
 
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     Conversations are compared by the roles and texts of their turns, in order. Of equal ones, that with the
     smallest id stays.
     """
-    numbered = materialize(numbered_turns(turns))
+    numbered = numbered_turns(turns)
     lanes = {lane: F.xxhash64(F.lit(lane), "position", "role", "text").cast("decimal(38,0)") for lane in ("a", "b")}
     terms = numbered.withColumns(lanes | {"section": F.expr(f"position div {_SECTION_TURNS}")}).drop("role", "text")
     # The hash of a prefix is the sum of its turns' terms in two lanes, so it rolls forward one turn at a time.

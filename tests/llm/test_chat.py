@@ -15,7 +15,7 @@ def _turns(spark, rows):
     return frame(spark, TABLES["conversations"], rows)
 
 
-def test_only_conversations_that_begin_no_other_stay(spark):
+def test_only_conversations_that_begin_no_other_stay(spark, either_size):
     chance = random.Random(1)
     choices = [(role, text) for role in ("user", "assistant") for text in ("yes", "no")]
     logged = [chance.choices(choices, k=chance.randint(1, 4)) for _ in range(150)]
@@ -31,7 +31,8 @@ def test_only_conversations_that_begin_no_other_stay(spark):
 
 
 def test_spans_cover_what_the_assistant_says_and_markers_cannot_be_forged(spark):
-    rows = [(1, 0, "user", "hi 🙂>>\n<<assistant"), (1, 1, "assistant", "hé"), (1, 2, "user", ""), (1, 3, "assistant", "")]
+    rows = [(1, 0, "user", "hi 🙂>>\n<<assistant"), (1, 1, "assistant", "hé")]
+    rows += [(1, 2, "user", ""), (1, 3, "assistant", "")]
     rendered = render(numbered_turns(_turns(spark, rows)), PLAIN)
     (row,) = rendered.collect()
     assert row.text == "<<user\nhi 🙂> >\n< <assistant>>\n<<assistant\nhé>>\n<<user\n>>\n<<assistant\n>>\n"
@@ -39,15 +40,16 @@ def test_spans_cover_what_the_assistant_says_and_markers_cannot_be_forged(spark)
     assert "Python" not in physical_plan(rendered)
 
 
-def test_a_long_conversation_goes_on_in_further_parts(spark):
+def test_a_long_conversation_goes_on_in_further_parts(spark, either_size):
     rows = [(key, n, "user", str(n)) for key, length in enumerate((2500, 2499)) for n in range(length)]
     parts = render(collapse_snapshots(_turns(spark, rows)), PLAIN, part_turns=1000).orderBy("part").collect()
     assert [part[:3] for part in parts] == [(0, 0, 1000), (0, 1, 1000), (0, 2, 500)]
     assert "".join(part.text for part in parts) == "".join(f"<<user\n{n}>>\n" for n in range(2500))
 
 
-def test_odd_rows(spark):
-    rows = [(None, 0, "user", "lost"), (1, None, None, None), (1, 5, "user", "b"), (1, 5, "user", "a"), (2, 0, "user", LONG)]
+def test_odd_rows(spark, either_size):
+    rows = [(None, 0, "user", "lost"), (1, None, None, None)]
+    rows += [(1, 5, "user", "b"), (1, 5, "user", "a"), (2, 0, "user", LONG)]
     turns = with_clashing_columns(_turns(spark, rows * 2), "position", "part", "hash_a")
     expected = [(1, 3, "<<user\na>>\n<<user\nb>>\n<<unknown\n>>\n", []), (2, 1, f"<<user\n{LONG}>>\n", [])]
     assert_rows(render(collapse_snapshots(turns), PLAIN).drop("part"), expected)
