@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.operators.sizing import Measured
+
 
 def sample_distinct(rows: DataFrame, column: str, max_rows: int) -> DataFrame:
     """The `max_rows` distinct values of a column that have the least hashes, or all if there are fewer. Null is none.
 
     The sample does not depend on order or partitioning, and a value repeated a million times is no likelier than
-    any other. Only hashes and the chosen values are shuffled.
+    any other. One scan usually finds it; only if most rows are copies does it take more, each casting a wider net.
     """
-    values, order = rows.select(column).where(F.isnotnull(column)), F.xxhash64(column)
-    least = values.select(order.alias("hash")).distinct().orderBy("hash").limit(max_rows)
-    return values.where(order <= F.lit(least.agg(F.max("hash")).first()[0])).distinct()
+    values = rows.select(column).withColumn("_hash", F.shiftrightunsigned(F.xxhash64(column), 2))
+    share = 2 * max_rows / max(rows.count(), 1)
+    while True:
+        caught = Measured(values.where(F.isnotnull(column) & (F.col("_hash") < int(min(share, 1) * 2**62))).distinct())
+        if caught.count > max_rows:
+            limit = caught.rows.select("_hash").orderBy("_hash").limit(max_rows).agg(F.max("_hash")).first()[0]
+            return caught.rows.where(F.col("_hash") <= limit).drop("_hash")
+        if share >= 1:
+            return caught.rows.drop("_hash")
+        share *= 2 * max_rows / (caught.count + 8) + 1
