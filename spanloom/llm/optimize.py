@@ -7,7 +7,7 @@ import numpy as np
 
 def minimize(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float) -> np.ndarray:
     """Follow `gradient` downhill with Adam (Kingma and Ba, 2015), at a rate that falls evenly to 0."""
-    weights, mean, square = start.astype(float), np.zeros(len(start)), np.zeros(len(start))
+    weights, mean, square = start.copy(), np.zeros(len(start)), np.zeros(len(start))
     for step in range(1, steps + 1):
         slope = gradient(weights)
         mean += 0.1 * (slope - mean)

@@ -26,10 +26,10 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        missed, mistaken = sigmoid(-positives @ weights), sigmoid(unlabelled @ weights)
+        missed, mistaken = sigmoid(positives @ -weights), sigmoid(unlabelled @ weights)
         return mistaken @ unlabelled / len(unlabelled) - missed @ positives / len(positives) + _pull(weights, penalty)
 
-    weights = minimize(gradient, np.zeros(positives.shape[1]), _STEPS // 2, _RATE)
+    weights = minimize(gradient, np.zeros_like(positives[0]), _STEPS // 2, _RATE)
     floors = np.sort(positives @ weights)
     positive_share, unlabelled_share = (
         1 - np.searchsorted(scores, floors) / len(scores) for scores in (floors, np.sort(unlabelled @ weights))
@@ -45,13 +45,14 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
     The loss on negatives is estimated without bias as that on unlabelled examples less the positives' part of it.
     An estimate below zero can only come from overfitting, and counts as zero.
     """
+    mean_positive = positives.mean(axis=0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         of_positives, of_unlabelled = positives @ weights, unlabelled @ weights
         negative_risk = np.logaddexp(0, of_unlabelled).mean() - prior * np.logaddexp(0, of_positives).mean()
         positives_part = prior * sigmoid(of_positives) @ positives / len(positives)
         negative_slope = sigmoid(of_unlabelled) @ unlabelled / len(unlabelled) - positives_part
-        positive_slope = positives_part - prior * positives.mean(axis=0)
+        positive_slope = positives_part - prior * mean_positive
         return positive_slope + (negative_slope if negative_risk >= 0 else 0) + _pull(weights, penalty)
 
-    return minimize(gradient, np.zeros(positives.shape[1]), _STEPS, _RATE)
+    return minimize(gradient, np.zeros_like(positives[0]), _STEPS, _RATE)

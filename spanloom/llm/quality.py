@@ -24,7 +24,14 @@ _KIND_OF_BYTE = np.array(
     [next((number for number, kind in enumerate(_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)], np.uint8
 )
 _PHRASE_WORDS = (1, 2, 4)
-_N_FEATURES = len(_KINDS) + len(_PHRASE_WORDS) + 3
+
+# Words are counted in this many hashed bins. Being many, these features overfit easily, so they are damped, and
+# more so with fewer trusted texts than this.
+_WORD_BINS = 128
+_WORD_DAMPING = 0.3
+_ENOUGH_FOR_WORDS = 1000
+
+_N_FEATURES = len(_KINDS) + len(_PHRASE_WORDS) + 3 + _WORD_BINS
 
 # Rates are taken as if a text had this many more plain words, so that very short texts do not look extreme.
 _PADDING_WORDS = 3
@@ -43,20 +50,23 @@ def _chunk_features(texts: pa.Array) -> np.ndarray:
     repeats = [np.diff(each.bounds - each.distinct().bounds) for each in phrases]
     rates = np.column_stack((characters, stutters, *repeats)) / n_words[:, None]
     word_bytes = (np.diff(bounds) + 6 * _PADDING_WORDS) / n_words
-    return np.column_stack((np.tanh(2 * rates), np.log(word_bytes), np.log(n_words) / 10))
+    bins = owner * _WORD_BINS + words.hashes.view(np.int64) % _WORD_BINS
+    shares = np.bincount(bins, minlength=len(texts) * _WORD_BINS).reshape(len(texts), -1) / n_words[:, None]
+    vocabulary = _WORD_DAMPING * np.sqrt(shares)
+    return np.column_stack((np.tanh(2 * rates), np.log(word_bytes), np.log(n_words) / 10, vocabulary))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per whole text: kinds of characters and repetitions per word, the length of its words, and its size."""
+    """One row per whole text: kinds of characters and repetitions per word, word length, size and vocabulary."""
     return np.concatenate([np.empty((0, _N_FEATURES)), *(_chunk_features(texts[part]) for part in text_chunks(texts))])
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), _N_FEATURES).cast(pa.list_(pa.float64()))
+    return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), _N_FEATURES).cast(pa.list_(pa.float32()))
 
 
 def _sample_features(docs: DataFrame, max_rows: int) -> np.ndarray:
-    sample = sample_distinct(docs, "text", max_rows).select(F.arrow_udf(_feature_lists, "array<double>")("text"))
+    sample = sample_distinct(docs, "text", max_rows).select(F.arrow_udf(_feature_lists, "array<float>")("text"))
     features = sample.toArrow().column(0).combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     return features[np.lexsort(features.T)]
 
@@ -79,10 +89,13 @@ class QualityModel:
         if not len(positives) or not len(mixture):
             return cls(0.5, 0.0, (0.0,) * _N_FEATURES)
         centre = positives.mean(axis=0)
-        positives, mixture = (np.insert(sample - centre, 0, 1.0, axis=1) for sample in (positives, mixture))
+        scale = np.ones_like(centre)
+        scale[-_WORD_BINS:] = min(len(positives) / _ENOUGH_FOR_WORDS, 1) ** 0.5
+        positives, mixture = (np.insert((sample - centre) * scale, 0, 1.0, axis=1) for sample in (positives, mixture))
         prior = estimate_prior(positives, mixture)
-        bias, *weights = fit_non_negative(positives, mixture, prior).tolist()
-        return cls(prior, float(bias - centre @ weights), tuple(weights))
+        fitted = fit_non_negative(positives, mixture, prior)
+        weights = fitted[1:] * scale
+        return cls(prior, float(fitted[0] - centre @ weights), tuple(weights.tolist()))
 
     def score(self, text: Column) -> Column:
         """The probability that a text is good."""

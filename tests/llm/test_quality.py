@@ -1,5 +1,6 @@
 """Learning from positive and unlabelled examples. The junk texts are made up for these tests."""
 
+import random
 import zlib
 
 import numpy as np
@@ -53,6 +54,18 @@ def test_neither_held_out_nor_negative_labels_reach_the_model(spark, data_dir):
     assert quality_model(docs.repartition(3), forged) == quality_model(docs, labels)
 
 
+def test_texts_that_differ_only_in_their_vocabulary_are_told_apart(spark):
+    chance = random.Random(0)
+
+    def texts(letters: str, n: int) -> list[str]:
+        return [" ".join("".join(chance.choices(letters, k=3)) for _ in range(60)) for _ in range(n)]
+
+    mixture = documents(spark, texts("abc", 300) + texts("xyz", 200))
+    model = QualityModel.fit(documents(spark, texts("abc", 200)), mixture)
+    scored = score_quality(documents(spark, texts("abc", 50) + texts("xyz", 50)), model)
+    assert scored.where("(score > 0.5) != (doc_id < 50)").isEmpty()
+
+
 def test_odd_rows(spark):
     good = [prose(20 + n, n, 10) for n in range(200)]
     junk = [f"BUY {n} NOW!!! $$$ " * 20 for n in range(60)]
