@@ -12,14 +12,20 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
 _BYTES_PER_WORD = 16
 
+# With this many, nearly every bit is set.
+_SATURATING_KEYS = 32
+
 
 def possibly_among(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All `rows` whose keys occur in `members`, and a few others, by a blocked Bloom filter.
 
     The filter never takes more than `spark.spanloom.broadcastBytes`. With over a quarter as many members as that,
-    it lets ever more rows through.
+    it lets ever more rows through, and once it would let nearly all through it is left out.
     """
-    n_words = max(min(members.count() // _KEYS_PER_WORD, broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD), 1)
+    n_members = members.count()
+    n_words = max(min(n_members // _KEYS_PER_WORD, broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD), 1)
+    if n_members > _SATURATING_KEYS * n_words:
+        return rows
     key_hash = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"shiftrightunsigned({key_hash}, {6 * _BITS_PER_KEY}) % {n_words}")
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
