@@ -44,7 +44,8 @@ def load_payload_folder(
     def start(signal: str | None) -> StreamingQuery:
         lines = stream_lines(spark, folder, **bounded_batches(spark, _TEXT_BYTES_PER_CORE))
         feed = _feed(spark, signal or "unknown", folder)
-        return store_payloads(lines.where(signal_of_file().eqNullSafe(signal)), store, feed, [signal], pace)
+        own = lines.where(signal_of_file().eqNullSafe(signal))
+        return store_payloads(own, store, feed, [signal] if signal else [], pace)
 
     await_all(map(start, [*chosen_signals(signals, PAYLOAD_SIGNALS), None]))
 

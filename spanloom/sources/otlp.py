@@ -100,6 +100,7 @@ def _enumeration(path: str, prefix: str, names: tuple[str, ...]) -> Column:
     return F.coalesce(F.get(F.lit(spelled), _number(path, "int")), F.lit(spelled[0]))
 
 
+@cache
 def _parsed(signal: str) -> Column:
     envelope, list_name, fields = WIRE_LAYOUTS[signal]
     scopes = f"scope{envelope} array<struct<scope struct<name string>, {list_name} array<struct<{fields}>>>>"

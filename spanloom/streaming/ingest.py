@@ -1,17 +1,18 @@
 """Storing raw lines as they arrive. Bad lines are kept in the table `rejected` and never stop a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanloom.operators.sizing import spread
+from spanloom.operators.sizing import concurrently, spread
 from spanloom.schemas import WEB_SERVICE
 from spanloom.sources import otlp
 from spanloom.sources.access_log import enriched_logs, parse_access_lines
 from spanloom.sources.lines import PAYLOAD_SIGNALS, as_payloads
-from spanloom.sources.tables import append_loads, create_store
+from spanloom.sources.tables import append_load, append_loads, create_store
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, for_each_batch
 from spanloom.streaming.sinks import cached
 
@@ -21,21 +22,21 @@ def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason") != "blank").withColumn("reason", reason)
 
 
-def _table_rows(parsed: DataFrame, signals: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
-    """Each table's rows, one by one, so that the first are being written while the others are declared."""
+def _table_rows(parsed: DataFrame, signals: Sequence[str]) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
+    """How to get each table's rows. Declaring them takes as long as a small batch does, so that too is done at once."""
+    yield "rejected", lambda: _rejected(parsed.withColumnRenamed("payload", "raw_line"))
     if "traces" in signals:
-        yield "spans", otlp.span_rows(parsed)
+        yield "spans", lambda: otlp.span_rows(parsed)
     if "logs" in signals:
-        yield "log_records", otlp.log_rows(parsed)
+        yield "log_records", lambda: otlp.log_rows(parsed)
     if "metrics" in signals:
         metrics = otlp.metric_records(parsed)
         numbers = otlp.number_rows(metrics)
-        yield "metrics_gauge", numbers.where("metric_type = 'gauge'")
-        yield "metrics_sum", numbers.where("metric_type = 'sum'")
-        yield "metrics_histogram", otlp.histogram_rows(metrics)
-        yield "metrics_summary", otlp.summary_rows(metrics)
-        yield "metrics_exp_histogram", otlp.exp_histogram_rows(metrics)
-    yield "rejected", _rejected(parsed.withColumnRenamed("payload", "raw_line"))
+        yield "metrics_gauge", lambda: numbers.where("metric_type = 'gauge'")
+        yield "metrics_sum", lambda: numbers.where("metric_type = 'sum'")
+        yield "metrics_histogram", lambda: otlp.histogram_rows(metrics)
+        yield "metrics_summary", lambda: otlp.summary_rows(metrics)
+        yield "metrics_exp_histogram", lambda: otlp.exp_histogram_rows(metrics)
 
 
 def store_payloads(
@@ -48,8 +49,12 @@ def store_payloads(
     """
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
+        def store_table(name: str, rows: Callable[[], DataFrame]) -> None:
+            append_load(rows(), store, name, f"{feed}-{batch_no}")
+
         with cached(otlp.parse_payloads(as_payloads(spread(batch)))) as parsed:
-            append_loads(batch.sparkSession, _table_rows(parsed, signals), store, f"{feed}-{batch_no}")
+            jobs = ((name, partial(store_table, name, rows)) for name, rows in _table_rows(parsed, signals))
+            concurrently(batch.sparkSession, jobs)
 
     create_store(lines.sparkSession, store)
     return for_each_batch(lines, store_batch, store, feed, pace)

@@ -35,7 +35,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a stream takes over as it starts, where the session leaves them open.
 
     RocksDB keeps state on disk, where the default store needs it all on the heap. And streams cannot adapt
-    their number of partitions, so it follows the number of cores.
+    their number of partitions, so it follows the number of cores. So do the tasks that look at a batch's files,
+    of which there would be one per file.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +44,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(planned_cores(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(planned_cores(spark)),
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():

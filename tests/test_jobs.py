@@ -71,6 +71,7 @@ def test_chosen_signals_are_stored_by_date_and_read_back_by_period(spark, tmp_pa
     _put(folder / "metrics.json", payload("metrics", gauge) + "\r\n")
     _put(folder / "logs.json", log_payload(0) + "\nnot chosen, so not judged")
     _put(folder / "profiles.json", "{}")
+    _put(folder / "packed" / "logs.json" / "part-0.gz", "not chosen, so not even opened")
     load_payload_folder(spark, str(folder), str(store), ["traces", "metrics"])
 
     one_day = read_signal(spark, str(store), "trace", period=Period.of_day(date(2025, 6, 3)))
