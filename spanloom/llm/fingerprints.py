@@ -14,7 +14,6 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 # A draw is kept as 16 bits, so unequal ones agree once in 65,536 times.
 _HEX_DIGITS = 4
-_TAG_BITS = 4 * _HEX_DIGITS
 
 # A text's least bid, times its number of words, is exponentially distributed. It exceeds this once in 10^10 draws.
 _HOPELESS = 23
@@ -45,32 +44,23 @@ def _uniform(source: str, lowest_bit: int, n_bits: int) -> str:
     return f"(((shiftright({source}, {lowest_bit}) & {2**n_bits - 1}) + 0.5D) * {2.0**-n_bits!r}D)"
 
 
-def _draw(number: int) -> Column:
-    """A term's bid for one draw, with the draw's tag in its low bits. The least bid of a text wins.
+def _bid(draw: int) -> Column:
+    """A term's bid for one draw; null if it is hopeless. The least bid of a text wins.
 
     Four uniform numbers, fixed by the term and the draw, give the method's variables: r = -ln(u1 u2) and
     c = -ln(u3 u4) are Gamma(2, 1), and beta = -ln(u1) / r is uniform and independent of r. With
-    t = floor(ln(weight) / r + beta), the bid c / exp(r (t - beta + 1)) is c u2 (u1 u2)^t. Mostly t is 0, and
-    then 1 - u3 u4, which is less than c, shows without a logarithm that the bid is hopeless.
+    t = floor(ln(weight) / r + beta), the bid c / exp(r (t - beta + 1)) is c u2 (u1 u2)^t. It depends on the weight
+    only through t, so the winning bid itself stands for the sample, which is the pair of term and t.
     """
-    seeded = f"(term ^ xxhash64({number}))"
-    bits, more_bits = f"xxhash64({seeded})", f"xxhash64(~{seeded})"
-    u1, u2, u3, u4 = _uniform(more_bits, 32, 32), _uniform(bits, 36, 28), _uniform(bits, 18, 18), _uniform(bits, 0, 18)
-
-    def packed(bid: str, t: str) -> str:
-        # Bids are below 64, which leaves 41 bits for their fraction.
-        return f"shiftleft(bigint({bid} * {2.0**41!r}D), {_TAG_BITS}) | ({more_bits} ^ {t}) & {2**_TAG_BITS - 1}"
-
-    lowest_step = f"-ln({u3} * {u4}) * {u2}"
-    t = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
-    higher_step = f"{lowest_step} * pow({u1} * {u2}, {t})"
-    return F.expr(
-        f"""CASE
-            WHEN weight * {u2} >= 1 THEN {packed(higher_step, t)}
-            WHEN (1 - {u3} * {u4}) * {u2} < hopeless THEN {packed(lowest_step, "0")}
-            ELSE {2**63 - 1}
-        END"""
-    )
+    bits, more_bits = f"xxhash64(term ^ xxhash64({draw}))", f"xxhash64(term ^ xxhash64({~draw}))"
+    u1, u2, u3, u4 = _uniform(more_bits, 0, 32), _uniform(bits, 36, 28), _uniform(bits, 18, 18), _uniform(bits, 0, 18)
+    c, step = f"-ln({u3} * {u4})", f"({u1} * {u2})"
+    # Logarithms are slow. Steps 0 and 1 show by comparing, and 1 - u3 u4, which is less than c, rules most bids out.
+    low_steps = [
+        f"WHEN weight * {scale} < 1 THEN if((1 - {u3} * {u4}) * {scale} < hopeless, {c} * {scale}, NULL)"
+        for scale in (u2, f"{u2} * {step}")
+    ]
+    return F.expr(f"CASE {' '.join(low_steps)} ELSE {c} * {u2} * pow({step}, floor(log({step}, {u1} / weight))) END")
 
 
 def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), draws: int = 64) -> DataFrame:
@@ -82,9 +72,9 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), draws:
     """
     inner = [f"key_{i}" for i in range(len(keys))]
     texts = docs.select(*keys, F.xxhash64("text"), "text").toDF(*inner, "text_hash", "text")
-    winners = [F.min(_draw(number)).bitwiseAND(2**_TAG_BITS - 1) for number in range(draws)]
-    drawn = _term_counts(texts, [*inner, "text_hash"]).groupBy(*inner, "text_hash").agg(F.array(*winners).alias("tags"))
-    digits = F.transform("tags", lambda tag: F.lpad(F.hex(tag), _HEX_DIGITS, "0"))
+    winners = F.array(*[F.min(_bid(draw)) for draw in range(draws)]).alias("winners")
+    drawn = _term_counts(texts, [*inner, "text_hash"]).groupBy(*inner, "text_hash").agg(winners)
+    digits = F.transform("winners", lambda bid: F.lpad(F.hex(F.pmod(F.hash(bid), 16**_HEX_DIGITS)), _HEX_DIGITS, "0"))
     return drawn.select(*inner, F.lower(F.array_join(digits, ""))).toDF(*keys, "fingerprint")
 
 
