@@ -65,6 +65,10 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), _N_FEATURES).cast(pa.list_(pa.float32()))
 
 
+def _probabilities(weights: tuple[float, ...], bias: float, texts: pa.Array) -> pa.Array:
+    return pa.array(sigmoid((text_features(texts) * weights).sum(axis=1) + bias))
+
+
 def _sample_features(docs: DataFrame, max_rows: int) -> np.ndarray:
     sample = sample_distinct(docs, "text", max_rows).select(F.arrow_udf(_feature_lists, "array<float>")("text"))
     features = sample.toArrow().column(0).combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
@@ -99,11 +103,9 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """The probability that a text is good."""
-
-        def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid((text_features(texts) * self.weights).sum(axis=1) + self.bias))
-
-        return F.arrow_udf(probabilities, "double")(text)
+        # Tasks get the numbers alone. The model's class would bring code with it that executors need not have.
+        weights, bias = self.weights, self.bias
+        return F.arrow_udf(lambda texts: _probabilities(weights, bias, texts), "double")(text)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
