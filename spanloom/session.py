@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression doubles the time it takes to build a dashboard.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, every stream compiles all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
