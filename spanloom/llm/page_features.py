@@ -43,7 +43,7 @@ PRIOR_WEIGHTS = {
     "in_focus": 3.0,
     "beside_focus": -6.0,
     "headline": 6.0,
-    "before_headline": -6.0,
+    "before_headline": -8.0,
     "link_share": -8.0,
     "length": 0.5,
     "in_prose": 1.5,
