@@ -1,8 +1,13 @@
 """Removing blocks of lines that recur across a corpus, such as licences, menus and quoted passages.
 
-Texts are cut into chunks where a rolling hash of the last few lines says so. Cuts therefore depend on content and
-not on position, and a passage falls into the same chunks wherever it is pasted. Single lines are left alone, since
-short ones recur by chance.
+Texts are cut into chunks where a rolling hash over their lines' hashes says so. Cuts therefore depend on content and
+not on position, and a passage falls into the same chunks wherever it is pasted. There are two kinds of cut:
+
+- Between two lines whose rolling hash occurs nowhere else. No repeated chunk could span them, and the cut frees a
+  passage's first and last lines from the text around it. What lies between such cuts is a *stretch*.
+- Within a stretch, where the hash is divisible by a constant, so that stretches that overlap in part share chunks.
+
+Single lines are left alone, since short ones recur by chance.
 """
 
 from dataclasses import dataclass
@@ -15,12 +20,14 @@ from spanloom.llm.corpus import KEY, WORD, Documents, join_null_safe
 from spanloom.operators.sizing import computed_once
 from spanloom.operators.skew import join_totals
 
+_WORDS_ON_TWO_LINES = r"\S[^\S\n]*+\n\s*+\S"
+
 
 @dataclass(frozen=True)
 class Chunking:
     """A cut is proposed where the hash of the `window` lines before is divisible by `divisor`.
 
-    Of neighbouring proposals only the first holds, and none next to the text's ends, so a chunk has at least two
+    Of neighbouring proposals only the first holds, and none next to a stretch's ends, so a chunk has at least two
     lines. The defaults give four on average. Where no cut comes for `max_lines`, one is forced.
     """
 
@@ -30,12 +37,7 @@ class Chunking:
 
     def proposals(self, hashes: Column) -> Column:
         """For each line, whether a cut is proposed after it."""
-
-        def rolling(line: Column) -> Column:
-            turned = [_rotated(F.get(hashes, line - back), back) for back in range(self.window)]
-            return reduce(lambda left, right: left.bitwiseXOR(right), turned)
-
-        return F.transform(hashes, lambda _, line: (rolling(line) % self.divisor).eqNullSafe(0))
+        return F.transform(_rolling(hashes, self.window), lambda value: (value % self.divisor).eqNullSafe(0))
 
     def bounds(self, proposals: Column) -> Column:
         """The numbers of the lines that start a chunk, from 0, followed by the number of lines."""
@@ -52,21 +54,36 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
+def _rolling(hashes: Column, window: int) -> Column:
+    """For each line, the cyclic polynomial hash of the `window` lines that end with it; null if there are fewer."""
+
+    def ending_at(line: Column) -> Column:
+        turned = [_rotated(F.get(hashes, line - back), back) for back in range(window)]
+        return reduce(lambda left, right: left.bitwiseXOR(right), turned)
+
+    return F.transform(hashes, lambda _, line: ending_at(line))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _of_chunk(per_line: str) -> Column:
-    return F.slice(per_line, F.col("start") + 1, F.col("stop") - F.col("start"))
+def _line_hashes() -> Column:
+    return F.transform(_lines(), lambda line: F.xxhash64(line))
+
+
+def _spanned_text() -> Column:
+    return F.array_join(F.slice("lines", F.col("start") + 1, F.col("stop") - F.col("start")), "\n")
 
 
 def chunks_of(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per chunk of several lines, in place of `text`: its lines `start` to `stop`, and its `chunk_hash`."""
+    """One row per chunk of several lines, in place of `text`: its lines `start` to `stop`, and their `content`."""
     others = [name for name in texts.columns if name != "text"]
-    hashed = computed_once(texts, "hashes", F.transform(_lines(), lambda line: F.xxhash64(line))).drop("text")
+    hashed = computed_once(texts, "hashes", _line_hashes())
     proposed = computed_once(hashed, "proposals", chunking.proposals(F.col("hashes")))
     cut = (
         computed_once(proposed, "bounds", chunking.bounds(F.col("proposals")))
+        .select(*others, "bounds", _lines().alias("lines"))
         .select("*", F.posexplode("bounds").alias("number", "first"))
         .withColumn("end", F.get("bounds", F.col("number") + 1))
         .where(F.col("end") - F.col("first") > 1)
@@ -74,39 +91,64 @@ def chunks_of(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     )
     forced = F.col("start") + chunking.max_lines
     chunks = cut.withColumn("stop", F.when(forced <= F.col("end") - 2, forced).otherwise(F.col("end")))
-    return chunks.select(*others, "start", "stop", F.xxhash64(_of_chunk("hashes")).alias("chunk_hash"))
+    return chunks.select(*others, "start", "stop", _spanned_text().alias("content"))
 
 
-def _spans_per_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+def _stretches(texts: DataFrame) -> DataFrame:
+    """The longest runs of lines in which every two neighbours recur, as their `text` and first line's `offset`."""
+    pairs = (
+        computed_once(texts, "hashes", _line_hashes())
+        .select(*KEY, F.posexplode(_rolling(F.col("hashes"), 2)).alias("line", "pair_hash"))
+        .where(F.isnotnull("pair_hash"))
+    )
+    place = F.xxhash64(*KEY, "line")
+    recurring = pairs.groupBy("pair_hash").agg((F.min(place) < F.max(place)).alias("recurs")).where("recurs")
+    tied = F.col("tied")
 
+    def ends(step: int) -> Column:
+        return F.filter(tied, lambda line, number: ~F.get(tied, number + step).eqNullSafe(line + step))
 
-def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The chunks whose bytes equal those of an earlier one. Only chunks whose hash recurs are compared."""
-    chunks = chunks_of(texts, chunking)
-    recurring = chunks.groupBy("chunk_hash").count().where("count > 1")
-    spans = _spans_per_document(join_totals(chunks, recurring, "chunk_hash", "left_semi"))
-    suspects = (
+    def span(second: Column, last: Column) -> Column:
+        return F.struct((second - 1).alias("start"), (last + 1).alias("stop"))
+
+    spans = (
+        join_totals(pairs, recurring, "pair_hash", "left_semi")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("line")).alias("tied"))
+        .select(*KEY, F.zip_with(ends(-1), ends(1), span).alias("spans"))
+    )
+    return (
         join_null_safe(texts, spans, how="inner")
         .withColumn("lines", _lines())
         .select(*KEY, "lines", F.inline("spans"))
-        .select(*KEY, "start", "stop", F.array_join(_of_chunk("lines"), "\n").alias("content"))
+        .select(*KEY, F.col("start").alias("offset"), _spanned_text().alias("text"))
+        .where(F.col("text").rlike(_WORDS_ON_TWO_LINES))
+    )
+
+
+def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per document, the `spans` of the chunks whose bytes equal those of an earlier one."""
+    chunks = (
+        chunks_of(_stretches(texts), chunking)
+        .select(*KEY, *[(F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")], "content")
         .where(F.col("content").rlike(WORD))
     )
     place = F.struct(F.isnull("doc_id").alias("lacks_id"), *KEY, "start")
-    firsts = suspects.groupBy("content").agg(F.min(place).alias("first_place"))
-    return join_totals(suspects, firsts, "content").where(place > F.col("first_place"))
+    firsts = chunks.groupBy("content").agg(F.min(place).alias("first_place"))
+    later = join_totals(chunks, firsts, "content").where(place > F.col("first_place"))
+    return later.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Keep only the first occurrence of every chunk of lines. Replaces `text`, and adds `n_lines_removed`.
 
     First is the smallest `doc_id`, nulls last, and within a document the earliest line. Lines end at `\\n` and are
-    compared byte for byte. Null, empty and one-line texts stay as they are, as do chunks of mere white space. A
-    later copy of a whole text of several lines becomes empty. A repeated row is not a copy of itself.
+    compared byte for byte. Null and empty texts stay as they are, as do a single line among blank ones and chunks of
+    mere white space. A later copy of a whole text with words on several lines loses all its words. A repeated row is
+    not a copy of itself.
     """
     documents = Documents(docs)
-    removed = _spans_per_document(_later_copies(documents.texts(), chunking))
+    removed = _later_copies(documents.texts(), chunking)
     joined = computed_once(join_null_safe(documents.rows, removed), "lines", F.when(F.isnotnull("spans"), _lines()))
     starts, stops = F.array_prepend(F.col("spans.stop"), 0), F.array_append(F.col("spans.start"), F.size("lines"))
     kept = F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice("lines", start + 1, stop - start)))

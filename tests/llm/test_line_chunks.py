@@ -1,9 +1,10 @@
 """Content-defined chunks of lines, and the removal of their later copies."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from spanloom.llm import line_chunks
@@ -19,6 +20,15 @@ def _chunks(docs, chunking=Chunking()) -> dict[int, list[tuple[int, int]]]:
     return found
 
 
+def _stretches(texts: list[list[str]]) -> list[tuple[int, int, list[str]]]:
+    """The text, first line and lines of each run with words on two lines in which all neighbours recur."""
+    counts, found = Counter(pair for own in texts for pair in pairwise(own)), []
+    for doc_id, own in enumerate(texts):
+        cuts = [0, *(n for n, pair in enumerate(pairwise(own), 1) if counts[pair] == 1), len(own)]
+        found += [(doc_id, start, own[start:stop]) for start, stop in pairwise(cuts)]
+    return [stretch for stretch in found if sum(bool(line.strip()) for line in stretch[2]) > 1]
+
+
 def test_chunks_tile_a_text_within_their_limits(spark):
     texts = [prose(n, n, 1) for n in range(2, 40)] + ["\n".join(["same"] * n) for n in range(2, 20)]
     for text, chunks in zip(texts, _chunks(documents(spark, texts), Chunking(max_lines=6)).values(), strict=True):
@@ -39,23 +49,45 @@ def test_a_pasted_passage_is_found_at_any_offset(spark):
     assert "Python" not in physical_plan(result)
 
 
-def test_removal_equals_a_walk_through_all_chunks_in_order(spark):
-    chance = random.Random(4)
-    lines = [chance.choices(["a", "b", "b ", "B", "", " "], k=chance.randint(1, 25)) for _ in range(150)]
-    docs = documents(spark, map("\n".join, lines))
-    chunks, seen, expected = _chunks(docs), set(), []
-    for doc_id, own in enumerate(lines):
-        gone = set()
-        for start, stop in chunks[doc_id]:
+def test_short_passages_go_whole_and_their_surroundings_stay(spark):
+    texts, expected = [], []
+    for n_lines in range(2, 12):
+        passage = prose(6 * n_lines, n_lines, 6)
+        for copy in range(4):
+            before, after = (prose(copy + 1, (n_lines, copy, side), 1) for side in "ab")
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append((f"{before}\n{after}", n_lines) if copy else (texts[-1], 0))
+    assert_rows(remove_repeated_chunks(documents(spark, texts)), [(n, *row) for n, row in enumerate(expected)])
+
+
+def test_a_single_line_among_blank_ones_stays(spark):
+    texts = [f"{prose(9, n)}\n\nIntroduction\n\n{prose(9, -n)}" for n in range(1, 20)]
+    assert_rows(remove_repeated_chunks(documents(spark, texts)), [(n, text, 0) for n, text in enumerate(texts)])
+
+
+@pytest.mark.parametrize("more_lines", [0, 30])
+def test_removal_equals_a_walk_through_all_chunks_in_order(spark, more_lines):
+    chance, choices = random.Random(4), ["a", "b", "b ", "B", "", " ", *map(str, range(more_lines))]
+    lines = [chance.choices(choices, k=chance.randint(1, 25)) for _ in range(150)]
+    stretches = _stretches(lines)
+    chunks = _chunks(documents(spark, ["\n".join(own) for *_, own in stretches]))
+    seen, gone = set(), defaultdict(set)
+    for number, (doc_id, offset, own) in enumerate(stretches):
+        for start, stop in chunks[number]:
             content = "\n".join(own[start:stop])
-            gone |= set(range(start, stop)) if content.strip() and content in seen else set()
+            if content.strip() and content in seen:
+                gone[doc_id].update(range(offset + start, offset + stop))
             seen.add(content)
-        expected.append((doc_id, "\n".join(line for n, line in enumerate(own) if n not in gone), len(gone)))
-    assert_rows(remove_repeated_chunks(docs), expected)
+    expected = [
+        (doc_id, "\n".join(line for n, line in enumerate(own) if n not in gone[doc_id]), len(gone[doc_id]))
+        for doc_id, own in enumerate(lines)
+    ]
+    assert any(gone.values())
+    assert_rows(remove_repeated_chunks(documents(spark, map("\n".join, lines))), expected)
 
 
 def test_bytes_decide_even_if_all_hashes_collide(spark, monkeypatch):
-    monkeypatch.setattr(line_chunks, "chunks_of", lambda *given: chunks_of(*given).withColumn("chunk_hash", F.lit(0)))
+    monkeypatch.setattr(line_chunks, "_line_hashes", lambda: F.transform(F.split("text", "\n"), lambda _: F.lit(0)))
     result = remove_repeated_chunks(documents(spark, ["a\nb", "a\nc", "a\nb"]))
     assert_rows(result, [(0, "a\nb", 0), (1, "a\nc", 0), (2, "", 2)])
 
