@@ -34,9 +34,12 @@ from spanloom.llm.simhash import HammingIndex, SlidingSimHash
 from spanloom.operators.sizing import Measured, materialize
 from spanloom.operators.skew import join_totals
 
-# Odd, so that no vote is tied, and close enough that an item's windows span two thirds of it or 255 words.
+# Odd, so that no vote is tied, and close enough that an item's windows span about two thirds of it or 255 words.
 _WINDOW_SIZES = np.array([1, 3, 5, 7, 9, 13, 19, 27, 39, 55, 79, 115, 171, 255])
 
+# Long windows hardly differ from their neighbours, so one is skipped for every so many words of their size.
+_WORDS_PER_SKIP = 64
+
 _IS_LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 # Spaces and punctuation of Latin-1, of the general punctuation block and of East Asian scripts.
@@ -63,6 +66,13 @@ class Matching:
     similarity: float = 0.8
     radius: int = 9
 
+    def window_sizes(self, item_words: np.ndarray) -> np.ndarray:
+        """For each item, the largest size at which any excerpt with `similarity` of its shingles holds a window."""
+        n_shingles = np.ceil(np.round(self.similarity * (item_words - self.shingle_words + 1), 9))
+        excerpt_words = np.maximum(n_shingles + self.shingle_words - 1, 2)
+        # The feature of an excerpt's last word may depend on what follows, so a window must do without it.
+        return _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES + _WINDOW_SIZES // _WORDS_PER_SKIP, excerpt_words) - 1]
+
 
 def _plain_words(texts: pa.Array) -> tuple[Tokens, Tokens]:
     """Runs of letters and digits, regardless of case, and the feature with which each votes in a fingerprint.
@@ -87,14 +97,12 @@ class _ItemIndex:
         self._matching = matching
         features = _tokens(items["features"])
         self._lengths = np.diff(features.bounds)
-        # The feature of an item's last word may depend on what follows, so no window covers it.
-        sizes = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, self._lengths) - 1]
+        sizes = matching.window_sizes(self._lengths)
         sliding = SlidingSimHash(features.hashes)
         self._windows = {}
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            # Long windows hardly differ from their neighbours, so fewer of them cover an item just as well.
-            stride = 1 + size // 64
+            stride = 1 + size // _WORDS_PER_SKIP
             owner, number = spread_ranges(np.zeros_like(members), (self._lengths[members] - size - 1) // stride + 1)
             offset = number * stride
             fingerprints = sliding.windows(size)[features.bounds[members[owner]] + offset]
@@ -192,8 +200,9 @@ def find_leaks(
     """Add `leaks`: the items of `benchmark` (item_id, text) that a document holds, by ascending id.
 
     Each has its `item_id`, the `similarity` of its best passage, and that passage's `first_word`, counted from
-    0. Case, punctuation and spacing are ignored, and a verbatim copy is always found. Tasks hold the benchmark in
-    blocks of about `block_words` words, and the corpus is scanned once for each block.
+    0. Case, punctuation and spacing are ignored. A verbatim copy is always found, and an unbroken excerpt with
+    `matching.similarity` of an item's shingles is always compared; a copy with edits inside nearly always is. Tasks
+    hold the benchmark in blocks of about `block_words` words, and the corpus is scanned once for each block.
 
     Null and empty texts have no leaks, and texts of any length are searched whole. An item with fewer words than
     a shingle, or none, matches nothing. Repeated items count once, and a null `item_id` is reported as null.

@@ -57,6 +57,28 @@ def test_copies_are_caught_and_lookalikes_left_alone(spark):
     assert [tuple(row.leaks[0]) for row in found[:5]] == [(n, 1.0, n) for n in range(5)]
 
 
+def _found_items(spark, passages: list[str], items: list[str]) -> list[list[int]]:
+    texts = [f"{prose(30, ('before', n))} {passage} {prose(30, ('after', n))}" for n, passage in enumerate(passages)]
+    found = find_leaks(documents(spark, texts), _benchmark(spark, enumerate(items)))
+    return [row.item_id for row in found.orderBy("doc_id").select("leaks.item_id").collect()]
+
+
+def test_an_excerpt_is_caught_exactly_if_it_reaches_the_similarity(spark):
+    items, passages = [prose(n_words, n_words) for n_words in (*range(9, 160, 3), 322, 700)], {}
+    for number, words in enumerate(map(str.split, items)):
+        enough = -(-4 * (len(words) - 4) // 5) + 4
+        for start in (0, 1, len(words) - enough):
+            passages[" ".join(words[start : start + enough])] = [number]
+            passages[" ".join(words[start : start + enough - 1])] = []
+    assert _found_items(spark, list(passages), items) == list(passages.values())
+
+
+def test_copies_with_a_changed_word_are_nearly_all_caught(spark):
+    items = [prose(30 + n % 40, n) for n in range(400)]
+    found = _found_items(spark, [edited(item, 1, n) for n, item in enumerate(items)], items)
+    assert np.mean([own == [number] for number, own in enumerate(found)]) >= 0.97
+
+
 def test_the_wording_that_items_share_counts_for_little(spark):
     template = prose(40, "template")
     items = [f"{template} {prose(8, n)}" for n in range(9)]
