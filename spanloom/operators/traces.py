@@ -1,6 +1,6 @@
 """Traces as a whole, and the time that spans spend outside their children."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.numbers import exact_sum
@@ -12,6 +12,7 @@ from spanloom.operators.skew import Skew, look_back, salted_join
 OPERATION = ["service_name", "span_name"]
 
 _TIMED_SPAN = ["ts_ns", "duration_ns", "parent_span_id", *OPERATION]
+_JUDGED_SPAN = [*_TIMED_SPAN, "status_code"]
 
 
 def keyed_by_parent(spans: DataFrame) -> DataFrame:
@@ -27,40 +28,66 @@ def _end_ns() -> Column:
     return F.coalesce(F.try_add("ts_ns", "duration_ns"), F.when(F.col("duration_ns") > 0, 2**63 - 1))
 
 
-def _summarize(rows: DataFrame) -> DataFrame:
-    spans = one_row_per_span(rows, [*_TIMED_SPAN, "status_code"])
-    # Each span is listed under its own id and once more under its parent's. Grouping by that id then
-    # finds the children of missing parents without a join.
-    ids = F.posexplode(F.array("span_id", "parent_span_id")).alias("as_child", "id")
-    listed = spans.select("*", ids).where("as_child = 0 OR id != ''")
-    own = F.when(F.col("as_child") == 0, F.struct(*_TIMED_SPAN, "status_code"))
-    per_id = (
-        listed.groupBy("trace_id", "id")
-        .agg(F.sum("as_child").alias("children"), F.min(own).alias("own"))
-        .select("trace_id", "id", "children", "own.*")
-    )
-    root = F.min(F.when(F.col("parent_span_id") == "", F.struct("ts_ns", "id", *OPERATION)))
-    return per_id.groupBy("trace_id").agg(
+def _summary(services: Column, orphans: Column) -> list[Column]:
+    """The aggregates of a trace over one row per `span_id`, given the two that depend on where its rows lie."""
+    root = F.min(F.when(F.col("parent_span_id") == "", F.struct("ts_ns", "span_id", *OPERATION)))
+    return [
         F.count("ts_ns").alias("span_count"),
-        F.count_distinct("service_name").alias("services"),
+        services.cast("bigint").alias("services"),
         F.count_if(is_failed_span()).alias("error_spans"),
-        F.sum(F.when(F.col("ts_ns").isNull(), F.col("children")).otherwise(0)).alias("orphan_spans"),
+        orphans.cast("bigint").alias("orphan_spans"),
         F.min("ts_ns").alias("start_ns"),
         (F.max(_end_ns()) - F.min("ts_ns")).alias("length_ns"),
         root["service_name"].alias("root_service"),
         root["span_name"].alias("root_name"),
+    ]
+
+
+def _count_unknown(wanted: Column, known: Column) -> Column:
+    """How many elements of `wanted`, repeats included, are not in `known`. Sorting avoids a search for each."""
+
+    def tagged(ids: Column, is_wanted: bool) -> Column:
+        return F.transform(ids, lambda each: F.struct(each.alias("id"), F.lit(is_wanted).alias("is_wanted")))
+
+    def step(state: Column, entry: Column) -> Column:
+        last_known = F.when(entry["is_wanted"], state["last_known"]).otherwise(entry["id"])
+        is_unknown = ~entry["id"].eqNullSafe(last_known)
+        return F.struct(last_known.alias("last_known"), (state["count"] + is_unknown.cast("int")).alias("count"))
+
+    start = F.struct(F.lit(None).cast("string").alias("last_known"), F.lit(0).alias("count"))
+    walked = F.aggregate(F.sort_array(F.concat(tagged(known, False), tagged(wanted, True))), start, step)
+    return F.when(F.size(F.array_except(wanted, known)) > 0, walked["count"]).otherwise(0)
+
+
+def _summarize_ordinary(rows: DataFrame) -> DataFrame:
+    copy = F.row_number().over(Window.partitionBy(*SPAN_KEY).orderBy(*_JUDGED_SPAN))
+    spans = rows.dropna(subset=SPAN_KEY).repartition("trace_id").withColumn("copy", copy).where("copy = 1")
+    orphans = _count_unknown(F.collect_list(F.nullif("parent_span_id", F.lit(""))), F.collect_list("span_id"))
+    return spans.groupBy("trace_id").agg(*_summary(F.size(F.collect_set("service_name")), orphans))
+
+
+def _summarize_hot(rows: DataFrame) -> DataFrame:
+    # Each span is listed under its own id and once more under its parent's. Grouping by that id then
+    # finds the children of missing parents without a join.
+    ids = F.posexplode(F.array("span_id", "parent_span_id")).alias("as_child", "id")
+    listed = one_row_per_span(rows, _JUDGED_SPAN).select("*", ids).where("as_child = 0 OR id != ''")
+    own = F.when(F.col("as_child") == 0, F.struct(*_JUDGED_SPAN))
+    per_id = (
+        listed.groupBy("trace_id", "id")
+        .agg(F.sum("as_child").alias("children"), F.min(own).alias("own"))
+        .select("trace_id", F.col("id").alias("span_id"), "children", "own.*")
     )
+    orphans = F.sum(F.when(F.col("ts_ns").isNull(), F.col("children")).otherwise(0))
+    return per_id.groupBy("trace_id").agg(*_summary(F.count_distinct("service_name"), orphans))
 
 
 def summarize_traces(spans: DataFrame) -> DataFrame:
     """One row per trace: its spans, services, errors, orphans, extent and earliest root.
 
-    Ordinary traces are brought together once, after which every step is local. Hot traces go through the
-    same steps as partial aggregations that are spread by span.
+    Ordinary traces are brought together and sorted once, and are small enough to have their ids listed. Hot traces
+    go through partial aggregations that are spread by span.
     """
-    return Skew.of(spans, ["trace_id"]).route(
-        spans, ordinary=lambda rows: _summarize(rows.repartition("trace_id")), hot=_summarize
-    )
+    return Skew.of(spans, ["trace_id"]).route(spans, _summarize_ordinary, _summarize_hot)
 
 
 def self_time_by_operation(spans: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from spanloom.operators.service_graph import call_graph, dependency_reach
 from spanloom.operators.span_trees import failure_origins, tree_depths
 from spanloom.operators.traces import self_time_by_operation, summarize_traces
 from tests.builders import FAILED, SECOND_NS, T0, T0_NS, frame, table
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, physical_plan, settings
 
 
 def _span(span_id, parent="", **more):
@@ -110,6 +110,17 @@ def test_trace_summaries_count_each_span_once(spark, either_size):
     assert_rows(summarize_traces(table(spark, "spans", spans)), expected)
 
 
+def test_orphans_are_counted_among_present_and_missing_parents(spark, either_size):
+    parents = {"b": "a", "d": "b", "f": "c", "g": "c", "h": "d", "i": "z", "j": "z", "k": ""}
+    spans = table(spark, "spans", [_span(name, parent) for name, parent in parents.items()] * 2)
+    assert_rows(summarize_traces(spans).select("span_count", "orphan_spans"), [(8, 5)])
+
+
+def test_ordinary_traces_are_shuffled_and_sorted_once(spark):
+    plan = physical_plan(summarize_traces(table(spark, "spans", [_span("root"), _span("child", "root")])))
+    assert (plan.count(") Exchange"), plan.count(") Sort\n"), plan.count("SortAggregate")) == (1, 1, 0)
+
+
 def test_an_endless_duration_stops_nothing(spark):
     longest = 2**63 - 1
     spans = table(spark, "spans", [_span("root", duration_ns=longest), _span("child", "root", duration_ns=5)])
