@@ -37,8 +37,10 @@ from spanloom.operators.skew import join_totals
 # Odd, so that no vote is tied, and close enough that an item's windows span about two thirds of it or 255 words.
 _WINDOW_SIZES = np.array([1, 3, 5, 7, 9, 13, 19, 27, 39, 55, 79, 115, 171, 255])
 
-# Long windows hardly differ from their neighbours, so one is skipped for every so many words of their size.
-_WORDS_PER_SKIP = 64
+# An item's windows hardly differ from their neighbours, long ones least of all. They start this many words apart,
+# and up to `_SPARE_STRIDE` more where every excerpt still holds one.
+_LEAST_STRIDES = 1 + _WINDOW_SIZES // 64
+_SPARE_STRIDE = 2
 
 _IS_LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
@@ -66,12 +68,14 @@ class Matching:
     similarity: float = 0.8
     radius: int = 9
 
-    def window_sizes(self, item_words: np.ndarray) -> np.ndarray:
-        """For each item, the largest size at which any excerpt with `similarity` of its shingles holds a window."""
-        n_shingles = np.ceil(np.round(self.similarity * (item_words - self.shingle_words + 1), 9))
+    def windows_for(self, item_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each item's window size and stride, such that any excerpt with `similarity` of its shingles holds one."""
+        n_shingles = np.ceil(np.round(self.similarity * (item_words - self.shingle_words + 1), 9)).astype(np.int64)
         excerpt_words = np.maximum(n_shingles + self.shingle_words - 1, 2)
         # The feature of an excerpt's last word may depend on what follows, so a window must do without it.
-        return _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES + _WINDOW_SIZES // _WORDS_PER_SKIP, excerpt_words) - 1]
+        largest = np.searchsorted(_WINDOW_SIZES + _LEAST_STRIDES, excerpt_words, "right") - 1
+        sizes = _WINDOW_SIZES[largest]
+        return sizes, np.minimum(excerpt_words - sizes, _LEAST_STRIDES[largest] + _SPARE_STRIDE)
 
 
 def _plain_words(texts: pa.Array) -> tuple[Tokens, Tokens]:
@@ -97,14 +101,14 @@ class _ItemIndex:
         self._matching = matching
         features = _tokens(items["features"])
         self._lengths = np.diff(features.bounds)
-        sizes = matching.window_sizes(self._lengths)
+        sizes, strides = matching.windows_for(self._lengths)
         sliding = SlidingSimHash(features.hashes)
         self._windows = {}
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            stride = 1 + size // _WORDS_PER_SKIP
+            stride = strides[members]
             owner, number = spread_ranges(np.zeros_like(members), (self._lengths[members] - size - 1) // stride + 1)
-            offset = number * stride
+            offset = number * stride[owner]
             fingerprints = sliding.windows(size)[features.bounds[members[owner]] + offset]
             self._windows[size] = HammingIndex(fingerprints, matching.radius), members[owner], offset
 
