@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.times import ALL_TIME, Period
 from spanloom.operators.sizing import materialize
 from spanloom.sources.lines import PAYLOAD_SIGNALS, chosen_signals, write_payload_files
-from spanloom.sources.tables import read_tables
+from spanloom.sources.tables import ROW_ID, read_tables, with_row_ids
 from spanloom.sources.wire import SIGNAL_OF_TABLE, encode_payloads
 
 
@@ -18,7 +18,7 @@ def export_signals(
     """Write a period of the chosen signals as a new folder of payload files, and give the payloads back."""
     signals = chosen_signals(signals, PAYLOAD_SIGNALS)
     names = [name for name, signal in SIGNAL_OF_TABLE.items() if signal in signals]
-    encoded = encode_payloads(read_tables(spark, store, names, period))
-    payloads = materialize(encoded.sortWithinPartitions("signal_name", "chunk_no"))
+    encoded = encode_payloads(with_row_ids(read_tables(spark, store, names, period)), row_id=ROW_ID)
+    payloads = materialize(encoded.sortWithinPartitions("signal_name", "chunk_no"), compression="zstd")
     write_payload_files({signal: payloads.where(F.col("signal_name") == signal) for signal in signals}, folder)
     return payloads

@@ -42,7 +42,8 @@ def load_payload_folder(
     """
 
     def start(signal: str | None) -> StreamingQuery:
-        lines = stream_lines(spark, folder, **bounded_batches(spark, _TEXT_BYTES_PER_CORE))
+        # Exported payload files are compressed, so batches are sized as they are for archives.
+        lines = stream_lines(spark, folder, **bounded_batches(spark))
         feed = _feed(spark, signal or "unknown", folder)
         own = lines.where(signal_of_file().eqNullSafe(signal))
         return store_payloads(own, store, feed, [signal] if signal else [], pace)

@@ -14,6 +14,9 @@ _SAMPLED_PER_SECTION = 32
 _SECTIONS_PER_TASK = 16
 _MOST_SECTIONS = 16_384
 
+# For more partitions than this, Spark sorts what a task sends, and so writes it twice if it exceeds the task's memory.
+_WIDEST_DIRECT_SHUFFLE = 200
+
 
 def count_up_to(value: Column, ascending: Column, length: int) -> Column:
     """How many of the `length` elements of a sorted list are at most `value`, by binary search."""
@@ -25,6 +28,14 @@ def count_up_to(value: Column, ascending: Column, length: int) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _whole_numbers(key: Sequence[Column]) -> list[Column]:
+    return [F.nvl(part.cast("bigint"), F.lit(-(2**63))) for part in key]
+
+
+def _cuts_up_to(value: Column, cuts: list[list[int]]) -> Column:
+    return count_up_to(value, F.from_json(F.lit(str(cuts)), "array<array<bigint>>"), len(cuts))
+
+
 def section_of(rows: DataFrame, key: Sequence[Column], n_rows: int) -> Column:
     """A number that never falls as `key` rises, and that cuts about `n_rows` rows into sections of like size.
 
@@ -35,11 +46,11 @@ def section_of(rows: DataFrame, key: Sequence[Column], n_rows: int) -> Column:
     wanted = min(math.ceil(n_rows / task_rows(spark)), _SECTIONS_PER_TASK * shuffle_width(spark), _MOST_SECTIONS)
     if wanted <= 1:
         return F.lit(0)
-    value = F.array(*[F.nvl(part.cast("bigint"), F.lit(-(2**63))) for part in key])
+    value = F.array(*_whole_numbers(key))
     sample = rows.sample(min(wanted * _SAMPLED_PER_SECTION / n_rows, 1.0), seed=0).select(value)
     drawn = sorted(sample.toArrow().column(0).to_pylist())
     cuts = drawn[:: max(len(drawn) // wanted, 1)]
-    return count_up_to(value, F.from_json(F.lit(str(cuts)), "array<array<bigint>>"), len(cuts))
+    return _cuts_up_to(value, cuts)
 
 
 def with_running_totals(
@@ -64,3 +75,29 @@ def with_running_totals(
     both = rows.unionByName(carried.where("_is_carried"), allowMissingColumns=True)
     summed = both.withColumns({name: F.sum(name).over(so_far) for name in values})
     return summed.where(F.col("_is_carried").isNull()).drop("_is_carried")
+
+
+def numbered_in_sections(rows: DataFrame, by: str, order: Sequence[str], size: int) -> DataFrame:
+    """Within each of the few values of `by`, add `place` from 1, and a `section` that splits no run of `size` rows.
+
+    The keys are numbered on their own first, to find the one at which each section starts. So whole rows are shuffled
+    only once, each section to a task of its own. `order` names whole numbers, which must tell all rows apart and be
+    the same whenever `rows` is read.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    most = min(max(shuffle_width(spark), _WIDEST_DIRECT_SHUFFLE), _MOST_SECTIONS)
+    wanted = min(max(n_rows / task_rows(spark), spark.sparkContext.defaultParallelism), most)
+    length = size * max(math.ceil(n_rows / wanted / size), 1)
+    ascending = _whole_numbers([F.col(name) for name in order])
+    key = [F.xxhash64(by), *ascending]
+
+    keys = rows.select(by, *order)
+    spread_keys = keys.withColumn("section", section_of(keys, key, n_rows))
+    numbered_keys = with_running_totals(spread_keys, by, "section", ascending, place=F.lit(1))
+    firsts = numbered_keys.where((F.col("place") - 1) % length == 0)
+    starts = sorted(firsts.select(F.array(*key).alias("cut"), "place").collect())
+
+    section = _cuts_up_to(F.array(*key), [start.cut for start in starts[1:]])
+    dealt = rows.withColumn("section", section).repartitionById(max(len(starts), 1), "section")
+    earlier = F.get(F.from_json(F.lit(str([start.place - 1 for start in starts])), "array<bigint>"), "section")
+    return dealt.withColumn("place", earlier + F.row_number().over(Window.partitionBy("section").orderBy(*ascending)))

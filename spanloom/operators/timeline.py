@@ -18,8 +18,8 @@ from spanloom.functions.times import MINUTE, nanos
 from spanloom.operators.combine import stacked
 from spanloom.operators.order_statistics import values_at
 from spanloom.operators.ranking import number_rows
-from spanloom.operators.sections import section_of, with_running_totals
-from spanloom.operators.sizing import Measured
+from spanloom.operators.sections import numbered_in_sections
+from spanloom.operators.sizing import materialize
 from spanloom.operators.skew import Lookup
 
 
@@ -76,17 +76,17 @@ class Timeline:
 EMPTY_TIMELINE = Timeline(0, 0)
 
 
-def chunk_in_order(rows: DataFrame, by: str, order: Sequence[str], size: int) -> DataFrame:
+def chunk_in_order(rows: DataFrame, by: str, order: Sequence[str], size: int, row_id: Sequence[str] = ()) -> DataFrame:
     """Within each of the few values of `by`, add `place` from 1, and `chunk_no` from 0 for each run of `size` rows.
 
-    `order` names whole numbers, and ties fall in any order. The rows are stored once and shuffled once; the sizes
-    of the sections come from the stored keys alone.
+    `order` names whole numbers, and ties fall in any order. The rows are shuffled once, by a `section` that holds
+    whole chunks, so grouping by it and `chunk_no` takes no further shuffle. They are stored first, unless `row_id`
+    names whole numbers that tell them apart and are the same whenever they are read.
     """
-    measured = Measured(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    order = [*order, "_tie"]
-    section = section_of(measured.rows, [F.xxhash64(by), *map(F.col, order)], measured.count)
-    numbered = with_running_totals(measured.rows.withColumn("_section", section), by, "_section", order, place=F.lit(1))
-    return numbered.withColumn("chunk_no", quotient(F.col("place") - 1, size)).drop("_tie", "_section")
+    if not row_id:
+        rows, row_id = materialize(rows.withColumn("_tie", F.monotonically_increasing_id())), ["_tie"]
+    numbered = numbered_in_sections(rows, by, [*order, *row_id], size)
+    return numbered.withColumn("chunk_no", quotient(F.col("place") - 1, size)).drop("_tie")
 
 
 def replay_order(anchored: DataFrame, timeline: Timeline, ties: Sequence[str]) -> DataFrame:

@@ -81,7 +81,7 @@ def log_payloads(logs: DataFrame, service: str = WEB_SERVICE, size: int = RECORD
     entry = resource_entry(entry_head("logs", constant_map({"service.name": service})), in_order("record"))
     return (
         chunk_in_order(records, "signal_name", ["instant", "line_id"], size)
-        .groupBy("chunk_no")
+        .groupBy("section", "chunk_no")
         .agg(
             F.count("*").cast("int").alias("record_count"),
             F.try_multiply(F.min("instant"), F.lit(1000)).alias("first_ns"),
@@ -89,4 +89,5 @@ def log_payloads(logs: DataFrame, service: str = WEB_SERVICE, size: int = RECORD
             F.max_by("line_id", "place").alias("last_line_id"),
             payload_of(F.lit("logs"), entry).alias("payload"),
         )
+        .drop("section")
     )

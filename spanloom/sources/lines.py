@@ -21,6 +21,9 @@ SIGNALS = (*PAYLOAD_SIGNALS, ACCESS_SIGNAL)
 
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 
+# Payloads repeat their keys in every record, so they compress well. One task reads a whole gzip file, hence the limit.
+_PAYLOAD_FILE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 5_000}
+
 # Spark writes a file as a folder of parts, so the parts in a folder `logs.json` go by that name.
 _LINE_COLUMNS = (
     "regexp_replace(_metadata.file_path, '(?<=[.]json)/part-[^/]*$', '') AS file_name",
@@ -52,10 +55,10 @@ def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> Data
 
 
 def write_payload_files(payloads: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each signal's `payload` lines into a new folder, as `<signal>.json/part-*`, which the ingest can read."""
+    """Write each signal's `payload` lines into a new folder, as `<signal>.json/part-*.gz`, which the ingest reads."""
     with publishing(next(iter(payloads.values())).sparkSession, folder) as pending:
         for signal, lines in payloads.items():
-            lines.select("payload").write.text(f"{pending}/{signal}.json")
+            lines.select("payload").write.options(**_PAYLOAD_FILE_OPTIONS).text(f"{pending}/{signal}.json")
 
 
 def signal_of_file(signals: Sequence[str] = PAYLOAD_SIGNALS) -> Column:

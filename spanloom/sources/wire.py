@@ -4,6 +4,9 @@ Each record becomes JSON text on its own, and payloads are put together from suc
 integers are quoted, and numbers that are not finite become the strings that the protocol has for them.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from spanloom.functions.attributes import constant_map, to_key_values
 from spanloom.functions.fields import Field, aliased
 from spanloom.functions.times import nanos_text
 from spanloom.operators.combine import Tables, stacked
+from spanloom.operators.sizing import concurrently
 from spanloom.operators.timeline import chunk_in_order
 from spanloom.schemas import METRIC_TABLES
 from spanloom.sources.otlp import SPAN_KINDS, STATUS_CODES, WIRE_LAYOUTS
@@ -124,25 +128,21 @@ def in_order(text: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct("place", text)))[text], ",")
 
 
-def encode_payloads(tables: Tables, size: int = RECORDS_PER_PAYLOAD) -> DataFrame:
-    """Each signal's rows in the order of time, as payloads of `size` records.
-
-    Gives `signal_name`, `chunk_no`, `record_count`, `first_ns`, `last_ns` and `payload`. Within a payload, records
-    that share a resource and a scope share their entry.
-    """
+def _signal_payloads(signal: str, tables: Tables, size: int, row_id: Sequence[str]) -> DataFrame:
     records = [
         rows.select(
-            F.lit(SIGNAL_OF_TABLE[name]).alias("signal_name"),
+            F.lit(signal).alias("signal_name"),
             "ts_ns",
-            entry_head(SIGNAL_OF_TABLE[name], "resource_attributes", *{"scope_name"} & {*rows.columns}).alias("head"),
+            *row_id,
+            entry_head(signal, "resource_attributes", *{"scope_name"} & {*rows.columns}).alias("head"),
             _record(name).alias("record"),
         )
         for name, rows in tables.items()
+        if SIGNAL_OF_TABLE[name] == signal
     ]
-    chunk = ["signal_name", "chunk_no"]
+    chunk = ["section", "signal_name", "chunk_no"]
     entries = (
-        chunk_in_order(stacked(records), "signal_name", ["ts_ns"], size)
-        .repartition(*chunk)
+        chunk_in_order(stacked(records), "signal_name", ["ts_ns"], size, row_id)
         .groupBy(*chunk, "head")
         .agg(
             F.collect_list("ts_ns").alias("times"),
@@ -150,9 +150,21 @@ def encode_payloads(tables: Tables, size: int = RECORDS_PER_PAYLOAD) -> DataFram
             resource_entry(F.col("head"), in_order("record")).alias("entry"),
         )
     )
-    return entries.groupBy(*chunk).agg(
+    payloads = entries.groupBy(*chunk).agg(
         F.sum(F.size("times")).cast("int").alias("record_count"),
         F.min(F.array_min("times")).alias("first_ns"),
         F.max(F.array_max("times")).alias("last_ns"),
         payload_of(F.col("signal_name"), in_order("entry")).alias("payload"),
     )
+    return payloads.drop("section")
+
+
+def encode_payloads(tables: Tables, size: int = RECORDS_PER_PAYLOAD, row_id: Sequence[str] = ()) -> DataFrame:
+    """Each signal's rows in the order of time, as payloads of `size` records.
+
+    Gives `signal_name`, `chunk_no`, `record_count`, `first_ns`, `last_ns` and `payload`. Within a payload, records
+    that share a resource and a scope share their entry. `row_id` saves a stored copy; see `chunk_in_order`.
+    """
+    signals = dict.fromkeys(SIGNAL_OF_TABLE[name] for name in tables)
+    jobs = [(signal, partial(_signal_payloads, signal, tables, size, row_id)) for signal in signals]
+    return stacked(list(concurrently(next(iter(tables.values())).sparkSession, jobs).values()))

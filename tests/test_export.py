@@ -1,6 +1,8 @@
 """A store that is exported as payloads and loaded again is the store it was."""
 
+import gzip
 import json
+import re
 from itertools import groupby, pairwise
 
 import pytest
@@ -10,9 +12,10 @@ from spanloom.functions.times import Period
 from spanloom.jobs.export import export_signals
 from spanloom.jobs.ingest import load_payload_folder
 from spanloom.schemas import SIGNAL_TABLES
-from spanloom.sources.tables import read_table
+from spanloom.sources.tables import read_table, read_tables
+from spanloom.sources.wire import encode_payloads
 from tests.builders import T0_NS, at, deliver
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +53,42 @@ def test_a_period_of_one_signal_with_values_that_json_lacks(spark, tmp_path):
     assert [metric["gauge"]["dataPoints"][0].get("asDouble") for metric in metrics] == ["NaN", "-Infinity", None, 0.0]
     point = {"timeUnixNano": str(T0_NS), "attributes": [], "asDouble": "NaN"}
     assert metrics[0] == {"name": "m", "unit": "", "gauge": {"dataPoints": [point]}}
+
+
+def _bytes_below(folder):
+    return sum(part.stat().st_size for part in folder.rglob("part-*"))
+
+
+def test_an_export_holds_every_payload_in_a_fraction_of_its_size(spark, tmp_path):
+    deliver(tmp_path, "spans", [{"at": n, "span_id": f"s{n}"} for n in range(5_000)])
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "work")}):
+            chunks = export_signals(spark, str(tmp_path), str(tmp_path / "out"), ["traces"]).collect()
+    text_bytes = sum(len(chunk.payload) for chunk in chunks)
+    assert _bytes_below(tmp_path / "out") + _bytes_below(tmp_path / "work") < text_bytes / 4
+    assert len(list((tmp_path / "work").glob("*/step-*"))) == 1
+    parts = (tmp_path / "out" / "traces.json").glob("part-*")
+    written = [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()]
+    assert sorted(written) == sorted(chunk.payload for chunk in chunks)
+
+
+def test_records_are_shuffled_once(spark, tmp_path):
+    deliver(tmp_path, "spans", [{"at": n} for n in range(120)])
+    plan = physical_plan(encode_payloads(read_tables(spark, str(tmp_path), ["spans"])))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_copies_of_one_instant_fill_their_chunks_across_files_and_tables(spark, tmp_path, either_size):
+    for name in SIGNAL_TABLES:
+        rows = [{"metric_value": float(n % 3)} for n in range(83)] if name in ("metrics_gauge", "metrics_sum") else []
+        deliver(tmp_path, name, rows)
+        deliver(tmp_path, name, rows)
+    chunks = sorted(export_signals(spark, str(tmp_path), str(tmp_path / "out")).collect())
+    assert [(chunk.chunk_no, chunk.record_count) for chunk in chunks] == list(enumerate([50] * 6 + [32]))
+    values = [float(value) for chunk in chunks for value in re.findall(r'"asDouble":([\d.]+)', chunk.payload)]
+    assert sorted(values) == sorted([float(n % 3) for n in range(83)] * 4)
+
+
+def test_a_period_without_rows_has_no_payloads(spark, tmp_path):
+    deliver(tmp_path, "spans", [{"at": 10}])
+    assert export_signals(spark, str(tmp_path), str(tmp_path / "out"), ["traces"], Period(end=at(5))).collect() == []
