@@ -20,6 +20,9 @@ MATCHES = "matches"
 
 _COPY_KEY = [*SPAN_KEY, "ts_ns"]
 
+# The earliest copy is kept. Among those that arrived together, the values decide and not the order of the files.
+_COPY_ORDER = ["received_at", "service_name", "span_name", "duration_ns"]
+
 
 def tail(
     rows: DataFrame, fields: Fields, where: Condition, output: str, pace: Pace = UNTIL_CAUGHT_UP
@@ -43,7 +46,7 @@ def store_spans_once(
 
     def first_copies(delivery: DataFrame) -> DataFrame:
         """Each task drops its own copies before the shuffle, so a storm of resends meets in no one place."""
-        return first_rows_per_group(delivery, _COPY_KEY, ["received_at"], 1).drop("place")
+        return first_rows_per_group(delivery, _COPY_KEY, _COPY_ORDER, 1).drop("place")
 
     def store_unseen(timely: DataFrame) -> StreamingQuery:
         dated = timely.withColumn(DATE, utc_date()).withWatermark("received_at", interval_text(limit + SECOND))

@@ -198,6 +198,14 @@ def test_copies_two_days_apart_are_dropped_and_then_forgotten(spark, tmp_path, a
     assert_rows(spark.read.parquet(f"{store}/{SET_ASIDE}").select("received_at"), [(at(DAY + 1),)])
 
 
+def test_the_kept_copy_does_not_depend_on_the_order_of_rows(spark, tmp_path):
+    copies = [{"service_name": "a", "arrived": 1}, {"service_name": "c"}, {"service_name": "b"}]
+    deliver(tmp_path, "spans", [*copies, *[{**copy, "span_id": "reversed"} for copy in reversed(copies)]])
+    kept = live.live_span_dedup(spark, str(tmp_path))
+    assert_rows(kept.select("span_id", "service_name"), [("s", "b"), ("reversed", "b")])
+    assert_matches_sql(kept, plain_sql(live.live_span_dedup), tmp_path)
+
+
 def test_an_alert_waits_for_the_last_timely_span_and_is_written_once(spark, tmp_path, arriving):
     alerts = ErrorRateAlerts(spark, str(tmp_path / "out"), ">=", 0.5)
     clock_ahead = {"at": H + 1199, "arrived": H + 599, **FAILED}
