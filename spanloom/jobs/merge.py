@@ -2,15 +2,18 @@
 
 A span lives in the part of the day on which it first arrived. Resends come soon after the original, so a
 delivery writes its own day and rewrites a few recent ones; of all other days it reads only a few columns, and
-shuffles only the keys that pass a Bloom filter of its own.
+shuffles only the keys that pass a Bloom filter of its own. Which copy of a resent span wins is settled on those few
+columns, so the rewritten days are copied without a shuffle as long as the list of resent spans can be broadcast.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.times import utc_date
 from spanloom.operators.bloom import possibly_among
 from spanloom.operators.dedup import SPAN_KEY
+from spanloom.operators.sizing import Measured, fill_cache
 from spanloom.schemas import TABLES
 from spanloom.session import work_folder
 from spanloom.sources.files import partition_values, read_like
@@ -35,25 +38,50 @@ def _winners(rows: DataFrame) -> DataFrame:
     return best.select(*SPAN_KEY, "row.*", "first_received", utc_date("first_received").alias(PART))
 
 
-def _parts_to_rewrite(incoming: DataFrame, stored: DataFrame) -> list[str] | None:
-    """The parts that hold any incoming span, or None if no incoming row is new, wins or came earlier."""
+def _parts_to_rewrite(incoming: DataFrame, stored: DataFrame) -> tuple[list[str] | None, DataFrame]:
+    """The parts that hold any incoming span, and for each such span its `winner` and its `earliest` arrival.
+
+    The parts are None if no incoming row is new, wins or came earlier.
+    """
     rank = F.struct(*_PRECEDENCE)
-    offered = incoming.groupBy(*SPAN_KEY).agg(F.max(rank).alias("best"), F.min("received_at").alias("earliest"))
+    arrivals = incoming.select(*SPAN_KEY, *_PRECEDENCE)
+    offered = arrivals.groupBy(*SPAN_KEY).agg(F.max(rank).alias("best"), F.min("received_at").alias("earliest"))
     known = stored.select(*SPAN_KEY, rank.alias("rank"), "first_received", F.col(PART).cast("string"))
-    known = possibly_among(known, incoming, SPAN_KEY)
-    changes = F.expr("bool_or(rank IS NULL OR best > rank OR earliest < first_received)")
-    changed = dict(offered.join(known, SPAN_KEY, "left").groupBy(PART).agg(changes).collect())
-    return [part for part in changed if part is not None] if any(changed.values()) else None
+    changes = F.expr("bool_or(rank IS NULL OR best > rank OR earliest < first_received) AS changes")
+    outcome = ("if(best > rank, 'incoming', 'stored') AS winner", "least(earliest, first_received) AS earliest")
+    found = Observation()
+    # One pass over the delivery sizes the filter, fills it and feeds the join. A delivery need not fit in memory.
+    arrivals.persist(StorageLevel.DISK_ONLY)
+    try:
+        known = possibly_among(known, arrivals, SPAN_KEY, fill_cache(arrivals))
+        compared = offered.join(known, SPAN_KEY, "left").observe(found, changes, F.collect_set(PART).alias("parts"))
+        resent = Measured(compared.where(F.col(PART).isNotNull()).selectExpr(*SPAN_KEY, *outcome))
+    finally:
+        arrivals.unpersist()
+    return (found.get["parts"] if found.get["changes"] else None), resent.for_join()
+
+
+def _survivors(rows: DataFrame, side: str, resent: DataFrame) -> DataFrame:
+    """The rows of one side, `incoming` or `stored`, that do not lose to the other, with the first arrival of both."""
+    kept = rows.join(resent, SPAN_KEY, "left").where(F.col("winner").isNull() | (F.col("winner") == side))
+    dated = kept.withColumn("first_received", F.least("first_received", "earliest")).drop("winner", "earliest")
+    return dated.withColumn(PART, utc_date("first_received"))
 
 
 def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:
-    """Insert new spans and replace older copies, as one atomic version. A repeat writes nothing at all."""
+    """Insert new spans and replace older copies, as one atomic version. A repeat adds no version."""
     incoming = delivery.selectExpr("*", "xxhash64(string(struct(*))) AS row_hash", "received_at AS first_received")
     version = table.latest_version()
-    parts = _parts_to_rewrite(incoming, table.read(version)) if version >= 0 else []
-    if parts is not None:
-        merged = _winners(incoming.unionByName(table.read(version, parts).drop(PART)))
-        table.publish(merged, version + 1, replacing=parts)
+    parts, resent = _parts_to_rewrite(incoming, table.read(version)) if version >= 0 else ([], None)
+    if parts is None:
+        return
+    stored = table.read(version, parts).drop(PART)
+    # A join never matches a null id, so such rows are ranked anew. Parquet's statistics skip the files without any.
+    has_ids = F.expr("trace_id IS NOT NULL AND span_id IS NOT NULL")
+    merged = _winners(incoming.unionByName(stored.where(~has_ids)))
+    if parts:
+        merged = _survivors(merged, "incoming", resent).unionByName(_survivors(stored.where(has_ids), "stored", resent))
+    table.publish(merged, version + 1, replacing=parts)
 
 
 def merge_by_day(table: VersionedTable, spans: DataFrame) -> None:

@@ -16,13 +16,15 @@ _BYTES_PER_WORD = 16
 _SATURATING_KEYS = 32
 
 
-def possibly_among(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possibly_among(rows: DataFrame, members: DataFrame, keys: Sequence[str], n_members: int | None = None) -> DataFrame:
     """All `rows` whose keys occur in `members`, and a few others, by a blocked Bloom filter.
 
     The filter never takes more than `spark.spanloom.broadcastBytes`. With over a quarter as many members as that,
     it lets ever more rows through, and once it would let nearly all through it is left out.
+    The members are counted, unless `n_members` says how many there are.
     """
-    n_members = members.count()
+    if n_members is None:
+        n_members = members.count()
     n_words = max(min(n_members // _KEYS_PER_WORD, broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD), 1)
     if n_members > _SATURATING_KEYS * n_words:
         return rows

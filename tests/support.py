@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -87,6 +88,20 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the `tasks` that it ran, and their `rows_read` and `bytes_shuffled`."""
+    context = spark.sparkContext._jsc.sc()
+    totals, first_job = Counter(), context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        totals.update(
+            tasks=stage.numCompleteTasks(), rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes()
+        )
+
+
 def failing(module: ModuleType, function: str, when: str = ""):
     """A block in which a function that writes to a path fails, for the paths that contain `when`."""
     original = getattr(module, function)

@@ -5,6 +5,7 @@ The damaged files and lines are made up for these tests.
 
 import itertools
 import os
+import random
 from datetime import date
 from pathlib import Path
 
@@ -20,8 +21,8 @@ from spanloom.jobs.quarantine import split_lines
 from spanloom.jobs.reconcile import RowsLost, check_rows_add_up
 from spanloom.sources import files, tables
 from spanloom.sources.tables import read_signal, read_table
-from tests.builders import access_line, archive, at, lines, log_payload, payload, span_payload, table
-from tests.support import assert_rows, failing, physical_plan, settings
+from tests.builders import access_line, archive, at, deliver, lines, log_payload, payload, span_payload, table
+from tests.support import assert_rows, failing, physical_plan, settings, work_done
 
 DAY = 86_400
 
@@ -195,3 +196,41 @@ def test_a_delivery_meets_no_more_stored_keys_as_the_table_grows(spark, tmp_path
     merge_by_day(merged, table(spark, "spans", rows))
     assert merged.read().count() == 7 * 490 + 500
     assert len(met) == 7 and all(10 <= count < 60 for count in met)
+
+
+def test_a_delivery_is_read_once_to_compare_it_and_once_to_store_it(spark, tmp_path):
+    merged = _merged(spark, tmp_path / "merged", [[{"span_id": "0"}]])
+    deliver(tmp_path, "spans", [{"span_id": str(n), "arrived": DAY} for n in range(1_000)])
+    with work_done(spark) as work:
+        merge_delivery(merged, read_table(spark, str(tmp_path), "spans"))
+    assert merged.read().count() == 1_000
+    assert work["rows_read"] < 2_100
+
+
+def test_a_rewritten_day_is_not_shuffled(spark, tmp_path):
+    stored = [{"span_id": str(n), "status_message": random.Random(n).randbytes(500).hex()} for n in range(1_000)]
+    merged = _merged(spark, tmp_path, [stored])
+    with work_done(spark) as work:
+        merge_delivery(merged, table(spark, "spans", [{"span_id": "0", "arrived": DAY, "status_message": "resent"}]))
+    expected = [("0", "resent"), *(tuple(row.values()) for row in stored[1:])]
+    assert_rows(merged.read().select("span_id", "status_message"), expected)
+    assert work["bytes_shuffled"] < 50_000
+
+
+def test_an_older_copy_that_is_merged_later_only_moves_the_first_arrival(spark, tmp_path, either_size):
+    newer = [{"span_id": span_id, "arrived": DAY, "span_name": "new"} for span_id in "abc"]
+    older = {"span_id": "a", "arrived": 1, "span_name": "old"}
+    merged = _merged(spark, tmp_path, [newer, [], [older, older, newer[1]], [older]])
+    first, second = date(2025, 6, 3), date(2025, 6, 4)
+    expected = [("a", "new", at(1), first), ("b", "new", at(DAY), second), ("c", "new", at(DAY), second)]
+    assert_rows(merged.read().select("span_id", "span_name", "first_received", "part"), expected)
+    assert merged.latest_version() == 1
+
+
+def test_spans_with_a_null_id_meet_their_copies_only_in_rewritten_days(spark, tmp_path, either_size):
+    def delivery(arrived: int, *span_ids: str | None) -> list[dict]:
+        return [{"span_id": span_id, "arrived": arrived} for span_id in span_ids]
+
+    merged = _merged(spark, tmp_path, [delivery(1, None, None, "a"), delivery(DAY, None, "a"), delivery(2 * DAY, None)])
+    expected = [(None, at(DAY), at(1)), ("a", at(DAY), at(1)), (None, at(2 * DAY), at(2 * DAY))]
+    assert_rows(merged.read().select("span_id", "received_at", "first_received"), expected)
