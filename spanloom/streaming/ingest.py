@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanloom.operators.sizing import concurrently, spread
+from spanloom.operators.sizing import concurrently, fill_cache, spread
 from spanloom.schemas import WEB_SERVICE
 from spanloom.sources import otlp
 from spanloom.sources.access_log import enriched_logs, parse_access_lines
@@ -53,6 +53,8 @@ def store_payloads(
             append_load(rows(), store, name, f"{feed}-{batch_no}")
 
         with cached(otlp.parse_payloads(as_payloads(spread(batch)))) as parsed:
+            # Writes that find the cache empty would each fill it, parsing the same lines on several executors.
+            fill_cache(parsed)
             jobs = ((name, partial(store_table, name, rows)) for name, rows in _table_rows(parsed, signals))
             concurrently(batch.sparkSession, jobs)
 

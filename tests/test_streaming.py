@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spanloom.functions.predicates import is_failed_span
 from spanloom.functions.times import HOUR, SECOND, Period
@@ -17,8 +18,8 @@ from spanloom.plans.catalog import plain_sql
 from spanloom.plans.live import queries as live
 from spanloom.session import BATCH_ROWS
 from spanloom.sources import files
-from spanloom.sources.tables import read_table, stream_table
-from spanloom.streaming import filters
+from spanloom.sources.tables import append_load, read_table, stream_table
+from spanloom.streaming import filters, ingest
 from spanloom.streaming.alerts import ErrorRateAlerts
 from spanloom.streaming.charts import LiveChart
 from spanloom.streaming.correlation import ErrorPairs, thin_copies
@@ -246,6 +247,35 @@ def test_the_output_of_one_stream_feeds_the_next(spark, tmp_path, arriving):
     assert_rows(chart.read(), [(T0, 2), (at(DAY), 1)])
 
 
+def test_a_batch_is_read_once_before_its_tables_are_written(spark, tmp_path, arriving, monkeypatch):
+    lines_read, read_by_then = spark.sparkContext.accumulator(0), []
+
+    @F.udf
+    def counted(line):
+        lines_read.add(1)
+        return line
+
+    def note_and_append(*arguments):
+        read_by_then.append(lines_read.value)
+        return append_load(*arguments)
+
+    monkeypatch.setattr(ingest, "append_load", note_and_append)
+    lines = arriving("otlp_lines", *[{"raw_line": span_payload(second)} for second in range(5)])
+    store_payloads(lines.withColumn("raw_line", counted("raw_line")), str(tmp_path / "out"), "lines").awaitTermination()
+    assert read_by_then == [5] * 8 and lines_read.value == 5
+
+
+def test_empty_batches_and_repeated_or_missing_lines_are_stored_as_they_come(spark, tmp_path, arriving):
+    # The cut line is made up for this test.
+    odd = [{"line_id": 1, "raw_line": text} for text in (span_payload(1), span_payload(1), None, "", "{}", '{"cut')]
+    output = str(tmp_path / "out")
+    for rows in ([], [*odd, {"file_name": None, "raw_line": "{}"}]):
+        store_payloads(arriving("otlp_lines", *rows), output, "lines").awaitTermination()
+    assert_rows(read_table(spark, output, "spans").select("span_id"), [("s1",), ("s1",)])
+    expected = [(None, "unreadable_archive"), ('{"cut', "bad_json"), ("{}", "unknown_file")]
+    assert_rows(read_table(spark, output, "rejected").select("raw_line", "reason"), expected)
+
+
 def test_a_storm_of_resends_is_thinned_without_losing_a_pair(spark, tmp_path, arriving):
     storm = [{"arrived": tenth / 10, **FAILED} for tenth in range(10_000, 50_001)]
     assert thin_copies(table(spark, "spans", storm).select("span_id", "received_at"), HOUR).count() < 40
