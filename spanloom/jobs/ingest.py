Size the tasks of load_archives by bytes, not by files

Symptom: Spark counted each small archive as 4 MB, so tasks were nearly empty, and all eight tables started every one of them again.
Evidence: 1,000 archives of 5.7 MB in all took 1,000 listing tasks and nine stages of 250 tasks, although each file was read only once.
Fix: Run the load in a session of its own with a lower cost per file, splits of at most 4 MB, a bounded number of listing tasks, and one archive per Arrow batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 857 -> 634 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 5.99 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2041 -> 1657 s, shuffle 0.77 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 50.55 -> 35.83 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 734 -> 668 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 5.99 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.schemas import WEB_SERVICE
+from spanloom.session import planned_cores, session_with
 from spanloom.sources.archives import archive_lines, stream_archives
-from spanloom.sources.files import qualified
+from spanloom.sources.files import mean_file_bytes, qualified
 from spanloom.sources.lines import PAYLOAD_SIGNALS, chosen_signals, signal_of_file, stream_lines
 from spanloom.streaming.ingest import store_access_log, store_payloads
 from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, await_all, bounded_batches
@@ -20,15 +21,36 @@ from spanloom.streaming.running import UNTIL_CAUGHT_UP, Pace, await_all, bounded
 # Plain text takes far less room in a cached batch than compressed input of the same size.
 _TEXT_BYTES_PER_CORE = 2**29
 
+# Unpacking and parsing this much takes longer than opening a file does.
+_SMALL_ARCHIVE_BYTES = 2**16
+
 
 def _feed(spark: SparkSession, kind: str, folder: str) -> str:
     """Each input folder has its own log of files, so that several can feed one store."""
     return f"{kind}-{hashlib.sha256(qualified(spark, folder).encode()).hexdigest()[:12]}"
 
 
+def _archive_session(spark: SparkSession, folder: str) -> SparkSession:
+    """A session whose tasks follow the bytes of the folder's archives rather than their number.
+
+    Spark's sizes leave tasks with small archives nearly empty, and every task is started again for each table.
+    A file stream looks these settings up for each batch, in the session that declared it.
+    """
+    if mean_file_bytes(spark, folder) >= _SMALL_ARCHIVE_BYTES:
+        return spark
+    sizes = {
+        "spark.sql.files.openCostInBytes": str(_SMALL_ARCHIVE_BYTES),
+        "spark.sql.files.maxPartitionBytes": "4m",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(planned_cores(spark)),
+        # However many archives share a task, they go to Python one at a time.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    }
+    return session_with(spark, sizes)
+
+
 def load_archive_folder(spark: SparkSession, folder: str, store: str) -> None:
     """Store the payloads of all new archives. Unreadable archives and bad lines go to the table `rejected`."""
-    archives = stream_archives(spark, folder, **bounded_batches(spark))
+    archives = stream_archives(_archive_session(spark, folder), folder, **bounded_batches(spark))
     store_payloads(archive_lines(archives), store, _feed(spark, "archives", folder)).awaitTermination()
 
 

@@ -37,6 +37,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.appName("spanloom").config(conf=conf).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of `spark` and these on top, so that they reach no other query."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**changed, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold before the group is split."""
     return int(spark.conf.get(TASK_ROWS, "100000"))

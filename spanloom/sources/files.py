@@ -41,6 +41,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def mean_file_bytes(spark: SparkSession, pattern: str) -> float:
+    """The mean size of the files at or below the paths that match; 0 if there are none."""
+    system, location = _locate(spark, pattern)
+    found = [system.getContentSummary(entry.getPath()) for entry in system.globStatus(location) or []]
+    return sum(each.getLength() for each in found) / max(sum(each.getFileCount() for each in found), 1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

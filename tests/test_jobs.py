@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanloom.functions.times import Period
-from spanloom.jobs import merge
+from spanloom.jobs import ingest, merge
 from spanloom.jobs.ingest import load_access_folder, load_archive_folder, load_payload_folder
 from spanloom.jobs.merge import merge_by_day, merge_delivery, merged_span_table
 from spanloom.jobs.migrate import migrate
@@ -53,6 +53,28 @@ def test_archives_are_loaded_once_each(spark, tmp_path):
     assert read_table(spark, str(store), "log_records").count() == 2
 
 
+def test_small_archives_share_tasks_even_if_repeated_empty_or_cut(spark, tmp_path):
+    folder, store, copies = tmp_path / "in", tmp_path / "store", 4 * spark.sparkContext.defaultParallelism
+    recording = archive(traces=f"{span_payload(1)}\n{span_payload(1)}\n\nnot json\n")
+    unnamed = archive(logs=payload("logs", {"timeUnixNano": "1"}, service=None))
+    contents = [recording, unnamed, recording[:-9], archive()] * copies
+    for number, content in enumerate(contents):
+        _put(folder / f"{number}.tar.gz", content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}), work_done(spark) as work:
+        load_archive_folder(spark, str(folder), str(store))
+    assert _column(spark, store, "spans", "span_id") == ["s1", "s1"] * copies
+    assert_rows(read_table(spark, str(store), "log_records").select("service_name"), [(None,)] * copies)
+    assert _column(spark, store, "rejected", "reason") == ["bad_json"] * copies + ["unreadable_archive"] * copies
+    assert work["tasks"] < len(contents)
+
+
+def test_larger_archives_keep_the_sizes_of_their_session(spark, tmp_path):
+    _put(tmp_path / "small" / "a.tar.gz", archive())
+    _put(tmp_path / "large" / "a.tar.gz", archive(logs=random.Random(0).randbytes(2**17).hex()))
+    paths = ("small", "missing", "large", "l*/*.gz")
+    assert [ingest._archive_session(spark, f"{tmp_path}/{path}") is spark for path in paths] == [False] * 2 + [True] * 2
+
+
 def test_a_load_that_failed_between_tables_is_completed(spark, tmp_path):
     folder, store = tmp_path / "in", tmp_path / "store"
     _put(folder / "traces.json", span_payload(1))

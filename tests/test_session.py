@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from spanloom.session import planned_cores, work_folder
+from spanloom.session import TASK_ROWS, planned_cores, session_with, work_folder
+from tests.support import settings
 
 
-def _stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
+def _stand_in_session(master: str, conf: dict[str, str]) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(
         master=master,
@@ -16,7 +17,7 @@ def _stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
         getCheckpointDir=lambda: folders[-1],
         setCheckpointDir=folders.append,
     )
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 def test_each_step_gets_a_new_path_in_the_shared_folder():
@@ -41,3 +42,11 @@ def test_a_local_session_keeps_to_one_temporary_folder(tmp_path, monkeypatch):
 
 def test_a_cluster_that_is_still_starting_is_not_taken_for_a_small_one():
     assert [planned_cores(_stand_in_session(master, {})) for master in ("local[2]", "yarn")] == [2, 200]
+
+
+def test_a_derived_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    size, zone = "spark.sql.files.maxPartitionBytes", "spark.sql.session.timeZone"
+    with settings(spark, {TASK_ROWS: "7", size: "9m"}):
+        derived = session_with(spark, {size: "1m"})
+        assert [derived.conf.get(key) for key in (TASK_ROWS, size, zone)] == ["7", "1m", spark.conf.get(zone)]
+        assert spark.conf.get(size) == "9m"
